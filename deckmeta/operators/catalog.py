@@ -4,7 +4,7 @@ Nothing here forces a broadcast. The catalog is derived with semi and anti joins
 its size stays that of its file: it is broadcast while it is small and shuffled once it is not.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.functions.cards import is_creature, set_code_from_name
@@ -38,6 +38,11 @@ def flag_last_evolution(cards: DataFrame) -> DataFrame:
     return evolving.unionByName(final)
 
 
+def number_cards(cards: DataFrame) -> DataFrame:
+    """The named printings with a ``card_id``, which numbers the names from 0 in sorted order."""
+    return cards.where(F.col("name") != "").withColumn("card_id", F.dense_rank().over(Window.orderBy("name")) - 1)
+
+
 def played_cards(lines: DataFrame) -> DataFrame:
     """The distinct creature printings in the deck lines, with the set code that their printed name shows."""
     creatures = lines.where(is_creature(F.col("card_type"))).select("card_type", "card_name", "card_url").distinct()

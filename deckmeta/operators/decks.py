@@ -7,7 +7,7 @@ cannot outgrow the catalog, and repeated lines collapse in the task that reads t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.arrays import bind, first_of_each_run, total
+from deckmeta.functions.arrays import bind, fingerprint, first_of_each_run, total
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
 
@@ -37,10 +37,13 @@ def deck_card_bridge(archetypes: DataFrame) -> DataFrame:
     return archetypes.select("deck", F.explode("card_urls").alias("card_url")).distinct()
 
 
-def deck_lists(lines: DataFrame, cards: DataFrame) -> DataFrame:
-    """One row per entry that plays known cards; ``cards`` is as ``merge_printings`` gives it."""
+def deck_lists(lines: DataFrame, cards: DataFrame, card_column: str = "name") -> DataFrame:
+    """One row per entry that plays named catalog cards, with its ``cards`` as ``merge_printings`` gives them.
+
+    ``card_column`` is the catalog column by which a card appears in the lists.
+    """
     named = cards.where(F.col("name") != "").select(
-        F.col("full_url").alias("card_url"), F.col("name").alias("card"), printing_id()
+        F.col("full_url").alias("card_url"), F.col(card_column).alias("card"), printing_id()
     )
     played = lookup(lines.where(F.col("card_count") > 0), named, ["card_url"])
     packed = played.groupBy(*ENTRY).agg(F.collect_set(F.struct("card", "printing", "card_count")).alias("lines"))
@@ -58,6 +61,18 @@ def build_of(cards: Column) -> Column:
     return F.transform(cards, lambda item: F.struct(item["card"].alias("card"), item["copies"].alias("copies")))
 
 
+def distinct_lists(lists: DataFrame) -> DataFrame:
+    """Each distinct value of ``cards``, with the number of ``lists`` that have it and the ``first`` of their entries."""
+    groups = lists.groupBy(fingerprint(F.col("cards")).alias("fingerprint"))
+    return groups.agg(F.first("cards").alias("cards"), F.count("*").alias("lists"), F.min(F.struct(*ENTRY)).alias("first"))
+
+
+def for_each_list(lists: DataFrame, per_distinct_list: DataFrame) -> DataFrame:
+    """Hand what was worked out for each ``fingerprint`` of ``distinct_lists`` back to all entries that have it."""
+    entries = lists.select(*ENTRY, fingerprint(F.col("cards")).alias("fingerprint"))
+    return lookup(entries, per_distinct_list, ["fingerprint"]).drop("fingerprint")
+
+
 def printing_id() -> Column:
     """Eight bytes that stand in for a catalog url while the few printings of one card are told apart."""
     return F.xxhash64("full_url").alias("printing")

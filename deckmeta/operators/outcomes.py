@@ -11,12 +11,14 @@ from deckmeta.schemas import ENTRY
 MAX_ORDINARY_SEATS = 64
 
 
-def has_crowded_match(results: DataFrame) -> bool:
-    """Whether any match may have more than ``MAX_ORDINARY_SEATS`` players.
+def crowded_match_ids(results: DataFrame) -> DataFrame:
+    """The matches that may have more than ``MAX_ORDINARY_SEATS`` players, going by their seat numbers."""
+    return _extra_seats(results).select("match_id").distinct()
 
-    Players of a match have different seat numbers, so Parquet statistics usually settle this without a scan.
-    """
-    return not results.where((F.col("seat") < 0) | (F.col("seat") >= MAX_ORDINARY_SEATS)).isEmpty()
+
+def has_crowded_match(results: DataFrame) -> bool:
+    """Whether there is such a match. Parquet statistics usually settle this without reading any rows."""
+    return not _extra_seats(results).isEmpty()
 
 
 def first_seats(results: DataFrame) -> DataFrame:
@@ -111,3 +113,7 @@ def with_both_entries(pairs: DataFrame, entries: DataFrame, column: str) -> Data
 def _labelled(seats: DataFrame) -> DataFrame:
     label = outcome(F.col("score"), F.col("highest"), F.col("lowest"))
     return seats.select("match_id", "player_id", "score", "tournament_id", label.alias("winner_looser"))
+
+
+def _extra_seats(results: DataFrame) -> DataFrame:
+    return results.where((F.col("seat") < 0) | (F.col("seat") >= MAX_ORDINARY_SEATS))

@@ -78,6 +78,17 @@ class Metagame:
         """Each entry's clean list of ``cards``."""
         return decks.deck_lists(self.table("deck_lines"), self.table("cards"))
 
+    @cached_property
+    def numbered_cards(self) -> DataFrame:
+        """The named printings with the ``card_id`` of their name."""
+        return catalog.number_cards(self.table("cards"))
+
+    @cached_property
+    def builds(self) -> DataFrame:
+        """Each entry's ``cards`` as ids with their copies: the compact form that models and searches work on."""
+        lists = decks.deck_lists(self.table("deck_lines"), self.numbered_cards, "card_id")
+        return lists.withColumn("cards", decks.build_of(F.col("cards")))
+
     @cached_property
     def tournaments(self) -> DataFrame:
         """One row per tournament that has a header."""

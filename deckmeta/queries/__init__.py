@@ -3,3 +3,21 @@
 A query that writes tables or sets input aside does so in a new folder under ``spark.checkpoint.dir``. To
 choose the place, call the job in ``deckmeta.plans`` or ``deckmeta.streaming``, or use the command line.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if not module.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeta.analytics import cards, decklists, synergies
+from deckmeta.analytics import cards, decklists, evolution, synergies, variants
 from deckmeta.operators import decks
 from deckmeta.plans.metagame import Metagame
 
@@ -56,3 +56,19 @@ def decklist_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Decklists that were scraped wrongly or hold cards that the catalog lacks."""
     game = Metagame.from_tables(spark, folder)
     return decklists.audit_decklists(game.table("deck_lines"), game.table("cards"))
+
+
+def evolution_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The root and depth of every card in its evolution line, and how many decks play the line."""
+    game = Metagame.from_tables(spark, folder)
+    return evolution.evolution_chains(game.table("deck_lines"), game.table("cards"))
+
+
+def deck_variant_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Each list's family: all lists that a chain of single-card swaps leads to."""
+    return variants.variant_families(Metagame.from_tables(spark, folder).builds)
+
+
+def nearest_decklists(spark: SparkSession, folder: str) -> DataFrame:
+    """For each distinct set of cards, the most similar other set that anyone played."""
+    return variants.nearest_decklists(Metagame.from_tables(spark, folder).builds)

@@ -55,7 +55,9 @@ def stage_cards(spark: SparkSession, folder: str) -> DataFrame:
 def load_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the five staging tables, and count their rows by tournament."""
     records = read_table(spark, folder, "card_records")
-    return integrity.manifest(loading.load_staging_tables(_files(spark, folder), records, new_folder(spark, "staging")))
+    tables = loading.load_staging_tables(_files(spark, folder), records, new_folder(spark, "staging"))
+    results = tables["wrk_match_results"].join(tables["wrk_matches"], "match_id", "left")
+    return integrity.manifest({**tables, "wrk_match_results": results})
 
 
 def append_new_tournaments(spark: SparkSession, folder: str) -> DataFrame:

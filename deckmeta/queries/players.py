@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeta.analytics import players
+from deckmeta.analytics import circles, players
 from deckmeta.plans.metagame import Metagame
 from deckmeta.schemas import ENTRY
 
@@ -34,3 +34,9 @@ def participation_cube(spark: SparkSession, folder: str) -> DataFrame:
 def recomputed_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Every tournament's standings rebuilt from its results, with strength of opposition as the tie-break."""
     return players.recomputed_standings(Metagame.from_tables(spark, folder).pairs)
+
+
+def player_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """The circles of players that matches connect, which expose closed clubs."""
+    game = Metagame.from_tables(spark, folder)
+    return circles.player_circles(game.table("match_results"), game.is_crowded)

@@ -28,18 +28,19 @@ def read_tournament_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_tournament_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines as a table of files, in which each line is a file named ``<path>#<number>``."""
     number = F.format_string("#%019d", F.monotonically_increasing_id())
-    return as_files(spark.read.text(path)).withColumn("file_path", F.concat("file_path", number))
+    return _as_files(spark.read.text(path)).withColumn("file_path", F.concat("file_path", number))
 
 
-def as_files(texts: DataFrame) -> DataFrame:
-    """Give the rows of Spark's text source, batch or streaming, the columns of ``schemas.FILES``."""
-    micros = F.unix_micros("_metadata.file_modification_time")
-    modified_at = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return texts.select(
-        F.col("_metadata.file_path").alias("file_path", metadata={}),
-        modified_at.alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+def read_tournament_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with one row per file."""
+    return spark.read.schema(schemas.FILES).parquet(path)
+
+
+def stream_tournament_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Follow a location in any of the three layouts as a stream of files."""
+    if layout == "table":
+        return spark.readStream.schema(schemas.FILES).parquet(path)
+    return _as_files(spark.readStream.text(path, wholetext=layout == "folder", pathGlobFilter="*.json"))
 
 
 def read_card_array(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +55,15 @@ def read_card_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schemas.CARD_RECORDS, mode="FAILFAST")
 
 
+def read_card_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of card records."""
+    return spark.read.schema(schemas.CARD_RECORDS).parquet(path)
+
+
+TOURNAMENT_READERS = {"folder": read_tournament_folder, "lines": read_tournament_lines, "table": read_tournament_table}
+CARD_READERS = {"array": read_card_array, "lines": read_card_lines, "table": read_card_table}
+
+
 def write_json_lines(rows: DataFrame, folder: Folder, name: str, mode: str) -> None:
     """Write rows as UTF-8 JSON Lines, nulls included."""
     rows.write.json(folder.location(name), mode=mode, ignoreNullFields=False)
@@ -63,3 +73,14 @@ def write_set_list(set_list: DataFrame, folder: Folder, name: str) -> None:
     """Replace the published set list with the JSON array made of one row's ``sets``."""
     keyed = F.transform("sets", lambda one: F.struct(*(one[field].alias(key) for field, key in SET_LIST_KEYS.items())))
     set_list.select(F.to_json(keyed)).write.mode("overwrite").text(folder.location(name))
+
+
+def _as_files(texts: DataFrame) -> DataFrame:
+    """Give the rows of Spark's text source, batch or streaming, the columns of ``schemas.FILES``."""
+    micros = F.unix_micros("_metadata.file_modification_time")
+    modified_at = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return texts.select(
+        F.col("_metadata.file_path").alias("file_path", metadata={}),
+        modified_at.alias("modified_at"),
+        F.col("value").alias("body"),
+    )

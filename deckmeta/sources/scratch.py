@@ -26,7 +26,7 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared_folder(spark)) / f"deckmeta-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table, which is removed when the application ends.
 
     A Parquet table cuts lineage as a checkpoint does. Its readers can also prune columns, and the planner
@@ -34,7 +34,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
