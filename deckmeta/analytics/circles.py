@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import after
 from deckmeta.operators.graph import connected_components, star_edges
-from deckmeta.operators.outcomes import crowded_match_ids
+from deckmeta.operators.outcomes import Matches
 from deckmeta.operators.relational import lookup, stack, with_group_totals
+from deckmeta.sources.folder import empty_table
 from deckmeta.sources.scratch import materialize
 
 
-def player_circles(results: DataFrame, crowded: bool = True) -> DataFrame:
+def player_circles(matches: Matches) -> DataFrame:
     """Each player's circle, named by its smallest player id, with its size and the player's distinct ``opponents``.
 
-    Only the few players of an ordinary match are paired up. Pass ``crowded=False`` if there are no other matches.
+    Only the few players of an ordinary match are paired up, never those of a crowd.
     """
-    seats = results.select("match_id", "player_id")
-    crowded_ids = crowded_match_ids(results if crowded else results.limit(0))
-    crowds = lookup(seats, crowded_ids, ["match_id"]).distinct()
-    links = materialize(_links(lookup(seats, crowded_ids, ["match_id"], "left_anti")))
+    no_crowds = empty_table(matches.seated.sparkSession, "match_id BIGINT, player_id STRING")
+    crowds = no_crowds if matches.crowds is None else materialize(matches.crowds.select(*no_crowds.columns))
+    links = materialize(_links(matches.seated))
     components = connected_components(links.unionByName(star_edges(crowds, "match_id", "player_id")))
 
     players = materialize(
@@ -30,9 +30,9 @@ def player_circles(results: DataFrame, crowded: bool = True) -> DataFrame:
     return with_group_totals(players, ["component"], *circle).select("player_id", "circle_id", "circle_size", "opponents")
 
 
-def _links(seats: DataFrame) -> DataFrame:
+def _links(seated: DataFrame) -> DataFrame:
     """The distinct pairs ``a`` < ``b`` that share an ordinary match. Whoever sat alone is linked to themselves."""
-    matches = seats.groupBy("match_id").agg(F.sort_array(F.collect_set("player_id")).alias("players"))
+    matches = seated.select(F.col("seats.player_id").alias("players"))
     firsts = matches.select("players", F.posexplode("players").alias("position", "a"))
     others = F.when(F.size("players") == 1, F.col("players")).otherwise(after(F.col("players"), F.col("position")))
     return firsts.select("a", F.explode(others).alias("b")).distinct()

@@ -5,11 +5,11 @@ forms, and all lists that share a hash are tied to one representative. The work
 distinct lists, however many of them crowd around one popular build.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.operators.decks import distinct_lists, for_each_list
-from deckmeta.operators.graph import connected_components, star_edges
+from deckmeta.operators.graph import connected_components
 from deckmeta.operators.relational import first_per_key, lookup, with_group_totals
 from deckmeta.sources.scratch import materialize
 
@@ -26,7 +26,10 @@ def variant_families(builds: DataFrame) -> DataFrame:
     """Give each entry the family of builds that swaps of single copies connect, named by its first entry."""
     builds = materialize(builds)
     distinct = _numbered(distinct_lists(builds))
-    components = connected_components(star_edges(_one_copy_less(distinct), "reduced", "id"))
+    # The builds that share a reduced form differ in the card that completes it, so the catalog bounds this window.
+    hub = F.min("id").over(Window.partitionBy("reduced.high", "reduced.low"))
+    swaps = _one_copy_less(distinct).select(hub.alias("a"), F.col("id").alias("b")).where(F.col("a") != F.col("b"))
+    components = connected_components(swaps)
     members = materialize(
         distinct.join(components.withColumnRenamed("node", "id"), "id", "left").select(
             "fingerprint", "lists", "first", F.coalesce("component", "id").alias("component")
@@ -91,7 +94,7 @@ def _one_copy_less(builds: DataFrame) -> DataFrame:
         return F.col(f"whole_{seed}").bitwiseXOR(part(seed, card, copies)).bitwiseXOR(part(seed, card, copies - 1))
 
     cards = builds.select("id", "cards", whole(1), whole(2)).select("*", F.inline("cards"))
-    return cards.select("id", F.struct(reduced(1), reduced(2)).alias("reduced"))
+    return cards.select("id", F.struct(reduced(1).alias("high"), reduced(2).alias("low")).alias("reduced"))
 
 
 def _subset_partners(sets: DataFrame) -> DataFrame:
@@ -147,7 +150,9 @@ def _with_representative(buckets: DataFrame) -> DataFrame:
     representatives = buckets.groupBy("bucket").agg(
         F.min_by("id", size_then_hash).alias("partner"), F.min("size").alias("partner_size"), F.count("*").alias("members")
     )
-    return lookup(buckets, representatives.where("members > 1"), ["bucket"]).where(F.col("id") != F.col("partner"))
+    # Spark's size estimates don't see that every set became many rows, and would have either side broadcast.
+    shared = representatives.where(F.col("members") > 1).hint("merge")
+    return lookup(buckets, shared, ["bucket"]).where(F.col("id") != F.col("partner"))
 
 
 def _both_ways() -> Column:

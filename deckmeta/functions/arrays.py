@@ -33,7 +33,11 @@ def without_last(items: Column) -> Column:
 
 def first_of_each_run(items: Column, field: str) -> Column:
     """Keep the first of every run of neighbouring structs that agree in ``field``."""
-    return F.filter(items, lambda item, index: (index == 0) | ~F.get(items, index - 1)[field].eqNullSafe(item[field]))
+
+    def firsts(bound: Column) -> Column:
+        return F.filter(bound, lambda item, at: (at == 0) | ~F.get(bound, at - 1)[field].eqNullSafe(item[field]))
+
+    return bind(items, firsts)
 
 
 def total(numbers: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deckmeta.functions.arrays import first_of_each_run
+
 # The outcome labels, spelt as the dashboard expects them.
 WINNER = "Winner"
 LOSER = "Looser"
@@ -12,6 +14,11 @@ DRAW = "Draw"
 RECORD = {"wins": WINNER, "losses": LOSER, "draws": DRAW}
 
 
+def first_seats(seats: Column) -> Column:
+    """Of structs of ``player_id``, ``seat`` and ``score``, keep each player's first seat, in order of player id."""
+    return first_of_each_run(F.sort_array(seats), "player_id")
+
+
 def outcome(score: Column, highest: Column, lowest: Column) -> Column:
     """Label a score, given the highest and lowest known score of its match."""
     return F.when(highest == lowest, DRAW).when(score == highest, WINNER).otherwise(LOSER)

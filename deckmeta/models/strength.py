@@ -34,7 +34,7 @@ def archetype_strength(matrix: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     One win and one loss against a phantom of strength 1 fix the scale and keep every strength finite. As in
     MLlib's linear models, each step is a distributed pass over the pairs that returns one gradient vector.
     """
-    pairs = materialize(matrix.where(F.col("deck1") != F.col("deck2")).drop("tournament_count", "win_rate"))
+    pairs = materialize(matrix.where(F.col("deck1") != F.col("deck2")))
     records = pairs.groupBy(F.col("deck1").alias("deck")).agg(
         F.sum("total_match").alias("total_match"), F.sum("match_win").alias("match_win")
     )

@@ -90,9 +90,10 @@ def _with_edge(duels: DataFrame, records: DataFrame, subject: str) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> list[float]:
-    """The weight of each feature. There is no intercept, because it is chance which player is a."""
+    """The weight of each feature, fitted on a histogram of the duels. Being player a is no advantage: no intercept."""
     if training.isEmpty():
         return [0.0] * len(_FEATURES)
-    rows = training.select(array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("a_won").cast("double").alias("label"))
-    regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=1e-3, tol=1e-9)
-    return regression.fit(rows).coefficients.toArray().tolist()
+    cells = training.groupBy("a_won", *(F.round(feature, 2).alias(feature) for feature in _FEATURES)).count()
+    rows = cells.withColumns({"features": array_to_vector(F.array(*_FEATURES)), "label": F.col("a_won").cast("double")})
+    regression = LogisticRegression(family="binomial", weightCol="count", fitIntercept=False, regParam=1e-3, tol=1e-9)
+    return regression.fit(materialize(rows)).coefficients.toArray().tolist()

@@ -80,7 +80,7 @@ def printing_id() -> Column:
 
 def distinct_printings(lines: Column) -> Column:
     """Of structs starting with ``card``, ``printing`` and ``card_count``, keep each printing's greatest count."""
-    return bind(F.sort_array(lines, asc=False), lambda ordered: first_of_each_run(ordered, "printing"))
+    return first_of_each_run(F.sort_array(lines, asc=False), "printing")
 
 
 def merge_printings(lines: Column) -> Column:

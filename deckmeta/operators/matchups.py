@@ -6,32 +6,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.scores import DRAW, WINNER
+from deckmeta.operators.outcomes import Matches, duels, label_outcomes, two_player_matches, with_both_entries
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
 
 MATCHUP_COUNTS = ("total_match", "match_win", "match_loose")
 
 
-def match_sides(outcomes: DataFrame, decks: DataFrame) -> DataFrame:
-    """The winners and losers that have an archetype, as ``tournament_id``, ``match_id``, ``deck`` and ``won``."""
-    label = F.col("winner_looser")
-    decided = outcomes.where(label != DRAW).select(*ENTRY, "match_id", (label == WINNER).alias("won"))
-    return lookup(decided, decks.select(*ENTRY, "deck"), ENTRY).drop("player_id")
-
+def matchup_stats(matches: Matches, decks: DataFrame) -> DataFrame:
+    """Count per tournament how often ``deck1`` beat and lost to ``deck2``."""
+    return sum_matchups(meetings(matches, decks), ["tournament_id", "deck1", "deck2"])
 
-def matchup_stats(outcomes: DataFrame, decks: DataFrame, crowded: bool = True) -> DataFrame:
-    """Count per tournament how often ``deck1`` beat and lost to ``deck2``.
 
-    Every winner of a match meets every loser, and each meeting is counted from both sides. Draws don't count.
-    A side whose opponents all lack an archetype counts once, against a null ``deck2``.
+def meetings(matches: Matches, decks: DataFrame) -> DataFrame:
+    """Rows of ``tournament_id``, ``deck1``, ``deck2`` and the matchup counts, to be summed by any of those keys.
 
-    Unless ``crowded`` is false, the players of a match are first reduced to one weighted side per archetype,
-    so that a huge match costs no more than the rows it adds to the result.
+    Every winner of a match meets every loser, and each meeting counts from both sides. Draws don't count, nor do
+    players without a row in ``decks``. A player with no other opponents counts once, against a null ``deck2``.
     """
-    sides = match_sides(outcomes, decks)
-    sides = sides.groupBy(*sides.columns).count() if crowded else sides.withColumn("count", F.lit(1).cast("long"))
-    side = F.struct("deck", "count")
-    matches = sides.groupBy("tournament_id", "match_id").agg(
+    entries = decks.withColumn("entry", F.struct("deck"))
+    # A match of one or two players is a duel or a draw, unless it has no scores at all: then everyone loses.
+    is_unusual = (F.size("seats") > 2) | F.array_max("seats.score").isNull()
+    unusual = matches.seated.where(is_unusual & F.col("tournament_id").isNotNull())
+    in_duels = _duel_meetings(duels(two_player_matches(matches)), entries)
+    in_groups = _group_meetings(label_outcomes(Matches(unusual, matches.crowds)), entries)
+    times, wins = F.col("times"), F.when(F.col("won"), F.col("times")).otherwise(0)
+    counts = [count.alias(name) for name, count in zip(MATCHUP_COUNTS, (times, wins, times - wins))]
+    return in_duels.unionByName(in_groups).select("tournament_id", "deck1", "deck2", *counts)
+
+
+def sum_matchups(stats: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Add up matchup counts by the keys; ``extra`` aggregates come before the counts."""
+    return stats.groupBy(*keys).agg(*extra, *(F.sum(count).alias(count) for count in MATCHUP_COUNTS))
+
+
+def head_to_head(stats: DataFrame, *extra: Column) -> DataFrame:
+    """The counts of every ordered pair of named archetypes over all tournaments, from stats or from meetings."""
+    return sum_matchups(stats, ["deck1", "deck2"], *extra).dropna(subset=["deck1", "deck2"])
+
+
+def matchup_matrix(stats: DataFrame) -> DataFrame:
+    """``head_to_head`` with the ``win_rate`` and the number of tournaments in which the pair met."""
+    matrix = head_to_head(stats, F.count("*").alias("tournament_count"))
+    return matrix.withColumn("win_rate", F.col("match_win") / F.col("total_match"))
+
+
+def _duel_meetings(decided: DataFrame, entries: DataFrame) -> DataFrame:
+    """Nearly every match is a duel. It stays one row while both decks are looked up, so nothing is regrouped."""
+
+    def view(own: str, other: str, won: Column) -> Column:
+        return F.struct(F.col(own).alias("own"), F.col(other)["deck"].alias("deck2"), won.alias("won"))
+
+    both_views = F.array(view("entry_a", "entry_b", F.col("a_won")), view("entry_b", "entry_a", ~F.col("a_won")))
+    views = with_both_entries(decided, entries, "entry", "left").select("tournament_id", F.inline(both_views))
+    return views.where(F.col("own").isNotNull()).select(
+        "tournament_id", F.col("own.deck").alias("deck1"), "deck2", "won", F.lit(1).cast("long").alias("times")
+    )
+
+
+def _group_meetings(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Other matches pair archetypes, weighted by their players, so a crowd costs no more than the rows it yields."""
+    label = F.col("winner_looser")
+    sides = (
+        lookup(outcomes.where(label != DRAW), entries.select(*ENTRY, "entry"), ["player_id", "tournament_id"])
+        .groupBy("match_id", "tournament_id", (label == WINNER).alias("won"), "entry")
+        .count()
+    )
+    side = F.struct("entry.deck", "count")
+    matches = sides.groupBy("match_id", "tournament_id").agg(
         F.collect_list(F.when(F.col("won"), side)).alias("winners"),
         F.collect_list(F.when(~F.col("won"), side)).alias("losers"),
     )
@@ -40,26 +82,12 @@ def matchup_stats(outcomes: DataFrame, decks: DataFrame, crowded: bool = True) -
         return F.struct(F.lit(won).alias("won"), F.col(own).alias("own"), F.col(other).alias("other"))
 
     both_views = F.array(view(True, "winners", "losers"), view(False, "losers", "winners"))
-    meetings = (
+    paired = (
         matches.select("tournament_id", F.inline(both_views))
         .withColumn("own", F.explode("own"))
         .withColumn("other", F.explode_outer("other"))
     )
     times = F.col("own.count") * F.coalesce("other.count", F.lit(1))
-    return (
-        meetings.groupBy("tournament_id", F.col("own.deck").alias("deck1"), F.col("other.deck").alias("deck2"))
-        .agg(F.sum(times).alias("total_match"), F.sum(F.when(F.col("won"), times).otherwise(0)).alias("match_win"))
-        .withColumn("match_loose", F.col("total_match") - F.col("match_win"))
+    return paired.select(
+        "tournament_id", F.col("own.deck").alias("deck1"), F.col("other.deck").alias("deck2"), "won", times.alias("times")
     )
-
-
-def sum_matchups(stats: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Add up matchup counts by other keys; ``extra`` aggregates come before the counts."""
-    return stats.groupBy(*keys).agg(*extra, *(F.sum(count).alias(count) for count in MATCHUP_COUNTS))
-
-
-def matchup_matrix(stats: DataFrame) -> DataFrame:
-    """The record and ``win_rate`` of every ordered pair of named archetypes, over all tournaments."""
-    named = stats.dropna(subset=["deck1", "deck2"])
-    matrix = sum_matchups(named, ["deck1", "deck2"], F.count("*").alias("tournament_count"))
-    return matrix.withColumn("win_rate", F.col("match_win") / F.col("total_match"))

@@ -1,52 +1,54 @@
 """From the seats of matches to wins, losses and draws."""
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.scores import WINNER, count_record, outcome
+from deckmeta.functions.scores import WINNER, count_record, first_seats, outcome
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
+from deckmeta.sources.scratch import materialize
 
-# A match with more seats than this is too large to be handled as one group.
-MAX_ORDINARY_SEATS = 64
+# A match with more players than this is a crowd, and is never gathered into one row.
+MAX_SEATS = 64
 
 
-def crowded_match_ids(results: DataFrame) -> DataFrame:
-    """The matches that may have more than ``MAX_ORDINARY_SEATS`` players, going by their seat numbers."""
-    return _extra_seats(results).select("match_id").distinct()
+class Matches(NamedTuple):
+    """All matches, in the two forms that their sizes call for.
 
+    ``seated`` has one row per ordinary match: ``match_id``, ``tournament_id`` and ``seats`` as ``first_seats``
+    gives them. ``crowds`` has the rows of ``label_outcomes`` for the other matches, if there are any.
+    """
 
-def has_crowded_match(results: DataFrame) -> bool:
-    """Whether there is such a match. Parquet statistics usually settle this without reading any rows."""
-    return not _extra_seats(results).isEmpty()
+    seated: DataFrame
+    crowds: DataFrame | None = None
 
 
-def first_seats(results: DataFrame) -> DataFrame:
-    """One ``score`` per match and player: that of the player's first seat."""
-    return results.groupBy("match_id", "player_id").agg(F.min_by("score", "seat").alias("score"))
+def gather_matches(results: DataFrame, tournament_matches: DataFrame) -> Matches:
+    """Bring the seats of each match together in one shuffle; repeated rows collapse before it.
 
+    Players of a match have different seat numbers, so one look at those rules out crowds. Parquet statistics
+    usually answer it without reading a row. An unknown match gets a null ``tournament_id``.
+    """
+    crowds = None
+    if not results.where((F.col("seat") < 0) | (F.col("seat") >= MAX_SEATS)).isEmpty():
+        results, crowds = _split_off_crowds(results, tournament_matches)
+    return Matches(seats_by_match(results).join(tournament_matches, "match_id", "left"), crowds)
 
-def label_outcomes(results: DataFrame, matches: DataFrame, crowded: bool = True) -> DataFrame:
-    """Label each player's result in ``winner_looser`` and add the match's ``tournament_id``, null if unknown.
 
-    Pass ``crowded=False`` once ``has_crowded_match`` has ruled out huge matches: a window then replaces an
-    aggregation and a join.
-    """
-    seats = first_seats(results)
-    extremes = {"highest": F.max("score"), "lowest": F.min("score")}
-    if crowded:
-        per_match = seats.groupBy("match_id").agg(*(value.alias(name) for name, value in extremes.items()))
-        return _labelled(lookup(seats, per_match.join(matches, "match_id", "left"), ["match_id"]))
-    same_match = Window.partitionBy("match_id")
-    ranged = seats.withColumns({name: value.over(same_match) for name, value in extremes.items()})
-    return _labelled(ranged.join(matches, "match_id", "left"))
-
-
-def label_seated_matches(seated: DataFrame) -> DataFrame:
-    """``label_outcomes`` for ``staging.seated_matches``, whose seats are already together: no shuffle is needed."""
+def seats_by_match(results: DataFrame) -> DataFrame:
+    """One row per ``match_id`` with its ``seats``."""
+    seat = F.struct("player_id", "seat", "score")
+    return results.groupBy("match_id").agg(first_seats(F.collect_set(seat)).alias("seats"))
+
+
+def label_outcomes(matches: Matches) -> DataFrame:
+    """One row per match and player: ``match_id``, ``player_id``, ``score``, ``tournament_id`` and ``winner_looser``."""
     scores = F.col("seats.score")
-    ranged = seated.withColumns({"highest": F.array_max(scores), "lowest": F.array_min(scores)})
-    return _labelled(ranged.select("match_id", "tournament_id", "highest", "lowest", F.inline("seats")))
+    ranged = matches.seated.withColumns({"highest": F.array_max(scores), "lowest": F.array_min(scores)})
+    labelled = _labelled(ranged.select("match_id", "tournament_id", "highest", "lowest", F.inline("seats")))
+    return labelled if matches.crowds is None else labelled.unionByName(matches.crowds)
 
 
 def entry_results(outcomes: DataFrame) -> DataFrame:
@@ -54,29 +56,17 @@ def entry_results(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(*ENTRY).agg(*count_record(F.col("winner_looser")))
 
 
-def two_player_matches(results: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per known match with exactly two players: ``player_a`` (the smaller id), ``player_b`` and their labels.
-
-    The two players are the smallest and the greatest of the match, so no match has to be gathered whole.
-    """
-    seat = F.struct("player_id", "score")
-    pairs = (
-        first_seats(results)
-        .groupBy("match_id")
-        .agg(F.count("*").alias("players"), F.min(seat).alias("a"), F.max(seat).alias("b"))
-        .where(F.col("players") == 2)
-    )
-
-    def label(score: str) -> Column:
-        return outcome(F.col(score), F.greatest("a.score", "b.score"), F.least("a.score", "b.score"))
-
-    return pairs.join(matches, "match_id").select(
+def two_player_matches(matches: Matches) -> DataFrame:
+    """One row per known match with exactly two players: ``player_a`` (the smaller id), ``player_b`` and their labels."""
+    a, b = F.get("seats", 0), F.get("seats", 1)
+    highest, lowest = F.greatest(a["score"], b["score"]), F.least(a["score"], b["score"])
+    return matches.seated.where((F.size("seats") == 2) & F.col("tournament_id").isNotNull()).select(
         "match_id",
         "tournament_id",
-        F.col("a.player_id").alias("player_a"),
-        F.col("b.player_id").alias("player_b"),
-        label("a.score").alias("label_a"),
-        label("b.score").alias("label_b"),
+        a["player_id"].alias("player_a"),
+        b["player_id"].alias("player_b"),
+        outcome(a["score"], highest, lowest).alias("label_a"),
+        outcome(b["score"], highest, lowest).alias("label_b"),
     )
 
 
@@ -100,20 +90,28 @@ def player_views(pairs: DataFrame) -> DataFrame:
     return both.drop("player_a", "player_b", "label_a", "label_b")
 
 
-def with_both_entries(pairs: DataFrame, entries: DataFrame, column: str) -> DataFrame:
-    """Add a column of both players' entries as ``<column>_a`` and ``<column>_b``; matches lacking one are left out."""
+def with_both_entries(pairs: DataFrame, entries: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """Add a column of both players' entries as ``<column>_a`` and ``<column>_b``."""
     for side in "ab":
         own = entries.select(
             "tournament_id", F.col("player_id").alias(f"player_{side}"), F.col(column).alias(f"{column}_{side}")
         )
-        pairs = lookup(pairs, own, ["tournament_id", f"player_{side}"])
+        pairs = lookup(pairs, own, [f"player_{side}", "tournament_id"], how)
     return pairs
 
 
+def _split_off_crowds(results: DataFrame, tournament_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ordinary matches, and the labelled results of crowds, whose score range is joined to them."""
+    seats = results.groupBy("match_id", "player_id").agg(
+        F.min("seat").alias("seat"), F.min_by("score", "seat").alias("score")
+    )
+    summaries = seats.groupBy("match_id").agg(
+        F.count("*").alias("players"), F.max("score").alias("highest"), F.min("score").alias("lowest")
+    )
+    crowds = materialize(summaries.where(F.col("players") > MAX_SEATS).join(tournament_matches, "match_id", "left"))
+    return lookup(results, crowds, ["match_id"], "left_anti"), _labelled(lookup(seats, crowds, ["match_id"]))
+
+
 def _labelled(seats: DataFrame) -> DataFrame:
     label = outcome(F.col("score"), F.col("highest"), F.col("lowest"))
     return seats.select("match_id", "player_id", "score", "tournament_id", label.alias("winner_looser"))
-
-
-def _extra_seats(results: DataFrame) -> DataFrame:
-    return results.where((F.col("seat") < 0) | (F.col("seat") >= MAX_ORDINARY_SEATS))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.arrays import bind, first_of_each_run, total
+from deckmeta.functions.arrays import total
 from deckmeta.functions.dates import parse_event_time
+from deckmeta.functions.scores import first_seats
 from deckmeta.functions.text import ascii_only, to_integer
 from deckmeta.operators.relational import evaluate_once, running_offsets
 
@@ -55,7 +56,7 @@ def stage_matches(id_ranges: DataFrame) -> DataFrame:
 
 
 def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None) -> DataFrame:
-    """One row per match with ``tournament_id``, ``match_id`` and ``seats``, the first seat of each of its players.
+    """One row per match, in the form of ``outcomes.Matches.seated``.
 
     Without ``id_ranges``, a match's id is its position in its document.
     """
@@ -73,7 +74,7 @@ def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None) ->
     seated = matches.select(
         F.col("id").alias("tournament_id"),
         (F.col("first_match_id") + F.col("match_pos")).alias("match_id"),
-        bind(F.sort_array(seats), lambda by_player: first_of_each_run(by_player, "player_id")).alias("seats"),
+        first_seats(seats).alias("seats"),
     )
     return evaluate_once(seated)
 

@@ -15,9 +15,12 @@ from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
 from deckmeta.sources.tables import read_table
 
 
-@dataclass(frozen=True)
+@dataclass
 class Metagame:
-    """Lazy views over the flat tables. ``table`` supplies those by name, and the staged catalog as ``cards``."""
+    """Lazy views over the flat tables. ``table`` supplies those by name, and the staged catalog as ``cards``.
+
+    A view can be assigned, say to its materialized self; views that are first used afterwards build on that.
+    """
 
     table: Callable[[str], DataFrame]
 
@@ -105,14 +108,14 @@ class Metagame:
         return tournaments.latest_sets(self.table("deck_lines"), self.table("cards"))
 
     @cached_property
-    def is_crowded(self) -> bool:
-        """Whether some match is huge. This is the only property that runs a Spark job."""
-        return outcomes.has_crowded_match(self.table("match_results"))
+    def matches(self) -> outcomes.Matches:
+        """The seats of every match. Only this view runs a Spark job, a check for huge matches."""
+        return outcomes.gather_matches(self.table("match_results"), self.table("tournament_matches"))
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """One labelled result per match and player."""
-        return outcomes.label_outcomes(self.table("match_results"), self.table("tournament_matches"), self.is_crowded)
+        return outcomes.label_outcomes(self.matches)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -122,17 +125,22 @@ class Metagame:
     @cached_property
     def pairs(self) -> DataFrame:
         """One row per known match between exactly two players."""
-        return outcomes.two_player_matches(self.table("match_results"), self.table("tournament_matches"))
+        return outcomes.two_player_matches(self.matches)
 
     @cached_property
     def matchups(self) -> DataFrame:
         """Deck-versus-deck counts per tournament."""
-        return matchups.matchup_stats(self.outcomes, self.decks, self.is_crowded)
+        return matchups.matchup_stats(self.matches, self.decks)
+
+    @cached_property
+    def meetings(self) -> DataFrame:
+        """The same counts before they are summed, for reports that sum them by other keys."""
+        return matchups.meetings(self.matches, self.decks)
 
     @cached_property
-    def matrix(self) -> DataFrame:
-        """Deck-versus-deck counts over all tournaments."""
-        return matchups.matchup_matrix(self.matchups)
+    def head_to_head(self) -> DataFrame:
+        """Counts between named archetypes over all tournaments."""
+        return matchups.head_to_head(self.meetings)
 
     def with_tournament(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``played_at``, ``field_size`` and ``organizer``; an inner join drops tournaments without a header."""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.analytics import archetypes, counters, trends
 from deckmeta.functions.scores import RECORD
+from deckmeta.operators import matchups
 from deckmeta.operators.decks import final_stage_lines
 from deckmeta.operators.outcomes import duels
 from deckmeta.plans.metagame import Metagame
 from deckmeta.schemas import ENTRY
-from deckmeta.sources.scratch import new_folder
+from deckmeta.sources.scratch import materialize, new_folder
 
 
 def entry_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,19 +46,20 @@ def approx_finish_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def matchup_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The win rate of each archetype against each other one, over all tournaments."""
-    return Metagame.from_tables(spark, folder).matrix
+    return matchups.matchup_matrix(Metagame.from_tables(spark, folder).matchups)
 
 
 def best_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The three archetypes that beat each archetype most reliably in the era of each card set."""
     game = Metagame.from_tables(spark, folder)
-    return counters.best_counters(game.with_era(game.matchups))
+    return counters.best_counters(game.with_era(game.meetings))
 
 
 def expected_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each archetype's expected win rate against the field of each month."""
     game = Metagame.from_tables(spark, folder)
-    return counters.expected_win_rates(trends.monthly_shares(game.dated_entries), game.matrix)
+    game.decks = materialize(game.decks)
+    return counters.expected_win_rates(trends.monthly_shares(game.dated_entries), game.head_to_head)
 
 
 def element_matchups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from deckmeta.sources.scratch import materialize
 
 def archetype_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Each archetype's Bradley-Terry strength, in which a win over a strong deck counts for more."""
-    return strength.archetype_strength(Metagame.from_tables(spark, folder).matrix)
+    return strength.archetype_strength(Metagame.from_tables(spark, folder).head_to_head)
 
 
 def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,8 @@ def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def meta_equilibrium(spark: SparkSession, folder: str) -> DataFrame:
     """For each month, a mix of its established archetypes that none of them can exploit."""
     game = Metagame.from_tables(spark, folder)
-    return equilibrium.meta_equilibrium(trends.monthly_shares(game.dated_entries), counters.payoffs(game.matrix))
+    game.decks = materialize(game.decks)
+    return equilibrium.meta_equilibrium(trends.monthly_shares(game.dated_entries), counters.payoffs(game.head_to_head))
 
 
 def forecast_archetype_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,5 +38,4 @@ def recomputed_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_circles(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of players that matches connect, which expose closed clubs."""
-    game = Metagame.from_tables(spark, folder)
-    return circles.player_circles(game.table("match_results"), game.is_crowded)
+    return circles.player_circles(Metagame.from_tables(spark, folder).matches)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.arrays import bind, first_of_each_run
 from deckmeta.functions.scores import DRAW, LOSER, WINNER, outcome
+from deckmeta.operators.outcomes import seats_by_match
 from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.folder import Folder
 from deckmeta.streaming.runner import catch_up
@@ -25,12 +25,11 @@ def track_match_outcomes(results: DataFrame, matches: DataFrame, output: Folder)
     The state store keeps each match's distinct seats without a watermark, so no seat is ever too late.
     """
     sink = match_outcomes(output)
-    seats = results.groupBy("match_id").agg(F.collect_set(F.struct("player_id", "seat", "score")).alias("seats"))
 
     def write_batch(changed: DataFrame, number: int) -> None:
         sink.upsert(_summarize(changed).join(matches, "match_id", "left"), number)
 
-    catch_up(seats, output, "match_outcomes", write_batch, "update")
+    catch_up(seats_by_match(results), output, "match_outcomes", write_batch, "update")
 
 
 def _summarize(matches: DataFrame) -> DataFrame:
@@ -38,10 +37,7 @@ def _summarize(matches: DataFrame) -> DataFrame:
         own = F.filter("seats", lambda seat: outcome(seat["score"], F.col("highest"), F.col("lowest")) == label)
         return own["player_id"]
 
-    first_seats = bind(F.sort_array("seats"), lambda by_player: first_of_each_run(by_player, "player_id"))
-    ranged = matches.withColumn("seats", first_seats).withColumns(
-        {"highest": F.array_max("seats.score"), "lowest": F.array_min("seats.score")}
-    )
+    ranged = matches.withColumns({"highest": F.array_max("seats.score"), "lowest": F.array_min("seats.score")})
     return ranged.select(
         "match_id",
         F.size("seats").alias("players"),
