@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta import schemas
 from deckmeta.extract.listings import collected_ids
+from deckmeta.extract.scrape import newest_per_url, successful
 from deckmeta.operators import catalog
 from deckmeta.plans import collection, loading, warehouse
 from deckmeta.plans.metagame import Metagame
@@ -60,6 +61,11 @@ def import_cache(run: Run) -> None:
     run.output.replace("cached_pages", page_cache.read_page_cache(run.spark, run.options.crawler_folder))
 
 
+def export_cache(run: Run) -> None:
+    """Seed a crawler's cache with the stored pages, so that it doesn't fetch them again."""
+    page_cache.write_page_cache(newest_per_url(successful(run.fetches(run.options.pages))), run.output.path)
+
+
 def plan_crawl(run: Run) -> None:
     """List the urls to fetch next."""
     collection.plan_crawl(run.fetches(run.options.pages), run.output, run.collected(), run.sites())
@@ -181,6 +187,7 @@ _RESULTS = {"--results": _location("Parquet folder of match results"), "--matche
 _COMMANDS = {
     store_pages: _PAGES,
     import_cache: {"--crawler-folder": _location("the folder that holds the crawler's cache folder")},
+    export_cache: _PAGES,
     plan_crawl: _PAGES | _COLLECTED | _SITES,
     collect_tournaments: _PAGES | _COLLECTED | _SITES,
     collect_cards: _CARD_PAGES | _SITES,

@@ -9,9 +9,13 @@ from deckmeta.functions.arrays import after
 from deckmeta.functions.text import one_line
 
 
-def extract_table_rows(pages: DataFrame, class_name: str) -> DataFrame:
-    """The ``attrs`` and ``hrefs`` of each row, but the header, under the first element that has the class."""
-    scraped = scrape(pages, first(f".{class_name}", every("tr", record(attrs=ATTRIBUTES, hrefs=HREFS))))
+def scrape_tables(pages: DataFrame, class_name: str) -> DataFrame:
+    """One row per page, holding the table rows under the first element that has the class."""
+    return scrape(pages, first(f".{class_name}", every("tr", record(attrs=ATTRIBUTES, hrefs=HREFS))))
+
+
+def table_rows(scraped: DataFrame) -> DataFrame:
+    """The ``attrs`` and ``hrefs`` of each row of ``scrape_tables`` but the first, which is the header."""
     rows = scraped.select("*", F.posexplode(after(F.col("page"), 0)).alias("row_pos", "row"))
     attrs = F.sort_array(F.map_entries("row.attrs")).cast("ARRAY<STRUCT<name STRING, value STRING>>")
     return rows.withColumns({"attrs": attrs, "hrefs": F.array_compact("row.hrefs")}).drop("page", "row")

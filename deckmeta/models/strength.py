@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from deckmeta.operators.relational import lookup, running_offsets
 from deckmeta.sources.scratch import materialize
 
-# The model, which is broadcast, is eight bytes per archetype.
-MAX_ARCHETYPES = 30_000_000
+# Up to this many archetypes, the model is a broadcast vector of eight bytes each.
+MAX_VECTOR = 2_000_000
 
 _MAX_STEPS = 1_000
 _REMEMBERED_STEPS = 20
+_DAMPING = 0.8
 
 
 class _Fit(NamedTuple):
@@ -28,29 +29,50 @@ class _Fit(NamedTuple):
     curvature: np.ndarray
 
 
-def archetype_strength(matrix: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def archetype_strength(head_to_head: DataFrame, tolerance: float = 1e-9, max_vector: int = MAX_VECTOR) -> DataFrame:
     """Each archetype's record against other archetypes and its maximum-likelihood ``strength``.
 
-    One win and one loss against a phantom of strength 1 fix the scale and keep every strength finite. As in
-    MLlib's linear models, each step is a distributed pass over the pairs that returns one gradient vector.
+    One win and one loss against a phantom of strength 1 fix the scale and keep every strength finite.
     """
-    pairs = materialize(matrix.where(F.col("deck1") != F.col("deck2")))
+    pairs = materialize(head_to_head.where(F.col("deck1") != F.col("deck2")))
     records = pairs.groupBy(F.col("deck1").alias("deck")).agg(
         F.sum("total_match").alias("total_match"), F.sum("match_win").alias("match_win")
     )
-    index = materialize(running_offsets(records, ["deck"], F.lit(1)).select("deck", F.col("offset").alias("id")))
-    size = index.count()
-    if size > MAX_ARCHETYPES:
-        raise ValueError(f"A model of {size} archetypes is too large to broadcast.")
-
-    edges = pairs.where(F.col("deck1") < F.col("deck2"))
+    decks = materialize(running_offsets(records, ["deck"], F.lit(1)).select("deck", F.col("offset").alias("id")))
     for side in "12":
-        edges = lookup(edges, index.toDF(f"deck{side}", f"id{side}"), [f"deck{side}"])
-    edges = materialize(edges.select("id1", "id2", "match_win", "match_loose"))
-    log_strengths = _minimize(partial(_evaluate, edges), size, tolerance)
-    strengths = pa.table({"id": np.arange(size), "strength": np.exp(log_strengths)})
-    rated = records.join(index, "deck").join(matrix.sparkSession.createDataFrame(strengths), "id")
-    return rated.select(*records.columns, "strength")
+        pairs = lookup(pairs, decks.toDF(f"deck{side}", f"id{side}"), [f"deck{side}"])
+    edges = materialize(pairs.select("id1", "id2", "match_win", "match_loose").hint("rebalance"))
+    size = decks.count()
+    fitted = _fit_as_vector(edges, size, tolerance) if size <= max_vector else _fit_as_table(edges, tolerance)
+    return records.join(decks, "deck").join(fitted, "id").select(*records.columns, F.exp("log").alias("strength"))
+
+
+def _fit_as_vector(edges: DataFrame, size: int, tolerance: float) -> DataFrame:
+    """Fit as MLlib fits linear models: each step is a distributed pass that returns one gradient vector."""
+    logs = _minimize(partial(_evaluate, edges), size, tolerance)
+    return edges.sparkSession.createDataFrame(pa.table({"id": np.arange(size), "log": logs}))
+
+
+def _fit_as_table(edges: DataFrame, tolerance: float) -> DataFrame:
+    """Fit a model that is too large to broadcast by joins alone, which takes more steps.
+
+    This is the fixed-point iteration of Newman (2023), damped. Each step is followed by a shift of all
+    strengths towards an even overall record against the phantom, which the solution has.
+    """
+    logs = edges.select(F.col("id1").alias("id"), F.lit(0.0).alias("log")).distinct()
+    for _ in range(_MAX_STEPS):
+        joined = lookup(lookup(edges, logs.toDF("id1", "own"), ["id1"]), logs.toDF("id2", "other"), ["id2"])
+        chance, phantom_chance = 1 / (1 + F.exp(F.col("other") - F.col("own"))), 1 / (1 + F.exp(-F.col("own")))
+        surprising_wins = F.sum(F.col("match_win") * (1 - chance)) + 1 - phantom_chance
+        surprising_losses = F.sum(F.col("match_loose") * chance) + phantom_chance
+        step = _DAMPING * F.log(surprising_wins / surprising_losses)
+        moved = materialize(joined.groupBy("id1", "own").agg(step.alias("step"), (F.col("own") + step).alias("log")))
+        lead = F.tanh(F.col("log") / 2)
+        largest_step, shift = moved.agg(F.max(F.abs("step")), -2 * F.avg(lead)).first()
+        logs = moved.select(F.col("id1").alias("id"), (F.col("log") + shift).alias("log"))
+        if max(largest_step, abs(shift)) < tolerance:
+            return logs
+    raise RuntimeError(f"Strengths did not converge in {_MAX_STEPS} steps.")
 
 
 def _terms(lead: np.ndarray, wins: np.ndarray | int, losses: np.ndarray | int) -> tuple[np.ndarray, ...]:
@@ -67,9 +89,9 @@ def _evaluate(edges: DataFrame, log_strengths: np.ndarray) -> _Fit:
         for batch in batches:
             first, second, wins, losses = (column.to_numpy() for column in batch.columns)
             loss, slope, bend = _terms(model.value[first] - model.value[second], wins, losses)
-            ids, position = np.unique(np.concatenate([first, second]), return_inverse=True)
-            both_ends = {"loss": (loss / 2, loss / 2), "gradient": (slope, -slope), "curvature": (bend, bend)}
-            sums = {name: np.bincount(position, np.concatenate(ends)) for name, ends in both_ends.items()}
+            ids, position = np.unique(first, return_inverse=True)
+            # Every pair has a row in each direction, so each row carries half of the pair's loss.
+            sums = {name: np.bincount(position, term) for name, term in zip(_Fit._fields, (loss / 2, slope, bend))}
             yield pa.record_batch({"id": ids, **sums})
 
     partials = edges.mapInArrow(partial_sums, "id BIGINT, loss DOUBLE, gradient DOUBLE, curvature DOUBLE")

@@ -30,12 +30,13 @@ def cooccurrence(lists: DataFrame, max_cards: int = MAX_MODEL_CARDS) -> Cooccurr
     """Count in Spark how often cards share a list, and fetch the counts as a matrix."""
     sets = materialize(card_sets(lists))
     played = card_counts(sets).orderBy(F.desc("lists"), "card").limit(max_cards).toArrow()
-    index = lists.sparkSession.createDataFrame(played.select(["card"]).append_column("i", pa.array(np.arange(len(played)))))
+    names = played["card"].to_pylist()
+    index = _indexed(lists.sparkSession, names)
     pairs = pair_counts(sets).join(index.toDF("card_a", "i"), "card_a").join(index.toDF("card_b", "j"), "card_b")
     i, j, both = (column.to_numpy() for column in pairs.select("i", "j", "lists_both").toArrow().columns)
     together = np.diag(played["lists"].to_numpy()).astype(float)
     together[i, j] = together[j, i] = both
-    return Cooccurrence(played["card"].to_pylist(), together)
+    return Cooccurrence(names, together)
 
 
 def complete_lists(cards: Column, counts: Cooccurrence, top: int = 3, ridge: float = 10.0) -> Column:
@@ -86,34 +87,44 @@ def card_substitutes(lists: DataFrame, cards: DataFrame, top: int = 5, min_lists
     """
     names, together = cooccurrence(lists)
     spark = lists.sparkSession
-    played = np.diag(together)
+    played = together.diagonal().copy()
     company = (together - np.diag(played)) * np.log((played.max(initial=0) + 1) / played)
     company /= np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-12)
+    roles = _roles(cards, names)
     model = spark.sparkContext.broadcast((company, together))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def substitutes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, both = model.value
-        others = np.flatnonzero(played >= min_lists)
-        other_names = pa.array(names, pa.string()).take(others)
         for card in (card for batch in batches for card in batch["id"].to_pylist()):
+            similarity = np.minimum(vectors @ vectors[card], 1)
+            overlap = both[card] / np.minimum(played, played[card])
+            score = similarity * (1 - overlap) * (roles == roles[card]) * (played >= min_lists)
+            best = np.argsort(-score, kind="stable")[: min(top, np.count_nonzero(score))]
             yield pa.record_batch(
                 {
-                    "card": pa.repeat(names[card], len(others)),
-                    "substitute": other_names,
-                    "similarity": np.minimum(vectors @ vectors[card], 1)[others],
-                    "overlap": (both[card] / np.minimum(played, played[card]))[others],
+                    "card": pa.repeat(names[card], len(best)),
+                    "substitute_rank": np.arange(1, len(best) + 1, dtype=np.int32),
+                    "substitute": pa.array([names[other] for other in best], pa.string()),
+                    "similarity": similarity[best],
+                    "overlap": overlap[best],
+                    "score": score[best],
                 }
             )
 
-    compared = spark.range(int(np.sum(played >= min_lists))).mapInArrow(
-        compare, "card STRING, substitute STRING, similarity DOUBLE, overlap DOUBLE"
-    )
-    roles = cards.groupBy("name").agg(F.min(F.concat_ws("/", "card_type", "stage")).alias("role"))
-    alike = compared.join(roles.toDF("card", "role"), "card").join(roles.toDF("substitute", "role"), ["substitute", "role"])
-    scored = alike.withColumn("score", F.col("similarity") * (1 - F.col("overlap"))).where(F.col("score") > 0)
-    rank = F.row_number().over(Window.partitionBy("card").orderBy(F.desc("score"), "substitute"))
-    ranked = scored.select("card", rank.alias("substitute_rank"), "substitute", "similarity", "overlap", "score")
-    return ranked.where(F.col("substitute_rank") <= top)
+    schema = "card STRING, substitute_rank INT, substitute STRING, similarity DOUBLE, overlap DOUBLE, score DOUBLE"
+    return spark.range(int(np.sum(played >= min_lists))).mapInArrow(substitutes, schema)
+
+
+def _indexed(spark: SparkSession, names: list[str]) -> DataFrame:
+    """A table of each ``name`` and its position ``i``."""
+    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string()), "i": np.arange(len(names))}))
+
+
+def _roles(cards: DataFrame, names: list[str]) -> np.ndarray:
+    """For each name, a number that stands for the card's type and stage."""
+    printings = cards.join(_indexed(cards.sparkSession, names), "name")
+    roles = printings.groupBy("i").agg(F.min_by(F.xxhash64("card_type", "stage"), "full_url").alias("role"))
+    return roles.toArrow().sort_by("i")["role"].to_numpy()
 
 
 def _best(scores: np.ndarray, top: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeta.analytics import cards, decklists, evolution, synergies, variants
+from deckmeta.analytics import cards, decklists, evolution, sets, synergies, variants
 from deckmeta.operators import decks
 from deckmeta.plans.metagame import Metagame
 
@@ -72,3 +72,15 @@ def deck_variant_families(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_decklists(spark: SparkSession, folder: str) -> DataFrame:
     """For each distinct set of cards, the most similar other set that anyone played."""
     return variants.nearest_decklists(Metagame.from_tables(spark, folder).builds)
+
+
+def set_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's sets with their release rank, and how many of their printings see play."""
+    game = Metagame.from_tables(spark, folder)
+    return sets.set_order(game.table("cards"), game.table("deck_lines"))
+
+
+def set_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's lists that play a printing from each set."""
+    game = Metagame.from_tables(spark, folder)
+    return sets.set_adoption(game.with_tournament(sets.sets_per_entry(game.table("deck_lines"), game.table("cards"))))

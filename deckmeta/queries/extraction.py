@@ -96,8 +96,8 @@ def card_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_table_rows(spark: SparkSession, folder: str, class_name: str = "striped") -> DataFrame:
     """The attributes and links of the data rows under a class, on the current copy of any page."""
-    pages = newest_per_url(successful(read_table(spark, folder, "site_pages")))
-    return generic.extract_table_rows(pages.select("url", "html"), class_name)
+    tables = generic.scrape_tables(successful(read_for_parsing(spark, folder, "site_pages")), class_name)
+    return generic.table_rows(newest_per_url(tables).select("url", "page"))
 
 
 def extract_links(spark: SparkSession, folder: str, pattern: str = "/[A-Za-z0-9_-]") -> DataFrame:

@@ -74,13 +74,6 @@ def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.flag_last_evolution(warehouse.refresh_catalog(fetches, records, new_folder(spark, "catalog")))
 
 
-def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the report of repeated keys and dangling ids in the flat tables."""
-    names = ("tournaments", "deck_lines", "card_records", "tournament_matches", "match_results")
-    violations = integrity.integrity_violations(*(read_table(spark, folder, name) for name in names))
-    return new_folder(spark, "integrity").replace("reports/integrity_violations", violations)
-
-
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_parsing(spark, folder, "tournament_files")
 

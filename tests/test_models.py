@@ -42,12 +42,22 @@ def test_archetype_strength(spark, tables):
     assert_same_rows(models.archetype_strength(spark, tables.folder), expected, tolerance=1e-7)
 
 
-def test_strength_of_unbeaten_decks_and_groups_that_never_met(spark):
-    records = [("a", "b", 5000, 0), ("b", "c", 3, 4), ("x", "y", 90_000, 10_000), ("y", "z", 50_000, 50_001)]
+def assert_fits(spark, records, within, **options):
     both_ways = [*records, *((b, a, lost, won) for a, b, won, lost in records)]
     matrix = [(a, b, 1, won + lost, won, lost) for a, b, won, lost in both_ways]
     schema = "deck1 STRING, deck2 STRING, tournament_count LONG, total_match LONG, match_win LONG, match_loose LONG"
-    assert_same_rows(archetype_strength(spark.createDataFrame(matrix, schema)), newton_strengths(matrix), tolerance=1e-7)
+    fitted = archetype_strength(spark.createDataFrame(matrix, schema), **options)
+    assert_same_rows(fitted, newton_strengths(matrix), tolerance=within)
+
+
+def test_strength_of_unbeaten_decks_and_groups_that_never_met(spark):
+    records = [("a", "b", 5000, 0), ("b", "c", 3, 4), ("x", "y", 90_000, 10_000), ("y", "z", 50_000, 50_001)]
+    assert_fits(spark, records, within=1e-7)
+
+
+def test_strength_of_a_model_too_large_to_broadcast(spark):
+    records = [("a", "b", 50, 20), ("b", "c", 30, 40), ("a", "c", 60, 45), ("c", "d", 3, 0)]
+    assert_fits(spark, records, within=1e-3, tolerance=1e-4, max_vector=0)
 
 
 def test_player_ratings(spark, tables):
