@@ -36,7 +36,11 @@ def top_cut_conversion(placed_entries: DataFrame, min_field_size: int = 16) -> D
     counts = materialize(
         placed_entries.where(F.col("field_size") >= min_field_size)
         .groupBy("deck")
-        .agg(F.count("*").alias("entries"), F.count_if(placing <= 8).alias("top8"), F.count_if(placing == 1).alias("titles"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(placing <= 8).alias("top8"),
+            F.count_if(placing == 1).alias("titles"),
+        )
     )
     overall = counts.agg(F.try_divide(F.sum("top8"), F.sum("entries"))).scalar()
     converted = counts.withColumn("conversion", F.col("top8") / F.col("entries"))

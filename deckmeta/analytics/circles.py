@@ -26,8 +26,10 @@ def player_circles(matches: Matches) -> DataFrame:
         .join(components.withColumnRenamed("node", "player_id"), "player_id", "left")
         .withColumn("component", F.coalesce("component", "player_id"))
     )
-    circle = (F.min("player_id").alias("circle_id"), F.count("*").alias("circle_size"))
-    return with_group_totals(players, ["component"], *circle).select("player_id", "circle_id", "circle_size", "opponents")
+    circles = with_group_totals(
+        players, ["component"], F.min("player_id").alias("circle_id"), F.count("*").alias("circle_size")
+    )
+    return circles.select("player_id", "circle_id", "circle_size", "opponents")
 
 
 def _links(seated: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def _opponents(links: DataFrame, crowds: DataFrame) -> DataFrame:
     """
     attended = crowds.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("crowds"))
     classes = attended.groupBy("crowds").count().withColumn("match_id", F.explode("crowds"))
-    met = classes.drop("count").join(classes.withColumnRenamed("crowds", "others"), "match_id").drop("match_id").distinct()
+    others = classes.withColumnRenamed("crowds", "other_crowds")
+    met = classes.drop("count").join(others, "match_id").drop("match_id").distinct()
     in_crowds = lookup(attended, met.groupBy("crowds").agg((F.sum("count") - 1).alias("opponents")), ["crowds"])
 
     for end in "ab":

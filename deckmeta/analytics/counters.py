@@ -13,7 +13,8 @@ def best_counters(era_matchups: DataFrame, top: int = 3, min_matches: int = 10)
     """The ``top`` archetypes with the best winning record against each archetype, in the era of each set."""
     totals = sum_matchups(era_matchups.where(F.col("deck1") != F.col("deck2")), ["extension_max", "deck1", "deck2"])
     rated = totals.withColumn("win_rate", F.col("match_win") / F.col("total_match"))
-    best_first = Window.partitionBy("extension_max", "deck2").orderBy(F.desc("win_rate"), F.desc("total_match"), "deck1")
+    same_target = Window.partitionBy("extension_max", "deck2")
+    best_first = same_target.orderBy(F.desc("win_rate"), F.desc("total_match"), "deck1")
     ranked = rated.where((F.col("total_match") >= min_matches) & (F.col("win_rate") > 0.5)).select(
         "extension_max",
         F.col("deck2").alias("deck"),

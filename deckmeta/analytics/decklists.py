@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import fingerprint, total
-from deckmeta.operators.decks import build_of, distinct_printings, merge_printings, printing_id
+from deckmeta.operators.decks import catalog_line, distinct_printings, merge_printings
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
 
 
 def copied_decklists(dated_lists: DataFrame) -> DataFrame:
     """Every build that several players used, with its first appearance; lists without a date come last."""
-    builds = dated_lists.withColumn("contents", build_of(F.col("cards")))
-    appearance = F.struct(F.col("played_at").isNull(), "played_at", *ENTRY, "contents")
-    groups = builds.groupBy(fingerprint(F.col("contents"))).agg(
+    appearance = F.struct(F.col("played_at").isNull(), "played_at", *ENTRY, F.col("cards").alias("contents"))
+    groups = dated_lists.groupBy(fingerprint(F.col("cards"))).agg(
         F.min(appearance).alias("first"),
         F.count("*").alias("lists"),
         F.count_distinct("player_id").alias("players"),
@@ -32,29 +31,29 @@ def copied_decklists(dated_lists: DataFrame) -> DataFrame:
 
 def audit_decklists(lines: DataFrame, cards: DataFrame, deck_size: int = 20, max_copies: int = 2) -> DataFrame:
     """The entries with a wrong size, unknown urls, too many copies of a card or an evolution without its parent."""
-    catalog = cards.select(
-        F.col("full_url").alias("card_url"), F.col("name").alias("card"), printing_id(), "evolves_from"
-    )
-    is_known = F.col("printing").isNotNull()
+    catalog = cards.select(F.col("full_url").alias("card_url"), "full_url", "name", "evolves_from")
+    is_known = F.col("full_url").isNotNull()
     # An entry's known lines form one group, which the catalog bounds. Each unknown url is a group of its own.
     groups = (
         lookup(lines, catalog, ["card_url"], "left")
         .groupBy(*ENTRY, is_known.alias("is_known"), F.when(~is_known, F.col("card_url")).alias("unknown_url"))
-        .agg(F.collect_set(F.struct("card", "printing", "card_count", "evolves_from")).alias("lines"))
-        .withColumn("played", F.filter("lines", lambda line: (line["card"] != "") & (line["card_count"] > 0)))
+        .agg(
+            F.collect_set(catalog_line()).alias("lines"),
+            F.collect_set(F.nullif("evolves_from", F.lit(""))).alias("parents"),
+        )
+        .withColumn("played", F.filter("lines", lambda line: (line["card"] != "") & (line["copies"] > 0)))
         .withColumn("cards", merge_printings(F.col("played")))
     )
     over_limit = F.filter("cards", lambda item: item["copies"] > max_copies)["card"]
-    parents = F.filter("lines.evolves_from", lambda parent: parent != "")
 
     def of_known_lines(names: Column) -> Column:
         return F.sort_array(F.flatten(F.collect_list(F.when(F.col("is_known"), names))))
 
     audited = groups.groupBy(*ENTRY).agg(
-        F.sum(total(distinct_printings(F.col("lines"))["card_count"])).alias("total_cards"),
+        F.sum(total(distinct_printings(F.col("lines"))["copies"])).alias("total_cards"),
         F.count_if(~F.col("is_known")).cast("int").alias("unknown_urls"),
         of_known_lines(over_limit).alias("over_limit"),
-        of_known_lines(F.array_except(parents, "cards.card")).alias("missing_parents"),
+        of_known_lines(F.array_except("parents", "cards.card")).alias("missing_parents"),
     )
     other_findings = F.col("unknown_urls") + F.size("over_limit") + F.size("missing_parents")
     return audited.where((F.col("total_cards") != deck_size) | (other_findings > 0))

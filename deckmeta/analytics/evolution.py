@@ -15,9 +15,8 @@ def evolution_roots(cards: DataFrame) -> DataFrame:
     """
     named = cards.where(F.col("name") != "")
     names = named.select(F.col("name").alias("parent")).distinct()
-    parents = named.join(names, F.col("evolves_from") == F.col("parent"), "left").groupBy("name").agg(
-        F.min("parent").alias("parent")
-    )
+    linked = named.join(names, F.col("evolves_from") == F.col("parent"), "left")
+    parents = linked.groupBy("name").agg(F.min("parent").alias("parent"))
     walks = materialize(
         parents.withColumns(
             {
@@ -54,8 +53,10 @@ def evolution_roots(cards: DataFrame) -> DataFrame:
 def evolution_chains(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """``evolution_roots`` with ``family_lists``, the number of entries that play any card with the same root."""
     roots = evolution_roots(cards)
-    printings = cards.join(roots.dropna(subset="root_name"), "name").select(F.col("full_url").alias("card_url"), "root_name")
-    played = lookup(lines.where(F.col("card_count") > 0), materialize(printings), ["card_url"])
-    families = played.groupBy("root_name").agg(F.count_distinct(*ENTRY).alias("lists"))
-    family_lists = F.when(F.col("root_name").isNotNull(), F.coalesce("lists", F.lit(0)))
+    rooted = cards.join(roots.dropna(subset="root_name"), "name")
+    printings = materialize(rooted.select(F.col("full_url").alias("card_url"), "root_name"))
+    played = lookup(lines.where(F.col("card_count") > 0), printings, ["card_url"])
+    per_entry = played.groupBy(*ENTRY).agg(F.collect_set("root_name").alias("roots"))
+    families = per_entry.select(F.explode("roots").alias("root_name")).groupBy("root_name").count()
+    family_lists = F.when(F.col("root_name").isNotNull(), F.coalesce("count", F.lit(0)))
     return roots.join(families, "root_name", "left").select(*roots.columns, family_lists.alias("family_lists"))

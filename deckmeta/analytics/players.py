@@ -50,9 +50,8 @@ def retention(dated_entrants: DataFrame) -> DataFrame:
     """For the players who started in each month, how many are active in each later month."""
     active = dated_entrants.groupBy("player_id").agg(F.collect_set(month_start(F.col("played_at"))).alias("months"))
     months = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-    counts = months.groupBy("cohort_month", months_apart(F.col("cohort_month"), F.col("month")).alias("months_later")).agg(
-        F.count("*").alias("players")
-    )
+    months_later = months_apart(F.col("cohort_month"), F.col("month")).alias("months_later")
+    counts = months.groupBy("cohort_month", months_later).agg(F.count("*").alias("players"))
     sized = counts.withColumn("cohort_size", F.max("players").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", F.col("players") / F.col("cohort_size"))
 
@@ -67,7 +66,8 @@ def participation_cube(dated_entrants: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("is_player"), F.col("player_id").alias("member")),
         F.struct(F.lit(False).alias("is_player"), F.col("tournament_id").alias("member")),
     )
-    rows = dated_entrants.select(month_start(F.col("played_at")).alias("month_start"), *dimensions[1:], F.inline(members))
+    monthly = dated_entrants.withColumn("month_start", month_start(F.col("played_at")))
+    rows = monthly.select(*dimensions, F.inline(members))
     # Counting the finest cells first leaves far fewer rows for the cube to multiply by eight.
     cells = rows.groupBy(*rows.columns).agg(F.count("*").alias("entries"))
     subsets = [[*chosen, "is_player", "member"] for size in range(4) for chosen in combinations(dimensions, size)]

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.arrays import fingerprint
 from deckmeta.functions.text import or_empty, strip
 from deckmeta.functions.urls import escape_reserved_name
 from deckmeta.operators.relational import first_per_key, lookup, stack
@@ -25,7 +24,7 @@ def page_faults(checked_pages: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def catalog_drift(cards: DataFrame, card_pages: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """One row per field in which a stored printing differs from its page. Error pages, which name no card, are ignored."""
+    """One row per field in which a stored printing differs from its page, unless that is an error page."""
     pages = card_pages.where(F.col("name") != "").withColumn("full_url", F.concat(F.lit(sites.card_site), "url"))
 
     def comparison(field: str) -> Column:
@@ -59,7 +58,8 @@ def unmatched_players(outcomes: DataFrame, entrants: DataFrame) -> DataFrame:
     space or the escaping of ``nul``.
     """
     loose_id = escape_reserved_name(F.lower(strip(F.col("player_id"))))
-    spellings = entrants.groupBy("tournament_id", loose_id.alias("loose_id")).agg(F.collect_set("player_id").alias("ids"))
+    alike = entrants.groupBy("tournament_id", loose_id.alias("loose_id"))
+    spellings = alike.agg(F.collect_set("player_id").alias("ids"))
     players = outcomes.dropna(subset="tournament_id").groupBy(*ENTRY).agg(F.count("*").alias("results"))
     matched = players.withColumn("loose_id", loose_id).join(spellings, ["tournament_id", "loose_id"], "left")
     unmatched = matched.where(~F.array_contains("ids", F.col("player_id")).eqNullSafe(True))

@@ -4,6 +4,8 @@ Players copy one another, so lists are first reduced to distinct card sets with
 then formed inside each such row, never by joining the lists that share a card.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def frequent_packages(
     """
     sets = materialize(card_sets(lists))
     all_lists = sets.agg(F.sum("lists")).first()[0] or 0
-    needed = max(min_lists, -(-all_lists * min_percent // 100))
+    needed = max(min_lists, math.ceil(all_lists * min_percent / 100))
     branches = sets.select(F.array().cast("array<string>").alias("package"), F.col("cards").alias("rest"), "lists")
     found = []
     for size in range(1, max_size + 1):
@@ -61,9 +63,8 @@ def frequent_packages(
         if size < max_size:
             branches = materialize(_grow(branches, frequent))
     cards = F.sort_array(F.array_append("package", F.col("card")))
-    return stack(found).select(
-        cards.alias("cards"), F.size(cards).alias("package_size"), "lists", (F.col("lists") / all_lists).alias("support")
-    )
+    packages = stack(found).select(cards.alias("cards"), F.size(cards).alias("package_size"), "lists")
+    return packages.withColumn("support", F.col("lists") / all_lists)
 
 
 def _grow(branches: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def weekly_shift(counts: DataFrame) -> DataFrame:
         "last_seen", F.lag(F.struct("week_start", "entries")).over(same_deck)
     )
     # Shares are compared over a common denominator, so that two equal fields give exactly 0.
-    entries, size, last_size = (F.col(name).cast("double") for name in ("entries", "week_entries", "last_week.week_entries"))
+    entries, size = F.col("entries").cast("double"), F.col("week_entries").cast("double")
+    last_size = F.col("last_week.week_entries")
     overlap = F.when(
         F.col("last_seen.week_start") == F.col("last_week.week_start"),
         F.least(entries * last_size, F.col("last_seen.entries") * size),

@@ -25,7 +25,7 @@ _BAND_WIDTHS = (6, 12, 24, 48)
 def variant_families(builds: DataFrame) -> DataFrame:
     """Give each entry the family of builds that swaps of single copies connect, named by its first entry."""
     builds = materialize(builds)
-    distinct = _numbered(distinct_lists(builds))
+    distinct = _with_ids(distinct_lists(builds), F.monotonically_increasing_id())
     # The builds that share a reduced form differ in the card that completes it, so the catalog bounds this window.
     hub = F.min("id").over(Window.partitionBy("reduced.high", "reduced.low"))
     swaps = _one_copy_less(distinct).select(hub.alias("a"), F.col("id").alias("b")).where(F.col("a") != F.col("b"))
@@ -52,7 +52,7 @@ def nearest_decklists(lists: DataFrame, min_similarity: float = 0.7) -> DataFram
     Among sets of fewer than 20 cards the best partner is found for certain if it is at least 80% alike.
     Longer sets have too many subsets and are searched by MinHash. The reported similarity is always exact.
     """
-    sets = _numbered(distinct_lists(lists.withColumn("cards", F.col("cards.card"))))
+    sets = _with_ids(distinct_lists(lists.withColumn("cards", F.col("cards.card"))), F.col("fingerprint.high"))
     size = F.size("cards")
     by_subsets = _subset_partners(sets.where(size < _LONG_SET))
     by_min_hash = _min_hash_partners(sets.where(size >= _LONG_SET - _LONG_SET // _CARDS_PER_DELETION))
@@ -70,10 +70,15 @@ def nearest_decklists(lists: DataFrame, min_similarity: float = 0.7) -> DataFram
     )
 
 
-def _numbered(distinct: DataFrame) -> DataFrame:
-    """Add a unique ``id``, fixed by writing it out, and spread the rows, each of which is about to become many."""
+def _with_ids(distinct: DataFrame, list_id: Column) -> DataFrame:
+    """Add an ``id``, fixed by writing it out, and spread the rows, each of which is about to become many."""
     spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, "fingerprint.low")
-    return materialize(spread.withColumn("id", F.monotonically_increasing_id()))
+    return materialize(spread.withColumn("id", list_id))
+
+
+def _without_ties(score: Column, *tie_breakers: str) -> Column:
+    """A long that orders by a small integer and then by a hash. Unlike a struct, it aggregates without a sort."""
+    return score * 2**40 + F.pmod(F.xxhash64(*tie_breakers), F.lit(2**40))
 
 
 def _xor(hashes: Column) -> Column:
@@ -124,8 +129,9 @@ def _subset_partners(sets: DataFrame) -> DataFrame:
         )
     met = _with_representative(subsets.select("id", "size", "bucket", "shared"))
     at_least = F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
-    both_ways = met.select(at_least.alias("at_least"), _both_ways())
-    return both_ways.groupBy("id").agg(F.max_by("partner", "at_least").alias("partner"))
+    both_ways = met.select(F.floor(at_least * 2**20).alias("closeness"), _both_ways())
+    closest = F.max_by("partner", _without_ties(F.col("closeness"), "partner"))
+    return both_ways.groupBy("id").agg(closest.alias("partner"))
 
 
 def _min_hash_partners(sets: DataFrame) -> DataFrame:
@@ -146,9 +152,10 @@ def _min_hash_partners(sets: DataFrame) -> DataFrame:
 
 def _with_representative(buckets: DataFrame) -> DataFrame:
     """Pair the other members of each ``bucket`` with its smallest set, as ``partner`` and ``partner_size``."""
-    size_then_hash = F.col("size") * 2**40 + F.pmod(F.xxhash64("id", "bucket"), F.lit(2**40))
     representatives = buckets.groupBy("bucket").agg(
-        F.min_by("id", size_then_hash).alias("partner"), F.min("size").alias("partner_size"), F.count("*").alias("members")
+        F.min_by("id", _without_ties(F.col("size"), "id", "bucket")).alias("partner"),
+        F.min("size").alias("partner_size"),
+        F.count("*").alias("members"),
     )
     # Spark's size estimates don't see that every set became many rows, and would have either side broadcast.
     shared = representatives.where(F.col("members") > 1).hint("merge")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta import schemas
 from deckmeta.extract.listings import collected_ids
-from deckmeta.extract.scrape import newest_per_url, successful
 from deckmeta.operators import catalog
+from deckmeta.operators.fetches import current_pages
 from deckmeta.plans import collection, loading, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.queries import all_queries
@@ -63,7 +63,7 @@ def import_cache(run: Run) -> None:
 
 def export_cache(run: Run) -> None:
     """Seed a crawler's cache with the stored pages, so that it doesn't fetch them again."""
-    page_cache.write_page_cache(newest_per_url(successful(run.fetches(run.options.pages))), run.output.path)
+    page_cache.write_page_cache(current_pages(run.fetches(run.options.pages)), run.output.path)
 
 
 def plan_crawl(run: Run) -> None:
@@ -182,7 +182,10 @@ _SITES = {
     "--sets": {"nargs": "+", "default": DEFAULT_SITES.collected_sets, "help": "codes of the sets to collect"},
 }
 _DATABASE = {"--jdbc-url": {"required": True}, "--user": {"help": f"the password is read from ${PASSWORD_VARIABLE}"}}
-_RESULTS = {"--results": _location("Parquet folder of match results"), "--matches": _location("Parquet table of matches")}
+_RESULTS = {
+    "--results": _location("Parquet folder of match results"),
+    "--matches": _location("Parquet table of matches"),
+}
 
 _COMMANDS = {
     store_pages: _PAGES,

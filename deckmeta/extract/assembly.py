@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from deckmeta.extract import pairings
 from deckmeta.extract.players import standings_rows
-from deckmeta.extract.scrape import successful
 from deckmeta.functions import urls
 from deckmeta.functions.arrays import collect_in_order
 from deckmeta.operators.checked import accepted
-from deckmeta.operators.relational import lookup, stack
+from deckmeta.operators.fetches import with_is_stored
+from deckmeta.operators.relational import stack
 from deckmeta.schemas import ENTRY, HEADER_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites
 
@@ -67,12 +67,6 @@ def wanted_urls(
     return stack(rows.select(F.lit(kind).alias("kind"), url.alias("url")) for kind, rows, url in sources).distinct()
 
 
-def with_is_stored(rows: DataFrame, fetches: DataFrame, column: str = "url") -> DataFrame:
-    """Add ``is_stored``: whether some fetch brought a page for exactly the url in ``column``."""
-    stored = successful(fetches).select(F.col("url").alias(column)).distinct().withColumn("is_stored", F.lit(True))
-    return lookup(rows, stored, [column], "left").fillna({"is_stored": False})
-
-
 def resolve_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add ``is_stored`` and ``needs_fetch`` to wanted urls. Lists change, so they are always fetched again."""
     resolved = with_is_stored(wanted, fetches)

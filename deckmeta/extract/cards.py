@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, PIECES, POSITION, TEXT, attribute, every, first, record
-from deckmeta.extract.scrape import FETCH_COLUMNS, PageKind, newest_per_url
+from deckmeta.extract.scrape import PageKind
 from deckmeta.functions import cards, urls
 from deckmeta.functions.arrays import first_where
 from deckmeta.functions.text import one_line, or_empty, strip, strip_label
 from deckmeta.operators.checked import first_fault
+from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
 from deckmeta.operators.relational import lookup, running_offsets
 from deckmeta.schemas import CARD_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites

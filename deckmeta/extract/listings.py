@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, attribute, every, first, record
-from deckmeta.extract.scrape import PageKind, newest_per_url
+from deckmeta.extract.scrape import PageKind
 from deckmeta.functions import urls
 from deckmeta.functions.arrays import after, first_where
 from deckmeta.functions.text import to_integer
 from deckmeta.operators.checked import first_fault
+from deckmeta.operators.fetches import newest_per_url
 from deckmeta.operators.relational import evaluate_once, first_per_key
 from deckmeta.settings import DEFAULT_SITES, Sites
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, POSITION, attribute, every, first, record
-from deckmeta.extract.scrape import FETCH_COLUMNS, PageKind, newest_per_url
+from deckmeta.extract.scrape import PageKind
 from deckmeta.functions import urls
 from deckmeta.functions.arrays import without_last
 from deckmeta.functions.text import to_integer
 from deckmeta.operators.checked import first_fault
+from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
 from deckmeta.operators.relational import lookup
 
 BRACKET = "bracket"
@@ -67,7 +68,8 @@ def check_pairings(scraped: DataFrame) -> DataFrame:
     finished = F.filter(
         "page.rows", lambda row: (row["completed"] == "1") & row["p1"].isNotNull() & row["p2"].isNotNull()
     )
-    matches = F.when(is_bracket, knockouts).when(is_swiss, F.transform(finished, lambda row: F.array(row["p1"], row["p2"])))
+    swiss_matches = F.transform(finished, lambda row: F.array(row["p1"], row["p2"]))
+    matches = F.when(is_bracket, knockouts).when(is_swiss, swiss_matches)
     pages = scraped.select(
         *FETCH_COLUMNS,
         urls.tournament_in(F.col("url")).alias("tournament_id"),

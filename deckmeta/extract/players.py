@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, TEXT, attribute, every, first, parent, record
-from deckmeta.extract.scrape import FETCH_COLUMNS, PageKind, newest_per_url
+from deckmeta.extract.scrape import PageKind
 from deckmeta.functions import urls
 from deckmeta.functions.arrays import after, first_where
 from deckmeta.functions.cards import parse_deck_line
 from deckmeta.operators.checked import first_fault
+from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
 from deckmeta.schemas import ENTRY
 from deckmeta.settings import DEFAULT_SITES, Sites
 

@@ -15,11 +15,9 @@ from pyspark.sql.types import StructField, StructType
 
 from deckmeta.extract.fields import Field
 from deckmeta.extract.markup import Page
-from deckmeta.operators.relational import first_per_key
+from deckmeta.operators.fetches import FETCH_COLUMNS, successful
 from deckmeta.sources.scratch import materialize
 
-FETCH_COLUMNS = ("url", "fetch_id", "fetched_at")
-
 
 class PageKind(NamedTuple):
     """A kind of page: how its urls look and what is taken from it."""
@@ -28,16 +26,6 @@ class PageKind(NamedTuple):
     content: Field
 
 
-def successful(fetches: DataFrame) -> DataFrame:
-    """The fetches that brought a page, be it an empty one or an error page."""
-    return fetches.where(F.col("html").isNotNull())
-
-
-def newest_per_url(fetches: DataFrame) -> DataFrame:
-    """Per url, the row fetched last; ties go to the greatest ``fetch_id``."""
-    return first_per_key(fetches, ["url"], F.desc("fetched_at"), F.desc("fetch_id"))
-
-
 def scrape(pages: DataFrame, content: Field) -> DataFrame:
     """Replace the ``html`` column of any table with ``page``, the content read from it; null html gives null."""
     return _read_pages(pages.withColumn("page", F.col("html").isNotNull()), {"page": content})

@@ -7,10 +7,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.models.features import card_vector, dense_blocks
+from deckmeta.models.features import card_vector
 from deckmeta.operators.decks import distinct_lists, for_each_list
 from deckmeta.sources.scratch import materialize
 
+_LISTS_PER_BLOCK = 128
+
 
 def cluster_decklists(builds: DataFrame, vector_size: int, clusters: int = 40, seed: int = 7) -> DataFrame:
     """Give each entry a k-means ``cluster`` and the ``distance`` of its list from the mean list of that cluster.
@@ -34,11 +36,17 @@ def cluster_decklists(builds: DataFrame, vector_size: int, clusters: int = 40, s
 
 
 def _distance(means: np.ndarray) -> Column:
+    """Subtract card by card; the usual shortcut through norms loses all precision on a list with a wild count."""
+
     @F.arrow_udf("double")
     def distance(cluster: pa.Array, cards: pa.Array, copies: pa.Array) -> pa.Array:
         distances = np.empty(len(cluster))
-        for rows, block in dense_blocks(cards, copies, means.shape[1]):
-            distances[rows] = np.linalg.norm(block - means[cluster[rows]], axis=1)
+        for start in range(0, len(cluster), _LISTS_PER_BLOCK):
+            block = slice(start, start + _LISTS_PER_BLOCK)
+            gaps = means[cluster[block]]
+            rows = np.repeat(np.arange(len(gaps)), cards[block].value_lengths())
+            gaps[rows, cards[block].flatten()] -= copies[block].flatten()
+            distances[block] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         return pa.array(distances)
 
     return distance("cluster", "cards.card", "cards.copies")

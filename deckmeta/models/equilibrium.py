@@ -13,7 +13,8 @@ def meta_equilibrium(monthly_shares: DataFrame, payoffs: DataFrame, tolerance: f
 
     Established means at least 1% of the month's entries, so a month's game is at most 100 by 100.
     """
-    pools = monthly_shares.where(100 * F.col("entries") >= F.col("month_entries")).select("month_start", "deck", "entries")
+    established = monthly_shares.where(100 * F.col("entries") >= F.col("month_entries"))
+    pools = established.select("month_start", "deck", "entries")
     rows = lookup(payoffs, pools.select("month_start", F.col("deck").alias("deck1")), ["deck1"])
     cells = lookup(rows, pools.select("month_start", F.col("deck").alias("deck2")), ["month_start", "deck2"])
 

@@ -1,16 +1,10 @@
 """What the models share: the held-out split and the vector form of a decklist."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_LISTS_PER_BLOCK = 512
-
 
 def with_held_out(dated: DataFrame) -> DataFrame:
     """Mark the tournaments of every fifth day of the month as ``held_out``; those without a date never are."""
@@ -23,7 +17,10 @@ def card_vector(cards: Column, size: int) -> Column:
     Going through the vector's JSON form keeps the work in the JVM; MLlib itself only converts dense arrays.
     """
     sparse = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), cards["card"].alias("indices"), cards["copies"].alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        cards["card"].alias("indices"),
+        cards["copies"].alias("values"),
     )
     schema = StructType().add("vector", VectorUDT())
     return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), schema, {"mode": "FAILFAST"})["vector"]
@@ -32,14 +29,3 @@ def card_vector(cards: Column, size: int) -> Column:
 def vector_size(numbered_cards: DataFrame) -> int:
     """The length of a vector that has room for every card id."""
     return 1 + numbered_cards.agg(F.coalesce(F.max("card_id"), F.lit(0))).first()[0]
-
-
-def dense_blocks(cards: pa.ListArray, copies: pa.ListArray | None, size: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """Inside a task, unpack lists of card ids into small dense matrices of their copies, or of ones."""
-    for start in range(0, len(cards), _LISTS_PER_BLOCK):
-        rows = slice(start, start + _LISTS_PER_BLOCK)
-        lengths = cards[rows].value_lengths()
-        block = np.zeros((len(lengths), size))
-        values = 1 if copies is None else copies[rows].flatten()
-        block[np.repeat(np.arange(len(lengths)), lengths), cards[rows].flatten()] = values
-        yield rows, block

@@ -97,7 +97,7 @@ def _evaluate(edges: DataFrame, log_strengths: np.ndarray) -> _Fit:
     partials = edges.mapInArrow(partial_sums, "id BIGINT, loss DOUBLE, gradient DOUBLE, curvature DOUBLE")
     played = partials.groupBy("id").sum(*_Fit._fields).toArrow().sort_by("id").columns[1:]
     model.destroy()
-    loss, gradient, curvature = (sums.to_numpy() + phantom for sums, phantom in zip(played, _terms(log_strengths, 1, 1)))
+    loss, gradient, curvature = np.array([sums.to_numpy() for sums in played]) + _terms(log_strengths, 1, 1)
     return _Fit(loss.sum(), gradient, curvature)
 
 

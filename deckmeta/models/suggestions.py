@@ -1,16 +1,16 @@
 """Suggesting cards, to complete a list or to replace a card, from how often cards share a list."""
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmeta.analytics.synergies import card_counts, card_sets, pair_counts
-from deckmeta.models.features import dense_blocks
 from deckmeta.schemas import ENTRY
 from deckmeta.sources.scratch import materialize
 
@@ -18,6 +18,9 @@ from deckmeta.sources.scratch import materialize
 # cards, the model covers the most played ones.
 MAX_MODEL_CARDS = 4_096
 
+# A card's weight for itself, which no sum of other weights comes near.
+_ALREADY_HELD = -(2**50)
+
 
 class Cooccurrence(NamedTuple):
     """``together[i, j]`` lists hold both ``names[i]`` and ``names[j]``. The most played card comes first."""
@@ -43,24 +46,27 @@ def complete_lists(cards: Column, counts: Cooccurrence, top: int = 3, ridge: flo
     """The ``top`` cards to add to an array of card names, best first.
 
     Each card's presence is regressed on that of all others, in closed form (Steck 2019, "Embarrassingly Shallow
-    Autoencoders"). The weights are rounded to binary fractions, so that sums and therefore ties are exact.
+    Autoencoders"). The weights are scaled to integers, so that sums and therefore ties are exact.
     """
     # Some OpenBLAS builds deadlock in ``inv`` once the process has forked, as it has to start the JVM.
     eigenvalues, eigenvectors = np.linalg.eigh(counts.together)
     inverse = (eigenvectors / (eigenvalues + ridge)) @ eigenvectors.T
-    model = SparkSession.active().sparkContext.broadcast(np.round(-inverse / np.diag(inverse) * 2**20))
-    names = counts.names
-
-    @F.arrow_udf("array<string>")
-    def suggest(lists: pa.Array) -> pa.Array:
-        # Cards that the model doesn't know fall into one extra column, which is cut off.
-        columns = pc.index_in(lists.values, pa.array(names, pa.string())).fill_null(len(names))
-        suggestions = []
-        for _, block in dense_blocks(pa.ListArray.from_arrays(lists.offsets, columns), None, len(names) + 1):
-            held = block[:, :-1]
-            scores = np.where(held, -np.inf, held @ model.value)
-            suggestions.extend([names[card] for card in best if card >= 0] for best in _best(scores, top).tolist())
-        return pa.array(suggestions, pa.list_(pa.string()))
+    weights = np.round(-inverse / np.diag(inverse) * 2**20).astype(np.int64)
+    np.fill_diagonal(weights, _ALREADY_HELD)
+    model, names = SparkSession.active().sparkContext.broadcast(weights), counts.names
+    position = {name: index for index, name in enumerate(names)}
+
+    def best_additions(held: tuple[str, ...]) -> list[str]:
+        scores = model.value[[position[name] for name in held if name in position]].sum(axis=0)
+        additions = []
+        while len(additions) < min(top, len(names)) and scores[best := scores.argmax()] > _ALREADY_HELD // 2:
+            additions.append(names[best])
+            scores[best] = _ALREADY_HELD
+        return additions
+
+    @F.pandas_udf("array<string>")
+    def suggest(lists: pd.Series) -> pd.Series:
+        return lists.map(tuple).map(cache(best_additions))
 
     return suggest(cards)
 
@@ -73,7 +79,8 @@ def recommend_hidden_cards(lists: DataFrame) -> DataFrame:
     lists = materialize(lists.select(*ENTRY, "held_out", "cards"))
     counts = cooccurrence(lists.where(~F.col("held_out")))
     names = F.col("cards.card")
-    trials = lists.where(F.size(names) > 1).withColumn("hidden_card", F.get(names, F.length("player_id") % F.size(names)))
+    hidden = F.get(names, F.length("player_id") % F.size(names))
+    trials = lists.where(F.size(names) > 1).withColumn("hidden_card", hidden)
     suggestions = complete_lists(F.array_except(names, F.array("hidden_card")), counts)
     return trials.select(*ENTRY, "held_out", "hidden_card", suggestions.alias("suggestions"))
 
@@ -125,14 +132,3 @@ def _roles(cards: DataFrame, names: list[str]) -> np.ndarray:
     printings = cards.join(_indexed(cards.sparkSession, names), "name")
     roles = printings.groupBy("i").agg(F.min_by(F.xxhash64("card_type", "stage"), "full_url").alias("role"))
     return roles.toArrow().sort_by("i")["role"].to_numpy()
-
-
-def _best(scores: np.ndarray, top: int) -> np.ndarray:
-    """The columns of each row's highest finite scores, best first, padded with -1. The scores are used up."""
-    rows = np.arange(len(scores))
-    best = np.full((len(scores), top), -1)
-    for place in range(min(top, scores.shape[1])):
-        columns = scores.argmax(axis=1)
-        best[:, place] = np.where(np.isfinite(scores[rows, columns]), columns, -1)
-        scores[rows, columns] = -np.inf
-    return best

@@ -4,6 +4,8 @@ Lines are matched to the catalog first and then packed into one set per entry be
 cannot outgrow the catalog, and repeated lines collapse in the task that reads them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,33 +40,24 @@ def deck_card_bridge(archetypes: DataFrame) -> DataFrame:
 
 
 def deck_lists(lines: DataFrame, cards: DataFrame, card_column: str = "name") -> DataFrame:
-    """One row per entry that plays named catalog cards, with its ``cards`` as ``merge_printings`` gives them.
+    """One row per entry that plays named catalog cards, with its ``cards``: sorted structs of ``card`` and ``copies``.
 
     ``card_column`` is the catalog column by which a card appears in the lists.
     """
-    named = cards.where(F.col("name") != "").select(
-        F.col("full_url").alias("card_url"), F.col(card_column).alias("card"), printing_id()
-    )
-    played = lookup(lines.where(F.col("card_count") > 0), named, ["card_url"])
-    packed = played.groupBy(*ENTRY).agg(F.collect_set(F.struct("card", "printing", "card_count")).alias("lines"))
-    return packed.select(*ENTRY, merge_printings(F.col("lines")).alias("cards"))
-
+    return _packed_lines(lines, cards, card_column).select(*ENTRY, merge_printings(F.col("lines")).alias("cards"))
 
-def deck_contents(lists: DataFrame) -> DataFrame:
-    """One row per card of each list, beside the list's other columns."""
-    # No list is empty. The plain ``inline`` would compute every list a second time to make sure.
-    return lists.select("*", F.inline_outer("cards")).drop("cards")
 
-
-def build_of(cards: Column) -> Column:
-    """What makes two lists the same: their cards and copies, whichever printings were used."""
-    return F.transform(cards, lambda item: F.struct(item["card"].alias("card"), item["copies"].alias("copies")))
+def deck_contents(lines: DataFrame, cards: DataFrame) -> DataFrame:
+    """One row per entry and named catalog card, with its ``copies`` and the number of ``printings`` used."""
+    merged = merge_printings(F.col("lines"), ("card", "copies", "printings"))
+    return _packed_lines(lines, cards, "name").select(*ENTRY, F.inline(merged))
 
 
 def distinct_lists(lists: DataFrame) -> DataFrame:
-    """Each distinct value of ``cards``, with the number of ``lists`` that have it and the ``first`` of their entries."""
-    groups = lists.groupBy(fingerprint(F.col("cards")).alias("fingerprint"))
-    return groups.agg(F.first("cards").alias("cards"), F.count("*").alias("lists"), F.min(F.struct(*ENTRY)).alias("first"))
+    """Each distinct value of ``cards``, with the number of ``lists`` that have it and the ``first`` such entry."""
+    return lists.groupBy(fingerprint(F.col("cards")).alias("fingerprint")).agg(
+        F.first("cards").alias("cards"), F.count("*").alias("lists"), F.min(F.struct(*ENTRY)).alias("first")
+    )
 
 
 def for_each_list(lists: DataFrame, per_distinct_list: DataFrame) -> DataFrame:
@@ -73,29 +66,41 @@ def for_each_list(lists: DataFrame, per_distinct_list: DataFrame) -> DataFrame:
     return lookup(entries, per_distinct_list, ["fingerprint"]).drop("fingerprint")
 
 
-def printing_id() -> Column:
-    """Eight bytes that stand in for a catalog url while the few printings of one card are told apart."""
-    return F.xxhash64("full_url").alias("printing")
+def catalog_line(card_column: str = "name") -> Column:
+    """A deck line that was joined to the catalog, as a struct of ``card``, ``printing`` and ``copies``.
+
+    A hash stands in for the url, as it only has to tell the few printings of one list apart.
+    """
+    return F.struct(
+        F.col(card_column).alias("card"),
+        F.xxhash64("card_url").alias("printing"),
+        F.col("card_count").cast("long").alias("copies"),
+    )
 
 
 def distinct_printings(lines: Column) -> Column:
-    """Of structs starting with ``card``, ``printing`` and ``card_count``, keep each printing's greatest count."""
+    """Of an array of ``catalog_line`` structs, keep the one with the most copies for each printing."""
     return first_of_each_run(F.sort_array(lines, asc=False), "printing")
 
 
-def merge_printings(lines: Column) -> Column:
-    """Turn such structs into ``card``, ``copies`` and ``printings``, sorted by card, with reprints added up."""
-
-    def item(card: Column, copies: Column, printings: Column) -> Column:
-        return F.struct(card.alias("card"), copies.cast("long").alias("copies"), printings.alias("printings"))
+def merge_printings(lines: Column, fields: Sequence[str] = ("card", "copies")) -> Column:
+    """Add up the reprints in such an array: one struct per card, sorted. ``fields`` may also name ``printings``."""
 
     def merged(printings: Column) -> Column:
         def add_up(card: Column) -> Column:
-            counts = F.filter(printings, lambda line: line["card"] == card)["card_count"]
-            return bind(counts, lambda own: item(card, total(own), F.size(own)))
+            counts = F.filter(printings, lambda line: line["card"] == card)["copies"]
+            values = {"card": card, "copies": total(counts), "printings": F.size(counts)}
+            return F.struct(*(values[field].alias(field) for field in fields))
 
         return F.transform(F.array_distinct(printings["card"]), add_up)
 
     names_each_card_once = F.size(F.array_distinct(lines["card"])) == F.size(lines)
-    as_listed = F.transform(lines, lambda line: item(line["card"], line["card_count"], F.lit(1)))
+    columns = {"card": lines["card"], "copies": lines["copies"], "printings": F.array_repeat(F.lit(1), F.size(lines))}
+    as_listed = F.arrays_zip(*(columns[field].alias(field) for field in fields))
     return F.sort_array(F.when(names_each_card_once, as_listed).otherwise(bind(distinct_printings(lines), merged)))
+
+
+def _packed_lines(lines: DataFrame, cards: DataFrame, card_column: str) -> DataFrame:
+    named = cards.where(F.col("name") != "").select(F.col("full_url").alias("card_url"), card_column)
+    played = lookup(lines.where(F.col("card_count") > 0), named, ["card_url"])
+    return played.groupBy(*ENTRY).agg(F.collect_set(catalog_line(card_column)).alias("lines"))

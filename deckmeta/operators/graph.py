@@ -32,8 +32,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         labels = _label_within_tasks(edges, seed=len(passes))
         per_node = materialize(labels.groupBy("node").agg(F.sort_array(F.collect_set("label")).alias("labels")))
-        passes.append(per_node.select("node", F.col("labels")[0].alias("component")))
-        meetings = per_node.select("node", F.col("labels")[0].alias("a"), F.explode(after(F.col("labels"), 0)).alias("b"))
+        first_label, other_labels = F.col("labels")[0], after(F.col("labels"), 0)
+        passes.append(per_node.select("node", first_label.alias("component")))
+        meetings = per_node.select("node", first_label.alias("a"), F.explode(other_labels).alias("b"))
         remaining = meetings.count()
         if not remaining:
             break

@@ -88,6 +88,5 @@ def _group_meetings(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("other", F.explode_outer("other"))
     )
     times = F.col("own.count") * F.coalesce("other.count", F.lit(1))
-    return paired.select(
-        "tournament_id", F.col("own.deck").alias("deck1"), F.col("other.deck").alias("deck2"), "won", times.alias("times")
-    )
+    both_decks = F.col("own.deck").alias("deck1"), F.col("other.deck").alias("deck2")
+    return paired.select("tournament_id", *both_decks, "won", times.alias("times"))

@@ -57,7 +57,7 @@ def entry_results(outcomes: DataFrame) -> DataFrame:
 
 
 def two_player_matches(matches: Matches) -> DataFrame:
-    """One row per known match with exactly two players: ``player_a`` (the smaller id), ``player_b`` and their labels."""
+    """One row per known match of two players: ``player_a`` (the smaller id), ``player_b`` and their labels."""
     a, b = F.get("seats", 0), F.get("seats", 1)
     highest, lowest = F.greatest(a["score"], b["score"]), F.least(a["score"], b["score"])
     return matches.seated.where((F.size("seats") == 2) & F.col("tournament_id").isNotNull()).select(

@@ -63,10 +63,11 @@ def with_latest_set(rows: DataFrame, latest: DataFrame) -> DataFrame:
 
 def compare_latest_sets(headers: DataFrame, by_url: DataFrame, by_name: DataFrame) -> DataFrame:
     """Per tournament, the results of both ways of matching and whether they differ."""
+    by_name = by_name.select("tournament_id", F.col("extension_max").alias("extension_by_name"))
     both = (
         headers.select("tournament_id")
         .distinct()
         .join(by_url.withColumnRenamed("extension_max", "extension_by_url"), "tournament_id", "left")
-        .join(by_name.select("tournament_id", F.col("extension_max").alias("extension_by_name")), "tournament_id", "left")
+        .join(by_name, "tournament_id", "left")
     )
     return both.withColumn("differs", ~F.col("extension_by_url").eqNullSafe(F.col("extension_by_name")))

@@ -53,7 +53,7 @@ def collect_tournaments(
 def plan_crawl(
     fetches: DataFrame, output: Folder, collected: DataFrame | None = None, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
-    """Replace ``frontier`` with the urls to fetch next, and return all urls that the crawl wants. Nothing is fetched."""
+    """Replace ``frontier`` with the urls to fetch next, and return all urls that the crawl wants."""
     kinds = (listings.PAGINATION, listings.LISTINGS, players.STANDINGS, pairings.NAVIGATION)
     page_numbers, list_pages, standings, landing_pages = scrape_kinds(fetches, *kinds)
     listed = accepted(listings.check_listings(list_pages)).select("tournament_id").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deckmeta.functions.scores import RECORD
 from deckmeta.operators import catalog, decks, matchups, outcomes, tournaments
+from deckmeta.operators.outcomes import Matches
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
 from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
@@ -88,9 +89,8 @@ class Metagame:
 
     @cached_property
     def builds(self) -> DataFrame:
-        """Each entry's ``cards`` as ids with their copies: the compact form that models and searches work on."""
-        lists = decks.deck_lists(self.table("deck_lines"), self.numbered_cards, "card_id")
-        return lists.withColumn("cards", decks.build_of(F.col("cards")))
+        """``lists`` with card ids in place of names: the compact form that models and searches work on."""
+        return decks.deck_lists(self.table("deck_lines"), self.numbered_cards, "card_id")
 
     @cached_property
     def tournaments(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Metagame:
         return tournaments.latest_sets(self.table("deck_lines"), self.table("cards"))
 
     @cached_property
-    def matches(self) -> outcomes.Matches:
+    def matches(self) -> Matches:
         """The seats of every match. Only this view runs a Spark job, a check for huge matches."""
         return outcomes.gather_matches(self.table("match_results"), self.table("tournament_matches"))
 

@@ -9,7 +9,8 @@ from deckmeta.plans.metagame import Metagame
 
 def deck_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Clean decklists: copies per card name, with reprints merged and double loads removed."""
-    return decks.deck_contents(Metagame.from_tables(spark, folder).lists)
+    game = Metagame.from_tables(spark, folder)
+    return decks.deck_contents(game.table("deck_lines"), game.table("cards"))
 
 
 def card_usage_by_month(spark: SparkSession, folder: str) -> DataFrame:

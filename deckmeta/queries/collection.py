@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmeta.extract.listings import collected_ids
-from deckmeta.extract.scrape import newest_per_url, successful
+from deckmeta.operators.fetches import current_pages
 from deckmeta.plans import collection
 from deckmeta.sources import page_cache
 from deckmeta.sources.page_store import PageStore
@@ -47,7 +47,7 @@ def upsert_page_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_page_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Take the current pages through a one-file-per-page cache, and show which urls lose their page on the way."""
-    pages = materialize(newest_per_url(successful(read_table(spark, folder, "site_pages"))))
+    pages = materialize(current_pages(read_table(spark, folder, "site_pages")))
     output = new_folder(spark, "page-cache")
     page_cache.write_page_cache(pages, output.location("crawler"))
     imported = output.replace("cached_pages", page_cache.read_page_cache(spark, output.location("crawler")))

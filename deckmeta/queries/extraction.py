@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckmeta.extract import assembly, cards, generic, listings, pairings, players
-from deckmeta.extract.scrape import PageKind, newest_per_url, scrape_kind, scrape_kinds, successful
+from deckmeta.extract import cards, generic, listings, pairings, players
+from deckmeta.extract.scrape import PageKind, scrape_kind, scrape_kinds
 from deckmeta.operators.checked import accepted
+from deckmeta.operators.fetches import newest_per_url, successful, with_is_stored
 from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -48,7 +49,8 @@ def order_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_pairings(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pairings page shows a knockout bracket, a Swiss table or neither."""
-    return pairings.check_pairings(_site_pages(spark, folder, pairings.PAIRINGS)).select("url", "tournament_id", "layout")
+    checked = pairings.check_pairings(_site_pages(spark, folder, pairings.PAIRINGS))
+    return checked.select("url", "tournament_id", "layout")
 
 
 def extract_bracket_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,7 @@ def extract_card_texts(spark: SparkSession, folder: str) -> DataFrame:
 def card_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Card links, distinct cards and unfetched card pages per set and overall, to check a crawl for gaps."""
     fetches = read_table(spark, folder, "catalog_pages")
-    return cards.card_counts(assembly.with_is_stored(extract_card_links(spark, folder), fetches, "card_url"))
+    return cards.card_counts(with_is_stored(extract_card_links(spark, folder), fetches, "card_url"))
 
 
 def extract_table_rows(spark: SparkSession, folder: str, class_name: str = "striped") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import materialize, new_folder
-from deckmeta.sources.tables import read_table
+from deckmeta.sources.tables import read_for_parsing, read_table
 from deckmeta.streaming import decklists, matches, tournaments
 from deckmeta.streaming.runner import replay
 from deckmeta.streaming.tournaments import RunningTotal
@@ -41,7 +41,7 @@ def stream_match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_page_decklists(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's decklist, replaced whenever a newer copy of its page arrives."""
     output = new_folder(spark, "decklists")
-    replay(read_table(spark, folder, "site_pages"), lambda stream: decklists.track_decklists(stream, output))
+    replay(read_for_parsing(spark, folder, "site_pages"), lambda stream: decklists.track_decklists(stream, output))
     return decklists.page_decklists(output).read()
 
 
@@ -53,5 +53,5 @@ def _running_total(spark: SparkSession, folder: str, define: Callable[[Folder, D
 
 
 def _ingest_history(folder: str, output: Folder, totals: Sequence[RunningTotal] = ()) -> None:
-    files = read_table(output.spark, folder, "tournament_files")
-    replay(files, lambda stream: tournaments.ingest_tournaments(stream, output, totals), ["modified_at", "file_path"])
+    files = read_for_parsing(output.spark, folder, "tournament_files")
+    replay(files, lambda stream: tournaments.ingest_tournaments(stream, output, totals), arrival="modified_at")

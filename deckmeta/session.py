@@ -8,8 +8,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Decklists and matches are tiny groups; the default of 128 would sort them instead of hashing them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Streams keep state for every match and page, because no row is dropped for being late.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

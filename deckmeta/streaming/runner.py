@@ -1,6 +1,6 @@
 """Running a stream until it has caught up, and feeding it a table's history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,16 @@ def catch_up(
     writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], None], order: Sequence[str] = (), batches: int = 3) -> None:
+def replay(rows: DataFrame, job: Callable[[DataFrame], None], arrival: str | None = None, batches: int = 3) -> None:
     """Backfill a streaming job from a table: deliver all rows in batches, running the job after each delivery.
 
-    The batches are consecutive ranges of ``order``. Without an order, the rows are dealt out by their hash.
+    The batches are consecutive ranges of the ``arrival`` time. Without one, rows are dealt out by their hash.
     """
     spark = rows.sparkSession
-    if order:
-        tasks_per_batch = spark.sparkContext.defaultParallelism
-        ranged = rows.repartitionByRange(batches * tasks_per_batch, *order)
-        numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / tasks_per_batch))
+    if arrival:
+        cuts = rows.agg(F.percentile_approx(arrival, [batch / batches for batch in range(1, batches + 1)])).scalar()
+        earlier_cuts = F.filter("cuts", lambda cut: cut < F.col(arrival))
+        numbered = rows.withColumn("cuts", cuts).withColumn("delivery", F.size(earlier_cuts)).drop("cuts")
     else:
         numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
     folder = new_folder(spark, "replay")

@@ -88,7 +88,8 @@ def weekly_archetypes(output: Folder, flagged_cards: DataFrame) -> RunningTotal:
 
 def ingest_log(output: Folder) -> DataFrame:
     """One row per ingested tournament: the file it came from, its date and how much it holds."""
-    log = ingested_documents(output).read().select(
+    documents = ingested_documents(output).read()
+    log = documents.select(
         F.col("id").alias("tournament_id"),
         "file_path",
         "modified_at",

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from deckmeta.session import build_session
+from deckmeta.sources.database import trial_database
 from deckmeta.sources.folder import Folder
 from tests import oddities
 from tests.support import Tables
@@ -61,6 +62,12 @@ def odd_tables(tables_named):
     return tables_named("oddities")
 
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as created:
+        yield created
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))

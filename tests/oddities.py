@@ -53,18 +53,20 @@ def flat_tables():
     rng = random.Random(5)
     players = ["ann", "Ann", "ann ", "bo", "", "_nul_", WIDE, EMOJI, *(f"p{number}" for number in range(8))]
     urls = [*(f"{CARD_SITE}/A1/{number}" for number in range(1, 20)), None]
+    printed_names = ["Coach", "Oak", "", None, "Oak (A1a-5)", "Oak (Pale) (A2-1)", ") (A", "(A1", "X (P-A-1)"]
     tournaments, entrants, lines, matches, results = [], [], [], [], []
     for number in range(24):
         event = f"t{number}"
         for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
             date = START + timedelta(days=rng.choice([0, 2, 3, 4, 9, 10, 24, 59, 60, 61, 129]))
-            tournaments.append((event, "", date, rng.choice([None, "", "Den", "den"]), None, rng.choice([0, 8, 16, 40])))
+            organizer = rng.choice([None, "", "Den", "den"])
+            tournaments.append((event, "", date, organizer, None, rng.choice([0, 8, 16, 40])))
         for player in rng.choices(players, k=12):
             placing = rng.choice(["1", " 1", "+2", "8", "9", "0", "-1", "1.0", "first", "99999999999"])
             entrants.append((event, player, player, placing, rng.choice([None, "", "FR", "JP"])))
             staples = rng.choice([[0, 1, 4, 10], [0, 2, 4, 5, 10], [3, 4, 11], [3, 5, 11], [6], []])
             for url in [*(urls[index] for index in staples), *rng.choices(urls, k=rng.choice([0, 0, 1, 2]))]:
-                name = rng.choice(["Coach", "Oak", "", None, "Oak (A1a-5)", "Oak (Pale) (A2-1)", ") (A", "(A1", "X (P-A-1)"])
+                name = rng.choice(printed_names)
                 count = rng.choice([2] * 10 + [1, 1, 0, -1, 2**31 - 1])
                 lines.append((event, player, rng.choice(["Pokrél", "Support", "pok", None]), name, url, count))
         for match_id in range(100 * number, 100 * number + 50):
@@ -97,6 +99,7 @@ def document(tournament_id, decks=(), matches=(), **overrides):
     def line(number):
         return {"type": "Pokrél", "url": f"{CARD_SITE}/A1/{number}", "name": CARDS[number - 1]["name"], "count": 2}
 
+    players = [{"id": key, "name": key, "placing": -1, "decklist": list(map(line, cards))} for key, cards in decks]
     return {
         "id": tournament_id,
         "name": f" Café {EMOJI} Cup",
@@ -104,7 +107,7 @@ def document(tournament_id, decks=(), matches=(), **overrides):
         "organizer": "Café",
         "format": "",
         "nb_players": "4",
-        "players": [{"id": player, "name": player, "placing": -1, "decklist": list(map(line, cards))} for player, cards in decks],
+        "players": players,
         "matches": [{"match_results": [{"player_id": p, "score": score} for p, score in seats]} for seats in matches],
         **overrides,
     }
@@ -112,7 +115,8 @@ def document(tournament_id, decks=(), matches=(), **overrides):
 
 def tournament_files():
     decks = [("a", [1, 2, 5, 5]), ("b", [3]), ("c", [2, 4]), ("d", [1]), ("e", []), ("b", [9]), ("n", [7])]
-    matches = [[("a", 2), ("c", 0)], [], [("a", 0), ("a", 2), ("b", " 1")], [("x", 2), ("b", -1)], [("n", 2), ("c", 2), ("d", 0)]]
+    matches = [[("a", 2), ("c", 0)], [], [("a", 0), ("a", 2), ("b", " 1")], [("x", 2), ("b", -1)]]
+    matches.append([("n", 2), ("c", 2), ("d", 0)])
     sound = document("cup", decks, matches)
     text = json.dumps(sound, indent=2)
     variants = [
@@ -125,17 +129,24 @@ def tournament_files():
         document("crowd", decks, [[(player, seat % 2) for seat, player in enumerate([*"abcn", *map(str, range(70))])]]),
         {"id": None, "date": "soon"},
         {"name": None, "players": 5},
-        *({"date": date} for date in (None, "2023-02-29T10:00:00.000Z", "2024-03-09T24:00:00.000Z", "2024-03-09T18:00:60.000Z")),
-        *({"date": date} for date in ("2024-03-09T18:00:00.001Z", "2024-3-9T18:00:00.000Z", "2024-03-09T18:00:00.000Z\n")),
-        *({"nb_players": count} for count in (None, "", "4.0", 4.0, "٤", True, 2**31)),
+        *({"date": date} for date in (None, "2023-02-29T10:00:00.000Z", "2024-3-9T18:00:00.000Z")),
+        *({"date": f"2024-03-09T{time}"} for time in ("24:00:00.000Z", "18:00:60.000Z", "18:00:00.001Z")),
+        {"date": "2024-03-09T18:00:00.000Z\n"},
+        *({"nb_players": count} for count in (None, "", "4.0", 4.0, "\N{ARABIC-INDIC DIGIT FOUR}", True, 2**31)),
         *({"players": players} for players in (None, "", {}, [None], [5], [[]], [{"id": "a"}], [{"decklist": []}])),
-        *({"players": [{"id": "a", "decklist": lines}], "matches": 1} for lines in ({}, "[]", [{}], [{"count": "two"}], [3])),
-        *({"matches": found} for found in ("", {}, [None], [{}], [{"match_results": {}}], [{"match_results": [{"score": 1}]}])),
+        *({"players": [{"id": "a", "decklist": lines}]} for lines in ({}, "[]", [{}], [{"count": "two"}], [3])),
+        {"players": [{"id": "a", "decklist": [{}]}], "matches": 1},
+        *({"matches": found} for found in ("", {}, [None], [{}])),
+        *({"matches": [{"match_results": seats}]} for seats in ({}, [{"score": 1}])),
         {"matches": [{"match_results": [{"player_id": "a", "score": 1.5}]}]},
     ]
-    damaged = ["", " ", "null", "5", "timed out", text[:-1], text[:300], text + "}", text + " x", text + text, f"{text},{text}"]
-    damaged += [f"[{text}]", text + "]", text.replace('"', "'"), text.replace('"4"', "NaN"), text[:-1] + ",}", "﻿" + text]
-    bodies = [text, f"\r\n{text}\r\n", *(json.dumps(sound | variant, ensure_ascii=False) for variant in variants), *damaged]
+    bodies = [
+        *(text, f"\r\n{text}\r\n"),
+        *(json.dumps(sound | variant, ensure_ascii=False) for variant in variants),
+        *("", " ", "null", "5", "timed out", text[:-1], text[:300], f"[{text}]", "\N{BYTE ORDER MARK}" + text),
+        *(text + ending for ending in ("}", "]", " x", text, f",{text}")),
+        *(text.replace('"', "'"), text.replace('"4"', "NaN"), text[:-1] + ",}"),
+    ]
     files = [(f"output/{99 - n}.json", START - timedelta(hours=n % 7), body) for n, body in enumerate(bodies)]
     return [*files, ("output/done.json", START, "")]
 
@@ -147,7 +158,8 @@ def page(body):
 
 def list_page(ids, current="1", last="2", name="Cup &amp; Co"):
     details = 'data-date="2024-03-09T18:00:00.000Z" data-organizer data-format="" data-players=4'
-    rows = "".join(f'<TR data-name="{name}" {details}><td><a href="/tournament/{id_}/standings">x</a></td></tr>' for id_ in ids)
+    cells = [f'<td><a href="/tournament/{key}/standings">x</a></td>' for key in ids]
+    rows = "".join(f'<TR data-name="{name}" {details}>{cell}</tr>' for cell in cells)
     rejects = f'<tr data-name="x" {details}></tr><tr><td><a href="/tournament/bare/standings">x</a></td></tr>'
     table = f'<table class="striped completed-tournaments"><tr><th>Event</th></tr>{rejects}{rows}</table>'
     return page(f'{table}<ul class=pagination data-current="{current}" data-max="{last}"></ul>')
@@ -168,9 +180,10 @@ def decklist_page(*texts, heading="<div class=heading>Pokr&eacute;l (4)</div>"):
 
 
 def swiss_page(*pairs, navigation=""):
-    cells = "<tr data-completed=1><td class=p2 data-id='{}' data-count='{}'></td><td class='x p1' data-id='{}' data-count=1></td></tr>"
-    skipped = "<tr data-completed=1><td class=p1></td></tr><tr data-completed=0><td class=p1></td><td class=p2></td></tr>"
-    rows = "".join(cells.format(*pair) for pair in pairs)
+    cells = "<td class=p2 data-id='{}' data-count='{}'></td><td class='x p1' data-id='{}' data-count=1></td>"
+    skipped = "<tr data-completed=1><td class=p1></td></tr>"
+    skipped += "<tr data-completed=0><td class=p1></td><td class=p2></td></tr>"
+    rows = "".join(f"<tr data-completed=1>{cells.format(*pair)}</tr>" for pair in pairs)
     return page(f"{navigation}<div class=pairings><table data-tournament>{skipped}{rows}</table></div>")
 
 
@@ -187,7 +200,10 @@ def navigation(*hrefs):
 
 def as_fetches(pages):
     """Later pages are fetched later, except that each three share a time; ids don't follow the time."""
-    return [(1000 - 10 * (n // 3) + n % 3, url, START + timedelta(hours=n // 3), html) for n, (url, html) in enumerate(pages)]
+    return [
+        (1000 - 10 * (number // 3) + number % 3, url, START + timedelta(hours=number // 3), html)
+        for number, (url, html) in enumerate(pages)
+    ]
 
 
 def site_pages():
@@ -234,7 +250,7 @@ def site_pages():
         ("/tournament/no-list/standings?players", standings_page("no-list", ["ab", "absent"])),
         ("/tournament/bad-list/player/ab/decklist", decklist_page(" 2 X")),
         ("/tournament/bad-list/player/a_b/decklist", decklist_page("2 X", heading="")),
-        ("/tournament/bad-standings/standings?players", page("<div class=striped><tr></tr><tr data-name=x></tr></div>")),
+        ("/tournament/bad-standings/standings?players", page("<p class=striped><tr></tr><tr data-name=x></tr></p>")),
         ("/tournament/no-table/standings?players", page("Gone")),
     ]
     return as_fetches(pages)
@@ -257,7 +273,8 @@ def catalog_pages():
     hrefs += [f"/cards/A1/{number}" for number in range(901, 906)]
     row = "<tr><td><a> {} <span>{}</span></a></td><td> 01.02.2024 </td><td>9 <small>cards</small></td></tr>"
     sets = "<table class='striped sets-table data-table'><tr><td>All</td></tr>{}</table>"
-    index = sets.format(row.format("A First", "A1") + row.format("Promo", "P-A") + sets.format(row.format("Next", "B1") * 2))
+    nested = sets.format(row.format("Next", "B1") * 2)
+    index = sets.format(row.format("A First", "A1") + row.format("Promo", "P-A") + nested)
     return as_fetches(
         [
             ("/cards", page(f"<table class='data-table striped'>{row.format('No', 'A0')}</table>{index}")),
@@ -280,7 +297,8 @@ def web_pages():
     bodies = [
         page("<DIV class='big ad'>  One\r\n<b>two &amp; <style>p{}</style>three<p>four </div><div class=ad>no</div>"),
         page("<div class=Ad>no</div><span><div class='&#97;d'>cut</span> short"),
-        "<a href='/x?a=1&amp;b=>2'>one<a HREF=/y/>two</a></a><a href='/é'>no</a><a href='/z'/>no<a>no</a><div class=ad>",
+        "<a href='/x?a=1&amp;b=>2'>one<a HREF=/y/>two</a></a>",
+        "<a href='/é'>no</a><a href='/z'/>no<a>no</a><div class=ad>",
         "1 < 2 </p>",
         "",
         None,

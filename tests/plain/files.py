@@ -69,7 +69,8 @@ def documents(files):
         return {**pick(raw, "id", "name", "placing", "country"), "decklist": lines}
 
     def match(raw):
-        return {"match_results": [{**pick(seat, "player_id"), "score": integer(seat["score"])} for seat in raw["match_results"]]}
+        seats = [{**pick(seat, "player_id"), "score": integer(seat["score"])} for seat in raw["match_results"]]
+        return {"match_results": seats}
 
     def document(file):
         raw = _load(file["body"])
@@ -101,6 +102,6 @@ def flat_tables(docs, first_match_id=1):
         for match_id, match in enumerate(doc["matches"], first_match_id + len(tables["tournament_matches"])):
             tables["tournament_matches"].append((match_id, doc["id"]))
             ids = [result["player_id"] for result in match["match_results"]]
-            first_seats = sorted({ids.index(player_id) for player_id in ids})
-            tables["match_results"] += [(match_id, seat, *match["match_results"][seat].values()) for seat in first_seats]
+            for seat in {ids.index(player_id) for player_id in ids}:
+                tables["match_results"].append((match_id, seat, *match["match_results"][seat].values()))
     return tables

@@ -109,13 +109,15 @@ def layout(page):
 
 def matches(page):
     def seat(holder, scorer, score_attribute):
-        return {"player_id": holder.attrs.get("data-id"), "score": scorer and integer(scorer.attrs.get(score_attribute))}
+        score = scorer and integer(scorer.attrs.get(score_attribute))
+        return {"player_id": holder.attrs.get("data-id"), "score": score}
 
     if not page or layout(page) == "unknown":
         return None
     if layout(page) == "bracket":
-        boxes = [box for box in page.first("div", "live-bracket").all("div", "bracket-match") if not box.first("a", "bye")]
-        found = [[seat(p, p.first("div", "score"), "data-score") for p in box.all("div", "live-bracket-player")] for box in boxes]
+        boxes = page.first("div", "live-bracket").all("div", "bracket-match")
+        played = [box.all("div", "live-bracket-player") for box in boxes if not box.first("a", "bye")]
+        found = [[seat(player, player.first("div", "score"), "data-score") for player in box] for box in played]
     else:
         done = [row for row in page.all("tr") if row.attrs.get("data-completed") == "1"]
         cells = [(row.first("td", "p1"), row.first("td", "p2")) for row in done]
@@ -156,7 +158,8 @@ def frontier(store, file_paths):
     for tournament_id, *_ in new_headers(store, file_paths):
         if players := players_with_list(store, tournament_id):
             wanted |= {("decklist", url) for _, url in players}
-            wanted |= {("pairings", url) for url in round_urls(store, tournament_id) or [f"/tournament/{tournament_id}/pairings"]}
+            wanted |= {("pairings", url) for url in round_urls(store, tournament_id) or []}
+            wanted.add(("pairings", f"/tournament/{tournament_id}/pairings"))
     return [(kind, url, url in store.current, kind == "list" or url not in store.current) for kind, url in wanted]
 
 
@@ -194,7 +197,8 @@ def card_identity(page):
 
 def card_texts(page):
     def section(name):
-        return next((div.text for div in page.all("div") if div.attrs.get("class") == f"card-text-section card-text-{name}"), "")
+        classes = f"card-text-section card-text-{name}"
+        return next((div.text for div in page.all("div") if div.attrs.get("class") == classes), "")
 
     box = page.first("p", "card-text-wrr")
     pieces = ["Weakness:", "Retreat:", *(box.pieces if box else [])]
@@ -217,7 +221,8 @@ def card_records(store):
     records = []
     for position, url in enumerate(linked):
         *identity, extension = card_identity(pages[url]).values()
-        records.append((position, f"https://cards.example{url}", *identity, *card_texts(pages[url]).values(), extension))
+        texts = card_texts(pages[url]).values()
+        records.append((position, f"https://cards.example{url}", *identity, *texts, extension))
     return records
 
 

@@ -73,7 +73,8 @@ class Tables:
     @cached_property
     def held_out(self):
         """The ids of the tournaments that models may not learn from."""
-        return {row["tournament_id"] for row in self.sql("tournament_facts").to_pylist() if row["played_at"].day % 5 == 0}
+        facts = self.sql("tournament_facts").to_pylist()
+        return {row["tournament_id"] for row in facts if row["played_at"].day % 5 == 0}
 
 
 def rows_of(result):

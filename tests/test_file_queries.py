@@ -64,7 +64,7 @@ def test_staged_decklists(spark, tables, staged):
 
 
 def test_staged_matches(spark, tables):
-    matches = [(doc["id"], doc["file_path"], position) for doc in tables.documents for position in range(len(doc["matches"]))]
+    matches = [(doc["id"], doc["file_path"], at) for doc in tables.documents for at in range(len(doc["matches"]))]
     expected = [(match_id, *match) for match_id, match in enumerate(matches, 1)]
     assert_same_rows(loading.stage_matches(spark, tables.folder), expected)
 

@@ -9,10 +9,10 @@ from deckmeta.functions import cards, dates, text, urls
 from tests.support import rows_of
 
 CASES = {
-    text.strip: {"  a  b\r\n　": "a  b", " \t": "", None: None},
+    text.strip: {" \xa0a  b\r\n\N{IDEOGRAPHIC SPACE}": "a  b", " \t": "", None: None},
     text.one_line: {"\n a\r\nb ": "a  b", None: ""},
     text.ascii_only: {" Café \U0001f3c6": " Caf "},
-    text.to_integer: {" +007\n": 7, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "1_0": None, "": None},
+    text.to_integer: {"\xa0+007\n": 7, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "1_0": None, "": None},
     dates.parse_event_time: {
         "2024-03-10T02:30:00.000Z": datetime(2024, 3, 10, 2, 30),
         "2024-02-30T00:00:00.000Z": None,
@@ -22,8 +22,15 @@ CASES = {
     dates.week_start: {"2024-03-10 23:59:59": date(2024, 3, 4), "2024-03-11 00:00:00": date(2024, 3, 11)},
     urls.escape_reserved_name: {"NuL": "_nul_", "null": "null", "nul\n": "nul\n"},
     urls.page_cache_key: {"/t/a_b/nul/é?page=2": "cache/t/ab/_nul_/épage2.html", "/../x": "cache//x.html"},
-    urls.is_pairings_url: {"/tournament/t/pairings?": True, "/tournament/t/pairings/": False, "/tournament//pairings": False},
-    cards.parse_type_line: {"X - Stage 2 - Evolves from  A - B ": ("X", "Stage 2", "A - B"), "Basic": ("Basic", "", "")},
+    urls.is_pairings_url: {
+        "/tournament/t/pairings?": True,
+        "/tournament/t/pairings/": False,
+        "/tournament//pairings": False,
+    },
+    cards.parse_type_line: {
+        "X - Stage 2 - Evolves from  A - B ": ("X", "Stage 2", "A - B"),
+        "Basic": ("Basic", "", ""),
+    },
     cards.parse_title_line: {"Oak - Leaf - 120 HP": ("Leaf", "120"), "Coach": ("", "")},
     cards.parse_attack: {"GG Root Slam 60": "Root Slam 60", "Tackle": "Tackle"},
     cards.split_set_name: {"An Age A 1a": ("An Age", "A1a"), "PromoP-A": ("PromoP-", "A"), "NextB1": ("NextB1", "")},
@@ -44,4 +51,5 @@ CASES = {
 def test_function(spark, function):
     result = function(F.col("value"))
     values = spark.range(1).select(F.explode(F.lit(list(CASES[function]))).alias("value"))
-    assert dict(rows_of(values.select("value", F.struct(*result) if isinstance(result, list) else result))) == CASES[function]
+    results = values.select("value", F.struct(*result) if isinstance(result, list) else result)
+    assert dict(rows_of(results)) == CASES[function]

@@ -9,9 +9,11 @@ from deckmeta.extract.fields import ATTRIBUTES, PIECES, TEXT, every, first, pare
 from deckmeta.extract.markup import Page
 from tests.plain.dom import parse
 
+# Made-up pieces of markup, which are shuffled into broken pages.
 FRAGMENTS = [
-    *("<div>", "<DIV class=a>", "<div class='a b' id=\"x>y\">", "<div class='ab' CLASS='b'>", "<div/>", "</div>", "</DIV >"),
-    *("<p hidden>", "<p class = a>", "<p class='a' />", "</p>", "<a href=/x/>", "<a href='?a=1&amp;b=2' title=''>", "</a>"),
+    *("<div>", "<DIV class=a>", "<div class='a b' id=\"x>y\">", "<div class='ab' CLASS='b'>", "<div/>"),
+    *("<p hidden>", "<p class = a>", "<p class='a' />", "<a href=/x/>", "<a href='?a=1&amp;b=2' title=''>"),
+    *("</div>", "</DIV >", "</p>", "</a>"),
     *("<br>", "<br/>", "</br>", "<img src=x alt='<p>'>", "<!DOCTYPE html>", "<!-- <div class=a> -->"),
     *("<script>if (a < b) '<p></div>'</script>", "<STYLE>p > a {}</style>"),
     *("text", " \r\n", "1 < 2 ", "&amp;", "&nbsp;", "&#x27;", "&eacute;", "é"),
@@ -32,8 +34,9 @@ def test_fields_match_a_document_tree(fragments, selector):
 
 
 def test_markup_that_was_cut_off_holds_no_elements_or_text():
+    content = first("div", record(text=TEXT, links=every("a", TEXT)))
     for ending in ("<a href='/x", "<!-- <a>", "<script><a>x</a>"):
-        assert first("div", record(text=TEXT, links=every("a", TEXT))).read(Page(f"<div>kept{ending}"), 0) == ("kept", [])
+        assert content.read(Page(f"<div>kept{ending}"), 0) == ("kept", [])
 
 
 def test_deep_and_broken_pages_take_linear_time():

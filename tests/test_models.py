@@ -79,7 +79,8 @@ def test_player_ratings(spark, tables):
 
 
 def test_equilibrium_cannot_be_exploited(spark, tables):
-    payoff = {(a, b): (won - lost) / (total + 2) for a, b, _, total, won, lost, _ in rows_of(tables.sql("matchup_matrix"))}
+    matrix = rows_of(tables.sql("matchup_matrix"))
+    payoff = {(a, b): (won - lost) / (total + 2) for a, b, _, total, won, lost, _ in matrix}
     pools = [row[:3] for row in rows_of(tables.sql("monthly_shares")) if 100 * row[2] >= row[3]]
     rows = rows_of(models.meta_equilibrium(spark, tables.folder))
     assert_same_rows([row[:3] for row in rows], pools)
@@ -117,7 +118,8 @@ def test_forecast_ignores_later_weeks(spark):
     rows = [(week, deck, *(rng.random(2) / 3).tolist()) for week in weeks for deck in "abc"]
     trend = spark.createDataFrame(rows, "week_start DATE, deck STRING, share DOUBLE, share_4w DOUBLE")
     early = f"week_start <= '{weeks[5]}'"
-    assert_same_rows(forecast_shares(trend).where(early).drop("next_share"), forecast_shares(trend.where(early)).drop("next_share"))
+    with_later_weeks, without = forecast_shares(trend).where(early), forecast_shares(trend.where(early))
+    assert_same_rows(with_later_weeks.drop("next_share"), without.drop("next_share"))
 
 
 def test_clusters(spark, tables):
@@ -126,7 +128,7 @@ def test_clusters(spark, tables):
     names = sorted(set().union(*tables.lists.values()))
     vectors = np.array([[tables.lists[row[:2]].get(name, 0) for name in names] for row in rows], float)
     clusters, distances = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
-    assert len({(vector.tobytes(), cluster) for vector, cluster in zip(vectors, clusters)}) == len(set(map(bytes, vectors)))
+    assert len(set(zip(map(bytes, vectors), clusters))) == len(set(map(bytes, vectors)))
     for cluster in set(clusters):
         own = vectors[clusters == cluster]
         assert 0 <= cluster < 40
@@ -153,7 +155,8 @@ def test_win_predictions_ignore_held_out_scores(spark, odd_tables, tmp_path):
         (match_id, seat, player, -score if score and match_id in held_out else score)
         for match_id, seat, player, score in inputs["match_results"]
     ]
-    original, flipped = (models.predict_match_winner(spark, t.folder) for t in (odd_tables, Tables.write(tmp_path, **inputs)))
+    original = models.predict_match_winner(spark, odd_tables.folder)
+    flipped = models.predict_match_winner(spark, Tables.write(tmp_path, **inputs).folder)
     assert held_out
     assert_same_rows(original.drop("a_won"), flipped.drop("a_won"))
 
@@ -202,7 +205,8 @@ def test_suggestions_find_hidden_cards(spark, tables_named):
 def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
     names = ["Staple", "Sun", "Ray", "Axe", "Saw", "Moon", "Tide", "Net", "Rod", "Beast"]
     cards = [oddities.card(name, name, "Pokrél" if name == "Beast" else "Support") for name in names]
-    builds = [["Sun", "Ray", slot] for slot in ("Axe", "Saw", "Beast")] + [["Moon", "Tide", slot] for slot in ("Net", "Rod")]
+    builds = [["Sun", "Ray", slot] for slot in ("Axe", "Saw", "Beast")]
+    builds += [["Moon", "Tide", slot] for slot in ("Net", "Rod")]
     lines = [
         ("t", f"p{number}", None, None, f"{oddities.CARD_SITE}/A1/{name}", 2)
         for number, build in enumerate(builds * 5)

@@ -1,5 +1,6 @@
 """Properties of physical plans that small tables would never expose as slowness."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -43,7 +44,7 @@ def test_deck_lines_are_read_once_and_never_shuffled_raw(spark, folder, name):
     [scan] = [line for line in plan if "FileScan" in line and "deck_lines" in line]
     assert "card_name" not in scan
     assert not [line for line in plan if "Exchange hashpartitioning" in line and "card_url" in line]
-    assert not [line for line in plan if any(slow in line for slow in ("Python", "MapInArrow", "Cartesian", "NestedLoop"))]
+    assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", "".join(plan))
 
 
 def test_pages_are_filtered_in_the_scan_and_scraped_before_any_shuffle(spark, folder):
@@ -54,11 +55,12 @@ def test_pages_are_filtered_in_the_scan_and_scraped_before_any_shuffle(spark, fo
 
 
 def test_files_are_parsed_in_one_operator(spark, folder):
-    assert len([line for line in final_plan(all_queries()["stage_decklists"](spark, folder)) if "from_json" in line]) == 1
+    plan = final_plan(all_queries()["stage_decklists"](spark, folder))
+    assert sum("from_json" in line for line in plan) == 1
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), "id")
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     small_is_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",

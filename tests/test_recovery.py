@@ -50,7 +50,8 @@ def duel_files(spark, *tournament_ids):
 def test_held_back_tournaments_are_collected_once_their_page_arrives(spark, odd, output):
     missing = "/tournament/gap/pairings?round=1"
     collection.collect_tournaments(odd("site_pages"), output)
-    held_back = {key: (url, why) for key, url, why in rows_of(spark.read.parquet(output.location("quarantine/held_back_*")))}
+    quarantined = spark.read.parquet(output.location("quarantine/held_back_tournaments"))
+    held_back = {key: (url, why) for key, url, why in rows_of(quarantined)}
     assert held_back["gap"] == (missing, "round_page_absent")
     assert {key: why for key, (_, why) in held_back.items() if key != "gap"} == {
         "bad-list": "no_section_heading",
@@ -78,7 +79,8 @@ def test_set_list_survives_a_crawl_without_the_index(spark, odd, output, caplog)
     assert collection.collect_set_index(odd("catalog_pages").where("url != '/cards'"), output).isEmpty()
     assert "No set index page" in caplog.text
     [(text,)] = rows_of(spark.read.text(output.location("sets")))
-    assert json.loads(text)[0] == {"Nom": "A First", "Code": "A1", "Date de sortie": "01.02.2024", "Nombre de cartes": "9cards"}
+    first_set = {"Nom": "A First", "Code": "A1", "Date de sortie": "01.02.2024", "Nombre de cartes": "9cards"}
+    assert json.loads(text)[0] == first_set
 
 
 def test_page_store_ignores_replayed_and_older_batches(odd, odd_tables, output):
@@ -146,9 +148,9 @@ def test_keyed_table_reads_from_its_last_snapshot(spark, output):
     assert [output.read(f"totals/batch={batch}", schema).count() for batch in range(4)] == [2, 1, 3, 1]
 
 
-def test_database_keeps_the_old_load_until_the_new_one_is_complete(spark):
-    database, keys = Database.in_process(spark, "recovery"), {"cards": ["url"]}
-    old = spark.createDataFrame([("a", ""), ("b", None), ("c", "é" * 40_000 + oddities.EMOJI)], "url STRING, text STRING")
+def test_database_keeps_the_old_load_until_the_new_one_is_complete(spark, database):
+    keys, long_text = {"cards": ["url"]}, "é" * 40_000 + oddities.EMOJI
+    old = spark.createDataFrame([("a", ""), ("b", None), ("c", long_text)], "url STRING, text STRING")
     new = spark.createDataFrame([("a", "x"), ("a ", "y")], old.schema)
     database.replace_all({"cards": old}, keys)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
@@ -159,9 +161,9 @@ def test_database_keeps_the_old_load_until_the_new_one_is_complete(spark):
     assert_same_rows(database.replace_all({"cards": new}, keys)["cards"], new)
 
 
-def test_large_database_table_is_read_back_in_slices(spark):
+def test_large_database_table_is_read_back_in_slices(spark, database):
     rows = spark.range(40_000).select(F.when(F.col("id") > 0, F.md5(F.col("id").cast("string"))).alias("player_id"))
-    read_back = Database.in_process(spark, "slices").replace_all({"players": rows}, {})["players"]
+    read_back = database.replace_all({"players": rows}, {})["players"]
     assert read_back.rdd.getNumPartitions() == 2
     assert_same_rows(read_back, rows)
 
