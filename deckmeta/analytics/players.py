@@ -100,15 +100,15 @@ def recomputed_standings(pairs: DataFrame, win_points: int = 3, draw_points: int
 def _with_previous_deck(dated_entries: DataFrame) -> DataFrame:
     """Add ``from_deck``, the deck of the player's previous entry.
 
-    Entries are ordered within each month. Then only each month's first and last entry are brought together
-    to link the months, so a player's whole history is never sorted in one place.
+    Entries are ordered within each day. Then only each day's first and last entry are brought together to link
+    the days, so the calendar bounds what one task sees of a very busy player.
     """
     in_order = ("played_at", "tournament_id")
-    month = month_start(F.col("played_at"))
-    same_month = Window.partitionBy("player_id", month).orderBy(*in_order)
+    day = F.col("played_at").cast("date")
+    same_day = Window.partitionBy("player_id", day).orderBy(*in_order)
     ordered = dated_entries.withColumns(
-        {"from_deck": F.lag("deck").over(same_month), "next_deck": F.lead("deck").over(same_month)}
+        {"from_deck": F.lag("deck").over(same_day), "next_deck": F.lead("deck").over(same_day)}
     )
     is_inner = F.col("from_deck").isNotNull() & F.col("next_deck").isNotNull()
-    month_ends = Window.partitionBy("player_id", F.when(is_inner, month)).orderBy(*in_order)
-    return ordered.withColumn("from_deck", F.coalesce("from_deck", F.lag("deck").over(month_ends))).drop("next_deck")
+    day_ends = Window.partitionBy("player_id", F.when(is_inner, day)).orderBy(*in_order)
+    return ordered.withColumn("from_deck", F.coalesce("from_deck", F.lag("deck").over(day_ends))).drop("next_deck")

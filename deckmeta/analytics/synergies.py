@@ -37,8 +37,9 @@ def pair_lift(lists: DataFrame, min_lists: int = 5) -> DataFrame:
     pairs = pair_counts(sets).where(F.col("lists_both") >= min_lists)
     for side in "ab":
         pairs = lookup(pairs, card_counts(sets).toDF(f"card_{side}", f"lists_{side}"), [f"card_{side}"])
-    all_lists = sets.agg(F.sum("lists")).scalar()
-    return pairs.withColumn("lift", (F.col("lists_both") / F.col("lists_a")) * (all_lists / F.col("lists_b")))
+    all_lists = sets.agg(F.sum("lists").cast("double")).scalar()
+    by_chance = F.col("lists_a").cast("double") * F.col("lists_b")
+    return pairs.withColumn("lift", F.col("lists_both") * all_lists / by_chance)
 
 
 def frequent_packages(

@@ -67,9 +67,9 @@ def wanted_urls(
     return stack(rows.select(F.lit(kind).alias("kind"), url.alias("url")) for kind, rows, url in sources).distinct()
 
 
-def resolve_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+def resolve_pages(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``is_stored`` and ``needs_fetch`` to wanted urls. Lists change, so they are always fetched again."""
-    resolved = with_is_stored(wanted, fetches)
+    resolved = with_is_stored(wanted, stored)
     return resolved.withColumn("needs_fetch", ~F.col("is_stored") | (F.col("kind") == "list"))
 
 

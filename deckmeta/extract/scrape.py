@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from deckmeta.extract.fields import Field
+from deckmeta.extract.fields import POSITION, Field
 from deckmeta.extract.markup import Page
+from deckmeta.functions.arrays import any_of
 from deckmeta.operators.fetches import FETCH_COLUMNS, successful
 from deckmeta.sources.scratch import materialize
 
@@ -26,6 +27,10 @@ class PageKind(NamedTuple):
     content: Field
 
 
+# Every page, with nothing taken from it. It tells which urls are stored without a second scan of the markup.
+STORED_URLS = PageKind(lambda url: F.lit(True), POSITION)
+
+
 def scrape(pages: DataFrame, content: Field) -> DataFrame:
     """Replace the ``html`` column of any table with ``page``, the content read from it; null html gives null."""
     return _read_pages(pages.withColumn("page", F.col("html").isNotNull()), {"page": content})
@@ -40,8 +45,9 @@ def scrape_kind(fetches: DataFrame, kind: PageKind) -> DataFrame:
 def scrape_kinds(fetches: DataFrame, *kinds: PageKind) -> list[DataFrame]:
     """``scrape_kind`` for several kinds in a single pass over the page store, whose result is kept for reuse."""
     named = {f"kind_{number}": kind for number, kind in enumerate(kinds)}
-    wanted = [kind.has_url(F.col("url")).alias(name) for name, kind in named.items()]
-    pages = successful(fetches).select(*FETCH_COLUMNS, "html", *wanted).where(F.array_contains(F.array(*named), True))
+    marked = successful(fetches).withColumns({name: kind.has_url(F.col("url")) for name, kind in named.items()})
+    markup = F.when(any_of(name for name, kind in named.items() if kind is not STORED_URLS), F.col("html"))
+    pages = marked.where(any_of(named)).select(*FETCH_COLUMNS, markup.alias("html"), *named)
     scraped = materialize(_read_pages(pages, {name: kind.content for name, kind in named.items()}))
     return [
         scraped.where(kind.has_url(F.col("url"))).select(*FETCH_COLUMNS, F.col(name).alias("page"))

@@ -1,6 +1,6 @@
 """Expressions over the short, ordered lists that pages and documents are made of."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def any_of(conditions: Iterable[Column | str]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return F.array_contains(F.array(*conditions), True)
+
+
 def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     """The first item that meets the condition, or null."""
     return F.get(F.filter(items, condition), 0)

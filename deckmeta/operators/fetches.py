@@ -23,7 +23,7 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return newest_per_url(successful(fetches))
 
 
-def with_is_stored(rows: DataFrame, fetches: DataFrame, column: str = "url") -> DataFrame:
-    """Add ``is_stored``: whether some fetch brought a page for exactly the url in ``column``."""
-    stored = successful(fetches).select(F.col("url").alias(column)).distinct().withColumn("is_stored", F.lit(True))
+def with_is_stored(rows: DataFrame, pages: DataFrame, column: str = "url") -> DataFrame:
+    """Add ``is_stored``: whether one of the successful fetches in ``pages`` has exactly the url in ``column``."""
+    stored = pages.select(F.col("url").alias(column)).distinct().withColumn("is_stored", F.lit(True))
     return lookup(rows, stored, [column], "left").fillna({"is_stored": False})

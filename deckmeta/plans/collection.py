@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from deckmeta import schemas
 from deckmeta.extract import assembly, cards, listings, pairings, players
-from deckmeta.extract.scrape import scrape_kind, scrape_kinds
+from deckmeta.extract.scrape import STORED_URLS, scrape_kind, scrape_kinds
+from deckmeta.functions import urls
 from deckmeta.operators.checked import accepted
 from deckmeta.operators.documents import document_counts
 from deckmeta.settings import DEFAULT_SITES, Sites
@@ -19,6 +20,9 @@ from deckmeta.sources.scratch import materialize, materialize_all
 
 _log = logging.getLogger(__name__)
 
+# The most text of tournament ids that is broadcast to spare their pages from being scraped again.
+_MAX_SKIP_LIST_BYTES = 64 * 2**20
+
 
 def collect_tournaments(
     fetches: DataFrame, output: Folder, collected: DataFrame | None = None, sites: Sites = DEFAULT_SITES
@@ -29,10 +33,12 @@ def collect_tournaments(
     A document is one line of one file, so a stopped run leaves only whole ones and the next run adds the rest.
     """
     kinds = (listings.LISTINGS, players.STANDINGS, players.DECKLISTS, pairings.NAVIGATION, pairings.PAIRINGS)
+    finished = _finished(output, collected)
+    fetches = _without_players_of(finished, fetches)
     list_pages, standings, decklists, landing_pages, round_pages = scrape_kinds(fetches, *kinds)
     listed = listings.check_listings(list_pages)
     headers, standings, round_pages = materialize_all(
-        listings.new_tournaments(accepted(listed), _finished(output, collected)),
+        listings.new_tournaments(accepted(listed), finished),
         players.check_standings(standings),
         pairings.check_pairings(round_pages),
     )
@@ -55,7 +61,7 @@ def plan_crawl(
 ) -> DataFrame:
     """Replace ``frontier`` with the urls to fetch next, and return all urls that the crawl wants."""
     kinds = (listings.PAGINATION, listings.LISTINGS, players.STANDINGS, pairings.NAVIGATION)
-    page_numbers, list_pages, standings, landing_pages = scrape_kinds(fetches, *kinds)
+    page_numbers, list_pages, standings, landing_pages, stored = scrape_kinds(fetches, *kinds, STORED_URLS)
     listed = accepted(listings.check_listings(list_pages)).select("tournament_id").distinct()
     unfinished = listed.join(_finished(output, collected), "tournament_id", "left_anti")
     wanted = assembly.wanted_urls(
@@ -65,7 +71,7 @@ def plan_crawl(
         pairings.round_rows(accepted(pairings.check_navigation(landing_pages))),
         sites,
     )
-    frontier = materialize(assembly.resolve_pages(wanted, fetches))
+    frontier = materialize(assembly.resolve_pages(wanted, stored))
     output.replace("frontier", frontier.where("needs_fetch").select("kind", "url"))
     return frontier
 
@@ -102,4 +108,16 @@ def collect_set_index(fetches: DataFrame, output: Folder) -> DataFrame:
 def _finished(output: Folder, collected: DataFrame | None) -> DataFrame:
     """The ids of the tournaments in the output and of those collected elsewhere."""
     written = output.read_or_empty("tournaments", schemas.DOCUMENT, "json").select(F.col("id").alias("tournament_id"))
-    return written if collected is None else written.unionByName(collected)
+    return materialize((written if collected is None else written.unionByName(collected)).distinct())
+
+
+def _without_players_of(finished: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Drop the standings and decklists of finished tournaments, unless that would mean shuffling the markup.
+
+    Their pairings stay, because another tournament's navigation may lead there.
+    """
+    if not 0 < (finished.agg(F.sum(F.octet_length("tournament_id"))).first()[0] or 0) <= _MAX_SKIP_LIST_BYTES:
+        return fetches
+    url = F.col("url")
+    owner = F.when(urls.is_standings_url(url) | urls.is_decklist_url(url), urls.tournament_in(url))
+    return fetches.join(F.broadcast(finished), owner == F.col("tournament_id"), "left_anti")

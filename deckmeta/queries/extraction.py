@@ -92,8 +92,8 @@ def extract_card_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Card links, distinct cards and unfetched card pages per set and overall, to check a crawl for gaps."""
-    fetches = read_table(spark, folder, "catalog_pages")
-    return cards.card_counts(with_is_stored(extract_card_links(spark, folder), fetches, "card_url"))
+    pages = successful(read_table(spark, folder, "catalog_pages"))
+    return cards.card_counts(with_is_stored(extract_card_links(spark, folder), pages, "card_url"))
 
 
 def extract_table_rows(spark: SparkSession, folder: str, class_name: str = "striped") -> DataFrame:

@@ -34,7 +34,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
