@@ -22,6 +22,7 @@ from deckmeta.sources.database import Database
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
 from deckmeta.sources.staging_area import StagingArea
+from deckmeta.sources.text_files import list_files
 from deckmeta.streaming import decklists, matches, tournaments
 
 PASSWORD_VARIABLE = "DECKMETA_DB_PASSWORD"
@@ -44,8 +45,10 @@ class Run:
         return json_files.CARD_READERS[self.options.cards_layout](self.spark, self.options.cards)
 
     def collected(self) -> DataFrame | None:
-        path = self.options.collected
-        return collected_ids(json_files.read_tournament_table(self.spark, path)) if path else None
+        if not self.options.collected:
+            return None
+        files, _ = list_files(self.spark, self.options.collected)
+        return collected_ids(files, prefix="")
 
     def sites(self) -> Sites:
         return Sites(self.options.first_list_url, self.options.card_site, tuple(self.options.sets))
@@ -167,7 +170,7 @@ def _location(description: str) -> dict:
 
 _PAGES = {"--pages": _location("Parquet table of fetches from the tournament site")}
 _CARD_PAGES = {"--card-pages": _location("Parquet table of fetches from the card site")}
-_COLLECTED = {"--collected": {"metavar": "PATH", "help": "Parquet table of tournament files collected elsewhere"}}
+_COLLECTED = {"--collected": {"metavar": "PATH", "help": "folder of <id>.json files that were collected elsewhere"}}
 _FILES = {
     "--files": _location("tournament JSON"),
     "--files-layout": {"choices": json_files.TOURNAMENT_READERS, "default": "folder"},
@@ -224,5 +227,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for flag, settings in (options | {"--output": _location("output folder")}).items():
             subparser.add_argument(flag, **settings)
     options = parser.parse_args(arguments)
-    logging.basicConfig()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("deckmeta").setLevel(logging.INFO)
     options.command(Run(SparkSession.getActiveSession() or build_session(), options))

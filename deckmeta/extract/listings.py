@@ -70,11 +70,11 @@ def check_pagination(scraped: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFr
     )
 
 
-def collected_ids(files: DataFrame) -> DataFrame:
-    """The ``tournament_id`` of every file named ``output/<id>.json``, whatever the file holds."""
+def collected_ids(files: DataFrame, prefix: str = "output/") -> DataFrame:
+    """The ``tournament_id`` of every file named ``<prefix><id>.json``, whatever the file holds."""
     path = F.col("file_path")
-    named = files.where(path.startswith("output/") & path.endswith(".json"))
-    return named.select(F.regexp_extract(path, r"(?s)\Aoutput/(.*)\.json\z", 1).alias("tournament_id"))
+    between = F.substr(path, F.lit(len(prefix) + 1), F.length(path) - len(f"{prefix}.json"))
+    return files.where(path.startswith(prefix) & path.endswith(".json")).select(between.alias("tournament_id"))
 
 
 def new_tournaments(listings: DataFrame, collected: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parsing and validating tournament JSON files."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     Every row keeps ``file_path`` and ``modified_at`` and gains the fields of ``schemas.DOCUMENT``. ``reason``
     names the first part of the file that would break a load; only such files keep their ``body``.
     """
-    raw = F.col("raw")
-    documents = files.withColumn("raw", _read_document(F.col("body"))).withColumns(
-        {
-            **{field: raw[field] for field in schemas.HEADER_FIELDS},
-            "players": _with_integers(raw["players"], "decklist", "count"),
-            "matches": F.coalesce(_with_integers(raw["matches"], "match_results", "score"), F.array()),
-        }
-    )
-    reason = first_fault(
-        malformed=raw.isNull(),
-        header=F.col("id").isNull() | F.col("name").isNull(),
-        date=parse_event_time(F.col("date")).isNull(),
-        nb_players=to_integer(F.col("nb_players")).isNull(),
-        players=F.col("players").isNull() | F.exists("players", _is_broken_player),
-        matches=~raw["matches_fit"] | F.exists("matches", _is_broken_match),
-    )
-    checked = documents.withColumn("reason", reason).select(
+    for columns in _parsing_steps():
+        files = files.withColumns(columns)
+    checked = files.select(
         "file_path",
         "modified_at",
         *schemas.HEADER_FIELDS,
@@ -72,6 +60,26 @@ def ingest_counts(documents: DataFrame) -> DataFrame:
     ).drop("line_count")
 
 
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that read a body, type its fields and judge them. Streams need them again for every batch."""
+    raw = F.col("raw")
+    typed = {
+        **{field: raw[field] for field in schemas.HEADER_FIELDS},
+        "players": _with_integers(raw["players"], "decklist", "count"),
+        "matches": F.coalesce(_with_integers(raw["matches"], "match_results", "score"), F.array()),
+    }
+    reason = first_fault(
+        malformed=raw.isNull(),
+        header=F.col("id").isNull() | F.col("name").isNull(),
+        date=parse_event_time(F.col("date")).isNull(),
+        nb_players=to_integer(F.col("nb_players")).isNull(),
+        players=F.col("players").isNull() | F.exists("players", _is_broken_player),
+        matches=~raw["matches_fit"] | F.exists("matches", _is_broken_match),
+    )
+    return {"raw": _read_document(F.col("body"))}, typed, {"reason": reason}
+
+
 def _read_document(body: Column) -> Column:
     """Parse a sound body in one pass. A body that doesn't fit is read again with fewer fields, to find the misfit."""
     with_players = f"{schemas.HEADER}, players {_RAW_PLAYERS}"

@@ -12,7 +12,8 @@ from deckmeta.functions.arrays import after
 from deckmeta.operators.relational import lookup
 from deckmeta.sources.scratch import materialize
 
-EDGES_PER_TASK = 2_000_000
+# The most edges that a task holds in memory at once.
+EDGES_PER_CHUNK = 2_000_000
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -21,16 +22,16 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     return lookup(members, hubs, [group]).select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` of the edges ``a``, ``b`` a ``component``, which is one of the component's nodes.
 
-    Each task labels the components of its own share of the edges. Labels that meet in a node form a smaller
+    Tasks label the components within each chunk of the edges. Labels that meet in a node form a smaller
     graph, which is treated the same way until none is left. Labels are chosen by a fresh hash on every pass,
     so the graph shrinks by a factor per pass even along a chain, and a hub's edges spread over all tasks.
     """
     passes = []
     while True:
-        labels = _label_within_tasks(edges, seed=len(passes))
+        labels = _label_chunks(edges, chunk_size, seed=len(passes))
         per_node = materialize(labels.groupBy("node").agg(F.sort_array(F.collect_set("label")).alias("labels")))
         first_label, other_labels = F.col("labels")[0], after(F.col("labels"), 0)
         passes.append(per_node.select("node", first_label.alias("component")))
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         remaining = meetings.count()
         if not remaining:
             break
-        edges = meetings.repartition(math.ceil(remaining / edges_per_task), "node")
+        edges = meetings.repartition(math.ceil(remaining / chunk_size), "node")
 
     components = passes.pop()
     while passes:
@@ -47,24 +48,32 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
-def _label_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Label nodes by their lowest-hashing relative in the same task, whatever order a retry delivers the edges in."""
+def _label_chunks(edges: DataFrame, chunk_size: int, seed: int) -> DataFrame:
+    """Label the nodes of each chunk of edges. Edges are sorted first, so a retried task cuts the same chunks."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-        hashes = np.empty(len(ends.dictionary), np.int64)
-        hashes[ends.indices] = np.concatenate([batch[f"hash_{end}"] for end in "ab" for batch in batches])
-        by_hash = np.argsort(hashes)
-        nodes = ends.dictionary.take(by_hash)
-        a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
-        yield pa.record_batch({"node": nodes, "label": nodes.take(_smallest_relatives(a, b, len(nodes)))})
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield _lowest_hashing_relatives(chunk)
+                chunk = []
+        if chunk:
+            yield _lowest_hashing_relatives(chunk)
 
     node_type = edges.schema["a"].dataType.simpleString()
     hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"))
-    return hashed.mapInArrow(label, f"node {node_type}, label {node_type}")
+    return hashed.sortWithinPartitions("hash_a", "hash_b").mapInArrow(label, f"node {node_type}, label {node_type}")
+
+
+def _lowest_hashing_relatives(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices] = np.concatenate([batch[f"hash_{end}"] for end in "ab" for batch in chunk])
+    by_hash = np.argsort(hashes)
+    nodes = ends.dictionary.take(by_hash)
+    a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
+    return pa.record_batch({"node": nodes, "label": nodes.take(_smallest_relatives(a, b, len(nodes)))})
 
 
 def _smallest_relatives(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

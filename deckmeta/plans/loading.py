@@ -17,9 +17,9 @@ from deckmeta.sources.staging_area import StagingArea
 _QUARANTINED_FILE = ("file_path", "body")
 
 
-def load_documents(files: DataFrame, output: Folder) -> DataFrame:
-    """Parse every file once, quarantine the rejected ones and return the documents of the others."""
-    return screen(parse_files(files), output, "tournament_files", _QUARANTINED_FILE)
+def load_documents(files: DataFrame, output: Folder, name: str = "tournament_files") -> DataFrame:
+    """Parse every file once, quarantine the rejected ones under ``name`` and return the documents of the others."""
+    return screen(parse_files(files), output, name, _QUARANTINED_FILE)
 
 
 def load_cards(records: DataFrame, output: Folder, name: str = "card_records") -> DataFrame:
@@ -61,7 +61,9 @@ def append_new_tournaments(files: DataFrame, output: Folder) -> DataFrame:
     area = StagingArea(output / "staging")
     staged = area.read_tournaments()
     documents, last_match_id = run_together(
-        output.spark, partial(load_documents, files, output), partial(_last_match_id, staged)
+        output.spark,
+        partial(load_documents, files, output, f"appended_files/batch={area.next_batch()}"),
+        partial(_last_match_id, staged),
     )
     actions = materialize(_actions(documents, staged["wrk_tournaments"]))
     appended = documents.join(actions.where(F.col("action") == "appended"), "file_path", "left_semi")

@@ -1,5 +1,6 @@
 """A folder of named tables on any file system that Spark can reach."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects for a location."""
@@ -63,7 +66,10 @@ class Folder:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
         rows.write.mode("overwrite").parquet(self.location(name))
-        return self.read(name, rows.schema)
+        written = self.read(name, rows.schema)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("Wrote %d rows to %s.", written.count(), self.location(name))
+        return written
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at once and return them as read back."""

@@ -28,11 +28,14 @@ class StagingArea:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._tables = {name: BatchTable(folder, name, INPUT_TABLES[flat]) for name, flat in TOURNAMENT_TABLES.items()}
-        self._headers = self._tables["wrk_tournaments"]
+
+    def next_batch(self) -> int:
+        """The number that the next increment will have."""
+        return self._tables["wrk_tournaments"].next_batch()
 
     def read_tournaments(self) -> dict[str, DataFrame]:
         """The four tables as they are now; later increments don't change the returned DataFrames."""
-        stop = self._headers.next_batch()
+        stop = self.next_batch()
         return {name: table.read(before=stop) for name, table in self._tables.items()}
 
     def replace_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
@@ -40,7 +43,7 @@ class StagingArea:
         run_together(self._folder.spark, *writes)
 
     def append_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
-        batch = self._headers.next_batch()
+        batch = self.next_batch()
         writes = {name: partial(table.commit, rows[name], batch) for name, table in self._tables.items()}
         commit_headers = writes.pop("wrk_tournaments")
         run_together(self._folder.spark, *writes.values())

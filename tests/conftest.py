@@ -16,8 +16,8 @@ from tests.support import Tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,oddities",
-        help="comma-separated folders under TEST_DATA_DIR, or the built-in 'oddities' and 'empty'",
+        default="sf0.001+oddities",
+        help="comma-separated folders under TEST_DATA_DIR, 'oddities' or 'empty'; a+b is the rows of both together",
     )
 
 
@@ -44,6 +44,8 @@ def spark():
 def tables_named(tmp_path_factory):
     @cache
     def find(name):
+        if "+" in name:
+            return Tables.combine(tmp_path_factory.mktemp("combined"), map(find, name.split("+")))
         if name in ("oddities", "empty"):
             return Tables.write(tmp_path_factory.mktemp(name), **(oddities.all_tables() if name == "oddities" else {}))
         return Tables(Path(os.environ["TEST_DATA_DIR"], name))

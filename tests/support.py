@@ -1,6 +1,7 @@
 """Folders of input tables, and comparing results without regard to row order."""
 
 import math
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -33,6 +34,16 @@ class Tables:
         assert not tables, f"unknown tables: {list(tables)}"
         return cls(folder)
 
+    @classmethod
+    def combine(cls, folder, parts):
+        """Write the rows of several folders together. Numeric keys are moved apart, those of later parts first."""
+        tables = {name: [] for name in INPUT_TABLES}
+        for number, part in enumerate(parts):
+            for name, rows in tables.items():
+                for key, *rest in part.rows(name):
+                    rows.append((key - number * 10**9 if isinstance(key, int) else key, *rest))
+        return cls.write(folder, **tables)
+
     def records(self, name):
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
@@ -77,6 +88,18 @@ class Tables:
         return {row["tournament_id"] for row in facts if row["played_at"].day % 5 == 0}
 
 
+@contextmanager
+def configured(spark, settings):
+    """Apply session settings for the duration of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or a list of rows, as a list of nested tuples."""
 

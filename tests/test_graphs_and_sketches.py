@@ -8,7 +8,7 @@ import pytest
 
 from deckmeta.operators.graph import connected_components
 from deckmeta.queries import archetypes, cards, players
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 
 def components(groups):
@@ -31,10 +31,11 @@ def test_components_of_graphs_too_large_for_one_task(spark, shape):
         "star": [(750, node) for node in range(1500)],
         "sparse": [(rng.randrange(2000), rng.randrange(2000)) for _ in range(1500)],
     }[shape]
-    table = spark.createDataFrame(edges, "a LONG, b LONG").repartition(6)
+    table = spark.createDataFrame(edges, "a LONG, b LONG").repartition(3)
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(table, edges_per_task=300)):
-        found[component].add(node)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        for node, component in rows_of(connected_components(table, chunk_size=300)):
+            found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(edges)))
 
 

@@ -107,9 +107,12 @@ def test_forecast(spark, tables):
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(row[4] >= 0 for row in rows)
     assert all(sum(row[4] for row in rows if row[0] == week) <= 1 + 1e-9 for week in weeks)
-    if len(weeks) >= 20:
-        known = [row[2:] for row in rows if row[3] is not None]
-        assert sum((guess - true) ** 2 for _, true, guess in known) < sum((now - true) ** 2 for now, true, _ in known)
+
+
+def test_forecast_beats_repeating_the_last_share(spark, tables_named):
+    rows = rows_of(models.forecast_archetype_share(spark, tables_named("sf0.01").folder))
+    known = [row[2:] for row in rows if row[3] is not None]
+    assert sum((guess - true) ** 2 for _, true, guess in known) < sum((now - true) ** 2 for now, true, _ in known)
 
 
 def test_forecast_ignores_later_weeks(spark):
@@ -122,7 +125,7 @@ def test_forecast_ignores_later_weeks(spark):
     assert_same_rows(with_later_weeks.drop("next_share"), without.drop("next_share"))
 
 
-def test_clusters(spark, tables):
+def assert_tight_clusters(spark, tables):
     rows = rows_of(models.cluster_decklists(spark, tables.folder))
     assert sorted(row[:2] for row in rows) == list(tables.lists)
     names = sorted(set().union(*tables.lists.values()))
@@ -137,6 +140,14 @@ def test_clusters(spark, tables):
         assert (distances**2).sum() <= 0.6 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters(spark, tables):
+    assert_tight_clusters(spark, tables)
+
+
+def test_clusters_of_ordinary_lists(spark, tables_named):
+    assert_tight_clusters(spark, tables_named("sf0.001"))
+
+
 def test_win_predictions_cover_the_duels(spark, tables):
     expected = [
         (match_id, a, b, event in tables.held_out, own == "Winner")

@@ -1,7 +1,6 @@
 """Properties of physical plans that small tables would never expose as slowness."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +11,7 @@ from deckmeta.extract.scrape import scrape_kind
 from deckmeta.operators.relational import lookup, running_offsets, with_rank
 from deckmeta.queries import all_queries
 from deckmeta.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 
 def final_plan(rows):
@@ -22,17 +21,6 @@ def final_plan(rows):
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
 
 
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def folder(tables_named):
     return tables_named("sf0.001").folder
