@@ -1,6 +1,5 @@
-"""Suggesting cards, to complete a list or to replace a card, from how often cards share a list."""
+"""Suggesting cards that complete a list, from how often cards share a list."""
 
-from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -34,7 +33,7 @@ def cooccurrence(lists: DataFrame, max_cards: int = MAX_MODEL_CARDS) -> Cooccurr
     sets = materialize(card_sets(lists))
     played = card_counts(sets).orderBy(F.desc("lists"), "card").limit(max_cards).toArrow()
     names = played["card"].to_pylist()
-    index = _indexed(lists.sparkSession, names)
+    index = lists.sparkSession.createDataFrame(pa.table({"card": played["card"], "i": np.arange(len(names))}))
     pairs = pair_counts(sets).join(index.toDF("card_a", "i"), "card_a").join(index.toDF("card_b", "j"), "card_b")
     i, j, both = (column.to_numpy() for column in pairs.select("i", "j", "lists_both").toArrow().columns)
     together = np.diag(played["lists"].to_numpy()).astype(float)
@@ -83,52 +82,3 @@ def recommend_hidden_cards(lists: DataFrame) -> DataFrame:
     trials = lists.where(F.size(names) > 1).withColumn("hidden_card", hidden)
     suggestions = complete_lists(F.array_except(names, F.array("hidden_card")), counts)
     return trials.select(*ENTRY, "held_out", "hidden_card", suggestions.alias("suggestions"))
-
-
-def card_substitutes(lists: DataFrame, cards: DataFrame, top: int = 5, min_lists: int = 5) -> DataFrame:
-    """For each card in at least ``min_lists`` lists, the ``top`` cards of its type and stage that play its role.
-
-    A substitute keeps the same company but is seldom in the same list. ``similarity`` is the cosine between the
-    two cards' companions, with staples discounted; ``overlap`` is the share of the rarer card's lists that
-    hold both; and ``score`` is ``similarity * (1 - overlap)``.
-    """
-    names, together = cooccurrence(lists)
-    spark = lists.sparkSession
-    played = together.diagonal().copy()
-    company = (together - np.diag(played)) * np.log((played.max(initial=0) + 1) / played)
-    company /= np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-12)
-    roles = _roles(cards, names)
-    model = spark.sparkContext.broadcast((company, together))
-
-    def substitutes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, both = model.value
-        for card in (card for batch in batches for card in batch["id"].to_pylist()):
-            similarity = np.minimum(vectors @ vectors[card], 1)
-            overlap = both[card] / np.minimum(played, played[card])
-            score = similarity * (1 - overlap) * (roles == roles[card]) * (played >= min_lists)
-            best = np.argsort(-score, kind="stable")[: min(top, np.count_nonzero(score))]
-            yield pa.record_batch(
-                {
-                    "card": pa.repeat(names[card], len(best)),
-                    "substitute_rank": np.arange(1, len(best) + 1, dtype=np.int32),
-                    "substitute": pa.array([names[other] for other in best], pa.string()),
-                    "similarity": similarity[best],
-                    "overlap": overlap[best],
-                    "score": score[best],
-                }
-            )
-
-    schema = "card STRING, substitute_rank INT, substitute STRING, similarity DOUBLE, overlap DOUBLE, score DOUBLE"
-    return spark.range(int(np.sum(played >= min_lists))).mapInArrow(substitutes, schema)
-
-
-def _indexed(spark: SparkSession, names: list[str]) -> DataFrame:
-    """A table of each ``name`` and its position ``i``."""
-    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string()), "i": np.arange(len(names))}))
-
-
-def _roles(cards: DataFrame, names: list[str]) -> np.ndarray:
-    """For each name, a number that stands for the card's type and stage."""
-    printings = cards.join(_indexed(cards.sparkSession, names), "name")
-    roles = printings.groupBy("i").agg(F.min_by(F.xxhash64("card_type", "stage"), "full_url").alias("role"))
-    return roles.toArrow().sort_by("i")["role"].to_numpy()

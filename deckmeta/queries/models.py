@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.analytics import counters, trends
-from deckmeta.models import clusters, equilibrium, forecast, naming, ratings, strength, suggestions, winner
+from deckmeta.models import clusters, equilibrium, forecast, naming, ratings, strength, substitutes, suggestions, winner
 from deckmeta.models.features import vector_size, with_held_out
 from deckmeta.operators.catalog import number_cards
 from deckmeta.operators.outcomes import duels
@@ -63,6 +63,5 @@ def recommend_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_substitutes(spark: SparkSession, folder: str) -> DataFrame:
-    """The five best replacements for each card: cards found in the same kind of deck, but seldom beside it."""
-    game = Metagame.from_tables(spark, folder)
-    return suggestions.card_substitutes(game.lists, game.table("cards"))
+    """The five best replacements for each card: what players run instead of it in otherwise equal lists."""
+    return substitutes.card_substitutes(Metagame.from_tables(spark, folder).lists)

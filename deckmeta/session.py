@@ -24,3 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("deckmeta").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deckmeta.session import is_local
 from deckmeta.sources.folder import Folder, hadoop_path, run_together
 
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="deckmeta-"))
     return context.getCheckpointDir()

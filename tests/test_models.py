@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 from statistics import mean
 
 import numpy as np
@@ -214,9 +215,9 @@ def test_suggestions_find_hidden_cards(spark, tables_named):
 
 
 def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
-    names = ["Staple", "Sun", "Ray", "Axe", "Saw", "Moon", "Tide", "Net", "Rod", "Beast"]
-    cards = [oddities.card(name, name, "Pokrél" if name == "Beast" else "Support") for name in names]
-    builds = [["Sun", "Ray", slot] for slot in ("Axe", "Saw", "Beast")]
+    names = ["Staple", "Sun", "Ray", "Axe", "Saw", "Moon", "Tide", "Net", "Rod"]
+    cards = [oddities.card(name, name) for name in names]
+    builds = [["Sun", "Ray", slot] for slot in ("Axe", "Saw")]
     builds += [["Moon", "Tide", slot] for slot in ("Net", "Rod")]
     lines = [
         ("t", f"p{number}", None, None, f"{oddities.CARD_SITE}/A1/{name}", 2)
@@ -225,13 +226,27 @@ def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
     ]
     folder = Tables.write(tmp_path, card_records=oddities.as_records(cards), deck_lines=lines).folder
     rows = rows_of(models.card_substitutes(spark, folder))
-    best = {card: substitute for card, rank, substitute, *_ in rows if rank == 1}
-    assert [best[card] for card in ("Axe", "Saw", "Net", "Rod")] == ["Saw", "Axe", "Rod", "Net"]
-    assert not {"Staple", "Beast"} & {name for card, _, substitute, *_ in rows for name in (card, substitute)}
+    twins = [("Axe", "Saw"), ("Saw", "Axe"), ("Net", "Rod"), ("Rod", "Net")]
+    assert_same_rows(rows, [(card, 1, substitute, 1, 1.0) for card, substitute in twins])
 
 
 def test_substitutes_are_ranked(spark, tables):
     by_card = defaultdict(list)
-    for card, rank, substitute, _, _, score in sorted(rows_of(models.card_substitutes(spark, tables.folder))):
+    for card, rank, substitute, _, score in sorted(rows_of(models.card_substitutes(spark, tables.folder))):
         assert card != substitute and 0 < score <= min(by_card[card], default=1) and rank == len(by_card[card]) + 1 <= 5
         by_card[card].append(score)
+
+
+def test_substitutes_foresee_held_out_swaps_better_than_popularity(spark, tables_named, tmp_path):
+    tables = tables_named("sf0.01")
+    training = [line for line in tables.rows("deck_lines") if line[0] not in tables.held_out]
+    folder = Tables.write(tmp_path, card_records=tables.rows("card_records"), deck_lines=training).folder
+    suggested = {(card, substitute) for card, _, substitute, *_ in rows_of(models.card_substitutes(spark, folder))}
+    fillers = defaultdict(list)
+    for (event, _), build in tables.lists.items():
+        for card in build if event in tables.held_out else []:
+            fillers[frozenset(build) - {card}].append(card)
+    swaps = [(old, new) for slot in fillers.values() for old, new in permutations(slot, 2) if old != new]
+    played = Counter(card for build in tables.lists.values() for card in build)
+    popular = {card: [other for other, _ in played.most_common(6) if other != card][:5] for card in played}
+    assert mean(swap in suggested for swap in swaps) > 1.5 * mean(new in popular[old] for old, new in swaps)
