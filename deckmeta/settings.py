@@ -16,7 +16,8 @@ class Sites:
 
     first_list_url: str = "/tournaments/completed?time=all"
     card_site: str = "https://cards.example"
-    collected_sets: tuple[str, ...] = (*reversed(RELEASE_ORDER), PROMO_SET)
+    # Codes of the sets whose cards are collected, in the order in which they enter the catalog.
+    collected_sets: tuple[str, ...] = ("A3a", "A3", "A2b", "A2a", "A2", "A1a", "A1", "P-A")
 
     @property
     def set_paths(self) -> list[str]:

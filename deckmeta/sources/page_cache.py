@@ -7,6 +7,9 @@ from deckmeta.functions.urls import page_cache_key
 from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.sources.text_files import read_text_files, write_text_files
 
+_MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 768
+
 
 def read_page_cache(spark: SparkSession, crawler_folder: str) -> DataFrame:
     """One row per cached page: ``cache_key``, ``modified_at`` and the untouched ``html``."""
@@ -35,5 +38,9 @@ def audit_page_cache(pages: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def _file_of(cache_key: Column) -> Column:
-    """File systems read a run of slashes as one."""
-    return F.regexp_replace(cache_key, "//+", "/")
+    """The key itself, or a hashed name for a key that no file system could hold: too long, or with an empty part."""
+    parts = F.split(cache_key, "/")
+    is_valid = (F.octet_length(cache_key) <= _MAX_PATH_BYTES) & F.forall(
+        parts, lambda part: F.octet_length(part).between(1, _MAX_NAME_BYTES)
+    )
+    return F.when(is_valid, cache_key).otherwise(F.format_string("cache/_hashed_/%s.html", F.sha2(cache_key, 256)))

@@ -233,6 +233,10 @@ def site_pages():
         ("/tournaments/completed", list_page(["unlisted"])),
         ("/", "Café\r\nhome\r"),
         ("/é/nul/nul/x", EMOJI),
+        ("/go?to=a/b", "one slash"),
+        ("/go?to=a//b", "two slashes"),
+        ("/search?q=" + "é" * 200, "a long name"),
+        ("no-slash", "beside the cache folder"),
     ]
     for event, landing in (landings | dict.fromkeys(others[:-1], swiss_page())).items():
         pages += [
