@@ -51,7 +51,7 @@ def collect_tournaments(
         partial(quarantine, listed, output, "listings", ["fetch_id", "row_pos"]),
         partial(quarantine, checked, output, "held_back_tournaments", ["id", "url"]),
         partial(output.replace, "reports/collected_tournaments", documents.select("id", *document_counts())),
-        partial(json_files.write_json_lines, documents, output, "tournaments", "append"),
+        partial(json_files.write_json_lines, documents, output, output.new_run("tournaments")),
     )
     return documents
 
@@ -84,7 +84,7 @@ def collect_card_catalog(fetches: DataFrame, output: Folder, sites: Sites = DEFA
     )
 
     def write_catalog() -> None:
-        json_files.write_json_lines(cards.catalog_records(accepted(linked), sites), output, "cards", "overwrite")
+        json_files.write_json_lines(cards.catalog_records(accepted(linked), sites), output, "cards")
 
     run_together(
         output.spark,

@@ -1,9 +1,11 @@
 """A folder of named tables on any file system that Spark can reach."""
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -54,14 +56,22 @@ class Folder:
         file_system.createNewFile(location)
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-        return self.spark.read.schema(schema).format(file_format).load(self.location(name))
+        return self.spark.read.schema(schema).format(file_format).load(self.location(name)).drop("run")
 
     def read_or_empty(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """Read a table that a job's first run has yet to create."""
         return self.read(name, schema, file_format) if self.has(name) else empty_table(self.spark, schema)
 
+    def new_run(self, name: str) -> str:
+        """The name of a fresh partition of a table that is only ever added to.
+
+        Spark's append mode is no substitute. It would also publish the files that a killed job left in the table's
+        ``_temporary`` folder, and so double the rows that the restarted job has just written again.
+        """
+        return f"{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.location(name))
+        self.replace(self.new_run(name), rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""

@@ -64,9 +64,9 @@ TOURNAMENT_READERS = {"folder": read_tournament_folder, "lines": read_tournament
 CARD_READERS = {"array": read_card_array, "lines": read_card_lines, "table": read_card_table}
 
 
-def write_json_lines(rows: DataFrame, folder: Folder, name: str, mode: str) -> None:
-    """Write rows as UTF-8 JSON Lines, nulls included."""
-    rows.write.json(folder.location(name), mode=mode, ignoreNullFields=False)
+def write_json_lines(rows: DataFrame, folder: Folder, name: str) -> None:
+    """Replace ``name`` with the rows as UTF-8 JSON Lines, nulls included."""
+    rows.write.json(folder.location(name), mode="overwrite", ignoreNullFields=False)
 
 
 def write_set_list(set_list: DataFrame, folder: Folder, name: str) -> None:

@@ -38,7 +38,7 @@ def ingest_tournaments(files: DataFrame, output: Folder, totals: Sequence[Runnin
     """Ingest the first accepted file of each tournament from a stream of files, and update the totals.
 
     The sink's own id column is the memory of what was seen. A tournament is therefore recognised however
-    late it comes again, which a watermark could not promise.
+    late it comes again, which a watermark could not promise. Pass the same ``totals`` on every run.
     """
     sink = ingested_documents(output)
 

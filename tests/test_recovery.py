@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,11 +13,12 @@ from deckmeta.plans import collection, loading
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.batch_table import BatchTable, KeyedTable
 from deckmeta.sources.database import Database
+from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
 from deckmeta.sources.scratch import materialize, shared_folder
 from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.tables import read_table
-from deckmeta.streaming import tournaments
+from deckmeta.streaming import matches, tournaments
 from tests import oddities
 from tests.support import assert_same_rows, rows_of
 
@@ -69,11 +71,25 @@ def test_held_back_tournaments_are_collected_once_their_page_arrives(spark, odd,
 
     fetched = spark.createDataFrame([(5000, missing, oddities.START, oddities.swiss_page())], schemas.FETCHES)
     assert rows_of(collection.collect_tournaments(odd("site_pages").union(fetched), output).select("id")) == [("gap",)]
-    written = [json.loads(line) for (line,) in rows_of(spark.read.text(output.location("tournaments")))]
+    written = [json.loads(line) for line, _ in rows_of(spark.read.text(output.location("tournaments")))]
     assert sorted(doc["id"] for doc in written) == ["borrowed", "done", "gap", "single", "whole"]
     assert written[0]["players"][0]["country"] is None
 
 
+def test_append_ignores_task_output_that_a_killed_job_left_behind(spark, output):
+    rows = spark.range(3, numPartitions=1)
+    output.append("numbers", rows)
+    # Put the file back where it lies between the commit of its task and that of its job.
+    [part] = Path(output.path).rglob("part-*.parquet")
+    waiting = part.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    waiting.mkdir(parents=True)
+    part.rename(waiting / part.name)
+    assert output.read("numbers", rows.schema).isEmpty()
+
+    output.append("numbers", rows)
+    assert_same_rows(output.read("numbers", rows.schema), rows)
+
+
 def test_set_list_survives_a_crawl_without_the_index(spark, odd, output, caplog):
     collection.collect_set_index(odd("catalog_pages"), output)
     assert collection.collect_set_index(odd("catalog_pages").where("url != '/cards'"), output).isEmpty()
@@ -138,6 +154,21 @@ def test_stream_stopped_between_its_sinks_counts_nothing_twice(spark, odd_tables
     assert_same_rows(weeks.table.read().drop("week_start"), [("Oak", 2, 2), ("Ember", 2, 2)])
 
 
+def test_late_first_seat_overturns_an_outcome_across_a_stop(spark, output):
+    schema = schemas.INPUT_TABLES["match_results"]
+    known = spark.createDataFrame([(1, "cup")], schemas.INPUT_TABLES["tournament_matches"])
+
+    def deliver_and_run(*seats):
+        output.append("inbox", spark.createDataFrame(list(seats), schema))
+        matches.track_match_outcomes(spark.readStream.schema(schema).parquet(output.location("inbox")), known, output)
+        return rows_of(matches.match_outcomes(output).read())
+
+    assert deliver_and_run((1, 2, "a", 2), (1, 1, "b", 1)) == [(1, "cup", 2, ("a",), ("b",), False)]
+    with stopped_at(Folder, "touch"):
+        deliver_and_run((1, 0, "a", 0))
+    assert deliver_and_run((1, 2, "a", 2)) == [(1, "cup", 2, ("b",), ("a",), False)]
+
+
 def test_keyed_table_reads_from_its_last_snapshot(spark, output):
     schema = "key STRING, total BIGINT"
     table = KeyedTable(output, "totals", schema, ["key"], snapshot_every=2)
