@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import after
-from deckmeta.operators.graph import connected_components, star_edges
+from deckmeta.operators.graph import connected_components
 from deckmeta.operators.outcomes import Matches
-from deckmeta.operators.relational import lookup, stack, with_group_totals
-from deckmeta.sources.folder import empty_table
+from deckmeta.operators.relational import lookup, with_group_totals
 from deckmeta.sources.scratch import materialize
 
 
 def player_circles(matches: Matches) -> DataFrame:
     """Each player's circle, named by its smallest player id, with its size and the player's distinct ``opponents``.
 
-    Only the few players of an ordinary match are paired up, never those of a crowd.
+    Only the few players of an ordinary match are paired up. Those of a crowd are each tied to one of them.
     """
-    no_crowds = empty_table(matches.seated.sparkSession, "match_id BIGINT, player_id STRING")
-    crowds = no_crowds if matches.crowds is None else materialize(matches.crowds.select(*no_crowds.columns))
     links = materialize(_links(matches.seated))
-    components = connected_components(links.unionByName(star_edges(crowds, "match_id", "player_id")))
+    if matches.crowds is None:
+        edges, meetings = links, _met_at_tables(links)
+    else:
+        crowds = materialize(matches.crowds.select("match_id", "player_id"))
+        stars = with_group_totals(crowds, ["match_id"], F.min("player_id").alias("a"))
+        edges = links.unionByName(stars.select("a", F.col("player_id").alias("b")))
+        meetings = _met_anywhere(links, crowds)
 
     players = materialize(
-        _opponents(links, crowds)
-        .join(components.withColumnRenamed("node", "player_id"), "player_id", "left")
-        .withColumn("component", F.coalesce("component", "player_id"))
+        meetings.groupBy("player_id")
+        .agg(F.sum("opponents").alias("opponents"))
+        .join(connected_components(edges).withColumnRenamed("node", "player_id"), "player_id")
     )
     circles = with_group_totals(
         players, ["component"], F.min("player_id").alias("circle_id"), F.count("*").alias("circle_size")
@@ -40,20 +43,25 @@ def _links(seated: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(others).alias("b")).distinct()
 
 
-def _opponents(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Count each player's opponents exactly.
+def _met_at_tables(links: DataFrame) -> DataFrame:
+    """Rows of ``player_id`` and ``opponents`` that add up to each player's distinct opponents in the links."""
+    opponents = (F.col("a") != F.col("b")).cast("long")
+    return links.select(F.explode(F.array("a", "b")).alias("player_id"), opponents.alias("opponents"))
 
-    Players who sat in the same set of crowded matches met the same people there, so that count is worked out
-    once per such class of players. An ordinary opponent is added unless they were met in a crowd too.
+
+def _met_anywhere(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The same for links and crowds together.
+
+    Players who sat in the same set of crowds met the same people there, so that count is worked out once per
+    such class of players. A link adds an opponent only if the two shared no crowd.
     """
-    attended = crowds.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("crowds"))
+    attended = materialize(crowds.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("crowds")))
     classes = attended.groupBy("crowds").count().withColumn("match_id", F.explode("crowds"))
     others = classes.withColumnRenamed("crowds", "other_crowds")
     met = classes.drop("count").join(others, "match_id").drop("match_id").distinct()
-    in_crowds = lookup(attended, met.groupBy("crowds").agg((F.sum("count") - 1).alias("opponents")), ["crowds"])
+    per_class = materialize(met.groupBy("crowds").agg((F.sum("count") - 1).alias("opponents")))
 
     for end in "ab":
         links = lookup(links, attended.toDF(end, f"crowds_{end}"), [end], "left")
-    is_new = (F.col("a") != F.col("b")) & ~F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True)
-    at_tables = links.select(F.explode(F.array("a", "b")).alias("player_id"), is_new.cast("long").alias("opponents"))
-    return stack([in_crowds.drop("crowds"), at_tables]).groupBy("player_id").agg(F.sum("opponents").alias("opponents"))
+    only_at_tables = links.where(~F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True))
+    return lookup(attended, per_class, ["crowds"]).drop("crowds").unionByName(_met_at_tables(only_at_tables))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deckmeta.operators.outcomes import with_both_entries
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
-from deckmeta.sources.scratch import materialize
+from deckmeta.sources.scratch import materialize, materialize_all
 
 # What has a form, and by how many even games its record is shrunk.
 _PRIOR_GAMES = {"player": 20, "creature": 100}
@@ -48,10 +48,9 @@ def predict_winners(duels: DataFrame, leads: DataFrame) -> DataFrame:
             (_exploits(a, b) - _exploits(b, a)).alias("weakness_edge"),
         )
     )
-    examples = duels
-    for subject in _PRIOR_GAMES:
-        examples = _with_edge(examples, _records(duels.where(~F.col("held_out")), subject), subject)
-    examples = materialize(examples)
+    training = duels.where(~F.col("held_out"))
+    by_player, by_creature = materialize_all(_records(training, "player"), _records(training, "creature"))
+    examples = materialize(_with_edge(_with_edge(duels, by_player, "player"), by_creature, "creature"))
 
     weights = _fit(examples.where(~F.col("held_out")))
     log_odds = sum(weight * F.col(feature) for weight, feature in zip(weights, _FEATURES))

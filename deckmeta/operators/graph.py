@@ -16,12 +16,6 @@ from deckmeta.sources.scratch import materialize
 EDGES_PER_CHUNK = 2_000_000
 
 
-def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the nodes of each group: one per member, instead of one per pair."""
-    hubs = members.groupBy(group).agg(F.min(node).alias("a"), F.count("*").alias("members")).where("members > 1")
-    return lookup(members, hubs, [group]).select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
-
-
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` of the edges ``a``, ``b`` a ``component``, which is one of the component's nodes.
 

@@ -33,8 +33,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without moving the group into one task as a window would."""
-    return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+    """Add aggregates of each row's group, without moving the group into one task as a window would.
+
+    The totals are written out so that Spark knows their size before it plans the join. Otherwise it would first
+    shuffle the rows by a key that may have very few values, and then read them back with very few tasks.
+    """
+    return lookup(rows, materialize(rows.groupBy(*keys).agg(*totals)), keys)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
