@@ -17,9 +17,9 @@ class Field(NamedTuple):
     read: Callable[[Page, int], object]
 
 
-TEXT = Field(StringType(), lambda page, element: "".join(page.pieces(element)))
-PIECES = Field(ArrayType(StringType()), lambda page, element: page.pieces(element))
-ATTRIBUTES = Field(MapType(StringType(), StringType()), lambda page, element: page.attributes(element))
+TEXT = Field(StringType(), Page.text)
+PIECES = Field(ArrayType(StringType()), Page.pieces)
+ATTRIBUTES = Field(MapType(StringType(), StringType()), Page.attributes)
 POSITION = Field(IntegerType(), lambda page, element: element)
 
 
@@ -37,23 +37,21 @@ def record(**fields: Field) -> Field:
 
 def first(selector: str, field: Field) -> Field:
     """A field of the first matching element inside this one, or null."""
-    tag, classes = _tag_and_classes(selector)
     read_match = field.read
 
     def read(page: Page, element: int) -> object:
-        found = page.find(element, tag, classes, 1)
-        return read_match(page, found[0]) if found else None
+        found = page.first(element, selector)
+        return None if found is None else read_match(page, found)
 
     return Field(field.data_type, read)
 
 
 def every(selector: str, field: Field) -> Field:
     """A field of all matching elements inside this one, in page order."""
-    tag, classes = _tag_and_classes(selector)
     read_match = field.read
 
     def read(page: Page, element: int) -> list:
-        return [read_match(page, match) for match in page.find(element, tag, classes)]
+        return [read_match(page, match) for match in page.every(element, selector)]
 
     return Field(ArrayType(field.data_type), read)
 
@@ -64,9 +62,4 @@ def parent(field: Field) -> Field:
     return Field(field.data_type, lambda page, element: read_parent(page, page.parent[element]))
 
 
-def _tag_and_classes(selector: str) -> tuple[str, frozenset[str]]:
-    tag, *classes = selector.split(".")
-    return tag.lower(), frozenset(classes)
-
-
 HREFS = every("a", attribute("href"))

@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from html import unescape
+from itertools import chain
 
 # The HTML elements that never hold anything.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -12,11 +13,11 @@ _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)                                                    # comment
-      | (script|style)(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</\1\s*>|\Z)      # script or style, with its content
-      | (/?[a-z][^\s/>]*+)({_INSIDE_TAG})>                                  # start or end tag
-      | [a-z!?/][^>]*+>?                                                    # declaration, or a tag that was cut off
+      | (?i:(script|style)(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</\1\s*>|\Z)) # script or style, with its content
+      | (/?[A-Za-z][^\s/>]*+)({_INSIDE_TAG})>                               # start or end tag
+      | [A-Za-z!?/][^>]*+>?                                                 # declaration, or a tag that was cut off
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLOSES_ITSELF = re.compile(r"""(?:\A|["']|\s[^\s=]*)/\Z""", re.ASCII)
@@ -39,7 +40,7 @@ class Page:
         self._selected = {}
         self._attributes = {}
 
-        tags = ["", *(tag and tag.lower() for tag in parts[2::4])]
+        tags = [""] + [tag and tag.lower() for tag in parts[2::4]]
         open_count = defaultdict(int)
         innermost = 0
         for token, tag in enumerate(tags):
@@ -63,30 +64,42 @@ class Page:
 
     def attributes(self, element: int) -> dict[str, str]:
         """An element's attributes by lower-case name. Of a repeated attribute the last counts."""
-        if element not in self._attributes:
-            found = _ATTRIBUTE.findall(self._inside_tag[element])
-            self._attributes[element] = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
-        return self._attributes[element]
+        source = self._inside_tag[element]
+        if source not in self._attributes:
+            found = _ATTRIBUTE.findall(source)
+            self._attributes[source] = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
+        return self._attributes[source]
 
     def pieces(self, element: int) -> list[str]:
         """The runs of text in an element, at any depth."""
         return [unescape(piece) for piece in self._text_after[element : self._end[element]] if piece]
 
-    def find(self, within: int, tag: str, classes: frozenset[str], limit: int | None = None) -> list[int]:
-        """The elements inside another that have the tag (``""`` for any) and all the classes, in page order."""
-        if (tag, classes) not in self._selected:
-            self._selected[tag, classes] = self._select(tag, classes)
-        selected = self._selected[tag, classes]
-        start, stop = bisect_right(selected, within), bisect_left(selected, self._end[within])
-        return selected[start : stop if limit is None else min(stop, start + limit)]
+    def text(self, element: int) -> str:
+        """All pieces, joined. An entity never spans two of them."""
+        undecoded = "".join(self._text_after[element : self._end[element]])
+        return "".join(self.pieces(element)) if "&" in undecoded else undecoded
 
-    def _select(self, tag: str, classes: frozenset[str]) -> list[int]:
-        elements = self._by_tag[tag] if tag else sorted(element for same in self._by_tag.values() for element in same)
-        for name in classes:
-            elements = [
-                element
-                for element in elements
-                if name in self._inside_tag[element] or "&" in self._inside_tag[element]
-                if name in self.attributes(element).get("class", "").split()
-            ]
-        return elements
+    def every(self, within: int, selector: str) -> list[int]:
+        """The elements inside another matching a selector like ``tr``, ``.wide`` or ``tr.odd.wide``, in page order."""
+        selected = self._select(selector)
+        return selected[bisect_right(selected, within) : bisect_left(selected, self._end[within])]
+
+    def first(self, within: int, selector: str) -> int | None:
+        """The first of those elements."""
+        selected = self._select(selector)
+        index = bisect_right(selected, within)
+        return selected[index] if index < len(selected) and selected[index] < self._end[within] else None
+
+    def _select(self, selector: str) -> list[int]:
+        if selector not in self._selected:
+            tag, *classes = selector.split(".")
+            elements = self._by_tag[tag.lower()] if tag else sorted(chain.from_iterable(self._by_tag.values()))
+            for name in classes:
+                elements = [
+                    element
+                    for element in elements
+                    if name in (source := self._inside_tag[element]) or "&" in source
+                    if name in self.attributes(element).get("class", "").split()
+                ]
+            self._selected[selector] = elements
+        return self._selected[selector]

@@ -42,5 +42,5 @@ def test_markup_that_was_cut_off_holds_no_elements_or_text():
 def test_deep_and_broken_pages_take_linear_time():
     started = time.monotonic()
     page = Page("<b>" * 50_000 + "</i>" * 50_000 + "<a " * 50_000)
-    assert len(page.find(0, "b", frozenset())) == 50_000
+    assert len(page.every(0, "b")) == 50_000
     assert time.monotonic() - started < 5
