@@ -41,14 +41,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables_named(tmp_path_factory):
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables_named(tmp_path_factory, data_folder):
     @cache
     def find(name):
         if "+" in name:
             return Tables.combine(tmp_path_factory.mktemp("combined"), map(find, name.split("+")))
         if name in ("oddities", "empty"):
             return Tables.write(tmp_path_factory.mktemp(name), **(oddities.all_tables() if name == "oddities" else {}))
-        return Tables(Path(os.environ["TEST_DATA_DIR"], name))
+        return Tables(data_folder / name)
 
     return find
 
