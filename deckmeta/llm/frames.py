@@ -57,12 +57,15 @@ def settle(rows: DataFrame) -> DataFrame:
     disk for all its shuffles at once. The session's own setting is restored afterwards.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    before = settings.get(_RELEASE_SHUFFLES, None)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if before is None:
+            settings.unset(_RELEASE_SHUFFLES)
+        else:
+            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
