@@ -7,7 +7,7 @@ from deckmeta.functions.dates import month_start
 from deckmeta.functions.scores import DRAW, WINNER
 from deckmeta.operators.relational import lookup
 from deckmeta.sources.folder import empty_table
-from deckmeta.sources.scratch import materialize
+from deckmeta.sources.scratch import RollingScratch, materialize
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -31,9 +31,9 @@ def player_ratings(dated_pairs: DataFrame) -> DataFrame:
         month_start(F.col("played_at")).alias("month"),
     )
     games = materialize(rated, partition_by="month")
-    ratings = empty_table(games.sparkSession, _RATINGS)
+    ratings, scratch = empty_table(games.sparkSession, _RATINGS), RollingScratch()
     for month in sorted(games.agg(F.collect_set("month")).first()[0]):
-        ratings = materialize(after_month(ratings, games.where(F.col("month") == month)))
+        ratings = scratch.write(after_month(ratings, games.where(F.col("month") == month)))
     return ratings
 
 

@@ -1,35 +1,25 @@
-"""Bradley-Terry strengths of archetypes: ``a`` beats ``b`` with chance ``s(a) / (s(a) + s(b))``."""
+"""Bradley-Terry strengths of archetypes: ``a`` beats ``b`` with chance ``s(a) / (s(a) + s(b))``.
 
-from collections import deque
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import NamedTuple
+The model is a table of log-strengths that is improved by joins, so it may be of any size. Only a dozen sums per step
+leave the cluster.
+"""
+
+import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.operators.relational import lookup, running_offsets
-from deckmeta.sources.scratch import materialize
-
-# Up to this many archetypes, the model is a broadcast vector of eight bytes each.
-MAX_VECTOR = 2_000_000
+from deckmeta.operators.graph import connected_components
+from deckmeta.operators.relational import lookup
+from deckmeta.sources.scratch import RollingScratch, materialize
 
 _MAX_STEPS = 1_000
-_REMEMBERED_STEPS = 20
-_DAMPING = 0.8
-
-
-class _Fit(NamedTuple):
-    """The negative log-likelihood at some log-strengths, its gradient and the diagonal of its Hessian."""
+_REMEMBERED_STEPS = 12
+_DAMPING = 0.5
 
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
 
-
-def archetype_strength(head_to_head: DataFrame, tolerance: float = 1e-9, max_vector: int = MAX_VECTOR) -> DataFrame:
+def archetype_strength(head_to_head: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each archetype's record against other archetypes and its maximum-likelihood ``strength``.
 
     One win and one loss against a phantom of strength 1 fix the scale and keep every strength finite.
@@ -38,99 +28,89 @@ def archetype_strength(head_to_head: DataFrame, tolerance: float = 1e-9, max_vec
     records = pairs.groupBy(F.col("deck1").alias("deck")).agg(
         F.sum("total_match").alias("total_match"), F.sum("match_win").alias("match_win")
     )
-    decks = materialize(running_offsets(records, ["deck"], F.lit(1)).select("deck", F.col("offset").alias("id")))
+    decks = materialize(records.withColumn("id", F.monotonically_increasing_id()))
     for side in "12":
-        pairs = lookup(pairs, decks.toDF(f"deck{side}", f"id{side}"), [f"deck{side}"])
+        pairs = pairs.join(decks.select("deck", "id").toDF(f"deck{side}", f"id{side}"), f"deck{side}")
     edges = materialize(pairs.select("id1", "id2", "match_win", "match_loose").hint("rebalance"))
-    size = decks.count()
-    fitted = _fit_as_vector(edges, size, tolerance) if size <= max_vector else _fit_as_table(edges, tolerance)
-    return records.join(decks, "deck").join(fitted, "id").select(*records.columns, F.exp("log").alias("strength"))
-
+    groups = connected_components(edges.select("id1", "id2").toDF("a", "b")).toDF("id", "group")
+    return decks.join(_fit(edges, groups, tolerance), "id").select(*records.columns, F.exp("log").alias("strength"))
 
-def _fit_as_vector(edges: DataFrame, size: int, tolerance: float) -> DataFrame:
-    """Fit as MLlib fits linear models: each step is a distributed pass that returns one gradient vector."""
-    logs = _minimize(partial(_evaluate, edges), size, tolerance)
-    return edges.sparkSession.createDataFrame(pa.table({"id": np.arange(size), "log": logs}))
 
+def _fit(edges: DataFrame, groups: DataFrame, tolerance: float) -> DataFrame:
+    """Repeat ``_with_next_step`` until no log-strength moves by more than the tolerance.
 
-def _fit_as_table(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Fit a model that is too large to broadcast by joins alone, which takes more steps.
-
-    This is the fixed-point iteration of Newman (2023), damped. Each step is followed by a shift of all
-    strengths towards an even overall record against the phantom, which the solution has.
+    Plain steps crawl where well-measured decks hang together by a few matches. So the next point is the mix of the
+    last steps' targets in which those steps come closest to cancelling out (Anderson 1965). A mix that fits the results
+    worse is given up for the plain step.
     """
-    logs = edges.select(F.col("id1").alias("id"), F.lit(0.0).alias("log")).distinct()
+    no_history = dict.fromkeys(("steps", "targets"), F.array().cast("array<double>"))
+    scratch = RollingScratch(keep=3)
+    accepted = point = scratch.write(groups.withColumns({"log": F.lit(0.0), **no_history}))
+    newest = F.get("steps", 0)
+    sums = [F.sum("loss"), F.max(F.abs(newest))]
+    sums += [F.sum(newest * F.get("steps", earlier)) for earlier in range(_REMEMBERED_STEPS)]
+    lowest_loss, products = math.inf, np.zeros((0, 0))
     for _ in range(_MAX_STEPS):
-        joined = lookup(lookup(edges, logs.toDF("id1", "own"), ["id1"]), logs.toDF("id2", "other"), ["id2"])
-        chance, phantom_chance = 1 / (1 + F.exp(F.col("other") - F.col("own"))), 1 / (1 + F.exp(-F.col("own")))
-        surprising_wins = F.sum(F.col("match_win") * (1 - chance)) + 1 - phantom_chance
-        surprising_losses = F.sum(F.col("match_loose") * chance) + phantom_chance
-        step = _DAMPING * F.log(surprising_wins / surprising_losses)
-        moved = materialize(joined.groupBy("id1", "own").agg(step.alias("step"), (F.col("own") + step).alias("log")))
-        lead = F.tanh(F.col("log") / 2)
-        largest_step, shift = moved.agg(F.max(F.abs("step")), -2 * F.avg(lead)).first()
-        logs = moved.select(F.col("id1").alias("id"), (F.col("log") + shift).alias("log"))
-        if max(largest_step, abs(shift)) < tolerance:
-            return logs
+        stepped = scratch.write(_with_next_step(point, edges))
+        loss, largest_step, *with_earlier = stepped.agg(*sums).first()
+        if len(products) > 1 and loss > lowest_loss * (1 + 1e-12):
+            point = accepted.withColumns({"log": F.get("targets", 0), **no_history})
+            products = np.zeros((0, 0))
+        elif (largest_step or 0) < tolerance:
+            return stepped
+        else:
+            accepted, lowest_loss = stepped, loss
+            products = np.pad(products, (1, 0))[:_REMEMBERED_STEPS, :_REMEMBERED_STEPS]
+            products[0] = products[:, 0] = with_earlier[: len(products)]
+            point = accepted.withColumn("log", _best_mix(products))
     raise RuntimeError(f"Strengths did not converge in {_MAX_STEPS} steps.")
 
 
-def _terms(lead: np.ndarray, wins: np.ndarray | int, losses: np.ndarray | int) -> tuple[np.ndarray, ...]:
-    """The loss of each record, and its first and second derivative by the lead in log-strength."""
-    win_cost, loss_cost = np.logaddexp(0, -lead), np.logaddexp(0, lead)
-    p_win, p_loss = np.exp(-win_cost), np.exp(-loss_cost)
-    return wins * win_cost + losses * loss_cost, losses * p_win - wins * p_loss, (wins + losses) * p_win * p_loss
-
+def _with_next_step(point: DataFrame, edges: DataFrame) -> DataFrame:
+    """Put each deck's next step, and where it leads, before its earlier ``steps`` and ``targets``; add its ``loss``.
 
-def _evaluate(edges: DataFrame, log_strengths: np.ndarray) -> _Fit:
-    model = edges.sparkSession.sparkContext.broadcast(log_strengths)
+    A deck moves until its surprising wins and losses balance (Newman 2023). Only the phantom resists a shift of a whole
+    group of decks that met each other, so each group also moves towards an even record against the phantom.
+    """
+    own, other = (point.select("id", "log").toDF(f"id{side}", f"log{side}") for side in "12")
+    lead = F.col("log1") - F.col("log2")
+    played = (
+        edges.join(other, "id2")
+        .join(own, "id1")
+        .groupBy(F.col("id1").alias("id"))
+        .agg(
+            F.sum(F.col("match_win") * _chance(-lead)).alias("surprising_wins"),
+            F.sum(F.col("match_loose") * _chance(lead)).alias("surprising_losses"),
+            F.sum(F.col("match_win") * _cost_of_win(lead)).alias("cost"),
+        )
+    )
+    log = F.col("log")
+    shifts = point.groupBy("group").agg((F.log(F.sum(_chance(-log))) - F.log(F.sum(_chance(log)))).alias("shift"))
+    imbalance = F.log(F.col("surprising_wins") + _chance(-log)) - F.log(F.col("surprising_losses") + _chance(log))
+    step = _DAMPING * (imbalance + F.col("shift"))
+    return lookup(point.join(played, "id"), shifts, ["group"]).select(
+        "id",
+        "group",
+        "log",
+        (F.col("cost") + _cost_of_win(log) + _cost_of_win(-log)).alias("loss"),
+        F.slice(F.array_prepend("steps", step), 1, _REMEMBERED_STEPS).alias("steps"),
+        F.slice(F.array_prepend("targets", log + step), 1, _REMEMBERED_STEPS).alias("targets"),
+    )
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second, wins, losses = (column.to_numpy() for column in batch.columns)
-            loss, slope, bend = _terms(model.value[first] - model.value[second], wins, losses)
-            ids, position = np.unique(first, return_inverse=True)
-            # Every pair has a row in each direction, so each row carries half of the pair's loss.
-            sums = {name: np.bincount(position, term) for name, term in zip(_Fit._fields, (loss / 2, slope, bend))}
-            yield pa.record_batch({"id": ids, **sums})
 
-    partials = edges.mapInArrow(partial_sums, "id BIGINT, loss DOUBLE, gradient DOUBLE, curvature DOUBLE")
-    played = partials.groupBy("id").sum(*_Fit._fields).toArrow().sort_by("id").columns[1:]
-    model.destroy()
-    loss, gradient, curvature = np.array([sums.to_numpy() for sums in played]) + _terms(log_strengths, 1, 1)
-    return _Fit(loss.sum(), gradient, curvature)
+def _best_mix(products: np.ndarray) -> Column:
+    """Mix ``targets`` with the weights, summing to one, that make the same mix of steps shortest."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    weighted = F.zip_with("targets", F.lit(weights / weights.sum()), lambda target, weight: target * weight)
+    return F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term)
 
 
-def _minimize(evaluate: Callable[[np.ndarray], _Fit], size: int, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking, until the next step would move no log-strength by more than the tolerance."""
-    point = np.zeros(size)
-    if not size:
-        return point
-    fit, history = evaluate(point), deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_STEPS):
-        step = _descent(point, fit, history)
-        if np.abs(step).max() < tolerance:
-            return point + step
-        rounding = 1e-12 * fit.loss
-        while (moved := evaluate(point + step)).loss > fit.loss + 1e-4 * (fit.gradient @ step) + rounding:
-            step = step / 2
-        if step @ (change := moved.gradient - fit.gradient) > 0:
-            history.append((step, change))
-        point, fit = point + step, moved
-    raise RuntimeError(f"Strengths did not converge in {_MAX_STEPS} steps.")
-
+def _chance(lead: Column) -> Column:
+    return 1 / (1 + F.exp(-lead))
 
-def _descent(point: np.ndarray, fit: _Fit, history: deque) -> np.ndarray:
-    """The two-loop recursion (Nocedal 1980), started from the Hessian's diagonal.
 
-    Only the phantom resists a shift of all strengths together, which the diagonal cannot see, so that
-    direction gets a term of its own.
-    """
-    direction, weights = fit.gradient, []
-    for step, change in reversed(history):
-        weights.append(step @ direction / (step @ change))
-        direction = direction - weights[-1] * change
-    direction = direction / fit.curvature + direction.sum() / _terms(point, 1, 1)[2].sum()
-    for step, change in history:
-        direction = direction + (weights.pop() - change @ direction / (step @ change)) * step
-    return -direction
+def _cost_of_win(lead: Column) -> Column:
+    """Minus the logarithm of ``_chance``, in a form that cannot overflow."""
+    return F.greatest(-lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))

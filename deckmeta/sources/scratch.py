@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import deque
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,33 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     A Parquet table cuts lineage as a checkpoint does. Its readers can also prune columns, and the planner
     sees its true size instead of an estimate that grows with every join of an iterative job.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch").path
-    rows.write.parquet(path, partitionBy=partition_by)
-    file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows, new_folder(rows.sparkSession, "scratch").path, partition_by)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+class RollingScratch:
+    """Scratch tables for the passes of a loop, of which only the last ``keep`` stay on disk."""
+
+    def __init__(self, keep: int = 1):
+        self._keep, self._paths = keep, deque()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows, and then remove the tables of this loop that have become too old."""
+        spark = rows.sparkSession
+        self._paths.append(new_folder(spark, "scratch").path)
+        written = _write_scratch(rows, self._paths[-1])
+        while len(self._paths) > self._keep:
+            file_system, location = hadoop_path(spark, self._paths.popleft())
+            file_system.delete(location, True)
+        return written
+
+
+def _write_scratch(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.sources.batch_table import BatchTable, KeyedTable
 from deckmeta.sources.folder import Folder, run_together
 from deckmeta.sources.quarantine import quarantine
-from deckmeta.sources.scratch import materialize
+from deckmeta.sources.scratch import RollingScratch
 from deckmeta.streaming.runner import catch_up
 
 LATE_AFTER_HOURS = 168
@@ -40,10 +40,10 @@ def ingest_tournaments(files: DataFrame, output: Folder, totals: Sequence[Runnin
     The sink's own id column is the memory of what was seen. A tournament is therefore recognised however
     late it comes again, which a watermark could not promise. Pass the same ``totals`` on every run.
     """
-    sink = ingested_documents(output)
+    sink, scratch = ingested_documents(output), RollingScratch()
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        checked = materialize(parse_files(batch))
+        checked = scratch.write(parse_files(batch))
         earliest = first_per_key(accepted(checked).drop("body"), ["id"], "modified_at", "file_path")
         unseen = earliest.join(sink.read(before=number).select("id"), "id", "left_anti")
         documents, _ = run_together(
