@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.arrays import after
+from deckmeta.functions.arrays import after, fingerprint
 from deckmeta.operators.relational import lookup, stack
 from deckmeta.sources.scratch import materialize
 
@@ -24,6 +24,12 @@ def card_counts(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("cards").alias("card"), "lists").groupBy("card").agg(F.sum("lists").alias("lists"))
 
 
+def slots(sets: DataFrame) -> DataFrame:
+    """Each ``card`` of each set with the set's ``lists`` and the ``slot`` that it fills: a hash of the other cards."""
+    fillings = sets.select("cards", "lists", F.explode_outer("cards").alias("card"))
+    return fillings.select(fingerprint(F.array_remove("cards", F.col("card"))).alias("slot"), "card", "lists")
+
+
 def pair_counts(sets: DataFrame) -> DataFrame:
     """The number of lists, ``lists_both``, that hold ``card_a`` and the later ``card_b``."""
     firsts = sets.select("*", F.posexplode("cards").alias("position", "card_a"))
@@ -31,6 +37,12 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     return pairs.groupBy("card_a", "card_b").agg(F.sum("lists").alias("lists_both"))
 
 
+def companions(sets: DataFrame) -> DataFrame:
+    """``pair_counts`` from both sides, as ``card``, ``companion`` and ``lists_both``."""
+    views = [F.struct(F.col(f"card_{a}").alias("card"), F.col(f"card_{b}").alias("companion")) for a, b in ("ab", "ba")]
+    return pair_counts(sets).select(F.inline(F.array(*views)), "lists_both")
+
+
 def pair_lift(lists: DataFrame, min_lists: int = 5) -> DataFrame:
     """For pairs that enough lists hold: how many times more often that is than if cards were chosen independently."""
     sets = materialize(card_sets(lists))

@@ -1,42 +1,89 @@
-"""Cards that play the same role: those that players put into the same slot of otherwise equal lists."""
+"""Cards that play the same role, learned from the swaps that players make and from the company that cards keep."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckmeta.analytics.synergies import card_sets
-from deckmeta.functions.arrays import fingerprint
+from deckmeta.analytics.synergies import card_counts, card_sets, companions, slots
+from deckmeta.operators.relational import first_per_key, lookup, stack
+from deckmeta.sources.scratch import materialize, materialize_all
 
+# The kinds of evidence for a substitute, strongest first.
+BASES = ["swap", "company", "popularity"]
 
-def card_substitutes(lists: DataFrame, top: int = 5, min_slot_share: float = 0.02) -> DataFrame:
-    """The ``top`` substitutes of each card that players ever replaced.
 
-    A slot is a set of cards with one taken out. Pick a list that holds the card, and then any list with the
-    same slot: ``swap_share`` is the chance of finding the substitute there, given that another card is found.
-    ``slots`` counts the slots behind that figure.
+def card_substitutes(lists: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` substitutes of every played card, each with the ``basis`` for it and a ``score`` from 0 to 1.
 
-    A card stands for a slot only if it fills ``min_slot_share`` of its lists. That keeps stray picks out, and
-    a slot has at most ``1 / min_slot_share`` such cards however popular it is.
+    Real swaps come first. A card with too few of them is compared with all others by the company they keep, and
+    any places still free go to the most played cards.
     """
-    fillings = card_sets(lists).select("cards", "lists", F.explode_outer("cards").alias("card"))
-    slot = fingerprint(F.array_remove("cards", F.col("card")))
-    # A slot has one row per card that fills it, so the catalog bounds this window.
+    sets = materialize(card_sets(lists))
+    swaps, played = materialize_all(_swaps(sets), card_counts(sets))
+    well_known = swaps.groupBy("card").count().where(F.col("count") >= top)
+    needy = materialize(played.select("card").join(well_known, "card", "left_anti"))
+    evidence = (swaps, _similar_company(needy, sets, played), _most_played(needy, sets, played, top + 1))
+    options = stack(rows.withColumn("basis", F.lit(basis)) for basis, rows in enumerate(evidence))
+    distinct = first_per_key(options.where(F.col("card") != F.col("substitute")), ["card", "substitute"], "basis")
+    rank = F.row_number().over(Window.partitionBy("card").orderBy("basis", F.desc("score"), "substitute"))
+    ranked = distinct.select(
+        "card", rank.alias("substitute_rank"), "substitute", F.lit(BASES)[F.col("basis")].alias("basis"), "score"
+    )
+    return ranked.where(F.col("substitute_rank") <= top)
+
+
+def _swaps(sets: DataFrame) -> DataFrame:
+    """Score cards that fill the same slot, which is a set of cards with one taken out.
+
+    Pick a list that holds the card, and then any list with the same slot. The score is the chance of finding the
+    substitute there, given that another card is found.
+    """
+    # However popular a slot is, it has one row per card that fills it, so the catalog bounds this window.
     same_slot = Window.partitionBy("high", "low")
-    shares = fillings.select(slot.alias("slot"), "card", "lists").select("slot.*", "card", "lists")
+    shares = slots(sets).select("slot.*", "card", "lists")
     shares = shares.withColumn("share", F.col("lists") / F.sum("lists").over(same_slot)).where(F.col("share") < 1)
-    usual = F.when(F.col("share") >= min_slot_share, F.struct(F.col("card").alias("substitute"), "share"))
-    options = shares.select("card", "lists", F.collect_list(usual).over(same_slot).alias("options"))
-    swaps = (
-        options.select("card", "lists", F.inline("options"))
+    options = F.collect_list(F.struct(F.col("card").alias("substitute"), "share")).over(same_slot)
+    weights = (
+        shares.select("card", "lists", options.alias("options"))
+        .select("card", "lists", F.inline("options"))
         .where(F.col("card") != F.col("substitute"))
         .groupBy("card", "substitute")
-        .agg(F.count("*").alias("slots"), F.round(F.sum(F.col("lists") * F.col("share")), 6).alias("weight"))
+        .agg(_stable_sum(F.col("lists") * F.col("share")).alias("weight"))
     )
-    same_card = Window.partitionBy("card")
-    ranked = swaps.select(
-        "card",
-        F.row_number().over(same_card.orderBy(F.desc("weight"), "substitute")).alias("substitute_rank"),
-        "substitute",
-        "slots",
-        (F.col("weight") / F.sum("weight").over(same_card)).alias("swap_share"),
+    score = F.col("weight") / F.sum("weight").over(Window.partitionBy("card"))
+    return weights.select("card", "substitute", score.alias("score"))
+
+
+def _similar_company(cards: DataFrame, sets: DataFrame, played: DataFrame) -> DataFrame:
+    """Score by the cosine of two cards' companions, less the share of the card's lists that hold the other already.
+
+    Staples are in everyone's company, so a companion weighs the less the more it is played.
+    """
+    together = materialize(companions(sets))
+    weighed = lookup(together, played.toDF("companion", "lists"), ["companion"]).withColumn(
+        "weight", F.col("lists_both") / F.sqrt("lists")
     )
-    return ranked.where(F.col("substitute_rank") <= top)
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("card")))
+    profiles = materialize(weighed.select("card", "companion", (F.col("weight") / length).alias("weight")))
+    cosines = (
+        profiles.join(cards, "card")
+        .join(profiles.toDF("substitute", "companion", "other_weight"), "companion")
+        .groupBy("card", "substitute")
+        .agg(_stable_sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
+    )
+    overlaps = together.join(played, "card").withColumnRenamed("companion", "substitute")
+    apart = 1 - F.coalesce(F.col("lists_both") / F.col("lists"), F.lit(0))
+    scored = cosines.join(overlaps, ["card", "substitute"], "left").withColumn("score", F.col("cosine") * apart)
+    return scored.where(F.col("score") > 0).select("card", "substitute", "score")
+
+
+def _most_played(cards: DataFrame, sets: DataFrame, played: DataFrame, count: int) -> DataFrame:
+    """Offer every card the most played ones, scored by their share of all lists."""
+    share = F.col("lists") / sets.agg(F.sum("lists")).scalar()
+    favourites = played.orderBy(F.desc("lists"), "card").limit(count).select("card", share).toDF("substitute", "score")
+    offers = cards.withColumn("offers", favourites.agg(F.collect_list(F.struct("*"))).scalar())
+    return offers.select("card", F.inline("offers"))
+
+
+def _stable_sum(values: Column) -> Column:
+    """A sum that is rounded, so that the order of adding up does not decide ties."""
+    return F.round(F.sum(values), 6)

@@ -1,73 +1,43 @@
-"""Suggesting cards that complete a list, from how often cards share a list."""
+"""Suggesting cards that complete a list, from counts that stay tables however large the catalog is."""
 
-from functools import cache
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckmeta.analytics.synergies import card_counts, card_sets, pair_counts
+from deckmeta.analytics.synergies import card_counts, card_sets, companions, slots
+from deckmeta.functions.arrays import collect_in_order, fingerprint
+from deckmeta.functions.scores import wilson_lower_bound
+from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
-from deckmeta.sources.scratch import materialize
-
-# A model is a square matrix over the played cards, 128 MB at this size. Should a catalog ever have more played
-# cards, the model covers the most played ones.
-MAX_MODEL_CARDS = 4_096
-
-# A card's weight for itself, which no sum of other weights comes near.
-_ALREADY_HELD = -(2**50)
-
-
-class Cooccurrence(NamedTuple):
-    """``together[i, j]`` lists hold both ``names[i]`` and ``names[j]``. The most played card comes first."""
-
-    names: list[str]
-    together: np.ndarray
-
-
-def cooccurrence(lists: DataFrame, max_cards: int = MAX_MODEL_CARDS) -> Cooccurrence:
-    """Count in Spark how often cards share a list, and fetch the counts as a matrix."""
-    sets = materialize(card_sets(lists))
-    played = card_counts(sets).orderBy(F.desc("lists"), "card").limit(max_cards).toArrow()
-    names = played["card"].to_pylist()
-    index = lists.sparkSession.createDataFrame(pa.table({"card": played["card"], "i": np.arange(len(names))}))
-    pairs = pair_counts(sets).join(index.toDF("card_a", "i"), "card_a").join(index.toDF("card_b", "j"), "card_b")
-    i, j, both = (column.to_numpy() for column in pairs.select("i", "j", "lists_both").toArrow().columns)
-    together = np.diag(played["lists"].to_numpy()).astype(float)
-    together[i, j] = together[j, i] = both
-    return Cooccurrence(names, together)
+from deckmeta.sources.scratch import materialize, materialize_all
 
 
-def complete_lists(cards: Column, counts: Cooccurrence, top: int = 3, ridge: float = 10.0) -> Column:
-    """The ``top`` cards to add to an array of card names, best first.
+def complete_lists(lists: DataFrame, examples: DataFrame, top: int = 3) -> DataFrame:
+    """Add ``suggestions`` to rows of ``cards``, a sorted array of names: the ``top`` cards to add, best first.
 
-    Each card's presence is regressed on that of all others, in closed form (Steck 2019, "Embarrassingly Shallow
-    Autoencoders"). The weights are scaled to integers, so that sums and therefore ties are exact.
+    First come the cards with which one of the ``examples`` completes exactly this set. Then come those for which the
+    set's cards vote, each for its ``top`` best companions that the set lacks, and last the most played ones. Ties go
+    to the name that sorts first.
     """
-    # Some OpenBLAS builds deadlock in ``inv`` once the process has forked, as it has to start the JVM.
-    eigenvalues, eigenvectors = np.linalg.eigh(counts.together)
-    inverse = (eigenvectors / (eigenvalues + ridge)) @ eigenvectors.T
-    weights = np.round(-inverse / np.diag(inverse) * 2**20).astype(np.int64)
-    np.fill_diagonal(weights, _ALREADY_HELD)
-    model, names = SparkSession.active().sparkContext.broadcast(weights), counts.names
-    position = {name: index for index, name in enumerate(names)}
-
-    def best_additions(held: tuple[str, ...]) -> list[str]:
-        scores = model.value[[position[name] for name in held if name in position]].sum(axis=0)
-        additions = []
-        while len(additions) < min(top, len(names)) and scores[best := scores.argmax()] > _ALREADY_HELD // 2:
-            additions.append(names[best])
-            scores[best] = _ALREADY_HELD
-        return additions
-
-    @F.pandas_udf("array<string>")
-    def suggest(lists: pd.Series) -> pd.Series:
-        return lists.map(tuple).map(cache(best_additions))
-
-    return suggest(cards)
+    sets, held = materialize_all(card_sets(examples), lists.select("cards").distinct())
+    held, played = held.withColumn("slot", fingerprint(F.col("cards"))), materialize(card_counts(sets))
+    completions = slots(sets).join(held, "slot", "left_semi").withColumnRenamed("card", "companion")
+
+    # A set of n cards holds at most n of a card's companions, so no later one than n + top can get its vote.
+    needed = F.size("cards") + top
+    rank = F.row_number().over(Window.partitionBy("card").orderBy(F.desc("weight"), "companion"))
+    rules = _rules(sets, played).withColumn("rank", rank).where(F.col("rank") <= held.agg(F.max(needed)).scalar())
+    ballots = rules.groupBy("card").agg(collect_in_order(F.col("rank"), F.struct("companion", "weight")).alias("rules"))
+    voters = held.withColumn("card", F.explode(F.array_append("cards", F.lit(None).cast("string"))))
+    lacking = F.filter(F.slice("rules", 1, needed), lambda rule: ~F.array_contains("cards", rule["companion"]))
+    votes = lookup(voters, materialize(ballots), ["card"]).select("slot", "card", F.inline(F.slice(lacking, 1, top)))
+
+    merits = F.sum("lists"), F.sum(F.when(F.col("card").isNotNull(), F.col("weight"))), F.sum("weight")
+    demerit = F.array(*(-F.coalesce(merit, F.lit(0)) for merit in merits)).alias("demerit")
+    scored = votes.unionByName(completions, allowMissingColumns=True).groupBy("slot", "companion").agg(demerit)
+    best_first = collect_in_order(F.col("demerit"), F.col("companion"))
+    suggested = scored.groupBy("slot").agg(F.slice(best_first, 1, top).alias("suggestions"))
+    completed = lookup(lists.withColumn("slot", fingerprint(F.col("cards"))), suggested, ["slot"], "left")
+    return completed.select(*lists.columns, F.coalesce("suggestions", F.array()).alias("suggestions"))
 
 
 def recommend_hidden_cards(lists: DataFrame) -> DataFrame:
@@ -76,9 +46,20 @@ def recommend_hidden_cards(lists: DataFrame) -> DataFrame:
     The length of the player's id picks the hidden card, so the trial is the same on every run.
     """
     lists = materialize(lists.select(*ENTRY, "held_out", "cards"))
-    counts = cooccurrence(lists.where(~F.col("held_out")))
     names = F.col("cards.card")
     hidden = F.get(names, F.length("player_id") % F.size(names))
-    trials = lists.where(F.size(names) > 1).withColumn("hidden_card", hidden)
-    suggestions = complete_lists(F.array_except(names, F.array("hidden_card")), counts)
-    return trials.select(*ENTRY, "held_out", "hidden_card", suggestions.alias("suggestions"))
+    trials = lists.where(F.size(names) > 1).withColumns({"hidden_card": hidden, "cards": F.array_remove(names, hidden)})
+    return complete_lists(trials, lists.where(~F.col("held_out"))).drop("cards")
+
+
+def _rules(sets: DataFrame, played: DataFrame) -> DataFrame:
+    """The ``weight`` with which each ``card`` speaks for a ``companion``; a null card stands for any list.
+
+    It is the share of the card's lists that can safely be assumed to hold the companion, times the card's rarity, as
+    a staple says little about a list. Weights are scaled to integers, so that sums and therefore ties are exact.
+    """
+    all_lists = sets.agg(F.sum("lists")).scalar()
+    anywhere = played.toDF("companion", "lists_both").withColumn("lists", all_lists)
+    counts = lookup(companions(sets), played, ["card"]).unionByName(anywhere, allowMissingColumns=True)
+    weight = wilson_lower_bound(F.col("lists_both"), F.col("lists")) * F.log1p(all_lists / F.col("lists"))
+    return counts.select("card", "companion", (weight * 2**40).cast("long").alias("weight"))

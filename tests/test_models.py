@@ -12,6 +12,7 @@ import pytest
 from deckmeta.models.equilibrium import unexploitable_mix
 from deckmeta.models.forecast import forecast_shares
 from deckmeta.models.strength import archetype_strength
+from deckmeta.models.substitutes import BASES
 from deckmeta.queries import models
 from tests import oddities
 from tests.support import Tables, assert_same_rows, rows_of
@@ -43,11 +44,11 @@ def test_archetype_strength(spark, tables):
     assert_same_rows(models.archetype_strength(spark, tables.folder), expected, tolerance=1e-7)
 
 
-def assert_fits(spark, records, within, **options):
+def assert_fits(spark, records, within):
     both_ways = [*records, *((b, a, lost, won) for a, b, won, lost in records)]
     matrix = [(a, b, 1, won + lost, won, lost) for a, b, won, lost in both_ways]
     schema = "deck1 STRING, deck2 STRING, tournament_count LONG, total_match LONG, match_win LONG, match_loose LONG"
-    fitted = archetype_strength(spark.createDataFrame(matrix, schema), **options)
+    fitted = archetype_strength(spark.createDataFrame(matrix, schema))
     assert_same_rows(fitted, newton_strengths(matrix), tolerance=within)
 
 
@@ -56,9 +57,11 @@ def test_strength_of_unbeaten_decks_and_groups_that_never_met(spark):
     assert_fits(spark, records, within=1e-7)
 
 
-def test_strength_of_a_model_too_large_to_broadcast(spark):
-    records = [("a", "b", 50, 20), ("b", "c", 30, 40), ("a", "c", 60, 45), ("c", "d", 3, 0)]
-    assert_fits(spark, records, within=1e-3, tolerance=1e-4, max_vector=0)
+def test_strength_of_closed_and_barely_linked_pairs_beside_a_large_group(spark, tables_named):
+    matrix = rows_of(tables_named("sf0.01").sql("matchup_matrix"))
+    records = [(a, b, won, lost) for a, b, _, _, won, lost, _ in matrix if a < b]
+    records += [("closed 1", "closed 2", 300, 200), ("far 1", "far 2", 3000, 200), ("far 1", records[0][0], 1, 0)]
+    assert_fits(spark, records, within=1e-7)
 
 
 def test_player_ratings(spark, tables):
@@ -195,6 +198,32 @@ def test_inferred_archetypes_are_mostly_right(spark, tables_named):
     assert mean(deck == guess for *_, held_out, deck, guess in rows if held_out and deck) > 0.75
 
 
+def write_lists(folder, lists, creatures=()):
+    """Tables in which each of the lists of card names is played once. All other cards are supporting ones."""
+    names = sorted({name for cards in lists for name in cards})
+    catalog = [oddities.card(name, name, "Pokrél" if name in creatures else "Support") for name in names]
+    lines = [
+        ("t", f"p{number}", None, None, f"{oddities.CARD_SITE}/A1/{name}", 2)
+        for number, cards in enumerate(lists)
+        for name in cards
+    ]
+    return Tables.write(folder, card_records=oddities.as_records(catalog), deck_lines=lines).folder
+
+
+def test_an_archetype_seen_once_is_recognised_by_its_own_cards(spark, tmp_path):
+    lists = [["Staple", "Net", "Rod"], ["Eel", "Staple", "Net", "Rod"]]
+    lists += [["Oak", "Staple", "Axe"], ["Ember", "Staple", "Coal"]] * 2500
+    rows = models.infer_archetype(spark, write_lists(tmp_path, lists, creatures={"Eel", "Oak", "Ember"}))
+    found = rows.select("deck", "predicted_deck").distinct()
+    assert_same_rows(found, [(None, "Eel"), ("Eel", "Eel"), ("Oak", "Oak"), ("Ember", "Ember")])
+
+
+def test_a_rare_partner_is_suggested_among_thousands_of_cards(spark, tmp_path):
+    lists = [["zebra", "zoo"]] * 2 + [[f"card {number}", f"mate {number}"] for number in range(2500)] * 3
+    first = models.recommend_cards(spark, write_lists(tmp_path, lists)).where("player_id = 'p0'").first()
+    assert (first.hidden_card, first.suggestions) == ("zebra", ["zebra", "card 0", "card 1"])
+
+
 def test_suggestions_are_three_new_training_cards(spark, tables):
     known = set().union(*(build for entry, build in tables.lists.items() if entry[0] not in tables.held_out))
     rows = rows_of(models.recommend_cards(spark, tables.folder))
@@ -214,27 +243,27 @@ def test_suggestions_find_hidden_cards(spark, tables_named):
     assert mean(hidden in suggestions for *_, held_out, hidden, suggestions in rows if held_out) > 0.75
 
 
-def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
-    names = ["Staple", "Sun", "Ray", "Axe", "Saw", "Moon", "Tide", "Net", "Rod"]
-    cards = [oddities.card(name, name) for name in names]
-    builds = [["Sun", "Ray", slot] for slot in ("Axe", "Saw")]
-    builds += [["Moon", "Tide", slot] for slot in ("Net", "Rod")]
-    lines = [
-        ("t", f"p{number}", None, None, f"{oddities.CARD_SITE}/A1/{name}", 2)
-        for number, build in enumerate(builds * 5)
-        for name in ["Staple", *build]
-    ]
-    folder = Tables.write(tmp_path, card_records=oddities.as_records(cards), deck_lines=lines).folder
-    rows = rows_of(models.card_substitutes(spark, folder))
+def test_substitutes_come_from_shared_slots_first_and_then_from_company(spark, tmp_path):
+    lists = [["Staple", "Sun", "Ray", slot] for slot in ("Axe", "Saw")]
+    lists += [["Staple", "Moon", "Tide", slot] for slot in ("Net", "Rod")]
+    rows = rows_of(models.card_substitutes(spark, write_lists(tmp_path, lists * 5 + [["Sun", "Ray", "Adze"]])))
     twins = [("Axe", "Saw"), ("Saw", "Axe"), ("Net", "Rod"), ("Rod", "Net")]
-    assert_same_rows(rows, [(card, 1, substitute, 1, 1.0) for card, substitute in twins])
+    assert_same_rows([row for row in rows if row[3] == "swap"], [(old, 1, new, "swap", 1.0) for old, new in twins])
+    assert sorted(row[1:4] for row in rows if row[0] == "Adze")[:2] == [(1, "Axe", "company"), (2, "Saw", "company")]
+
+
+def test_a_slot_that_many_cards_share_evenly_gives_swaps(spark, tmp_path):
+    folder = write_lists(tmp_path, [["Sun", "Ray", f"tool {number}"] for number in range(60)])
+    assert models.card_substitutes(spark, folder).where("basis = 'swap'").count() == 60 * 5
 
 
-def test_substitutes_are_ranked(spark, tables):
-    by_card = defaultdict(list)
-    for card, rank, substitute, _, score in sorted(rows_of(models.card_substitutes(spark, tables.folder))):
-        assert card != substitute and 0 < score <= min(by_card[card], default=1) and rank == len(by_card[card]) + 1 <= 5
-        by_card[card].append(score)
+def test_every_played_card_has_ranked_substitutes(spark, tables):
+    played, by_card = set().union(*tables.lists.values()), defaultdict(list)
+    for card, rank, substitute, basis, score in sorted(rows_of(models.card_substitutes(spark, tables.folder))):
+        assert card != substitute and 0 < score <= 1 and rank == len(by_card[card]) + 1
+        by_card[card].append((BASES.index(basis), -score, substitute))
+    assert set(by_card) == played
+    assert all(ranked == sorted(ranked) and len(ranked) == min(5, len(played) - 1) for ranked in by_card.values())
 
 
 def test_substitutes_foresee_held_out_swaps_better_than_popularity(spark, tables_named, tmp_path):
