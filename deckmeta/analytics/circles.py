@@ -9,8 +9,11 @@ from deckmeta.operators.outcomes import Matches
 from deckmeta.operators.relational import lookup, with_group_totals
 from deckmeta.sources.scratch import materialize
 
+# The halves of a 128-bit hash of the set of crowds that a player sat in.
+_ATTENDANCE = ["high", "low"]
 
-def player_circles(matches: Matches) -> DataFrame:
+
+def player_circles(matches: Matches, block_size: int = 1_000) -> DataFrame:
     """Each player's circle, named by its smallest player id, with its size and the player's distinct ``opponents``.
 
     Only the few players of an ordinary match are paired up. Those of a crowd are each tied to one of them.
@@ -22,7 +25,7 @@ def player_circles(matches: Matches) -> DataFrame:
         crowds = materialize(matches.crowds.select("match_id", "player_id"))
         stars = with_group_totals(crowds, ["match_id"], F.min("player_id").alias("a"))
         edges = links.unionByName(stars.select("a", F.col("player_id").alias("b")))
-        meetings = _met_anywhere(links, crowds)
+        meetings = _met_anywhere(links, crowds, block_size)
 
     players = materialize(
         meetings.groupBy("player_id")
@@ -49,19 +52,33 @@ def _met_at_tables(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("a", "b")).alias("player_id"), opponents.alias("opponents"))
 
 
-def _met_anywhere(links: DataFrame, crowds: DataFrame) -> DataFrame:
+def _met_anywhere(links: DataFrame, crowds: DataFrame, block_size: int) -> DataFrame:
     """The same for links and crowds together.
 
     Players who sat in the same set of crowds met the same people there, so that count is worked out once per
     such class of players. A link adds an opponent only if the two shared no crowd.
     """
-    attended = materialize(crowds.groupBy("player_id").agg(F.sort_array(F.collect_set("match_id")).alias("crowds")))
-    classes = attended.groupBy("crowds").count().withColumn("match_id", F.explode("crowds"))
-    others = classes.withColumnRenamed("crowds", "other_crowds")
-    met = classes.drop("count").join(others, "match_id").drop("match_id").distinct()
-    per_class = materialize(met.groupBy("crowds").agg((F.sum("count") - 1).alias("opponents")))
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "match_id")).alias(name) for seed, name in enumerate(_ATTENDANCE)]
+    attended = materialize(crowds.groupBy("player_id").agg(*halves))
+    classes = attended.groupBy(*_ATTENDANCE).agg(F.count("*").alias("players"), F.min("player_id").alias("example"))
+    classes = materialize(classes.withColumn("class", F.monotonically_increasing_id()))
+    seats = crowds.join(classes, F.col("player_id") == F.col("example")).select("match_id", "class", "players")
+    meetings = classes_that_met(materialize(seats), block_size)
+    met = materialize(meetings.select("class_a", "class_b", "players_b").distinct())
+    per_class = met.groupBy(F.col("class_a").alias("class")).agg((F.sum("players_b") - 1).alias("opponents"))
 
+    members = attended.join(classes, _ATTENDANCE).select("player_id", "class")
     for end in "ab":
-        links = lookup(links, attended.toDF(end, f"crowds_{end}"), [end], "left")
-    only_at_tables = links.where(~F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True))
-    return lookup(attended, per_class, ["crowds"]).drop("crowds").unionByName(_met_at_tables(only_at_tables))
+        links = lookup(links, members.toDF(end, f"class_{end}"), [end], "left")
+    only_at_tables = links.join(met, ["class_a", "class_b"], "left_anti")
+    return lookup(members, per_class, ["class"]).drop("class").unionByName(_met_at_tables(only_at_tables))
+
+
+def classes_that_met(seats: DataFrame, block_size: int) -> DataFrame:
+    """Pair the classes of each crowd block by block, so that no join key holds more than two blocks of them."""
+    sized = with_group_totals(seats, ["match_id"], F.ceil(F.count("*") / block_size).alias("blocks"))
+    own_block, every_block = F.pmod(F.xxhash64("class"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = sized.select("match_id", own_block, every_block, "class").toDF("match_id", "block_a", "block_b", "class_a")
+    right = sized.select("match_id", every_block, own_block, "class", "players")
+    keys = left.columns[:3]
+    return left.join(right.toDF(*keys, "class_b", "players_b").hint("shuffle_hash"), keys)

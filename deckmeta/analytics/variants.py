@@ -1,8 +1,7 @@
 """Decklists that resemble each other, found without comparing lists in pairs.
 
-Similar lists become equal once a few cards are taken out. Each distinct list emits hashes of such reduced
-forms, and all lists that share a hash are tied to one representative. The work is linear in the number of
-distinct lists, however many of them crowd around one popular build.
+Both searches bring similar lists together by sorting or hashing. Their work is linear in the number of distinct
+lists, however many of them crowd around one popular build.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,22 +9,18 @@ from pyspark.sql import functions as F
 
 from deckmeta.operators.decks import distinct_lists, for_each_list
 from deckmeta.operators.graph import connected_components
-from deckmeta.operators.relational import first_per_key, lookup, with_group_totals
+from deckmeta.operators.relational import evaluate_once, first_per_key, with_group_totals
+from deckmeta.schemas import ENTRY
 from deckmeta.sources.scratch import materialize
 
-# Sets that are at least 80% alike agree once each has lost at most one card in five.
-_CARDS_PER_DELETION = 5
-_MAX_DELETIONS = 3
-_LONG_SET = _CARDS_PER_DELETION * (_MAX_DELETIONS + 1)
-
-_MIN_HASHES = 240
-_BAND_WIDTHS = (6, 12, 24, 48)
+# Sorted sets are compared in runs of at most 65,536, which spread evenly over the tasks.
+_RUN_BITS = 16
 
 
 def variant_families(builds: DataFrame) -> DataFrame:
     """Give each entry the family of builds that swaps of single copies connect, named by its first entry."""
     builds = materialize(builds)
-    distinct = _with_ids(distinct_lists(builds), F.monotonically_increasing_id())
+    distinct = _with_ids(distinct_lists(builds))
     # The builds that share a reduced form differ in the card that completes it, so the catalog bounds this window.
     hub = F.min("id").over(Window.partitionBy("reduced.high", "reduced.low"))
     swaps = _one_copy_less(distinct).select(hub.alias("a"), F.col("id").alias("b")).where(F.col("a") != F.col("b"))
@@ -46,39 +41,44 @@ def variant_families(builds: DataFrame) -> DataFrame:
     return for_each_list(builds, families.drop("lists", "first", "component"))
 
 
-def nearest_decklists(lists: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+def nearest_decklists(
+    lists: DataFrame, min_similarity: float = 0.7, orderings: int = 64, neighbours: int = 4
+) -> DataFrame:
     """For each distinct card set, the most similar other one by Jaccard similarity; sets go by their first entry.
 
-    Among sets of fewer than 20 cards the best partner is found for certain if it is at least 80% alike.
-    Longer sets have too many subsets and are searched by MinHash. The reported similarity is always exact.
+    The cards are put in a random order and the sets are sorted like words in a dictionary. Sets that share their
+    first card form a MinHash bucket, which the following cards split for as long as it is crowded, so a set's
+    ``neighbours`` on either side are those that agree with it the longest (Charikar 2002). That is repeated for
+    several ``orderings``. The search is approximate, but every similarity is computed exactly.
     """
-    sets = _with_ids(distinct_lists(lists.withColumn("cards", F.col("cards.card"))), F.col("fingerprint.high"))
-    size = F.size("cards")
-    by_subsets = _subset_partners(sets.where(size < _LONG_SET))
-    by_min_hash = _min_hash_partners(sets.where(size >= _LONG_SET - _LONG_SET // _CARDS_PER_DELETION))
-    described = sets.select("id", "cards", "first")
-    pairs = lookup(by_subsets.unionByName(by_min_hash), described, ["id"])
-    pairs = lookup(pairs, described.toDF("partner", "near_cards", "near"), ["partner"])
-    shared = F.size(F.array_intersect("cards", "near_cards"))
-    scored = pairs.select("id", "first", "near", (shared / (size + F.size("near_cards") - shared)).alias("similarity"))
-    nearest = first_per_key(scored, ["id"], F.desc("similarity"), "near")
-    return nearest.where(F.col("similarity") >= min_similarity).select(
-        "first.*",
-        F.col("near.tournament_id").alias("near_tournament_id"),
-        F.col("near.player_id").alias("near_player_id"),
-        "similarity",
-    )
+    sets = _with_ids(distinct_lists(lists.withColumn("cards", F.col("cards.card"))))
+    spelling = F.sort_array(F.transform("cards", lambda card: F.hash("ordering", card)))
+    spelt = sets.select("id", "cards", F.explode(F.sequence(F.lit(1), F.lit(orderings))).alias("ordering"))
+    in_order = ("ordering", "spelling", "id")
+    # Ranges of the dictionary are even in size, as buckets are not. They are written out to fix their boundaries.
+    ranges = spelt.withColumn("spelling", spelling).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    ranges = materialize(ranges.select("id", "cards", F.monotonically_increasing_id().alias("place")))
+
+    same_run = Window.partitionBy(F.shiftright("place", _RUN_BITS)).orderBy("place")
+    following = F.array(*(F.lead(F.struct("id", "cards"), step).over(same_run) for step in range(1, neighbours + 1)))
+    met = ranges.select("id", "cards", following.alias("following")).withColumn("other", F.explode("following"))
+    shared = F.size(F.array_intersect("cards", "other.cards"))
+    similarity = shared / (F.size("cards") + F.size("other.cards") - shared)
+    scored = evaluate_once(met.select("id", F.col("other.id").alias("partner"), similarity.alias("similarity")))
+
+    back = F.struct(F.col("partner").alias("id"), F.col("id").alias("partner"))
+    close = scored.where(F.col("partner").isNotNull() & (F.col("similarity") >= min_similarity))
+    both_ways = close.select("similarity", F.inline(F.array(F.struct("id", "partner"), back)))
+    nearest = first_per_key(both_ways.distinct(), ["id"], F.desc("similarity"), "partner")
+    names = sets.select("id", "first.*")
+    near_names = names.toDF("partner", *(f"near_{column}" for column in ENTRY))
+    return names.join(nearest, "id").join(near_names, "partner").select(*ENTRY, *near_names.columns[1:], "similarity")
 
 
-def _with_ids(distinct: DataFrame, list_id: Column) -> DataFrame:
+def _with_ids(distinct: DataFrame) -> DataFrame:
     """Add an ``id``, fixed by writing it out, and spread the rows, each of which is about to become many."""
     spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, "fingerprint.low")
-    return materialize(spread.withColumn("id", list_id))
-
-
-def _without_ties(score: Column, *tie_breakers: str) -> Column:
-    """A long that orders by a small integer and then by a hash. Unlike a struct, it aggregates without a sort."""
-    return score * 2**40 + F.pmod(F.xxhash64(*tie_breakers), F.lit(2**40))
+    return materialize(spread.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _xor(hashes: Column) -> Column:
@@ -100,68 +100,3 @@ def _one_copy_less(builds: DataFrame) -> DataFrame:
 
     cards = builds.select("id", "cards", whole(1), whole(2)).select("*", F.inline("cards"))
     return cards.select("id", F.struct(reduced(1).alias("high"), reduced(2).alias("low")).alias("reduced"))
-
-
-def _subset_partners(sets: DataFrame) -> DataFrame:
-    """Each set's best ``partner`` among those it meets in a subset.
-
-    Of all sets that contain a subset, the smallest is the best partner of every other, and its own best
-    partner is among those that chose it.
-    """
-    hashes = F.transform("cards", lambda card: F.xxhash64(card))
-    subsets = sets.select(
-        "id",
-        F.size("cards").alias("size"),
-        F.array_prepend(hashes, 0).alias("hashes"),
-        _xor(hashes).alias("bucket"),
-        F.size("cards").alias("shared"),
-        (F.size("cards") + 1).alias("deleted"),
-    )
-    # Each step deletes a card before the one deleted last, or nothing, which is position 0.
-    for deletions in range(1, _MAX_DELETIONS + 1):
-        last_choice = F.when(F.col("size") >= deletions * _CARDS_PER_DELETION, F.col("deleted") - 1)
-        subsets = subsets.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.greatest(last_choice, F.lit(0)))))
-        subsets = subsets.withColumns(
-            {
-                "bucket": F.col("bucket").bitwiseXOR(F.get("hashes", "deleted")),
-                "shared": F.col("shared") - (F.col("deleted") > 0).cast("int"),
-            }
-        )
-    met = _with_representative(subsets.select("id", "size", "bucket", "shared"))
-    at_least = F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
-    both_ways = met.select(F.floor(at_least * 2**20).alias("closeness"), _both_ways())
-    closest = F.max_by("partner", _without_ties(F.col("closeness"), "partner"))
-    return both_ways.groupBy("id").agg(closest.alias("partner"))
-
-
-def _min_hash_partners(sets: DataFrame) -> DataFrame:
-    """Likely partners from bands of several widths: the wider the band, the more alike the sets that share it."""
-    min_hashes = F.transform(
-        F.sequence(F.lit(1), F.lit(_MIN_HASHES)),
-        lambda seed: F.array_min(F.transform("cards", lambda card: F.xxhash64(seed, card))),
-    )
-
-    def bands(width: int) -> Column:
-        starts = F.sequence(F.lit(1), F.lit(_MIN_HASHES), F.lit(width))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice("min_hashes", start, width)))
-
-    hashed = sets.select("id", F.size("cards").alias("size"), min_hashes.alias("min_hashes"))
-    buckets = hashed.select("id", "size", F.explode(F.concat(*map(bands, _BAND_WIDTHS))).alias("bucket"))
-    return _with_representative(buckets).select(_both_ways()).distinct()
-
-
-def _with_representative(buckets: DataFrame) -> DataFrame:
-    """Pair the other members of each ``bucket`` with its smallest set, as ``partner`` and ``partner_size``."""
-    representatives = buckets.groupBy("bucket").agg(
-        F.min_by("id", _without_ties(F.col("size"), "id", "bucket")).alias("partner"),
-        F.min("size").alias("partner_size"),
-        F.count("*").alias("members"),
-    )
-    # Spark's size estimates don't see that every set became many rows, and would have either side broadcast.
-    shared = representatives.where(F.col("members") > 1).hint("merge")
-    return lookup(buckets, shared, ["bucket"]).where(F.col("id") != F.col("partner"))
-
-
-def _both_ways() -> Column:
-    back = F.struct(F.col("partner").alias("id"), F.col("id").alias("partner"))
-    return F.inline(F.array(F.struct("id", "partner"), back))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from deckmeta.analytics.variants import nearest_decklists
 from deckmeta.operators.graph import connected_components
 from deckmeta.queries import archetypes, cards, players
 from tests.support import assert_same_rows, configured, rows_of
@@ -83,6 +84,22 @@ def test_nearest_decklists(spark, tables):
             assert found[entry][1] == similarities.max()
 
 
+@pytest.mark.parametrize(("n_sets", "common", "own"), [(20_000, 15, 5), (3_000, 40, 8)])
+def test_nearest_decklists_in_a_crowd_that_shares_most_cards(spark, n_sets, common, own):
+    rng = np.random.default_rng(1)
+    picks = np.unique(np.sort(rng.random((n_sets, 185)).argsort(axis=1)[:, :own]), axis=0)
+    rows = [("t", str(number), list(zip([*range(-common, 0), *pick]))) for number, pick in enumerate(picks.tolist())]
+    lists = spark.createDataFrame(rows, "tournament_id STRING, player_id STRING, cards ARRAY<STRUCT<card INT>>")
+    found = {int(row[1]): row[4] for row in rows_of(nearest_decklists(lists))}
+    holds = (picks[:, :, None] == np.arange(185)).any(axis=1).T.copy()
+    close_enough = []
+    for number, pick in enumerate(picks[::7]):
+        shared = common + np.partition(holds[pick].sum(axis=0), -2)[-2]
+        if (best := shared / (2 * (common + own) - shared)) >= 0.8:
+            close_enough.append(found.get(7 * number, 0) >= best - 0.05)
+    assert len(close_enough) > 100 and np.mean(close_enough) >= 0.97
+
+
 def test_card_reach(spark, tables):
     months = {row["tournament_id"]: row["month_start"] for row in tables.sql("tournament_facts").to_pylist()}
     users = defaultdict(list)
