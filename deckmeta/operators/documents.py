@@ -18,6 +18,13 @@ _RAW_MATCHES = schemas.MATCHES.replace(" INT", " STRING")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
+# Each pattern goes on where its last match ended and first skips whole tokens, so it never starts inside one.
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u[dD][89a-fA-F]).)*+)\\u[dD]\p{{XDigit}}{{3}}"
+_PLAIN_TOKEN = r'''"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?:0|-?[1-9][0-9]*+)(?![.eE])'''
+_ODD_NUMBER = rf"(?s)\G((?:{_PLAIN_TOKEN})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+_MAY_HOLD_ODD_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE][0-9eE+-]++)[\s,}]"
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse a table of files into a checked table of documents.
@@ -77,7 +84,22 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
         players=F.col("players").isNull() | F.exists("players", _is_broken_player),
         matches=~raw["matches_fit"] | F.exists("matches", _is_broken_match),
     )
-    return {"raw": _read_document(F.col("body"))}, typed, {"reason": reason}
+    return {"raw": bind(_losslessly_readable(F.col("body")), _read_document)}, typed, {"reason": reason}
+
+
+def _losslessly_readable(body: Column) -> Column:
+    """Rewrite what Spark's reader would alter. Few bodies have any of it, and a quick search spares the others.
+
+    The reader turns half a surrogate pair into a question mark; it becomes the replacement character instead. And it
+    respells a number such as ``1.50`` where text is expected, so such numbers are put in quotes.
+    """
+
+    def with_quoted_numbers(text: Column) -> Column:
+        return F.when(text.rlike(_MAY_HOLD_ODD_NUMBER), F.regexp_replace(text, _ODD_NUMBER, '$1"$2"')).otherwise(text)
+
+    has_surrogate = body.contains(r"\ud") | body.contains(r"\uD")
+    mended = F.when(has_surrogate, F.regexp_replace(body, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}"))
+    return bind(mended.otherwise(body), with_quoted_numbers)
 
 
 def _read_document(body: Column) -> Column:
@@ -97,15 +119,17 @@ def _read_document(body: Column) -> Column:
 def _read_object(body: Column, fields: str) -> Column:
     """The body as a struct, or null unless it is exactly one JSON object that fits the fields.
 
-    ``from_json`` ignores whatever follows the first value, so the body is read inside a wrapper that
-    trailing text breaks.
+    ``from_json`` ignores whatever follows the first value, so the body is read in a list between two seals, which
+    trailing text breaks. The seals hold the body's hash, so that it cannot close the list and forge them.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT_JSON)
+    seal = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"items":[{"id":"'), seal, F.lit('"},'), body, F.lit(',{"id":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{fields}>>, unread STRING", _STRICT_JSON)
 
     def only_item(wrapper: Column) -> Column:
-        is_whole = wrapper["unread"].isNull() & wrapper["closed"] & (F.size(wrapper["items"]) == 1)
-        return F.when(is_whole, F.get(wrapper["items"], 0))
+        before, item, after = (F.get(wrapper["items"], position) for position in range(3))
+        is_sealed = (F.size(wrapper["items"]) == 3) & (before["id"] == seal) & (after["id"] == before["id"])
+        return F.when(wrapper["unread"].isNull() & is_sealed, item)
 
     return bind(parsed, only_item)
 
