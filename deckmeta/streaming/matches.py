@@ -1,5 +1,8 @@
 """Keeping match outcomes current while seats arrive apart, out of order or twice."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +10,48 @@ from deckmeta.functions.scores import DRAW, LOSER, WINNER, outcome
 from deckmeta.operators.outcomes import seats_by_match
 from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.folder import Folder
+from deckmeta.sources.scratch import RollingScratch
 from deckmeta.streaming.runner import catch_up
 
+_TABLE = "match_outcomes"
 _SCHEMA = (
     "match_id BIGINT, tournament_id STRING, players INT, winners ARRAY<STRING>, losers ARRAY<STRING>, is_draw BOOLEAN"
 )
+_SEATS = "seats ARRAY<STRUCT<player_id STRING, seat INT, score INT>>"
+_ID_RANGES = 32
 
 
 def match_outcomes(output: Folder) -> KeyedTable:
     """The sink of ``track_match_outcomes``: one row per match."""
-    return KeyedTable(output, "match_outcomes", _SCHEMA, ["match_id"])
+    return KeyedTable(output, _TABLE, _SCHEMA, ["match_id"])
 
 
 def track_match_outcomes(results: DataFrame, matches: DataFrame, output: Folder) -> None:
     """Revise the outcome of every match that a stream of results touches; ``matches`` is a static table.
 
-    The state store keeps each match's distinct seats without a watermark, so no seat is ever too late.
+    The stream has no state. The sink keeps each match's seats beside its outcome, so no seat is ever too late, and is
+    written in order of ids. A batch reads only the ranges of ids that it touches, there and in ``matches``.
     """
-    sink = match_outcomes(output)
+    sink, scratch = KeyedTable(output, _TABLE, f"{_SCHEMA}, {_SEATS}", ["match_id"]), RollingScratch()
+
+    def write_batch(arrived: DataFrame, number: int) -> None:
+        touched = scratch.write(arrived.select("match_id").distinct())
+        nearby = ranges_around(touched)
+        earlier = sink.read(before=number).where(nearby).join(touched, "match_id", "left_semi")
+        earlier_seats = earlier.select("match_id", F.inline("seats"))
+        seated = seats_by_match(earlier_seats.union(arrived.select(*earlier_seats.columns)))
+        sink.upsert(_summarize(seated).join(matches.where(nearby), "match_id", "left").orderBy("match_id"), number)
+
+    catch_up(results, output, _TABLE, write_batch)
 
-    def write_batch(changed: DataFrame, number: int) -> None:
-        sink.upsert(_summarize(changed).join(matches, "match_id", "left"), number)
 
-    catch_up(seats_by_match(results), output, "match_outcomes", write_batch, "update")
+def ranges_around(ids: DataFrame) -> Column:
+    """A condition of a few ranges that covers every ``match_id``, for Parquet to skip files and row groups by."""
+    match_id = F.col("match_id")
+    lowest, highest = ids.agg(F.min(match_id), F.max(match_id)).first()
+    width = ((highest or 0) - (lowest or 0)) // _ID_RANGES + 1
+    ranges = ids.groupBy(F.floor(match_id / width)).agg(F.min(match_id), F.max(match_id)).collect()
+    return reduce(or_, (match_id.between(first, last) for _, first, last in ranges), F.lit(False))
 
 
 def _summarize(matches: DataFrame) -> DataFrame:
@@ -40,6 +62,7 @@ def _summarize(matches: DataFrame) -> DataFrame:
     ranged = matches.withColumns({"highest": F.array_max("seats.score"), "lowest": F.array_min("seats.score")})
     return ranged.select(
         "match_id",
+        "seats",
         F.size("seats").alias("players"),
         players_labelled(WINNER).alias("winners"),
         players_labelled(LOSER).alias("losers"),
