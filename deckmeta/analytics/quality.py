@@ -4,25 +4,17 @@ The first file of a tournament and the first record of a printing win, ids are c
 tournament that is loaded twice counts twice. These reports show where that matters.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.text import or_empty, strip
-from deckmeta.functions.urls import escape_reserved_name
-from deckmeta.operators.relational import first_per_key, lookup, stack
+from deckmeta.functions.urls import escape_reserved_name, set_in
+from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.schemas import CARD_FIELDS, ENTRY, HEADER_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites
 from deckmeta.sources.scratch import materialize
 
 
-def page_faults(checked_pages: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each kind's pages by ``reason``, null for the sound ones, with one url to look at."""
-    pages = stack(rows.select(F.lit(kind).alias("kind"), "reason", "url") for kind, rows in checked_pages.items())
-    return pages.groupBy("kind", "reason").agg(F.count("*").alias("pages"), F.min("url").alias("example_url"))
-
-
 def catalog_drift(cards: DataFrame, card_pages: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """One row per field in which a stored printing differs from its page, unless that is an error page."""
     pages = card_pages.where(F.col("name") != "").withColumn("full_url", F.concat(F.lit(sites.card_site), "url"))
@@ -66,15 +58,36 @@ def unmatched_players(outcomes: DataFrame, entrants: DataFrame) -> DataFrame:
     return unmatched.select(*ENTRY, "results", F.when(F.size("ids") == 1, F.get("ids", 0)).alias("likely_entrant"))
 
 
-def double_loads(pairs: DataFrame) -> DataFrame:
-    """Tournaments in which most two-player matches have a twin with the same players and outcome.
+def double_loads(seated: DataFrame, headers: DataFrame) -> DataFrame:
+    """Tournaments that seem to have been loaded again under new match ids, for when there is no log of the loads.
 
-    Rematches are rare, so these were almost surely loaded again under new match ids, which no key reveals.
+    Every two-player match of such a tournament has a twin with the same players and scores. A load may lose a few
+    results, so where the header is there twice as well, it is enough that most matches have one.
     """
-    twins = pairs.groupBy("tournament_id", "player_a", "player_b", "label_a", "label_b").count()
+    duels = seated.where((F.size("seats") == 2) & F.col("tournament_id").isNotNull())
+    twins = duels.groupBy("tournament_id", "seats.player_id", "seats.score").count()
     counts = twins.groupBy("tournament_id").agg(
         F.sum("count").alias("match_count"),
         F.count("*").alias("distinct_matches"),
         F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("matches_with_twin"),
     )
-    return counts.where(2 * F.col("matches_with_twin") > F.col("match_count"))
+    matches, with_twin = F.col("match_count"), F.col("matches_with_twin")
+    is_doubled = (with_twin == matches) | ((F.col("count") > 1) & (2 * with_twin > matches))
+    with_headers = counts.join(headers.groupBy("tournament_id").count(), "tournament_id", "left")
+    return with_headers.where(is_doubled).drop("count")
+
+
+def catalog_coverage(listed: DataFrame, cards: DataFrame, lines: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """Per set code, what the site's index lists, what the catalog stores, and what is played but not stored."""
+    stored = cards.select(F.col("full_url").alias("card_url"))
+    unknown = lines.select(*ENTRY, "card_url").dropna(subset="card_url").join(stored, "card_url", "left_anti")
+    set_code = set_in(F.col("card_url"), sites.card_site).alias("set_code")
+    gaps = unknown.groupBy(set_code).agg(
+        F.count_distinct("card_url").alias("missing_printings"), F.count_distinct(*ENTRY).alias("affected_lists")
+    )
+    sets = (
+        listed.select("set_code", F.lit(True).alias("in_index"), "listed_cards")
+        .join(stored.groupBy(set_code).agg(F.count("*").alias("stored_printings")), "set_code", "full")
+        .join(gaps, "set_code", "full")
+    )
+    return sets.dropna(subset="set_code").fillna(False).fillna(0, ["stored_printings", *gaps.columns[1:]])

@@ -12,7 +12,7 @@ from deckmeta import schemas
 from deckmeta.extract.listings import collected_ids
 from deckmeta.operators import catalog
 from deckmeta.operators.fetches import current_pages
-from deckmeta.plans import collection, loading, warehouse
+from deckmeta.plans import collection, loading, refresh, repair, reports, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.queries import all_queries
 from deckmeta.session import build_session
@@ -21,7 +21,6 @@ from deckmeta.sources import json_files, page_cache
 from deckmeta.sources.database import Database
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
-from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.text_files import list_files
 from deckmeta.streaming import decklists, matches, tournaments
 
@@ -47,8 +46,13 @@ class Run:
     def collected(self) -> DataFrame | None:
         if not self.options.collected:
             return None
-        files, _ = list_files(self.spark, self.options.collected)
-        return collected_ids(files, prefix="")
+        return collected_ids(list_files(self.spark, self.options.collected), prefix="")
+
+    def flagged_cards(self) -> DataFrame:
+        return catalog.flag_last_evolution(catalog.stage_cards(self.cards()))
+
+    def staged_game(self) -> Metagame:
+        return Metagame.from_tables(self.spark, self.options.staging)
 
     def sites(self) -> Sites:
         return Sites(self.options.first_list_url, self.options.card_site, tuple(self.options.sets))
@@ -74,14 +78,31 @@ def plan_crawl(run: Run) -> None:
     collection.plan_crawl(run.fetches(run.options.pages), run.output, run.collected(), run.sites())
 
 
+def plan_card_crawl(run: Run) -> None:
+    """List the card site's urls to fetch next."""
+    collection.plan_card_crawl(run.fetches(run.options.card_pages), run.output, run.sites())
+
+
 def collect_tournaments(run: Run) -> None:
     """Append a JSON document for each tournament that is new and complete."""
-    collection.collect_tournaments(run.fetches(run.options.pages), run.output, run.collected(), run.sites())
+    fetches = run.fetches(run.options.pages)
+    collection.collect_tournaments(fetches, run.output, run.collected(), run.sites(), run.options.strict)
+
+
+def collect_from_cache(run: Run) -> None:
+    """Collect tournaments from a crawler's cache; only the list pages come from the fetches."""
+    cache, fetches = run.options.crawler_folder, run.fetches(run.options.pages)
+    collection.collect_from_cache(cache, fetches, run.output, run.collected(), run.sites(), run.options.strict)
+
+
+def collect_rounds(run: Run) -> None:
+    """Replace the round-by-round results."""
+    collection.collect_round_results(run.fetches(run.options.pages), run.flagged_cards(), run.output, run.sites())
 
 
 def collect_cards(run: Run) -> None:
     """Replace the JSON card catalog."""
-    collection.collect_card_catalog(run.fetches(run.options.card_pages), run.output, run.sites())
+    collection.collect_card_catalog(run.fetches(run.options.card_pages), run.output, run.sites(), run.options.strict)
 
 
 def collect_sets(run: Run) -> None:
@@ -101,7 +122,12 @@ def compact_files(run: Run) -> None:
 
 def load_staging(run: Run) -> None:
     """Refresh the staging tables."""
-    loading.load_staging_tables(run.files(), run.cards(), run.output)
+    loading.load_staging_tables(run.files(), run.cards(), run.output, run.options.strict)
+
+
+def write_reports(run: Run) -> None:
+    """Refresh the staging tables and replace the reports on entries, top cuts and careers."""
+    reports.files_to_reports(run.files(), run.cards(), run.output)
 
 
 def append_tournaments(run: Run) -> None:
@@ -116,7 +142,18 @@ def merge_cards(run: Run) -> None:
 
 def derive_warehouse(run: Run) -> None:
     """Derive the warehouse from staging tables."""
-    warehouse.derive_warehouse(Metagame.from_staging(StagingArea(Folder(run.spark, run.options.staging))), run.output)
+    warehouse.derive_warehouse(run.staged_game(), run.output)
+
+
+def repair_warehouse(run: Run) -> None:
+    """Derive the warehouse without double loads and with mended player ids."""
+    load_log = run.spark.read.schema(schemas.INPUT_TABLES["match_loads"]).parquet(run.options.load_log)
+    repair.repair_warehouse(run.staged_game(), load_log, run.output)
+
+
+def refresh_warehouse(run: Run) -> None:
+    """Add new files and cards to the staging tables and the warehouse in the output folder."""
+    refresh.refresh_warehouse(run.files(), run.fetches(run.options.card_pages), run.output, run.sites())
 
 
 def build_warehouse(run: Run) -> None:
@@ -127,7 +164,8 @@ def build_warehouse(run: Run) -> None:
 def load_database(run: Run) -> None:
     """Rebuild the warehouse and publish it to a relational database."""
     credentials = {"user": run.options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(run.spark, run.options.jdbc_url, {key: value for key, value in credentials.items() if value})
+    properties = {key: value for key, value in credentials.items() if value}
+    database = Database(run.spark, run.options.jdbc_url, properties, run.options.connections)
     warehouse.publish_warehouse(warehouse.build_warehouse(run.files(), run.cards(), run.output), database).show()
 
 
@@ -139,9 +177,9 @@ def run_all(run: Run) -> None:
 
 def stream_tournaments(run: Run) -> None:
     """Ingest newly arrived tournament files and update the matchup and weekly totals."""
-    cards = catalog.flag_last_evolution(catalog.stage_cards(run.cards()))
+    cards = run.flagged_cards()
     totals = [tournaments.matchup_totals(run.output, cards), tournaments.weekly_archetypes(run.output, cards)]
-    files = json_files.stream_tournament_files(run.spark, run.options.files, run.options.files_layout)
+    files = json_files.stream_tournament_files(run.options.files, run.options.files_layout, run.output)
     tournaments.ingest_tournaments(files, run.output, totals)
 
 
@@ -184,7 +222,14 @@ _SITES = {
     "--card-site": {"default": DEFAULT_SITES.card_site},
     "--sets": {"nargs": "+", "default": DEFAULT_SITES.collected_sets, "help": "codes of the sets to collect"},
 }
-_DATABASE = {"--jdbc-url": {"required": True}, "--user": {"help": f"the password is read from ${PASSWORD_VARIABLE}"}}
+_CACHE = {"--crawler-folder": _location("the folder that holds the crawler's cache folder")}
+_STAGING = {"--staging": _location("the staging folder that load-staging wrote, or a folder of flat tables")}
+_STRICT = {"--strict": {"action": "store_true", "help": "on any bad input, publish nothing and fail"}}
+_DATABASE = {
+    "--jdbc-url": {"required": True},
+    "--user": {"help": f"the password is read from ${PASSWORD_VARIABLE}"},
+    "--connections": {"type": int, "default": Database.connections_per_table, "help": "connections per table"},
+}
 _RESULTS = {
     "--results": _location("Parquet folder of match results"),
     "--matches": _location("Parquet table of matches"),
@@ -192,18 +237,24 @@ _RESULTS = {
 
 _COMMANDS = {
     store_pages: _PAGES,
-    import_cache: {"--crawler-folder": _location("the folder that holds the crawler's cache folder")},
+    import_cache: _CACHE,
     export_cache: _PAGES,
     plan_crawl: _PAGES | _COLLECTED | _SITES,
-    collect_tournaments: _PAGES | _COLLECTED | _SITES,
-    collect_cards: _CARD_PAGES | _SITES,
+    plan_card_crawl: _CARD_PAGES | _SITES,
+    collect_tournaments: _PAGES | _COLLECTED | _SITES | _STRICT,
+    collect_from_cache: _CACHE | _PAGES | _COLLECTED | _SITES | _STRICT,
+    collect_rounds: _PAGES | _CARDS | _SITES,
+    collect_cards: _CARD_PAGES | _SITES | _STRICT,
     collect_sets: _CARD_PAGES,
     validate_files: _FILES,
     compact_files: _FILES,
-    load_staging: _FILES | _CARDS,
+    load_staging: _FILES | _CARDS | _STRICT,
+    write_reports: _FILES | _CARDS,
     append_tournaments: _FILES,
     merge_cards: _CARD_PAGES | _CARDS | _SITES,
-    derive_warehouse: {"--staging": _location("the staging folder that load-staging wrote")},
+    derive_warehouse: _STAGING,
+    repair_warehouse: _STAGING | {"--load-log": _location("Parquet table of the load of each match")},
+    refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
     load_database: _FILES | _CARDS | _DATABASE,
     run_all: _PAGES | _CARD_PAGES | _CARDS | _SITES,
@@ -212,7 +263,7 @@ _COMMANDS = {
     stream_decklists: _PAGES | _SITES,
     query: {
         "names": {"nargs": "+", "choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
-        "--tables": _location("folder of Parquet input tables"),
+        "--tables": _location("folder of Parquet input tables, or a staging folder"),
     },
 }
 

@@ -1,16 +1,18 @@
 """The card site: its index of sets, the page of each set and the page of each printing."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, PIECES, POSITION, TEXT, attribute, every, first, record
 from deckmeta.extract.scrape import PageKind
 from deckmeta.functions import cards, urls
-from deckmeta.functions.arrays import first_where
+from deckmeta.functions.arrays import any_of, first_where
 from deckmeta.functions.text import one_line, or_empty, strip, strip_label
-from deckmeta.operators.checked import first_fault
+from deckmeta.operators.checked import accepted, first_fault
 from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
-from deckmeta.operators.relational import lookup, running_offsets
+from deckmeta.operators.relational import first_per_key, lookup, running_offsets, stack
 from deckmeta.schemas import CARD_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites
 
@@ -27,7 +29,7 @@ TEXT_FIELDS = (
 )
 
 _SECTION = record(classes=attribute("class"), text=TEXT)
-_INDEX_ROW = record(position=POSITION, cells=every("td", PIECES))
+_INDEX_ROW = record(position=POSITION, cells=every("td", PIECES), hrefs=HREFS)
 
 SET_INDEX = PageKind(urls.is_set_index_url, every("table.data-table.sets-table.striped", every("tr", _INDEX_ROW)))
 SET_PAGES = PageKind(urls.is_set_url, HREFS)
@@ -52,27 +54,37 @@ CARD_PAGES = PageKind(
 def set_list(scraped: DataFrame) -> DataFrame:
     """At most one row, whose ``sets`` are those of the current index page, in page order."""
 
-    def cell_value(pieces: Column) -> Column:
-        return F.array_join(F.transform(pieces, strip), "")
-
     def describe(cells: Column) -> Column:
-        title, released, size = (cell_value(F.get(cells, index)) for index in range(3))
+        title, released, size = (_cell_value(F.get(cells, index)) for index in range(3))
         return F.struct(*cards.split_set_name(title), released.alias("release_date"), size.alias("card_total"))
 
-    # A row of a nested table is found once through each table around it.
-    rows = F.array_distinct(F.flatten("page"))
-    full_rows = F.filter(rows["cells"], lambda cells: F.size(cells) >= 3)
-    return newest_per_url(scraped).select(F.transform(full_rows, describe).alias("sets"))
+    return newest_per_url(scraped).select("url", F.transform(_index_rows()["cells"], describe).alias("sets"))
+
+
+def listed_sets(scraped: DataFrame) -> DataFrame:
+    """Each ``set_code`` that a row of the current index page links to, with the first such row's ``listed_cards``."""
+    rows = newest_per_url(scraped).select(F.posexplode(_index_rows()).alias("set_pos", "row"))
+    link, size = first_where(F.col("row.hrefs"), urls.is_set_url), _cell_value(F.get("row.cells", 2))
+    sets = rows.select(
+        "set_pos",
+        F.substring_index(link, "/", -1).alias("set_code"),
+        F.regexp_extract(size, r"\A[0-9]+", 0).try_cast("int").alias("listed_cards"),
+    )
+    return first_per_key(sets.dropna(subset="set_code"), ["set_code"], "set_pos").drop("set_pos")
+
+
+def own_card_links() -> Column:
+    """The links of a scraped set page to the cards of that set."""
+    return F.filter("page", lambda href: href.startswith(F.concat("url", F.lit("/"))))
 
 
 def card_links(scraped: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """The links from the current page of each collected set to its own cards, repeats included."""
     set_path = F.col("url")
-    own_links = F.filter("page", lambda href: href.startswith(F.concat(set_path, F.lit("/"))))
     links = newest_per_url(scraped.where(set_path.isin(sites.set_paths))).select(
         (F.array_position(F.lit(sites.set_paths), set_path) - 1).cast("int").alias("set_pos"),
         set_path.alias("set_path"),
-        F.posexplode(own_links).alias("link_pos", "card_url"),
+        F.posexplode(own_card_links()).alias("link_pos", "card_url"),
     )
     return links.select("set_pos", "link_pos", "set_path", "card_url")
 
@@ -132,6 +144,51 @@ def card_counts(links: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     return counts.fillna({"set_path": "all"})
 
 
+def in_collected_sets(url: Column, sites: Sites = DEFAULT_SITES) -> Column:
+    """Whether a url is that of a collected set or lies below one."""
+    return url.isin(sites.set_paths) | any_of(url.startswith(f"{path}/") for path in sites.set_paths)
+
+
+def page_states(
+    fetches: DataFrame, sets: DataFrame, links: DataFrame, card_pages: DataFrame, sites: Sites = DEFAULT_SITES
+) -> DataFrame:
+    """Every url that the crawl wants, with its ``state``, its fetches so far and whether it ``needs_fetch``.
+
+    The tables are those of ``set_list``, ``card_links`` and ``check_card_pages``. A page is ``unusable`` if it yields
+    nothing, as an error page does. Only a ``stored`` card is final, since the index and set pages can gain links.
+    """
+    entry_points = [("index", urls.SET_INDEX_URL), *(("set", path) for path in sites.set_paths)]
+    wanted = fetches.sparkSession.range(1).select(F.stack(F.lit(len(entry_points)), *map(F.lit, chain(*entry_points))))
+    wanted = wanted.toDF("kind", "url").union(links.select(F.lit("card"), "card_url")).distinct()
+    yielding = (
+        sets.where(F.size("sets") > 0),
+        links.withColumnRenamed("set_path", "url"),
+        accepted(card_pages).where(F.col("name") != ""),
+    )
+    usable = stack(pages.select("url", F.lit(True).alias("usable")) for pages in yielding).distinct()
+    attempts = fetches.groupBy("url").agg(
+        F.bool_or(F.col("html").isNotNull()).alias("fetched"),
+        F.count_if(F.col("html").isNull()).alias("failed_fetches"),
+        F.max("fetched_at").alias("last_attempt"),
+    )
+    state = F.when(F.col("usable"), "stored").when(F.col("fetched"), "unusable").otherwise("missing")
+    needs_fetch = (F.col("kind") != "card") | (state != "stored")
+    known = wanted.join(attempts, "url", "left").join(usable, "url", "left").fillna({"failed_fetches": 0})
+    return known.select(
+        "url", "kind", state.alias("state"), "failed_fetches", "last_attempt", needs_fetch.alias("needs_fetch")
+    )
+
+
+def _index_rows() -> Column:
+    """The rows of a scraped index page that have three cells or more."""
+    # A row of a nested table is found once through each table around it.
+    return F.filter(F.array_distinct(F.flatten("page")), lambda row: F.size(row["cells"]) >= 3)
+
+
+def _cell_value(pieces: Column) -> Column:
+    return F.array_join(F.transform(pieces, strip), "")
+
+
 def _section_text(sections: Column, class_name: str) -> Column:
     """The text of the first section whose classes are ``card-text-section`` and the given one, in that order."""
     exact_classes = rf"\A\s*card-text-section\s+{class_name}\s*\z"

@@ -11,14 +11,12 @@ from deckmeta.functions.cards import parse_deck_line
 from deckmeta.operators.checked import first_fault
 from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
 from deckmeta.schemas import ENTRY
-from deckmeta.settings import DEFAULT_SITES, Sites
+from deckmeta.settings import DEFAULT_SITES, UNPLACED, Sites
 
 # What the address of a link to a player, and to a player's decklist, contains.
 _PLAYER_LINK = "/tournament/[A-Za-z0-9_-]*/player/"
 _DECKLIST_LINK = "/tournament/[A-Za-z0-9_-]*/player/[A-Za-z0-9_]*/decklist"
 
-_UNPLACED = "-1"
-
 _STANDINGS_ROW = record(
     name=attribute("data-name"), placing=attribute("data-placing"), country=attribute("data-country"), hrefs=HREFS
 )
@@ -83,7 +81,7 @@ def _player(row: Column) -> Column:
     return F.struct(
         urls.escape_reserved_name(urls.player_in(link)).alias("player_id"),
         urls.escape_reserved_name(row["name"]).alias("player_name"),
-        F.coalesce(row["placing"], F.lit(_UNPLACED)).alias("player_placing"),
+        F.coalesce(row["placing"], F.lit(UNPLACED)).alias("player_placing"),
         row["country"].alias("player_country"),
         first_where(row["hrefs"], lambda href: href.rlike(_DECKLIST_LINK)).isNotNull().alias("has_decklist"),
     )

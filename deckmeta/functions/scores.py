@@ -19,6 +19,15 @@ def first_seats(seats: Column) -> Column:
     return first_of_each_run(F.sort_array(seats), "player_id")
 
 
+def numbered_seats(results: Column) -> Column:
+    """``first_seats`` of a match's results in their listed order, which are structs of ``player_id`` and ``score``."""
+
+    def with_seat(result: Column, seat: Column) -> Column:
+        return F.struct(result["player_id"].alias("player_id"), seat.alias("seat"), result["score"].alias("score"))
+
+    return first_seats(F.transform(results, with_seat))
+
+
 def outcome(score: Column, highest: Column, lowest: Column) -> Column:
     """Label a score, given the highest and lowest known score of its match."""
     return F.when(highest == lowest, DRAW).when(score == highest, WINNER).otherwise(LOSER)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SET_INDEX_URL = "/cards"
+
 _SEGMENT = "[^/?]+"
 
 
@@ -33,7 +35,7 @@ def is_landing_url(url: Column) -> Column:
 
 
 def is_set_index_url(url: Column) -> Column:
-    return url == "/cards"
+    return url == SET_INDEX_URL
 
 
 def is_set_url(url: Column) -> Column:
@@ -54,6 +56,12 @@ def player_in(url: Column) -> Column:
     return F.split_part(url, F.lit("/"), F.lit(5))
 
 
+def set_in(full_url: Column, card_site: str) -> Column:
+    """The CODE of a url that is exactly ``<card_site>/cards/CODE/N``, or null."""
+    code = F.regexp_extract(full_url, rf"\A\Q{card_site}\E/cards/({_SEGMENT})/{_SEGMENT}\z", 1)
+    return F.nullif(code, F.lit(""))
+
+
 def standings_url(tournament_id: Column) -> Column:
     return F.concat(F.lit("/tournament/"), tournament_id, F.lit("/standings?players"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmeta.functions.urls import is_list_url
 from deckmeta.operators.relational import first_per_key, lookup
 
 FETCH_COLUMNS = ("url", "fetch_id", "fetched_at")
@@ -23,6 +24,12 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return newest_per_url(successful(fetches))
 
 
+def without_old_lists(fetches: DataFrame) -> DataFrame:
+    """Leave out the outdated copies of list pages, the only pages that every crawl fetches again."""
+    is_list = is_list_url(F.col("url"))
+    return fetches.where(~is_list).unionByName(current_pages(fetches.where(is_list)))
+
+
 def with_is_stored(rows: DataFrame, pages: DataFrame, column: str = "url") -> DataFrame:
     """Add ``is_stored``: whether one of the successful fetches in ``pages`` has exactly the url in ``column``."""
     stored = pages.select(F.col("url").alias(column)).distinct().withColumn("is_stored", F.lit(True))

@@ -10,12 +10,13 @@ from deckmeta.operators.outcomes import Matches, duels, label_outcomes, two_play
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
 
+MATCHUP = ("tournament_id", "deck1", "deck2")
 MATCHUP_COUNTS = ("total_match", "match_win", "match_loose")
 
 
 def matchup_stats(matches: Matches, decks: DataFrame) -> DataFrame:
     """Count per tournament how often ``deck1`` beat and lost to ``deck2``."""
-    return sum_matchups(meetings(matches, decks), ["tournament_id", "deck1", "deck2"])
+    return sum_matchups(meetings(matches, decks), MATCHUP)
 
 
 def meetings(matches: Matches, decks: DataFrame) -> DataFrame:
@@ -40,6 +41,14 @@ def sum_matchups(stats: DataFrame, keys: Sequence[str], *extra: Column) -> DataF
     return stats.groupBy(*keys).agg(*extra, *(F.sum(count).alias(count) for count in MATCHUP_COUNTS))
 
 
+def side_by_side(stats: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
+    """Every matchup of either table, with the counts of ``other`` under prefixed names. Absent counts are 0."""
+    renamed = {count: prefix + count for count in MATCHUP_COUNTS}
+    both = stats.unionByName(other.withColumnsRenamed(renamed), allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in (*renamed, *renamed.values())]
+    return both.groupBy(*MATCHUP).agg(*sums)
+
+
 def head_to_head(stats: DataFrame, *extra: Column) -> DataFrame:
     """The counts of every ordered pair of named archetypes over all tournaments, from stats or from meetings."""
     return sum_matchups(stats, ["deck1", "deck2"], *extra).dropna(subset=["deck1", "deck2"])

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckmeta.functions.scores import WINNER, count_record, first_seats, outcome
-from deckmeta.operators.relational import lookup
+from deckmeta.functions.scores import RECORD, WINNER, count_record, first_seats, numbered_seats, outcome
+from deckmeta.operators.relational import evaluate_once, lookup
 from deckmeta.schemas import ENTRY
 from deckmeta.sources.scratch import materialize
 
@@ -56,6 +56,32 @@ def entry_results(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(*ENTRY).agg(*count_record(F.col("winner_looser")))
 
 
+def round_results(ordered_matches: DataFrame, archetypes: DataFrame) -> DataFrame:
+    """One row per player of matches in order of ``match_pos``, with the outcome, the deck and the record so far.
+
+    ``is_last`` marks a player's last match of the tournament.
+    """
+    seated = evaluate_once(ordered_matches.withColumn("match_results", numbered_seats(F.col("match_results"))))
+    scores = F.col("match_results.score")
+    ranged = seated.withColumns({"highest": F.array_max(scores), "lowest": F.array_min(scores)})
+    seats = ranged.select("*", F.inline("match_results")).join(archetypes, list(ENTRY), "left")
+    label = outcome(F.col("score"), F.col("highest"), F.col("lowest"))
+    own_matches = Window.partitionBy(*ENTRY).orderBy("match_pos")
+    earlier = own_matches.rowsBetween(Window.unboundedPreceding, -1)
+    return seats.select(
+        "tournament_id",
+        "match_pos",
+        "player_id",
+        "round_pos",
+        "layout",
+        "score",
+        label.alias("winner_looser"),
+        "deck",
+        *(F.count_if(label == counted).over(earlier).alias(f"{name}_before") for name, counted in RECORD.items()),
+        F.lead("match_pos").over(own_matches).isNull().alias("is_last"),
+    )
+
+
 def two_player_matches(matches: Matches) -> DataFrame:
     """One row per known match of two players: ``player_a`` (the smaller id), ``player_b`` and their labels."""
     a, b = F.get("seats", 0), F.get("seats", 1)

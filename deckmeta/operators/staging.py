@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import total
 from deckmeta.functions.dates import parse_event_time
-from deckmeta.functions.scores import first_seats
-from deckmeta.functions.text import ascii_only, to_integer
+from deckmeta.functions.scores import numbered_seats
+from deckmeta.functions.text import ascii_only, or_empty, to_integer
 from deckmeta.operators.relational import evaluate_once, running_offsets
+from deckmeta.settings import UNPLACED
 
 
 def stage_tournaments(documents: DataFrame) -> DataFrame:
@@ -30,6 +31,17 @@ def stage_decklists(documents: DataFrame) -> DataFrame:
     return lines.select("tournament_id", "player_id", *fields)
 
 
+def stage_entrants(documents: DataFrame) -> DataFrame:
+    """One row per player of every document. A missing name is empty, and a missing placing means unplaced."""
+    return documents.select(F.col("id").alias("tournament_id"), F.inline("players")).select(
+        "tournament_id",
+        F.col("id").alias("player_id"),
+        or_empty(F.col("name")).alias("player_name"),
+        F.coalesce("placing", F.lit(UNPLACED)).alias("player_placing"),
+        F.col("country").alias("player_country"),
+    )
+
+
 def match_id_ranges(documents: DataFrame, last_used_id: int = 0) -> DataFrame:
     """Reserve gapless match ids in order of tournament id and file path.
 
@@ -65,16 +77,10 @@ def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None) ->
     else:
         numbered = documents.join(id_ranges.select("file_path", "first_match_id"), "file_path", "left")
     matches = numbered.select("id", "first_match_id", F.posexplode("matches").alias("match_pos", "match"))
-    seats = F.transform(
-        "match.match_results",
-        lambda result, seat: F.struct(
-            result["player_id"].alias("player_id"), seat.alias("seat"), result["score"].alias("score")
-        ),
-    )
     seated = matches.select(
         F.col("id").alias("tournament_id"),
         (F.col("first_match_id") + F.col("match_pos")).alias("match_id"),
-        first_seats(seats).alias("seats"),
+        numbered_seats(F.col("match.match_results")).alias("seats"),
     )
     return evaluate_once(seated)
 

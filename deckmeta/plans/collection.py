@@ -8,52 +8,118 @@ from pyspark.sql import functions as F
 
 from deckmeta import schemas
 from deckmeta.extract import assembly, cards, listings, pairings, players
-from deckmeta.extract.scrape import STORED_URLS, scrape_kind, scrape_kinds
+from deckmeta.extract.scrape import STORED_URLS, PageKind, scrape_kind, scrape_kinds
 from deckmeta.functions import urls
 from deckmeta.operators.checked import accepted
+from deckmeta.operators.decks import deck_archetypes
 from deckmeta.operators.documents import document_counts
+from deckmeta.operators.outcomes import round_results
+from deckmeta.plans.strict import faults_of, require_no_faults
 from deckmeta.settings import DEFAULT_SITES, Sites
-from deckmeta.sources import json_files
+from deckmeta.sources import json_files, page_cache
 from deckmeta.sources.folder import Folder, run_together
-from deckmeta.sources.quarantine import quarantine
+from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.scratch import materialize, materialize_all
 
 _log = logging.getLogger(__name__)
 
-# The most text of tournament ids that is broadcast to spare their pages from being scraped again.
-_MAX_SKIP_LIST_BYTES = 64 * 2**20
-
 
 def collect_tournaments(
-    fetches: DataFrame, output: Folder, collected: DataFrame | None = None, sites: Sites = DEFAULT_SITES
+    fetches: DataFrame,
+    output: Folder,
+    collected: DataFrame | None = None,
+    sites: Sites = DEFAULT_SITES,
+    strict: bool = False,
 ) -> DataFrame:
     """Append a document to ``tournaments`` for each listed tournament that is complete, and return those documents.
 
-    Tournaments already in the output, or whose ``tournament_id`` is in ``collected``, are never written again.
-    A document is one line of one file, so a stopped run leaves only whole ones and the next run adds the rest.
+    Tournaments already in the output, or whose ``tournament_id`` is in ``collected``, are never written again, and
+    their pages are not parsed. A document is one line of one file, so a stopped run leaves only whole ones and the next
+    run adds the rest. If ``strict``, a tournament that would be held back blocks all the others.
     """
     kinds = (listings.LISTINGS, players.STANDINGS, players.DECKLISTS, pairings.NAVIGATION, pairings.PAIRINGS)
     finished = _finished(output, collected)
-    fetches = _without_players_of(finished, fetches)
-    list_pages, standings, decklists, landing_pages, round_pages = scrape_kinds(fetches, *kinds)
-    listed = listings.check_listings(list_pages)
-    headers, standings, round_pages = materialize_all(
+    scraped = scrape_kinds(_by_owner(fetches, finished, "left_anti"), *kinds)
+    list_pages, standings, decklists, landing_pages, round_pages = scraped
+    listed, landing_pages = listings.check_listings(list_pages), pairings.check_navigation(landing_pages)
+    headers, standings, round_pages, borrowed = materialize_all(
         listings.new_tournaments(accepted(listed), finished),
         players.check_standings(standings),
         pairings.check_pairings(round_pages),
+        _by_owner(pairings.round_rows(accepted(landing_pages)).select("url"), finished, "left_semi"),
     )
-    rounds = pairings.check_rounds(pairings.check_navigation(landing_pages), round_pages)
+    # A new tournament's navigation may lead to the pages of a finished one.
+    if not borrowed.isEmpty():
+        borrowed_pages = scrape_kind(fetches.join(borrowed, "url", "left_semi"), pairings.PAIRINGS)
+        round_pages = round_pages.unionByName(materialize(pairings.check_pairings(borrowed_pages)))
+    rounds = pairings.check_rounds(landing_pages, round_pages)
     decklists = players.check_decklists(decklists, sites)
-    checked = materialize(assembly.assemble_tournaments(headers, standings, decklists, rounds, round_pages))
-    documents = accepted(checked).drop("url")
-    run_together(
+    assembled = assembly.assemble_tournaments(headers, standings, decklists, rounds, round_pages)
+    return _publish_tournaments(assembled, listed, output, strict)
+
+
+def collect_from_cache(
+    crawler_folder: str,
+    list_fetches: DataFrame,
+    output: Folder,
+    collected: DataFrame | None = None,
+    sites: Sites = DEFAULT_SITES,
+    strict: bool = False,
+) -> DataFrame:
+    """``collect_tournaments`` from a crawler's cache, which knows no urls. Only the lists come from fetches.
+
+    Pages are found as the crawler finds them: by the cache key of each url that an earlier page leads to. Urls that
+    share a key get the same page. They are reported, and each returned document lists its ``shared_keys``.
+    """
+    cache = materialize(page_cache.read_page_cache(output.spark, crawler_folder))
+    listed = materialize(listings.check_listings(scrape_kind(list_fetches, listings.LISTINGS)))
+    headers = materialize(listings.new_tournaments(accepted(listed), _finished(output, collected)))
+
+    def scrape_cached(wanted: DataFrame, *kinds: PageKind) -> list[DataFrame]:
+        return scrape_kinds(page_cache.fetch_from_cache(wanted, cache), *kinds)
+
+    tournament_id = F.col("tournament_id")
+    front_urls = F.array(urls.standings_url(tournament_id), urls.landing_url(tournament_id))
+    front = headers.select(tournament_id, F.explode(front_urls).alias("url"))
+    standings, landing_pages = scrape_cached(front, players.STANDINGS, pairings.NAVIGATION)
+    standings, landing_pages = materialize(players.check_standings(standings)), pairings.check_navigation(landing_pages)
+
+    decklist_url = urls.decklist_url(tournament_id, F.col("player_id")).alias("url")
+    linked = assembly.players_with_decklist(headers, standings).select(tournament_id, decklist_url)
+    linked = linked.union(pairings.round_rows(accepted(landing_pages)).drop("round_pos"))
+    decklists, round_pages = scrape_cached(linked, players.DECKLISTS, pairings.PAIRINGS)
+    decklists = players.check_decklists(decklists, sites)
+    round_pages = materialize(pairings.check_pairings(round_pages))
+
+    shared = output.replace("reports/shared_cache_keys", page_cache.shared_keys(front.union(linked)))
+    keys = shared.groupBy(tournament_id.alias("id")).agg(F.sort_array(F.collect_list("cache_key")).alias("shared_keys"))
+    rounds = pairings.check_rounds(landing_pages, round_pages)
+    assembled = assembly.assemble_tournaments(headers, standings, decklists, rounds, round_pages)
+    documents = _publish_tournaments(assembled, listed, output, strict)
+    return documents.join(keys, "id", "left").withColumn("shared_keys", F.coalesce("shared_keys", F.array()))
+
+
+def collect_round_results(
+    fetches: DataFrame, flagged_cards: DataFrame, output: Folder, sites: Sites = DEFAULT_SITES
+) -> DataFrame:
+    """Replace ``round_results``, which keeps the rounds that tournament documents lose, and return it as read back."""
+    kinds = (players.DECKLISTS, pairings.NAVIGATION, pairings.PAIRINGS)
+    decklists, landing_pages, round_pages = scrape_kinds(fetches, *kinds)
+    matches, decklists = run_together(
         output.spark,
-        partial(quarantine, listed, output, "listings", ["fetch_id", "row_pos"]),
-        partial(quarantine, checked, output, "held_back_tournaments", ["id", "url"]),
-        partial(output.replace, "reports/collected_tournaments", documents.select("id", *document_counts())),
-        partial(json_files.write_json_lines, documents, output, output.new_run("tournaments")),
+        partial(screen_round_matches, landing_pages, round_pages, output),
+        partial(screen, players.check_decklists(decklists, sites), output, "decklist_pages", ["url"]),
     )
-    return documents
+    archetypes = deck_archetypes(players.decklist_rows(decklists), flagged_cards)
+    return output.replace("round_results", round_results(matches, archetypes))
+
+
+def screen_round_matches(landing_pages: DataFrame, round_pages: DataFrame, output: Folder) -> DataFrame:
+    """Quarantine the tournaments with an absent or faulty round, and return the ordered matches of the others."""
+    round_pages = pairings.check_pairings(round_pages)
+    rounds = materialize(pairings.check_rounds(pairings.check_navigation(landing_pages), round_pages))
+    quarantine(pairings.round_verdicts(rounds), output, "incomplete_tournaments", ["tournament_id", "url"])
+    return pairings.combine_round_matches(accepted(rounds), round_pages)
 
 
 def plan_crawl(
@@ -76,12 +142,30 @@ def plan_crawl(
     return frontier
 
 
-def collect_card_catalog(fetches: DataFrame, output: Folder, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Replace ``cards`` with one record per sound card link of the collected sets, and return them as read back."""
+def plan_card_crawl(fetches: DataFrame, output: Folder, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """Replace ``card_frontier`` with the card site's urls to fetch next, and return all urls that its crawl wants."""
+    fetches = fetches.where(urls.is_set_index_url(F.col("url")) | cards.in_collected_sets(F.col("url"), sites))
+    index, set_pages, card_pages = scrape_kinds(fetches, cards.SET_INDEX, cards.SET_PAGES, cards.CARD_PAGES)
+    contents = cards.set_list(index), cards.card_links(set_pages, sites), cards.check_card_pages(card_pages)
+    frontier = materialize(cards.page_states(fetches, *contents, sites))
+    output.replace("card_frontier", frontier.where("needs_fetch").select("kind", "url"))
+    return frontier
+
+
+def collect_card_catalog(
+    fetches: DataFrame, output: Folder, sites: Sites = DEFAULT_SITES, strict: bool = False
+) -> DataFrame:
+    """Replace ``cards`` with one record per sound card link of the collected sets, and return them as read back.
+
+    If ``strict``, a link to an absent or faulty page blocks the whole catalog.
+    """
+    fetches = fetches.where(cards.in_collected_sets(F.col("url"), sites))
     set_pages, card_pages = scrape_kinds(fetches, cards.SET_PAGES, cards.CARD_PAGES)
     linked = materialize(
         cards.check_linked_cards(cards.card_links(set_pages, sites), cards.check_card_pages(card_pages))
     )
+    if strict:
+        require_no_faults("collect_card_catalog", faults_of(linked, F.col("card_url")), [accepted(linked)], output)
 
     def write_catalog() -> None:
         json_files.write_json_lines(cards.catalog_records(accepted(linked), sites), output, "cards")
@@ -111,13 +195,23 @@ def _finished(output: Folder, collected: DataFrame | None) -> DataFrame:
     return materialize((written if collected is None else written.unionByName(collected)).distinct())
 
 
-def _without_players_of(finished: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Drop the standings and decklists of finished tournaments, unless that would mean shuffling the markup.
+def _by_owner(pages: DataFrame, tournaments: DataFrame, how: str) -> DataFrame:
+    """Semi-join or anti-join pages to the tournaments that their ``url`` lies under."""
+    folder = F.concat(F.lit("/tournament/"), "tournament_id")
+    return pages.join(tournaments, F.substring_index("url", "/", 3) == folder, how)
 
-    Their pairings stay, because another tournament's navigation may lead there.
-    """
-    if not 0 < (finished.agg(F.sum(F.octet_length("tournament_id"))).first()[0] or 0) <= _MAX_SKIP_LIST_BYTES:
-        return fetches
-    url = F.col("url")
-    owner = F.when(urls.is_standings_url(url) | urls.is_decklist_url(url), urls.tournament_in(url))
-    return fetches.join(F.broadcast(finished), owner == F.col("tournament_id"), "left_anti")
+
+def _publish_tournaments(assembled: DataFrame, listed: DataFrame, output: Folder, strict: bool) -> DataFrame:
+    """Append the accepted documents and report on them; quarantine the others and the rejected listings."""
+    checked = materialize(assembled)
+    documents = accepted(checked).drop("url")
+    if strict:
+        require_no_faults("collect_tournaments", faults_of(checked, F.col("id")), [documents], output)
+    run_together(
+        output.spark,
+        partial(quarantine, listed, output, "listings", ["fetch_id", "row_pos"]),
+        partial(quarantine, checked, output, "held_back_tournaments", ["id", "url"]),
+        partial(output.replace, "reports/collected_tournaments", documents.select("id", *document_counts())),
+        partial(json_files.write_json_lines, documents, output, output.new_run("tournaments")),
+    )
+    return documents

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from deckmeta import schemas
 from deckmeta.operators import catalog, staging
+from deckmeta.operators.checked import accepted
 from deckmeta.operators.documents import document_counts, parse_files
 from deckmeta.operators.relational import first_per_key, lookup, stack
+from deckmeta.plans.strict import faults_of, require_no_faults
 from deckmeta.sources.folder import Folder, run_together
 from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.scratch import materialize
@@ -41,16 +43,29 @@ def compact_files(files: DataFrame, output: Folder) -> DataFrame:
     return output.replace("documents", documents.hint("rebalance"))
 
 
-def load_staging_tables(files: DataFrame, card_records: DataFrame, output: Folder) -> dict[str, DataFrame]:
-    """Refresh the five tables in ``staging`` and return them as read back."""
-    area = StagingArea(output / "staging")
-
-    def refresh_tournaments() -> None:
-        documents = load_documents(files, output)
-        area.replace_tournaments(_staging_rows(documents, staging.match_id_ranges(documents)))
+def load_staging_tables(
+    files: DataFrame, card_records: DataFrame, output: Folder, strict: bool = False
+) -> dict[str, DataFrame]:
+    """Refresh ``staging`` and return, as read back, the five tables that the warehouse is derived from.
 
-    run_together(output.spark, refresh_tournaments, lambda: area.replace_cards(load_cards(card_records, output)))
-    return {**area.read_tournaments(), "tcg_cards": area.read_cards()}
+    The entrants are staged beside them. If ``strict``, a rejected file or card record blocks the whole refresh.
+    """
+    checked = materialize(parse_files(files))
+    documents = accepted(checked)
+    rows = _staging_rows(documents, staging.match_id_ranges(documents))
+    if strict:
+        faulty_records = faults_of(catalog.check_card_records(card_records), F.format_string("record %d", "record_pos"))
+        faults = faults_of(checked, F.col("file_path")).union(faulty_records)
+        sound_tables = _warehouse_inputs(rows, catalog.stage_cards(card_records)).values()
+        require_no_faults("load_staging_tables", faults, sound_tables, output)
+    area = StagingArea(output / "staging")
+    run_together(
+        output.spark,
+        partial(area.replace_tournaments, rows),
+        partial(quarantine, checked, output, "tournament_files", _QUARANTINED_FILE),
+        lambda: area.replace_cards(load_cards(card_records, output)),
+    )
+    return _warehouse_inputs(area.read_tournaments(), area.read_cards())
 
 
 def append_new_tournaments(files: DataFrame, output: Folder) -> DataFrame:
@@ -106,9 +121,14 @@ def _staging_rows(documents: DataFrame, id_ranges: DataFrame) -> dict[str, DataF
         "wrk_decklists": staging.stage_decklists(documents),
         "wrk_matches": staging.stage_matches(id_ranges),
         "wrk_match_results": staging.stage_match_results(staging.seated_matches(documents, id_ranges)),
+        "wrk_entrants": staging.stage_entrants(documents),
     }
 
 
+def _warehouse_inputs(staged: dict[str, DataFrame], cards: DataFrame) -> dict[str, DataFrame]:
+    return {name: rows for name, rows in staged.items() if name != "wrk_entrants"} | {"tcg_cards": cards}
+
+
 def _last_match_id(staged: dict[str, DataFrame]) -> int:
     """The greatest id in use, orphaned results included, so that no new match adopts them."""
     used = stack(staged[name].select("match_id") for name in ("wrk_matches", "wrk_match_results"))

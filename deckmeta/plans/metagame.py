@@ -43,10 +43,14 @@ class Metagame:
 
     @classmethod
     def from_staging(cls, staging: StagingArea) -> "Metagame":
-        """Over loaded staging tables, which have everything but ``entrants``."""
+        """Over loaded staging tables."""
         flat = {TOURNAMENT_TABLES[name]: rows for name, rows in staging.read_tournaments().items()}
         return cls.of(**flat, cards=staging.read_cards())
 
+    def with_tables(self, **tables: DataFrame) -> "Metagame":
+        """The same game with some of its tables replaced."""
+        return Metagame(lambda name: tables[name] if name in tables else self.table(name))
+
     @cached_property
     def flagged_cards(self) -> DataFrame:
         """The staged catalog with ``is_last_evolution``."""

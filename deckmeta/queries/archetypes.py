@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.analytics import archetypes, counters, trends
-from deckmeta.functions.scores import RECORD
 from deckmeta.operators import matchups
 from deckmeta.operators.decks import final_stage_lines
 from deckmeta.operators.outcomes import duels
+from deckmeta.plans import reports
 from deckmeta.plans.metagame import Metagame
-from deckmeta.schemas import ENTRY
 from deckmeta.sources.scratch import materialize, new_folder
 
 
 def entry_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the fact table: each entry's archetype, date, placing and match record."""
-    game = Metagame.from_tables(spark, folder)
-    facts = game.with_tournament(game.with_record(game.placed_entries), "left")
-    columns = [*ENTRY, "deck", "played_at", "final_placing", *RECORD]
-    return new_folder(spark, "facts").replace("entry_records", facts.select(*columns))
+    facts = reports.entry_records(Metagame.from_tables(spark, folder))
+    return new_folder(spark, "facts").replace("entry_records", facts)
 
 
 def archetype_share_by_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +31,7 @@ def archetype_win_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_cut_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How often each archetype reaches the top eight or wins in larger tournaments."""
-    game = Metagame.from_tables(spark, folder)
-    return archetypes.top_cut_conversion(game.with_tournament(game.placed_entries))
+    return reports.top_cut_conversion(Metagame.from_tables(spark, folder))
 
 
 def approx_finish_quantiles(spark: SparkSession, folder: str) -> DataFrame:

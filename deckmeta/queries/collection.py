@@ -1,12 +1,17 @@
 """Queries that run the collection jobs and look after stored pages."""
 
+from collections.abc import Callable
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmeta.extract.listings import collected_ids
 from deckmeta.operators.fetches import current_pages
-from deckmeta.plans import collection
+from deckmeta.plans import collection, loading, strict
 from deckmeta.sources import page_cache
+from deckmeta.sources.folder import Folder, run_together
 from deckmeta.sources.page_store import PageStore
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -19,6 +24,14 @@ def collect_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     return collection.collect_tournaments(fetches, new_folder(spark, "tournaments"), collected)
 
 
+def collect_from_page_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the pages out as a crawler's cache, collect from that, and return the documents with their shared keys."""
+    fetches, output = read_for_parsing(spark, folder, "site_pages"), new_folder(spark, "from-cache")
+    page_cache.write_page_cache(current_pages(fetches), output.location("crawler"))
+    collected = collected_ids(read_table(spark, folder, "tournament_files"))
+    return collection.collect_from_cache(output.location("crawler"), fetches, output, collected)
+
+
 def collect_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write the JSON card catalog of the collected sets, and return its records."""
     return collection.collect_card_catalog(read_for_parsing(spark, folder, "catalog_pages"), new_folder(spark, "cards"))
@@ -35,6 +48,31 @@ def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return collection.plan_crawl(read_table(spark, folder, "site_pages"), new_folder(spark, "frontier"), collected)
 
 
+def card_crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the work list for the card site, and return every wanted url with its state and its failed fetches."""
+    return collection.plan_card_crawl(read_for_parsing(spark, folder, "catalog_pages"), new_folder(spark, "frontier"))
+
+
+def strict_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Run collection and loading all or nothing, and show for each job whether it published and what blocks it."""
+    pages, card_pages, files = (
+        read_for_parsing(spark, folder, name) for name in ("site_pages", "catalog_pages", "tournament_files")
+    )
+    output = new_folder(spark, "strict")
+
+    def attempt(job: Callable[..., object], *arguments: DataFrame | Folder) -> None:
+        with suppress(strict.BlockedError):
+            job(*arguments, strict=True)
+
+    run_together(
+        spark,
+        partial(attempt, collection.collect_tournaments, pages, output, collected_ids(files)),
+        partial(attempt, collection.collect_card_catalog, card_pages, output),
+        partial(attempt, loading.load_staging_tables, files, read_table(spark, folder, "card_records"), output),
+    )
+    return strict.verdicts(output)
+
+
 def upsert_page_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all fetches into a new page store, one half at a time, and return its current pages."""
     fetches = read_table(spark, folder, "site_pages")

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from deckmeta.extract import cards, generic, listings, pairings, players
 from deckmeta.extract.scrape import PageKind, scrape_kind, scrape_kinds
 from deckmeta.operators.checked import accepted
-from deckmeta.operators.fetches import newest_per_url, successful, with_is_stored
-from deckmeta.sources.quarantine import quarantine, screen
-from deckmeta.sources.scratch import materialize, new_folder
+from deckmeta.operators.fetches import current_pages, newest_per_url, successful, with_is_stored, without_old_lists
+from deckmeta.plans import collection
+from deckmeta.plans.metagame import Metagame
+from deckmeta.sources.quarantine import screen
+from deckmeta.sources.scratch import new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
 
 
@@ -26,7 +28,8 @@ def new_tournaments(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_pagination(spark: SparkSession, folder: str) -> DataFrame:
     """Each list page's place in the pagination, and the url of the next page."""
-    return _sound_pages(listings.check_pagination(_site_pages(spark, folder, listings.PAGINATION)), "list_pages")
+    current = current_pages(read_table(spark, folder, "site_pages"))
+    return _sound_pages(listings.check_pagination(scrape_kind(current, listings.PAGINATION)), "list_pages")
 
 
 def extract_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +70,13 @@ def combine_round_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The matches of all rounds in playing order, for each tournament whose rounds are all stored and sound."""
     fetches = read_for_parsing(spark, folder, "site_pages")
     landing_pages, round_pages = scrape_kinds(fetches, pairings.NAVIGATION, pairings.PAIRINGS)
-    round_pages = pairings.check_pairings(round_pages)
-    rounds = materialize(pairings.check_rounds(pairings.check_navigation(landing_pages), round_pages))
-    output = new_folder(spark, "rounds")
-    quarantine(pairings.round_verdicts(rounds), output, "incomplete_tournaments", ["tournament_id", "url"])
-    return pairings.combine_round_matches(accepted(rounds), round_pages)
+    return collection.screen_round_matches(landing_pages, round_pages, new_folder(spark, "rounds"))
+
+
+def round_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return each player's matches round by round, with the deck and the record before each match."""
+    fetches, game = read_for_parsing(spark, folder, "site_pages"), Metagame.from_tables(spark, folder)
+    return collection.collect_round_results(fetches, game.flagged_cards, new_folder(spark, "round-results"))
 
 
 def extract_card_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +103,8 @@ def card_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_table_rows(spark: SparkSession, folder: str, class_name: str = "striped") -> DataFrame:
     """The attributes and links of the data rows under a class, on the current copy of any page."""
-    tables = generic.scrape_tables(successful(read_for_parsing(spark, folder, "site_pages")), class_name)
+    fetches = without_old_lists(read_for_parsing(spark, folder, "site_pages"))
+    tables = generic.scrape_tables(successful(fetches), class_name)
     return generic.table_rows(newest_per_url(tables).select("url", "page"))
 
 

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.operators import catalog, documents, integrity, staging
 from deckmeta.operators.checked import accepted
-from deckmeta.plans import loading, warehouse
+from deckmeta.operators.relational import lookup
+from deckmeta.plans import loading, refresh, reports, warehouse
+from deckmeta.plans.metagame import Metagame
+from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -35,6 +38,11 @@ def stage_decklists(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_decklists(_documents(spark, folder))
 
 
+def stage_entrants(spark: SparkSession, folder: str) -> DataFrame:
+    """The players of every accepted file, with name, placing and country."""
+    return staging.stage_entrants(_documents(spark, folder))
+
+
 def stage_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every match of the accepted files, numbered from 1 without gaps."""
     return staging.stage_matches(staging.match_id_ranges(_documents(spark, folder)))
@@ -62,10 +70,7 @@ def load_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Extend a copy of the flat tables by the tournaments that only the files have; return what each file did."""
-    output = new_folder(spark, "staging")
-    flat = {name: read_table(spark, folder, source) for name, source in TOURNAMENT_TABLES.items()}
-    StagingArea(output / "staging").replace_tournaments(flat)
-    return loading.append_new_tournaments(_files(spark, folder), output)
+    return loading.append_new_tournaments(_files(spark, folder), _staged_copy(spark, folder))
 
 
 def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +79,33 @@ def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.flag_last_evolution(warehouse.refresh_catalog(fetches, records, new_folder(spark, "catalog")))
 
 
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive a warehouse from the flat tables, refresh it with the files and card pages, and return what changed."""
+    output, game = _staged_copy(spark, folder), Metagame.from_tables(spark, folder)
+    StagingArea(output / "staging").replace_cards(game.table("cards"))
+    warehouse.derive_warehouse(game, output)
+    return refresh.refresh_warehouse(_files(spark, folder), read_for_parsing(spark, folder, "catalog_pages"), output)
+
+
+def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the files and write the dashboard's reports; return each entry with its deck's and its player's figures."""
+    records = read_table(spark, folder, "card_records")
+    tables = reports.files_to_reports(_files(spark, folder), records, new_folder(spark, "reports"))
+    decks = tables["top_cut_conversion"].select("deck", "conversion", "lift")
+    decks = decks.toDF("deck", "deck_conversion", "deck_lift")
+    careers = tables["player_careers"].select("player_id", "tournament_count", "titles", "wins", "main_deck")
+    careers = careers.toDF("player_id", "career_tournaments", "career_titles", "career_wins", "main_deck")
+    return lookup(lookup(tables["entry_records"], decks, ["deck"], "left"), careers, ["player_id"], "left")
+
+
+def _staged_copy(spark: SparkSession, folder: str) -> Folder:
+    """A new output folder whose staging holds the flat tables that a warehouse is derived from."""
+    output = new_folder(spark, "staging")
+    flat = {name: read_table(spark, folder, table) for name, table in TOURNAMENT_TABLES.items() if table != "entrants"}
+    StagingArea(output / "staging").replace_tournaments(flat)
+    return output
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_parsing(spark, folder, "tournament_files")
 

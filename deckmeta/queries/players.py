@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.analytics import circles, players
+from deckmeta.plans import reports
 from deckmeta.plans.metagame import Metagame
-from deckmeta.schemas import ENTRY
 
 
 def player_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's tournaments, titles, match record and favourite archetype."""
-    game = Metagame.from_tables(spark, folder)
-    appearances = game.with_record(game.entrants.join(game.decks, list(ENTRY), "left"))
-    return players.careers(game.with_tournament(appearances, "left"))
+    return reports.player_careers(Metagame.from_tables(spark, folder))
 
 
 def deck_switches(spark: SparkSession, folder: str) -> DataFrame:

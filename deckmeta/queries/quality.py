@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.analytics import quality
-from deckmeta.extract import cards, listings, pairings, players
-from deckmeta.extract.scrape import scrape_kind, scrape_kinds
+from deckmeta.extract import cards
+from deckmeta.extract.scrape import scrape_kind
 from deckmeta.operators import integrity
 from deckmeta.operators.checked import accepted
 from deckmeta.operators.documents import parse_files
+from deckmeta.plans import monitoring
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.scratch import new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -21,16 +22,15 @@ def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """How many current pages of each kind are sound or faulty, and why: the first sign that the site has changed."""
-    checks = {
-        "list": (listings.PAGINATION, listings.check_pagination),
-        "standings": (players.STANDINGS, players.check_standings),
-        "decklist": (players.DECKLISTS, players.check_decklists),
-        "navigation": (pairings.NAVIGATION, pairings.check_navigation),
-        "pairings": (pairings.PAIRINGS, pairings.check_pairings),
-    }
-    scraped = scrape_kinds(read_for_parsing(spark, folder, "site_pages"), *(kind for kind, _ in checks.values()))
-    return quality.page_faults({name: check(pages) for (name, (_, check)), pages in zip(checks.items(), scraped)})
+    """How many current pages of each kind are faulty or lack something: the first sign that a site has changed."""
+    return monitoring.page_faults(*(read_for_parsing(spark, folder, name) for name in ("site_pages", "catalog_pages")))
+
+
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per set, the cards that the site lists and the catalog stores, and the decklists that suffer from its gaps."""
+    listed = cards.listed_sets(scrape_kind(read_table(spark, folder, "catalog_pages"), cards.SET_INDEX))
+    game = Metagame.from_tables(spark, folder)
+    return quality.catalog_coverage(listed, game.table("cards"), game.table("deck_lines"))
 
 
 def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +52,5 @@ def unmatched_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def double_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Tournaments whose matches seem to have been loaded again under new ids, and so count double."""
-    return quality.double_loads(Metagame.from_tables(spark, folder).pairs)
+    game = Metagame.from_tables(spark, folder)
+    return quality.double_loads(game.matches.seated, game.table("tournaments"))

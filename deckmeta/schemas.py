@@ -55,4 +55,5 @@ INPUT_TABLES = {
     ),
     "tournament_matches": "match_id BIGINT, tournament_id STRING",
     "match_results": "match_id BIGINT, seat INT, player_id STRING, score INT",
+    "match_loads": "match_id BIGINT, load_id BIGINT, loaded_at TIMESTAMP_NTZ",
 }

@@ -9,6 +9,9 @@ PROMO_SET = "P-A"
 # A card is a creature if its type starts with this text.
 CREATURE_TYPE_PREFIX = "Pok"
 
+# The placing of a player who has none.
+UNPLACED = "-1"
+
 
 @dataclass(frozen=True)
 class Sites:

@@ -29,11 +29,11 @@ class BatchTable:
         self._folder.touch(f"{self._name}/batch={batch}/{_COMMIT_MARKER}")
         return written
 
-    def restart_with(self, rows: DataFrame) -> None:
-        """Replace the whole table by a new batch 0."""
-        writer = rows.withColumn("batch", F.lit(0)).write.option("partitionOverwriteMode", "static")
+    def clear(self) -> None:
+        """Replace the table by one without batches."""
+        nothing = empty_table(self._folder.spark, f"{self._schema}, batch BIGINT")
+        writer = nothing.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._folder.location(self._name), mode="overwrite", partitionBy="batch")
-        self._folder.touch(f"{self._name}/batch=0/{_COMMIT_MARKER}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those before the given one."""
@@ -50,7 +50,7 @@ class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one.
 
     A batch holds only the changed rows, so an upsert doesn't rewrite the table. Every ``snapshot_every``-th
-    batch holds all rows, so a read never goes further back than that and older batches can be expired.
+    batch holds all rows in order of keys, so a read never goes further back and older batches can be expired.
     """
 
     def __init__(self, folder: Folder, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 32):
@@ -68,6 +68,7 @@ class KeyedTable(BatchTable):
         if batch > 0 and batch % self._snapshot_every == 0:
             earlier = self.read(before=batch).withColumn("batch", F.lit(batch - 1))
             changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
+            changes = changes.orderBy(*self._keys)
         self.commit(changes, batch)
 
     def add(self, increments: DataFrame, batch: int) -> None:

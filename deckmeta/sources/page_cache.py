@@ -5,33 +5,59 @@ from pyspark.sql import functions as F
 
 from deckmeta.functions.urls import page_cache_key
 from deckmeta.operators.relational import first_per_key, lookup
-from deckmeta.sources.text_files import read_text_files, write_text_files
+from deckmeta.sources.scratch import materialize
+from deckmeta.sources.text_files import list_files, read_listed_files, write_text_files
 
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 768
+# A page that is stored under a hashed name has its real key in a file of that name plus this ending.
+_KEY_NOTE = ".key"
 
 
 def read_page_cache(spark: SparkSession, crawler_folder: str) -> DataFrame:
     """One row per cached page: ``cache_key``, ``modified_at`` and the untouched ``html``."""
-    return read_text_files(spark, crawler_folder, ".html").toDF("cache_key", "modified_at", "html")
+    listing, path = list_files(spark, crawler_folder), F.col("file_path")
+    pages = read_listed_files(listing.where(path.endswith(".html")), crawler_folder)
+    notes = read_listed_files(listing.where(path.endswith(_KEY_NOTE)), crawler_folder)
+    real_keys = materialize(notes.select(path.alias("note"), F.col("body").alias("real_key")))
+    named = pages.join(real_keys, F.concat(path, F.lit(_KEY_NOTE)) == F.col("note"), "left")
+    return named.select(F.coalesce("real_key", path).alias("cache_key"), "modified_at", F.col("body").alias("html"))
 
 
 def write_page_cache(pages: DataFrame, crawler_folder: str) -> None:
     """Seed a crawler's cache with one page per url. Of urls that share a file, the first one fetched fills it."""
-    files = pages.withColumns({"file_path": _file_of(page_cache_key(F.col("url"))), "body": F.col("html")})
-    write_text_files(first_per_key(files, ["file_path"], "fetched_at", "fetch_id"), crawler_folder)
+    key = F.col("cache_key")
+    keyed = pages.withColumn("cache_key", page_cache_key(F.col("url")))
+    firsts = first_per_key(keyed, ["cache_key"], "fetched_at", "fetch_id")
+    page = F.struct(_file_of(key).alias("file_path"), F.col("html").alias("body"))
+    note = F.struct(F.concat(_file_of(key), F.lit(_KEY_NOTE)).alias("file_path"), key.alias("body"))
+    files = F.when(_file_of(key) == key, F.array(page)).otherwise(F.array(page, note))
+    write_text_files(firsts.select(F.inline(files)), crawler_folder)
+
+
+def fetch_from_cache(wanted: DataFrame, cache: DataFrame) -> DataFrame:
+    """Look up each distinct ``url`` by its cache key, and present the files found as fetches of those urls."""
+    keyed = wanted.select("url", page_cache_key(F.col("url")).alias("cache_key")).distinct()
+    found = cache.withColumnRenamed("modified_at", "fetched_at").join(materialize(keyed), "cache_key")
+    return found.select(F.lit(0).cast("long").alias("fetch_id"), "url", "fetched_at", "html")
+
+
+def shared_keys(needed: DataFrame) -> DataFrame:
+    """Each ``cache_key`` that several different urls of one ``tournament_id`` share, with those ``urls``."""
+    keys = needed.groupBy("tournament_id", page_cache_key(F.col("url")).alias("cache_key"))
+    return keys.agg(F.sort_array(F.collect_set("url")).alias("urls")).where(F.size("urls") > 1)
 
 
 def audit_page_cache(pages: DataFrame, cache: DataFrame) -> DataFrame:
     """For each url of ``pages``, how many urls share its cache file and whether that file shows another page."""
     keyed = pages.withColumn("cache_key", page_cache_key(F.col("url")))
     files = cache.select(
-        F.col("cache_key").alias("file_path"),
+        "cache_key",
         F.length("html").cast("long").alias("html_chars"),
         F.sha2("html", 256).alias("file_digest"),
     )
     sharing = keyed.groupBy("cache_key").agg(F.count("*").alias("urls_sharing"))
-    keys = sharing.join(files, _file_of(F.col("cache_key")) == F.col("file_path"), "left")
+    keys = sharing.join(files, "cache_key", "left")
     audited = lookup(keyed.select("url", "cache_key", F.sha2("html", 256).alias("digest")), keys, ["cache_key"])
     is_shadowed = F.col("digest") != F.col("file_digest")
     return audited.select("url", "cache_key", "urls_sharing", "html_chars", is_shadowed.alias("is_shadowed"))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckmeta.schemas import INPUT_TABLES, STAGED_CARD
 from deckmeta.sources.batch_table import BatchTable
@@ -15,18 +16,19 @@ TOURNAMENT_TABLES = {
     "wrk_decklists": "deck_lines",
     "wrk_matches": "tournament_matches",
     "wrk_match_results": "match_results",
+    "wrk_entrants": "entrants",
 }
 
 
 class StagingArea:
-    """Four tables of tournament data and the card catalog ``tcg_cards``.
+    """Five tables of tournament data and the card catalog ``tcg_cards``.
 
     The headers of an increment are committed last, and readers see no batch of any table beyond that of the
     headers. A stopped increment is thus invisible, and the next one takes its place.
     """
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        self._folder, self._cards = folder, BatchTable(folder, "tcg_cards", STAGED_CARD)
         self._tables = {name: BatchTable(folder, name, INPUT_TABLES[flat]) for name, flat in TOURNAMENT_TABLES.items()}
 
     def next_batch(self) -> int:
@@ -34,23 +36,37 @@ class StagingArea:
         return self._tables["wrk_tournaments"].next_batch()
 
     def read_tournaments(self) -> dict[str, DataFrame]:
-        """The four tables as they are now; later increments don't change the returned DataFrames."""
+        """The five tables as they are now; later increments don't change the returned DataFrames."""
         stop = self.next_batch()
         return {name: table.read(before=stop) for name, table in self._tables.items()}
 
     def replace_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
-        writes = [partial(table.restart_with, rows[name]) for name, table in self._tables.items()]
-        run_together(self._folder.spark, *writes)
+        """Start over with one increment. The headers go first, so a stopped refresh leaves no tournament half there."""
+        headers, *others = self._tables.values()
+        headers.clear()
+        run_together(self._folder.spark, *(table.clear for table in others))
+        self.append_tournaments(rows)
 
     def append_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
         batch = self.next_batch()
-        writes = {name: partial(table.commit, rows[name], batch) for name, table in self._tables.items()}
+        writes = {name: partial(self._tables[name].commit, table, batch) for name, table in rows.items()}
         commit_headers = writes.pop("wrk_tournaments")
         run_together(self._folder.spark, *writes.values())
         commit_headers()
 
     def read_cards(self) -> DataFrame:
-        return self._folder.read("tcg_cards", STAGED_CARD)
+        return self._cards.read()
 
-    def replace_cards(self, cards: DataFrame) -> DataFrame:
-        return self._folder.replace("tcg_cards", cards)
+    def replace_cards(self, cards: DataFrame) -> None:
+        self._cards.clear()
+        self.add_cards(cards)
+
+    def add_cards(self, cards: DataFrame) -> None:
+        """Insert the printings that the catalog lacks."""
+        self._cards.commit(cards.join(self.read_cards(), "full_url", "left_anti"), self._cards.next_batch())
+
+    def as_input_tables(self) -> dict[str, DataFrame]:
+        """The staged rows under the names, and with the columns, of the flat tables and the card records."""
+        records = self.read_cards().select(F.xxhash64("full_url").alias("record_pos"), "*")
+        flat = {TOURNAMENT_TABLES[name]: rows for name, rows in self.read_tournaments().items()}
+        return {**flat, "card_records": records.withColumn("hp", F.col("hp").cast("string"))}

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.schemas import INPUT_TABLES
 from deckmeta.sources.folder import Folder
+from deckmeta.sources.staging_area import StagingArea
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return Folder(spark, folder).read(f"{name}.parquet", INPUT_TABLES[name])
+    """Read ``<folder>/<name>.parquet`` with its declared schema, or the same rows from a staging folder."""
+    tables = Folder(spark, folder)
+    if tables.has("wrk_tournaments") and name in (staged := StagingArea(tables).as_input_tables()):
+        return staged[name]
+    return tables.read(f"{name}.parquet", INPUT_TABLES[name])
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -84,12 +84,18 @@ def flat_tables():
         results += [(match_id, seat, player, seat % 3) for seat, player in enumerate(crowd)]
     results += [(5000 + step, seat, f"chain{(step + seat) * 7 % 41}", 1) for step in range(40) for seat in (0, 1)]
     results.append((6000, 0, "hermit", 2))
+    results += [(match_id, 7, player, 1) for match_id, player in enumerate([" BO\xa0", "ANN", "Nul", "ａ"] * 40)]
     return {
         "tournaments": tournaments,
         "entrants": entrants,
         "deck_lines": lines + rng.sample(lines, 40),
         "tournament_matches": matches,
         "match_results": rng.sample(results, len(results)) + rng.sample(results, 40),
+        "match_loads": [
+            (match_id, rng.choice([7, 3, 5]), START + timedelta(seconds=rng.randrange(12)))
+            for match_id in range(-2, 2000)
+            if rng.random() < 0.9
+        ],
     }
 
 
@@ -146,6 +152,11 @@ def tournament_files():
         *("", " ", "null", "5", "timed out", text[:-1], text[:300], f"[{text}]", "\N{BYTE ORDER MARK}" + text),
         *(text + ending for ending in ("}", "]", " x", text, f",{text}")),
         *(text.replace('"', "'"), text.replace('"4"', "NaN"), text[:-1] + ",}"),
+        *(text + ending for ending in ('],"x":[1', '],"closed":true} junk', '], "matches": [', '],"items":[{},{}')),
+        *(text.replace('"cup"', number) for number in ("1.50", "12e3", "-0", "01.5", "1.", "1.5.2")),
+        text.replace('"cup"', r'"a\": 1.50 \\", "format": 2.10, "x": [1E+2]').replace('"format": ""', '"y": 1'),
+        text.replace('"cup"', '"keyed", "x": 1.5, 2.5: 1'),
+        *(json.dumps(sound | {"id": "cut", "name": name}) for name in ("Cup \ud83c", "\udfc6? \\ud83c \ud83c" + EMOJI)),
     ]
     files = [(f"output/{99 - n}.json", START - timedelta(hours=n % 7), body) for n, body in enumerate(bodies)]
     return [*files, ("output/done.json", START, "")]

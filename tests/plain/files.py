@@ -62,7 +62,7 @@ def documents(files):
     """The accepted files as typed documents, in order of id and path."""
 
     def pick(source, *keys):
-        return {key: source.get(key) for key in keys}
+        return {key: source.get(key) and re.sub("[\ud800-\udfff]", "\ufffd", source[key]) for key in keys}
 
     def player(raw):
         lines = [{**pick(line, "type", "url", "name"), "count": integer(line["count"])} for line in raw["decklist"]]
@@ -75,7 +75,7 @@ def documents(files):
     def document(file):
         raw = _load(file["body"])
         nested = {"players": list(map(player, raw["players"])), "matches": list(map(match, raw.get("matches") or []))}
-        return {**pick(file, "file_path", "modified_at"), **pick(raw, *HEADER), **nested}
+        return {"file_path": file["file_path"], "modified_at": file.get("modified_at"), **pick(raw, *HEADER), **nested}
 
     accepted = [document(file) for file in files if fault(file["body"]) is None]
     return sorted(accepted, key=lambda doc: (doc["id"], doc["file_path"]))
@@ -105,3 +105,11 @@ def flat_tables(docs, first_match_id=1):
             for seat in {ids.index(player_id) for player_id in ids}:
                 tables["match_results"].append((match_id, seat, *match["match_results"][seat].values()))
     return tables
+
+
+def entrants(docs):
+    return [
+        (doc["id"], one["id"], one["name"] or "", "-1" if one["placing"] is None else one["placing"], one["country"])
+        for doc in docs
+        for one in doc["players"]
+    ]

@@ -237,3 +237,27 @@ def set_index(store):
             name, code = (before.strip(), letter + rest.strip()) if letter else (rest, "")
             found.append((len(found), name, code, cells[1], cells[2]))
     return found
+
+
+def cache_key(url):
+    kept = "".join(character for character in url if character == "/" or character.isalnum())
+    return f"cache{kept}.html".replace("/nul/", "/_nul_/")
+
+
+class CachedStore(Store):
+    """The same pages as a crawler finds them in its cache: by key, whichever url they came from."""
+
+    class ByKey(dict):
+        def __contains__(self, url):
+            return super().__contains__(cache_key(url))
+
+        def __getitem__(self, url):
+            return url and super().get(cache_key(url))
+
+        get = __getitem__
+
+    def __init__(self, fetches):
+        super().__init__(fetches)
+        position = {fetch["url"]: number for number, fetch in enumerate(self.fetches)}
+        latest_first = sorted(position, key=position.get, reverse=True)
+        self.current = self.ByKey({cache_key(url): self.current[url] for url in latest_first})

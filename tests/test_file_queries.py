@@ -15,7 +15,8 @@ from tests.support import Tables, assert_same_rows, rows_of
 @pytest.fixture
 def staged(tables, tmp_path):
     """All accepted files as flat tables."""
-    return Tables.write(tmp_path, card_records=tables.rows("card_records"), **plain.flat_tables(tables.documents))
+    flat = plain.flat_tables(tables.documents) | {"entrants": plain.entrants(tables.documents)}
+    return Tables.write(tmp_path, card_records=tables.rows("card_records"), **flat)
 
 
 @pytest.fixture
@@ -36,6 +37,18 @@ def flagged_cards(tables):
     return [(*card, flags[card[0]]) for card in rows_of(tables.sql("stage_cards"))]
 
 
+def derived_tables(tables):
+    return {
+        "wrk_tournaments": tables.sql("tournament_latest_set"),
+        "wrk_match_results": tables.sql("label_outcomes"),
+        "tcg_cards": flagged_cards(tables),
+        "dwh_cards": tables.sql("played_cards"),
+        "decks": tables.sql("deck_archetypes"),
+        "deck_link": tables.sql("deck_card_bridge"),
+        "stats_decks": tables.sql("matchup_stats"),
+    }
+
+
 def test_validation(spark, tables):
     faults = {file["file_path"]: plain.fault(file["body"]) for file in tables.records("tournament_files")}
     expected = [(path, fault is None, fault) for path, fault in faults.items()]
@@ -63,6 +76,10 @@ def test_staged_decklists(spark, tables, staged):
     assert_same_rows(loading.stage_decklists(spark, tables.folder), staged.rows("deck_lines"))
 
 
+def test_staged_entrants(spark, tables):
+    assert_same_rows(loading.stage_entrants(spark, tables.folder), plain.entrants(tables.documents))
+
+
 def test_staged_matches(spark, tables):
     matches = [(doc["id"], doc["file_path"], at) for doc in tables.documents for at in range(len(doc["matches"]))]
     expected = [(match_id, *match) for match_id, match in enumerate(matches, 1)]
@@ -110,17 +127,38 @@ def test_built_warehouse(spark, tables, staged):
     assert_same_rows(warehouse.build_warehouse(spark, tables.folder), expected)
 
 
+def test_reports_from_files(spark, tables, staged):
+    decks = {row["deck"]: (row["conversion"], row["lift"]) for row in staged.sql("top_cut_conversion").to_pylist()}
+    figures = staged.sql("player_careers").select(["player_id", "tournament_count", "titles", "wins", "main_deck"])
+    careers = {player: rest for player, *rest in rows_of(figures)}
+    entries = rows_of(staged.sql("entry_records"))
+    expected = [(*row, *decks.get(row[2], (None, None)), *careers[row[1]]) for row in entries]
+    actual = loading.files_to_reports(spark, tables.folder)
+    assert actual.columns[:3] == ["tournament_id", "player_id", "deck"]
+    assert_same_rows(actual, expected)
+
+
+def test_refreshed_warehouse_equals_a_full_derivation(spark, tables, tmp_path, monkeypatch, output):
+    known = {row[0] for row in tables.rows("tournaments")}
+    unseen = [doc for doc in plain.first_arrivals(tables.documents) if doc["id"] not in known]
+    next_id = 1 + max((row[0] for row in tables.rows("tournament_matches") + tables.rows("match_results")), default=0)
+    flat = {name: tables.rows(name) + rows for name, rows in plain.flat_tables(unseen, next_id).items()}
+    grown = Tables.write(tmp_path, card_records=merged_records(tables), **flat)
+    old, new = ({row[:3]: row[4:] for row in rows_of(side.sql("matchup_stats"))} for side in (tables, grown))
+    change = {(False, True): "added", (True, False): "removed", (True, True): "changed"}
+    expected = [
+        (*key, change[key in old, key in new], *old.get(key, (0, 0)), *new.get(key, (0, 0)))
+        for key in old | new
+        if old.get(key) != new.get(key)
+    ]
+    monkeypatch.setattr(loading, "new_folder", lambda *_: output)
+    assert_same_rows(loading.refresh_warehouse(spark, tables.folder), expected)
+    for name, rows in derived_tables(grown).items():
+        assert_same_rows(spark.read.parquet(output.location(f"warehouse/{name}")), rows)
+
+
 def test_loaded_database(spark, tables, staged):
-    contents = {
-        "wrk_tournaments": staged.sql("tournament_latest_set"),
-        "wrk_decklists": staged.rows("deck_lines"),
-        "wrk_match_results": staged.sql("label_outcomes"),
-        "tcg_cards": flagged_cards(staged),
-        "dwh_cards": staged.sql("played_cards"),
-        "decks": staged.sql("deck_archetypes"),
-        "deck_link": staged.sql("deck_card_bridge"),
-        "stats_decks": staged.sql("matchup_stats"),
-    }
+    contents = derived_tables(staged) | {"wrk_decklists": staged.rows("deck_lines")}
     expected = []
     for name, rows in contents.items():
         cells = [cell for row in rows_of(rows) for cell in row]

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from deckmeta.extract import players
 from deckmeta.extract.scrape import scrape_kind
 from deckmeta.operators.relational import lookup, running_offsets, with_rank
-from deckmeta.queries import all_queries
+from deckmeta.queries import all_queries, extraction
+from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.tables import read_table
-from tests.support import assert_same_rows, configured
+from deckmeta.streaming.matches import ranges_around
+from tests.support import assert_same_rows, configured, rows_of
 
 
 def final_plan(rows):
@@ -42,6 +44,27 @@ def test_pages_are_filtered_in_the_scan_and_scraped_before_any_shuffle(spark, fo
     assert "StringStartsWith(url,/tournament/)" in "".join(plan[scraping:])
 
 
+def test_only_current_list_pages_are_parsed_for_their_pagination(spark, folder, monkeypatch):
+    parsed = []
+
+    def scrape_and_note(fetches, kind):
+        parsed.extend(rows_of(scrape_kind(fetches, kind).select("url")))
+        return scrape_kind(fetches, kind)
+
+    monkeypatch.setattr(extraction, "scrape_kind", scrape_and_note)
+    extraction.extract_pagination(spark, folder)
+    assert 0 < len(parsed) == len(set(parsed))
+
+
+def test_a_batch_of_results_reads_only_its_ranges_of_ids(spark, output):
+    table = KeyedTable(output, "outcomes", "match_id BIGINT", ["match_id"])
+    table.upsert(spark.range(1000).toDF("match_id"), 0)
+    nearby = table.read().where(ranges_around(spark.createDataFrame([(3,), (5,), (900,)], "match_id BIGINT")))
+    [scan] = [line for line in final_plan(nearby) if "FileScan" in line]
+    assert "GreaterThanOrEqual(match_id,900)" in scan
+    assert_same_rows(nearby, [(3,), (4,), (5,), (900,)])
+
+
 def test_files_are_parsed_in_one_operator(spark, folder):
     plan = final_plan(all_queries()["stage_decklists"](spark, folder))
     assert sum("from_json" in line for line in plan) == 1

@@ -2,9 +2,14 @@
 
 from collections import Counter
 
-from deckmeta.queries import quality
+from pyspark.sql import functions as F
+
+from deckmeta.plans import monitoring
+from deckmeta.queries import collection, quality
+from deckmeta.sources.tables import read_table
+from tests import oddities
 from tests.plain import files, pages
-from tests.support import assert_same_rows, rows_of
+from tests.support import Tables, assert_same_rows, rows_of
 
 
 def test_page_faults(spark, tables):
@@ -16,13 +21,61 @@ def test_page_faults(spark, tables):
         "decklist": [pages.decklist(page) for *_, page in site.matching("/tournament/*/player/*/decklist")],
         "navigation": [pages.round_urls(site, event) for _, event, _ in site.matching("/tournament/*/pairings")],
         "pairings": [pages.matches(page) for *_, page in site.pairings()],
+        "card": [pages.card_identity(page) for *_, page in tables.card_site.matching("/cards/*/*")],
     }
     counted = Counter()
-    for kind, reason, count, _ in rows_of(quality.page_faults(spark, tables.folder)):
-        counted[kind, reason is None] += count
+    for kind, reason, _, count, _ in rows_of(quality.page_faults(spark, tables.folder)):
+        if kind in verdicts:
+            counted[kind, reason is None] += count
     assert counted == Counter((kind, read is not None) for kind, found in verdicts.items() for read in found)
 
 
+def test_page_faults_show_every_renamed_container(spark, odd_tables):
+    def report(classes):
+        renamed = F.regexp_replace("html", rf"(?<![/\w-])({'|'.join(classes)})(?![\w-])", "new-$1")
+        stores = (read_table(spark, odd_tables.folder, name) for name in ("site_pages", "catalog_pages"))
+        return set(rows_of(monitoring.page_faults(*(store.withColumn("html", renamed) for store in stores))))
+
+    trials = [
+        {"completed-tournaments": "listing", "decklist": "decklist", "live-bracket": "pairings", "sets-table": "index"},
+        {"pagination": "list", "mini-nav": "navigation", "pairings": "pairings", "prints-current-details": "card"},
+        {"striped": "standings", "heading": "decklist", "bracket-match": "pairings", "card-text-wrr": "card"},
+    ]
+    before = report(["unused"])
+    for trial in trials:
+        assert {row[0] for row in report(trial) ^ before} >= set(trial.values())
+
+
+def test_card_frontier(spark, tables):
+    site, fetches = tables.card_site, tables.records("catalog_pages")
+    links = pages.card_links(site)
+    yields = {("/cards", "index"): pages.set_index(site)}
+    yields |= {(path, "set"): [link for link in links if link[2] == path] for path in pages.SET_PATHS}
+    names = {url: (pages.card_identity(page) or {}).get("name") for url, *_, page in site.matching("/cards/*/*")}
+    yields |= {(url, "card"): names.get(url) for *_, url in links}
+    expected = []
+    for (url, kind), found in yields.items():
+        state = "stored" if found else "unusable" if url in site.current else "missing"
+        own = [fetch for fetch in fetches if fetch["url"] == url]
+        attempts = sum(one["html"] is None for one in own), max((one["fetched_at"] for one in own), default=None)
+        expected.append((url, kind, state, *attempts, (kind, state) != ("card", "stored")))
+    assert_same_rows(collection.card_crawl_frontier(spark, tables.folder), expected)
+
+
+def test_catalog_coverage(spark, tmp_path):
+    row = "<tr><td><a href='/cards/A9/1'></a><a href='{}'>Set</a></td><td>then</td><td>{}</td></tr>".format
+    rows = row("/cards/A1", " 12 <i>cards</i>") + row("/cards/A1", "99") + row("/cards/B1", "soon") + row("/shop", "5")
+    index = oddities.as_fetches([("/cards", f"<table class='data-table sets-table striped'>{rows}</table>")])
+    played = {"a": ["A1/1", "A1/7", "A1/7", "A1/8"], "b": ["A1/7", "a1/1", "A1/7/x", "A1"], "c": ["A1/2"]}
+    lines = [("t", key, None, None, f"{oddities.CARD_SITE}/{path}", 0) for key in played for path in played[key]]
+    catalog = oddities.as_records([*oddities.CARDS[:2], oddities.card(0, "Elsewhere", full_url="/cards/C1/1")])
+    tables = Tables.write(tmp_path, catalog_pages=index, card_records=catalog, deck_lines=lines)
+    assert_same_rows(
+        quality.catalog_coverage(spark, tables.folder),
+        [("A1", True, 12, 2, 2, 2), ("B1", True, None, 0, 0, 0), ("a1", False, None, 0, 1, 1)],
+    )
+
+
 def test_catalog_drift(spark, tables):
     stored = {card["full_url"]: card for card in tables.sql("stage_cards").to_pylist()}
     expected = []

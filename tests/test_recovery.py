@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from deckmeta import schemas
-from deckmeta.plans import collection, loading
+from deckmeta.plans import collection, loading, refresh, strict, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.batch_table import BatchTable, KeyedTable
 from deckmeta.sources.database import Database
@@ -123,15 +123,66 @@ def test_stopped_append_is_invisible_and_a_refresh_drops_all_increments(spark, o
     loading.load_staging_tables(duel_files(spark, "old"), odd("card_records"), output)
     with stopped_at(BatchTable, "commit", lambda table, rows, batch: "tournament_name" in rows.columns):
         loading.append_new_tournaments(duel_files(spark, "new", "withdrawn"), output)
-    assert row_counts() == [1, 2, 1, 2]
+    assert row_counts() == [1, 2, 1, 2, 2]
 
     for expected in ({"old": None, "new": 2}, {"old": None, "new": None}):
         report = loading.append_new_tournaments(duel_files(spark, "old", "new"), output)
         assert dict(rows_of(report.select("tournament_id", "first_match_id"))) == expected
-        assert row_counts() == [2, 4, 2, 4]
+        assert row_counts() == [2, 4, 2, 4, 4]
 
     loading.load_staging_tables(duel_files(spark, "other"), odd("card_records"), output)
-    assert row_counts() == [1, 2, 1, 2]
+    assert row_counts() == [1, 2, 1, 2, 2]
+
+
+def test_stopped_refresh_of_staging_leaves_no_tournament_half_loaded(spark, odd, output):
+    files = duel_files(spark, "cup")
+    loading.load_staging_tables(files, odd("card_records"), output)
+    with stopped_at(BatchTable, "commit", lambda table, rows, batch: "card_url" in rows.columns):
+        loading.load_staging_tables(files, odd("card_records"), output)
+    assert rows_of(loading.append_new_tournaments(files, output).select("action")) == [("appended",)]
+
+
+def test_stopped_warehouse_refresh_ends_like_an_unbroken_one(spark, odd, output):
+    def run():
+        return rows_of(refresh.refresh_warehouse(duel_files(spark, "old", "new"), odd("catalog_pages"), output))
+
+    loading.load_staging_tables(duel_files(spark, "old"), odd("card_records"), output)
+    warehouse.derive_warehouse(Metagame.from_staging(StagingArea(output / "staging")), output)
+    with stopped_at(Folder, "replace", lambda folder, name, rows: folder.location(name).endswith("warehouse/decks")):
+        run()
+    # The card pages bring a creature that evolves from Oak, which is then no archetype any more.
+    changes = [
+        ("old", "Oak", "Ember", "removed", 1, 0, 0, 0),
+        ("old", "Ember", "Oak", "removed", 0, 1, 0, 0),
+        *((event, "Ember", None, "added", 0, 0, 0, 1) for event in ("old", "new")),
+    ]
+    assert_same_rows(run(), changes)
+    assert run() == []
+    assert_same_rows(refresh.matchup_changes(output).read(), changes)
+    decks = spark.read.parquet(output.location("warehouse/decks"))
+    assert_same_rows(decks, [("b", "old", "Ember"), ("b", "new", "Ember")])
+
+
+def test_strict_load_publishes_all_or_nothing(spark, odd, output):
+    sound_cards = odd("card_records").where("record_pos < 4")
+    loading.load_staging_tables(duel_files(spark, "old"), sound_cards, output, strict=True)
+    assert rows_of(strict.verdicts(output)) == [("load_staging_tables", True, 0, None, 10)]
+
+    broken = spark.createDataFrame([("cut.json", oddities.START, "{")], schemas.FILES)
+    with pytest.raises(strict.BlockedError, match="4 faults"):
+        loading.load_staging_tables(duel_files(spark, "new").union(broken), odd("card_records"), output, strict=True)
+    faults = [("cut.json", "malformed"), ("record 17", "bad_hp"), ("record 19", "bad_hp"), ("record 20", "missing_url")]
+    assert_same_rows(spark.read.parquet(output.location("strict/faults")).drop("job"), faults)
+    headers = StagingArea(output / "staging").read_tournaments()["wrk_tournaments"]
+    assert rows_of(headers.select("tournament_id")) == [("old",)]
+
+
+def test_blocked_collection_writes_only_its_faults(odd, output):
+    jobs = {"site_pages": collection.collect_tournaments, "catalog_pages": collection.collect_card_catalog}
+    for pages, job in jobs.items():
+        with pytest.raises(strict.BlockedError):
+            job(odd(pages), output, strict=True)
+    assert [path.split("/")[-1] for path in output.find("*")] == ["strict"]
 
 
 def test_stream_stopped_between_its_sinks_counts_nothing_twice(spark, odd_tables, output):

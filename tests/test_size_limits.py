@@ -1,18 +1,20 @@
 """The paths that only a large input or a cluster would take, reached here by lowering the limits."""
 
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from deckmeta.models.suggestions import complete_lists, cooccurrence
+from deckmeta.analytics.circles import classes_that_met
 from deckmeta.plans import collection
-from deckmeta.queries.collection import collect_tournaments
 from deckmeta.sources import text_files
-from deckmeta.sources.scratch import shared_folder
+from deckmeta.sources.scratch import RollingScratch, shared_folder
+from deckmeta.sources.tables import read_table
 from tests.plain.pages import collected_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 
 def test_folder_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
@@ -23,18 +25,33 @@ def test_folder_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
     assert_same_rows(text_files.read_text_files(spark, str(tmp_path), ".html").drop("modified_at"), files)
 
 
-def test_collection_with_too_many_finished_tournaments_to_broadcast(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(collection, "_MAX_SKIP_LIST_BYTES", 1)
-    expected = collected_documents(odd_tables.site, odd_tables.file_paths)
-    assert_same_rows(collect_tournaments(spark, odd_tables.folder), expected)
+def test_collection_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, output, monkeypatch):
+    parsed, scrape_kinds = [], collection.scrape_kinds
 
+    def note_and_scrape(fetches, *kinds):
+        parsed.extend(url for (url,) in rows_of(fetches.select("url")))
+        return scrape_kinds(fetches, *kinds)
 
-def test_suggestions_with_more_cards_than_the_model_holds(spark):
-    lists = [([(card,) for card in cards],) for cards in ("abc", "abc", "abd", "ax")]
-    counts = cooccurrence(spark.createDataFrame(lists, "cards ARRAY<STRUCT<card STRING>>"), max_cards=3)
-    held = spark.createDataFrame([(["a", "b", "x"],)], "cards ARRAY<STRING>")
-    assert counts.names == ["a", "b", "c"]
-    assert rows_of(held.select(complete_lists(F.col("cards"), counts))) == [(("c",),)]
+    monkeypatch.setattr(collection, "scrape_kinds", note_and_scrape)
+    finished = spark.createDataFrame([("whole",)], "tournament_id STRING")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        documents = collection.collect_tournaments(read_table(spark, odd_tables.folder, "site_pages"), output, finished)
+    assert_same_rows(documents, collected_documents(odd_tables.site, {"output/whole.json"}))
+    assert ("borrowed",) in rows_of(documents.select("id"))
+    assert parsed and not [url for url in parsed if url.startswith("/tournament/whole/")]
+
+
+def test_no_join_key_holds_the_pairs_of_a_whole_crowd(spark):
+    seats = spark.range(200).select(F.lit(1).alias("match_id"), F.col("id").alias("class"), F.lit(1).alias("players"))
+    pairs = rows_of(classes_that_met(seats, block_size=20).select("block_a", "block_b", "class_a", "class_b"))
+    assert len({pair[2:] for pair in pairs}) == len(pairs) == 200 * 200
+    assert max(Counter(pair[:2] for pair in pairs).values()) < 40 * 40
+
+
+def test_a_loop_keeps_only_its_last_scratch_tables(spark):
+    scratch = RollingScratch(keep=2)
+    files = [scratch.write(spark.range(1, numPartitions=1)).inputFiles()[0] for _ in range(4)]
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False, False, True, True]
 
 
 def test_database_load_starts_over_when_a_retried_task_doubled_its_rows(spark, database, monkeypatch):

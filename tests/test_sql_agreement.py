@@ -11,3 +11,4 @@ def test_query_agrees_with_its_sql(spark, tables, name):
     actual, expected = all_queries()[name](spark, tables.folder), tables.sql(name)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+    assert len(expected) or not tables.rows("deck_lines"), "agreeing on no rows proves nothing"
