@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from deckmeta.llm.batches import chunks
 from deckmeta.llm.edit_distance import Pattern
 from deckmeta.llm.frames import close_documents, open_documents, pick, settle
+from deckmeta.llm.words import lines_of
 from deckmeta.operators.relational import stack
 
 
@@ -65,6 +66,13 @@ def find_benchmark_items(
     return close_documents(flagged, "items", "contaminated")
 
 
+def with_long_lines(benchmark: DataFrame, min_length: int = 60) -> DataFrame:
+    """Add each line of ``min_length`` characters or more under its item's id, so that it is also found on its own."""
+    long_lines = F.filter(lines_of("text"), lambda line: F.length(line) >= min_length)
+    items = pick(benchmark, item_id="long", text="string")
+    return items.select("item_id", F.explode(F.array_union(F.array("text"), long_lines)).alias("text"))
+
+
 def _search(
     items: Broadcast, error_rate: float, min_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

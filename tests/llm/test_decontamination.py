@@ -1,5 +1,3 @@
-import math
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,7 +30,7 @@ def test_agrees_with_brute_force_for_any_block_size(spark, error_rate, block_cha
     for row in found:
         text = " ".join((row.text or "").split())
         distances = [(item_id, edit_distance(item, text, anywhere=True), len(item)) for item_id, item in items]
-        expected = [(item_id, edits) for item_id, edits, length in distances if edits <= math.floor(error_rate * length)]
+        expected = [(item_id, edits) for item_id, edits, length in distances if edits <= error_rate * length]
         assert (row["items"], row.contaminated) == (expected, bool(expected))
 
 
