@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckmeta.llm.decontamination import find_benchmark_items
+from deckmeta.llm.decontamination import find_benchmark_items, with_long_lines
 from deckmeta.llm.frames import pick, settle
 from deckmeta.llm.inputs import TABLES, read_corpus_table, read_vocabulary
 from deckmeta.llm.line_dedup import remove_repeated_lines
@@ -45,8 +45,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of ``benchmark``. Null and empty texts hold none."""
-    flagged = find_benchmark_items(pick(docs, **_COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds an item of ``benchmark``. Null and empty texts hold none.
+
+    An item that was quoted twice has lost its inner lines as repeats by now, so any long line of it is enough.
+    """
+    items = with_long_lines(read_corpus_table(spark, sf_dir, "benchmark"))
+    flagged = find_benchmark_items(pick(docs, **_COLUMNS), items)
     return flagged.where(~F.col("contaminated")).select(*_COLUMNS)
 
 
