@@ -66,12 +66,16 @@ class LanguageModel:
         return gains
 
 
-def learn_languages(examples: DataFrame, max_order: int = 5, min_frequency: float = 2e-6) -> LanguageModel:
+def learn_languages(
+    examples: DataFrame, max_order: int = 5, min_frequency: float = 2e-6, max_entries: int = 5_000_000
+) -> LanguageModel:
     """Count the words and n-grams of all ``examples``, which have ``text`` and ``lang``.
 
     A language keeps the features that make up at least ``min_frequency`` of its features of that order; rarer words
     are left to the back-off. So however large the corpus, the model has at most ``1 / min_frequency`` entries per
-    language and order. Rows with a null language or no letter teach nothing, and a repeated row counts each time.
+    language and order. Every task gets a copy, so one of over ``max_entries`` is refused rather than cut short.
+
+    Rows with a null language or no letter teach nothing, and a repeated row counts each time.
     """
     labelled = pick(examples, text="string", lang="string").dropna()
     tokens = labelled.select("lang", F.explode(_words(F.col("text"))).alias("feature"))
@@ -89,7 +93,9 @@ def learn_languages(examples: DataFrame, max_order: int = 5, min_frequency: floa
         frequency >= min_frequency
     )
     # A language without a feature is taken to have it at a tenth of the lowest frequency that is kept.
-    entries = frequent.select("order", "feature", "lang", F.log(frequency / (min_frequency / 10)).alias("gain"))
+    entries = settle(frequent.select("order", "feature", "lang", F.log(frequency / (min_frequency / 10)).alias("gain")))
+    if entries.count() > max_entries:
+        raise ValueError(f"The model would have over {max_entries} entries. Raise min_frequency or max_entries.")
     return _model(entries.toArrow(), max_order)
 
 

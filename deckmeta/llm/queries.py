@@ -1,5 +1,7 @@
 """Named queries that apply each corpus operator to a whole table and report what it decided."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from deckmeta.llm.suffix_dedup import remove_long_repeats
 from deckmeta.llm.text_statistics import COUNTS
 from deckmeta.llm.words import or_empty, words_of
 
+REPEATED_PASSAGES_SQL = files(__package__).joinpath("repeated_passages.sql").read_text(encoding="utf-8")
+
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and the learned rule that rejects it."""

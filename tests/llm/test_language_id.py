@@ -45,6 +45,11 @@ def test_nothing_learned_means_undetermined(spark):
     assert predict(spark, learn_languages(table(spark, [], EXAMPLES)), "words") == [("und", 0.0)]
 
 
+def test_a_model_too_large_to_hand_out_is_refused(spark):
+    with pytest.raises(ValueError, match="min_frequency"):
+        learn_languages(table(spark, [("kala", "aa")], EXAMPLES), max_entries=3)
+
+
 def test_held_out_accuracy(spark, corpus):
     rows = language_predictions(spark, corpus).join(read_corpus_table(spark, corpus, "documents"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)

@@ -7,7 +7,8 @@ from deckmeta.llm.piece_coding import decode_pieces
 from tests.llm.corpora import ODD_ROWS, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-FOOTER, ITEM = "Sign up for our letter and never miss a thing", prose("item", 30)
+FOOTER = "Sign up for our letter and never miss a thing"
+ITEM = "\n".join(prose(part, 15) for part in ("question", "options", "answer"))
 
 
 def junk(seed):
@@ -23,7 +24,8 @@ TEXTS = {
     41: f"{prose(41, 80)}\n{FOOTER}!",
     42: prose(0, 80),
     50: prose(1, 80).replace(" ", "\n", 1).replace(" ", "\t"),
-    60: f"{prose(60, 40)} {ITEM} {prose(61, 40)}",
+    60: f"{prose(60, 40)} {ITEM} {prose(70, 40)}",
+    61: f"{prose(61, 40)} {ITEM} {prose(71, 40)}",
 }
 
 
@@ -42,7 +44,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, folder, vocabulary):
     docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), set(TEXTS)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{*range(20, 29), 30}, {42}, {50}, {60}]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{*range(20, 29), 30}, {42}, {50}, {60, 61}]):
         before, docs = docs.schema, settle(stage(spark, docs, folder))
         ids -= removed
         assert docs.schema == before

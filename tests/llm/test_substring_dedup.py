@@ -1,10 +1,8 @@
-from importlib.resources import files
-
 import duckdb
 import numpy as np
 import pytest
 
-from deckmeta.llm.queries import repeated_passages
+from deckmeta.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, table
@@ -52,6 +50,6 @@ def test_rolling_hashes_depend_on_content_and_not_on_place():
 def test_query_agrees_with_sql(spark, corpus):
     with duckdb.connect() as database:
         database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
-        expected = database.sql(files("deckmeta.llm").joinpath("repeated_passages.sql").read_text()).fetchall()
+        expected = database.sql(REPEATED_PASSAGES_SQL).fetchall()
     assert any(n_removed for _, _, n_removed, *_ in expected)
     assert in_any_order(repeated_passages(spark, corpus).collect()) == in_any_order(expected)
