@@ -55,7 +55,8 @@ class Run:
         return Metagame.from_tables(self.spark, self.options.staging)
 
     def sites(self) -> Sites:
-        return Sites(self.options.first_list_url, self.options.card_site, tuple(self.options.sets))
+        options = self.options
+        return Sites(options.first_list_url, options.card_site, tuple(options.sets), not options.keep_nul)
 
 
 def store_pages(run: Run) -> None:
@@ -221,6 +222,7 @@ _SITES = {
     "--first-list-url": {"default": DEFAULT_SITES.first_list_url},
     "--card-site": {"default": DEFAULT_SITES.card_site},
     "--sets": {"nargs": "+", "default": DEFAULT_SITES.collected_sets, "help": "codes of the sets to collect"},
+    "--keep-nul": {"action": "store_true", "help": "do not rename a player called nul to _nul_"},
 }
 _CACHE = {"--crawler-folder": _location("the folder that holds the crawler's cache folder")}
 _STAGING = {"--staging": _location("the staging folder that load-staging wrote, or a folder of flat tables")}

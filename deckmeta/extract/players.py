@@ -26,12 +26,12 @@ STANDINGS = PageKind(urls.is_standings_url, first(".striped", every("tr", _STAND
 DECKLISTS = PageKind(urls.is_decklist_url, first("div.decklist", every("a", _DECKLIST_LINE)))
 
 
-def check_standings(scraped: DataFrame) -> DataFrame:
+def check_standings(scraped: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """One checked row per current standings page, with its ``tournament_id`` and its ``players`` in page order."""
     pages = scraped.select(
         *FETCH_COLUMNS,
         urls.tournament_in(F.col("url")).alias("tournament_id"),
-        F.transform(after(F.col("page"), 0), _player).alias("players"),
+        F.transform(after(F.col("page"), 0), lambda row: _player(row, sites)).alias("players"),
     )
     reason = first_fault(
         no_standings_table=F.col("players").isNull(),
@@ -76,11 +76,12 @@ def decklist_rows(pages: DataFrame) -> DataFrame:
     return lines.select(*ENTRY, "line_pos", *fields)
 
 
-def _player(row: Column) -> Column:
+def _player(row: Column, sites: Sites) -> Column:
+    spelt = urls.escape_reserved_name if sites.escape_nul else lambda name: name
     link = first_where(row["hrefs"], lambda href: href.rlike(_PLAYER_LINK))
     return F.struct(
-        urls.escape_reserved_name(urls.player_in(link)).alias("player_id"),
-        urls.escape_reserved_name(row["name"]).alias("player_name"),
+        spelt(urls.player_in(link)).alias("player_id"),
+        spelt(row["name"]).alias("player_name"),
         F.coalesce(row["placing"], F.lit(UNPLACED)).alias("player_placing"),
         row["country"].alias("player_country"),
         first_where(row["hrefs"], lambda href: href.rlike(_DECKLIST_LINK)).isNotNull().alias("has_decklist"),

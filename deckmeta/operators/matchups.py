@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from deckmeta.functions.scores import DRAW, WINNER
 from deckmeta.operators.outcomes import Matches, duels, label_outcomes, two_player_matches, with_both_entries
-from deckmeta.operators.relational import lookup
+from deckmeta.operators.relational import lookup, stack, with_group_totals
 from deckmeta.schemas import ENTRY
+from deckmeta.sources.scratch import materialize
 
 MATCHUP = ("tournament_id", "deck1", "deck2")
 MATCHUP_COUNTS = ("total_match", "match_win", "match_loose")
 
+_MATCH = ["match_id", "tournament_id"]
+_ARCHETYPES_PER_BLOCK = 256
+
 
 def matchup_stats(matches: Matches, decks: DataFrame) -> DataFrame:
     """Count per tournament how often ``deck1`` beat and lost to ``deck2``."""
@@ -29,11 +33,15 @@ def meetings(matches: Matches, decks: DataFrame) -> DataFrame:
     # A match of one or two players is a duel or a draw, unless it has no scores at all: then everyone loses.
     is_unusual = (F.size("seats") > 2) | F.array_max("seats.score").isNull()
     unusual = matches.seated.where(is_unusual & F.col("tournament_id").isNotNull())
-    in_duels = _duel_meetings(duels(two_player_matches(matches)), entries)
-    in_groups = _group_meetings(label_outcomes(Matches(unusual, matches.crowds)), entries)
+    met = [
+        _duel_meetings(duels(two_player_matches(matches)), entries),
+        _group_meetings(_sides(label_outcomes(Matches(unusual)), entries)),
+    ]
+    if matches.crowds is not None:
+        met.append(_crowd_meetings(materialize(_sides(matches.crowds, entries))))
     times, wins = F.col("times"), F.when(F.col("won"), F.col("times")).otherwise(0)
     counts = [count.alias(name) for name, count in zip(MATCHUP_COUNTS, (times, wins, times - wins))]
-    return in_duels.unionByName(in_groups).select("tournament_id", "deck1", "deck2", *counts)
+    return stack(met).select("tournament_id", "deck1", "deck2", *counts)
 
 
 def sum_matchups(stats: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -73,16 +81,29 @@ def _duel_meetings(decided: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _group_meetings(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Other matches pair archetypes, weighted by their players, so a crowd costs no more than the rows it yields."""
+def _sides(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``count`` of players with each ``deck`` who ``won`` or lost each match. Larger matches pair these."""
     label = F.col("winner_looser")
-    sides = (
-        lookup(outcomes.where(label != DRAW), entries.select(*ENTRY, "entry"), ["player_id", "tournament_id"])
-        .groupBy("match_id", "tournament_id", (label == WINNER).alias("won"), "entry")
-        .count()
-    )
-    side = F.struct("entry.deck", "count")
-    matches = sides.groupBy("match_id", "tournament_id").agg(
+    decided = lookup(outcomes.where(label != DRAW), entries.select(*ENTRY, "entry"), ["player_id", "tournament_id"])
+    sides = decided.groupBy(*_MATCH, (label == WINNER).alias("won"), "entry").count()
+    return sides.select(*_MATCH, "won", "entry.deck", "count")
+
+
+def _crowd_meetings(sides: DataFrame) -> DataFrame:
+    """Cut a crowd's sides into blocks and show each block all its opponents, so that many tasks share the pairs."""
+    sized = with_group_totals(sides, _MATCH, F.ceil(F.count("*") / _ARCHETYPES_PER_BLOCK).alias("blocks"))
+    own = sized.withColumn("block", F.pmod(F.xxhash64("deck"), "blocks")).withColumnRenamed("deck", "deck1")
+    keys, every_block = [*_MATCH, "won", "block"], F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    others = sized.select(*_MATCH, ~F.col("won"), every_block, "deck", "count").toDF(*keys, "deck2", "opponents")
+    times = F.col("count") * F.coalesce("opponents", F.lit(1))
+    paired = own.join(others.hint("shuffle_hash"), keys, "left")
+    return paired.select("tournament_id", "deck1", "deck2", "won", times.alias("times"))
+
+
+def _group_meetings(sides: DataFrame) -> DataFrame:
+    """Pair the few sides of an ordinary match within one row."""
+    side = F.struct("deck", "count")
+    matches = sides.groupBy(*_MATCH).agg(
         F.collect_list(F.when(F.col("won"), side)).alias("winners"),
         F.collect_list(F.when(~F.col("won"), side)).alias("losers"),
     )

@@ -37,6 +37,19 @@ def gather_matches(results: DataFrame, tournament_matches: DataFrame) -> Matches
     return Matches(seats_by_match(results).join(tournament_matches, "match_id", "left"), crowds)
 
 
+def has_crowds(documents: DataFrame) -> bool:
+    """Whether a match of any tournament document has so many results that it may be a crowd."""
+    return not documents.where(F.exists("matches", lambda match: F.size(match["match_results"]) > MAX_SEATS)).isEmpty()
+
+
+def seated_or_crowded(seated: DataFrame, with_crowds: bool) -> Matches:
+    """Matches whose seats are together already, as in a document. Only their crowds, if any, are taken apart."""
+    if not with_crowds:
+        return Matches(seated)
+    is_crowd = F.size("seats") > MAX_SEATS
+    return Matches(seated.where(~is_crowd), label_outcomes(Matches(seated.where(is_crowd))))
+
+
 def seats_by_match(results: DataFrame) -> DataFrame:
     """One row per ``match_id`` with its ``seats``."""
     seat = F.struct("player_id", "seat", "score")

@@ -44,7 +44,7 @@ def collect_tournaments(
     listed, landing_pages = listings.check_listings(list_pages), pairings.check_navigation(landing_pages)
     headers, standings, round_pages, borrowed = materialize_all(
         listings.new_tournaments(accepted(listed), finished),
-        players.check_standings(standings),
+        players.check_standings(standings, sites),
         pairings.check_pairings(round_pages),
         _by_owner(pairings.round_rows(accepted(landing_pages)).select("url"), finished, "left_semi"),
     )
@@ -82,7 +82,8 @@ def collect_from_cache(
     front_urls = F.array(urls.standings_url(tournament_id), urls.landing_url(tournament_id))
     front = headers.select(tournament_id, F.explode(front_urls).alias("url"))
     standings, landing_pages = scrape_cached(front, players.STANDINGS, pairings.NAVIGATION)
-    standings, landing_pages = materialize(players.check_standings(standings)), pairings.check_navigation(landing_pages)
+    standings = materialize(players.check_standings(standings, sites))
+    landing_pages = pairings.check_navigation(landing_pages)
 
     decklist_url = urls.decklist_url(tournament_id, F.col("player_id")).alias("url")
     linked = assembly.players_with_decklist(headers, standings).select(tournament_id, decklist_url)
@@ -133,7 +134,7 @@ def plan_crawl(
     wanted = assembly.wanted_urls(
         accepted(listings.check_pagination(page_numbers, sites)),
         listed,
-        assembly.players_with_decklist(unfinished, players.check_standings(standings)),
+        assembly.players_with_decklist(unfinished, players.check_standings(standings, sites)),
         pairings.round_rows(accepted(pairings.check_navigation(landing_pages))),
         sites,
     )

@@ -32,7 +32,7 @@ def _tournament_site(fetches: DataFrame, sites: Sites) -> dict[str, DataFrame]:
     return {
         "list": _lacking(listings.check_pagination(page_numbers, sites)),
         "listing": _lacking(list_pages.join(listed, "fetch_id", "left"), tournaments=F.col("tournaments").isNull()),
-        "standings": _lacking(players.check_standings(standings), players=F.size("players") == 0),
+        "standings": _lacking(players.check_standings(standings, sites), players=F.size("players") == 0),
         "decklist": _lacking(players.check_decklists(decklists, sites), cards=F.size("decklist") == 0),
         "navigation": _lacking(pairings.check_navigation(landing_pages), earlier_rounds=F.size("round_urls") == 1),
         "pairings": _lacking(pairings.check_pairings(round_pages), results=F.size(F.flatten("matches")) == 0),

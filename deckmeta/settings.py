@@ -21,6 +21,8 @@ class Sites:
     card_site: str = "https://cards.example"
     # Codes of the sets whose cards are collected, in the order in which they enter the catalog.
     collected_sets: tuple[str, ...] = ("A3a", "A3", "A2b", "A2a", "A2", "A1a", "A1", "P-A")
+    # Whether standings call a player "nul" by the name "_nul_". Pairings never do, so their results then find no deck.
+    escape_nul: bool = True
 
     @property
     def set_paths(self) -> list[str]:

@@ -62,7 +62,8 @@ def matchup_totals(output: Folder, flagged_cards: DataFrame) -> RunningTotal:
 
     def increments(documents: DataFrame) -> DataFrame:
         archetypes = decks.deck_archetypes(staging.stage_decklists(documents), flagged_cards)
-        return matchups.meetings(outcomes.Matches(staging.seated_matches(documents)), archetypes).drop("tournament_id")
+        matches = outcomes.seated_or_crowded(staging.seated_matches(documents), outcomes.has_crowds(documents))
+        return matchups.meetings(matches, archetypes).drop("tournament_id")
 
     schema = "deck1 STRING, deck2 STRING, total_match BIGINT, match_win BIGINT, match_loose BIGINT"
     return RunningTotal(KeyedTable(output, "matchup_totals", schema, ["deck1", "deck2"]), increments)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from deckmeta.analytics.circles import classes_that_met
+from deckmeta.operators import matchups
 from deckmeta.plans import collection
+from deckmeta.queries.warehouse import matchup_stats
 from deckmeta.sources import text_files
 from deckmeta.sources.scratch import RollingScratch, shared_folder
 from deckmeta.sources.tables import read_table
@@ -48,6 +50,11 @@ def test_no_join_key_holds_the_pairs_of_a_whole_crowd(spark):
     assert max(Counter(pair[:2] for pair in pairs).values()) < 40 * 40
 
 
+def test_matchups_of_a_crowd_that_is_cut_into_blocks(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(matchups, "_ARCHETYPES_PER_BLOCK", 1)
+    assert_same_rows(matchup_stats(spark, odd_tables.folder), odd_tables.sql("matchup_stats"))
+
+
 def test_a_loop_keeps_only_its_last_scratch_tables(spark):
     scratch = RollingScratch(keep=2)
     files = [scratch.write(spark.range(1, numPartitions=1)).inputFiles()[0] for _ in range(4)]
