@@ -35,6 +35,34 @@ def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
     return ordered.mapInArrow(lambda batches: map(function, chunks(batches)), schema)
 
 
+def deal_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Map chunks of rows to many narrow rows, and shuffle those by the hashes that ``function`` returns with them.
+
+    What a chunk sends to one partition travels as a single row of lists, which spares Spark's cost per shuffled row.
+    The result has the column ``partition``; a window that names it among its keys needs no further shuffle.
+
+    Rows are sorted within their partition first, so that a retried task cuts the same chunks and writes the same
+    output as the one that was lost.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fields = StructType.fromDDL(schema)
+
+    def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, narrow = function(chunk)
+        partition = ((hashes >> 24) % partitions).astype(np.min_scalar_type(partitions))
+        order = np.argsort(partition, kind="stable")
+        starts = np.flatnonzero(starts_run(partition[order]))
+        lists = [pa.ListArray.from_arrays(np.append(starts, len(order)), column) for column in narrow.take(order).columns]
+        return pa.record_batch([partition[order[starts]].astype(np.int32), *lists], ["partition", *narrow.column_names])
+
+    packed = ", ".join(["partition int", *(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)])
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    dealt = ordered.mapInArrow(lambda batches: map(deal, chunks(batches)), packed)
+    return dealt.repartitionById(partitions, "partition").select("partition", F.inline(F.arrays_zip(*fields.names)))
+
+
 def per_chunk(
     function: Callable[[pa.RecordBatch], pa.Array], schema: str, *columns: Column | str, limit: int = CHUNK_BYTES
 ) -> Column:

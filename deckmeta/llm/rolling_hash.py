@@ -7,6 +7,11 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+def scatter(numbers: np.ndarray) -> np.ndarray:
+    """Spread numbers that lie close together over the whole range of hashes."""
+    return numbers.astype(np.uint64) * np.uint64(_BASE)
+
+
 class RollingHash:
     """Hashes stretches of an array in constant time each, whatever their length.
 

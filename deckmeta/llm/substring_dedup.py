@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from deckmeta.llm.batches import map_chunks, merge_intervals, per_row, starts_run, without_intervals
+from deckmeta.llm.batches import deal_chunks, merge_intervals, per_row, starts_run, without_intervals
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_fields
-from deckmeta.llm.rolling_hash import RollingHash
+from deckmeta.llm.rolling_hash import RollingHash, scatter
 from deckmeta.llm.words import or_empty
 
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
@@ -37,51 +37,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
-    """For each ``doc_id``, the ``hashes`` of its windows that were counted in an earlier document.
-
-    Hashes cross the shuffle in one list per document and partition, without positions: eight bytes a window.
-    """
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = map_chunks(
+    """For each ``doc_id``, the ``hashes`` of its windows that were counted in an earlier document."""
+    windows = deal_chunks(
         documents.select(or_empty("text").cast("binary").alias("text"), "doc_id"),
-        partial(_deal_windows, RollingHash(), window, partitions),
-        "partition int, doc_id long, seen boolean, hashes array<long>",
+        partial(_hash_windows, RollingHash(), window),
+        "hash long, doc_id long, seen boolean",
     )
-    windows = lists.repartitionById(partitions, "partition").withColumn("hash", F.explode("hashes")).drop("hashes")
     earlier = F.rank().over(Window.partitionBy("hash", "partition").orderBy("doc_id")) - 1
     repeated = windows.withColumn("earlier", earlier).where(F.col("seen") | (F.col("earlier") > 0))
     return repeated.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
 
 
-def _deal_windows(rolling: RollingHash, window: int, partitions: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """Deal a chunk's windows to partitions by their hash.
+def _hash_windows(rolling: RollingHash, window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The distinct windows of each document of a chunk, and what to deal them by.
 
     Only the chunk's earliest document with a hash has to meet those of other chunks. The others are already ``seen``
     and are dealt by document instead, so a passage that a third of the corpus shares burdens no single task.
     """
-    ids = chunk["doc_id"].to_numpy()
-    by_id = np.argsort(ids)
-    per_document = [np.sort(_window_hashes(rolling, window, text)) for text in chunk["text"].take(by_id).to_pylist()]
+    per_document = [np.sort(_window_hashes(rolling, window, text)) for text in chunk["text"].to_pylist()]
     per_document = [hashes[starts_run(hashes)] for hashes in per_document]
-    hashes = np.concatenate(per_document)
-    row = np.repeat(by_id, [len(hashes) for hashes in per_document])
+    hashes, ids = np.concatenate(per_document), np.repeat(chunk["doc_id"].to_numpy(), list(map(len, per_document)))
 
     order = np.argsort(hashes)
-    hashes, row = hashes[order], row[order]
-    firsts = np.flatnonzero(starts_run(hashes))
-    earliest = np.repeat(np.minimum.reduceat(ids[row], firsts), np.diff(firsts, append=len(hashes)))
-    seen = ids[row] > earliest
-
-    scattered_ids = rolling.windows(ids.view(np.uint64), 1)
-    partition = ((np.where(seen, scattered_ids[row], hashes) >> 24) % partitions).astype(np.int32)
-    group = (row * partitions + partition) * 2 + seen
-    order = np.argsort(group)
-    starts = np.flatnonzero(starts_run(group[order]))
-    heads = order[starts]
-    lists = pa.ListArray.from_arrays(np.append(starts, len(order)), hashes[order].view(np.int64))
-    return pa.record_batch(
-        {"partition": partition[heads], "doc_id": ids[row[heads]], "seen": seen[heads], "hashes": lists}
-    )
+    firsts = np.flatnonzero(starts_run(hashes[order]))
+    earliest = np.empty_like(ids)
+    earliest[order] = np.repeat(np.minimum.reduceat(ids[order], firsts), np.diff(firsts, append=len(ids)))
+    seen = ids > earliest
+    windows = pa.record_batch({"hash": hashes.view(np.int64), "doc_id": ids, "seen": seen})
+    return np.where(seen, scatter(ids), hashes), windows
 
 
 def _window_hashes(rolling: RollingHash, window: int, text: bytes) -> np.ndarray:
