@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. Library functions work with any session and never reconfigure it."""
+"""The Spark session used by the command line. Library functions work with any session and leave it as it was."""
 
 from collections.abc import Mapping
 
