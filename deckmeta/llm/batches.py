@@ -25,16 +25,6 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch.slice(start, stop - start)
 
 
-def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Map chunks of rows to other rows, for functions that pre-aggregate what a chunk holds.
-
-    Rows are sorted within their partition first, so that a retried task cuts the same chunks and writes the same
-    output as the one that was lost.
-    """
-    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    return ordered.mapInArrow(lambda batches: map(function, chunks(batches)), schema)
-
-
 def deal_chunks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.llm.batches import map_chunks, per_chunk, per_row
+from deckmeta.llm.batches import per_chunk, per_row
 from deckmeta.llm.edit_distance import banded_distance, code_points
 from deckmeta.llm.frames import pick, settle, with_fields
 from deckmeta.llm.rolling_hash import RollingHash
-from deckmeta.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
+from deckmeta.llm.shared_keys import shared_keys
+from deckmeta.operators.relational import lookup
 
 # Arbitrary weights for sixteen classes of characters, small enough for their sum over any line to fit a long.
 _CLASS_WEIGHTS = np.random.default_rng(0).integers(1, 2**31, 16)
@@ -33,10 +34,10 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 409
     if not 0 <= max_edits <= 4:
         raise ValueError("Between 0 and 4 edits are supported.")
     texts = pick(lines, line="string").dropna().withColumn("line_hash", F.xxhash64("line"))
-    keyed = map_chunks(texts, partial(_keys, RollingHash(), max_edits), f"{KEY_COLUMNS}, line_hash long, indexed boolean")
-    shared = settle(with_shared_key(keyed, owner="line_hash").distinct())
+    keys_of = partial(_keys, RollingHash(), max_edits)
+    shared = settle(shared_keys(texts, keys_of, "key long, line_hash long, indexed boolean", "line_hash").distinct())
 
-    suspects = texts.join(shared, "line_hash", "left_semi").distinct()
+    suspects = lookup(texts, shared, ["line_hash"], "left_semi").distinct()
     suspects = settle(with_fields(suspects, per_chunk(partial(_sketch, RollingHash()), "parity long, bag long", "line")))
     entries = settle(shared.join(suspects.drop("line"), "line_hash"))
 
@@ -76,7 +77,7 @@ def _keys(rolling: RollingHash, max_edits: int, chunk: pa.RecordBatch) -> pa.Rec
     slots = (indexed_length * (max_edits + 1) + segment)[possible].astype(np.uint64)
     return pa.record_batch(
         {
-            **key_columns(hashes + slots),
+            "key": (hashes + slots).view(np.int64),
             "line_hash": chunk["line_hash"].take(line[possible]),
             "indexed": ((surplus == 0) & (shift == 0))[possible],
         }

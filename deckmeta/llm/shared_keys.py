@@ -5,28 +5,39 @@ per chunk, however frequent the key. Nothing is missed: first rows meet each oth
 that they are not alone.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckmeta.llm.batches import starts_run
+from deckmeta.llm.batches import deal_chunks, starts_run
+from deckmeta.llm.rolling_hash import scatter
+
+ChunkFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
+
+
+def shared_keys(rows: DataFrame, keys_of: ChunkFunction, schema: str, owner: str | None = None) -> DataFrame:
+    """Map chunks of rows to rows with a hash in ``key``, and keep those whose key occurs again.
 
-KEY_COLUMNS = "key long, nth int, repeats boolean"
+    With ``owner``, a key is let go if all that it has in other chunks is copies from the same owner.
+    """
+    keyed = deal_chunks(rows, partial(_number, keys_of), f"{schema}, nth int, repeats boolean")
+    group = Window.partitionBy("key", "nth", "partition")
+    elsewhere = F.min(owner).over(group) != F.max(owner).over(group) if owner else F.count("*").over(group) > 1
+    return keyed.withColumn("repeats", F.col("repeats") | elsewhere).where("repeats").drop("nth", "repeats", "partition")
 
 
-def key_columns(keys: np.ndarray) -> dict[str, np.ndarray]:
-    """The ``KEY_COLUMNS`` of a chunk: each key, its number among the chunk's equal keys, and whether it has any."""
+def _number(keys_of: ChunkFunction, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Add each row's number among the chunk's rows with its key, and whether there are others."""
+    keyed = keys_of(chunk)
+    keys = keyed["key"].to_numpy()
     order = np.argsort(keys)
     firsts = np.flatnonzero(starts_run(keys[order]))
     sizes = np.diff(firsts, append=len(keys))
     nth, repeats = np.empty(len(keys), np.int32), np.empty(len(keys), bool)
     nth[order] = np.arange(len(keys)) - np.repeat(firsts, sizes)
     repeats[order] = np.repeat(sizes > 1, sizes)
-    return {"key": keys.view(np.int64), "nth": nth, "repeats": repeats}
-
-
-def with_shared_key(rows: DataFrame, owner: str | None = None) -> DataFrame:
-    """Keep the rows whose key occurs again. With ``owner``, a key that only follows one owner's copies is let go."""
-    group = Window.partitionBy("key", "nth")
-    elsewhere = F.min(owner).over(group) != F.max(owner).over(group) if owner else F.count("*").over(group) > 1
-    return rows.withColumn("repeats", F.col("repeats") | elsewhere).where("repeats").drop("nth", "repeats")
+    return scatter(keys + nth), keyed.append_column("nth", pa.array(nth)).append_column("repeats", pa.array(repeats))

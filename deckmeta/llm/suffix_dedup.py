@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from deckmeta.functions.arrays import bind
-from deckmeta.llm.batches import map_chunks, merge_intervals, per_row, starts_run, without_intervals
+from deckmeta.llm.batches import merge_intervals, per_row, starts_run, without_intervals
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_fields
 from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.run_index import RunIndex
-from deckmeta.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
+from deckmeta.llm.shared_keys import shared_keys
 from deckmeta.llm.words import or_empty
 
 _PASSAGE = ["anchor", "content"]
@@ -47,12 +47,12 @@ def remove_long_repeats(docs: DataFrame, min_length: int = 200, block_bytes: int
         raise ValueError("A repeat must be at least one byte long.")
     documents = open_documents(docs)
     text_bytes = or_empty("text").cast("binary")
-    anchored = map_chunks(
+    anchored = shared_keys(
         documents.select(text_bytes.alias("text"), "doc_key"),
         partial(_cut_passages, RollingHash(), min_length),
-        f"{KEY_COLUMNS}, content long, doc_key struct<id long, text_hash long>, start int, size int",
+        "key long, content long, doc_key struct<id long, text_hash long>, start int, size int",
     )
-    places = settle(with_shared_key(anchored).withColumnRenamed("key", "anchor"))
+    places = settle(anchored.withColumnRenamed("key", "anchor"))
     passages = settle(_distinct_passages(places, documents, text_bytes))
     matches = settle(_long_matches(passages, min_length, block_bytes))
 
@@ -77,7 +77,7 @@ def _cut_passages(rolling: RollingHash, min_length: int, chunk: pa.RecordBatch)
             contents += [xxh3_64_intdigest(tile[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
     return pa.record_batch(
         {
-            **key_columns(np.array(anchors, np.uint64)),
+            "key": np.array(anchors, np.uint64).view(np.int64),
             "content": np.array(contents, np.uint64).view(np.int64),
             "doc_key": chunk["doc_key"].take(np.array(rows, np.int64)),
             "start": np.array(starts, np.int32),
