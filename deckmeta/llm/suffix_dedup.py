@@ -131,22 +131,23 @@ def _long_matches(passages: DataFrame, min_length: int, block_bytes: int) -> Dat
 
 
 def _match_block(block: pa.Table, min_length: int) -> pa.Table:
-    """Index a block and mark where the matching statistics reach ``min_length``."""
-    index = RunIndex(block["bytes"].to_pylist())
-    copied = block["copies"].to_numpy() > 1
-    longest = index.matching_statistics(np.flatnonzero(~copied))
-    # A passage that stands for several copies matches the others up to its end, so it need not be streamed.
-    passage_at = np.repeat(np.arange(len(block)), index.lengths + 1)
-    longest = np.where(copied[passage_at], index.ends[passage_at] - np.arange(len(longest)), longest)
-
-    edges = np.flatnonzero(np.diff(longest >= min_length, prepend=False))
-    passage = passage_at[edges[::2]]
-    origin = (index.ends - index.lengths)[passage]
-    starts, ends = edges[::2] - origin, edges[1::2] - 1 + min_length - origin
-    matches = block.select(_PASSAGE).take(passage)
-    return matches.append_column("match_start", [starts.astype(np.int32)]).append_column(
-        "match_end", [ends.astype(np.int32)]
-    )
+    """Index a block and mark where the matching statistics reach ``min_length``.
+
+    A passage that stands for several copies matches the others from end to end, so it is not streamed. It is indexed
+    if a passage that is streamed has its anchor.
+    """
+    anchors, sizes, copied = block["anchor"].to_numpy(), block["size"].to_numpy(), block["copies"].to_numpy() > 1
+    matches = [(np.flatnonzero(copied), np.zeros(copied.sum()), sizes[copied])]
+    if not copied.all():
+        indexed = np.flatnonzero(np.isin(anchors, anchors[~copied]))
+        index = RunIndex(block["bytes"].take(indexed).to_pylist())
+        is_long = index.matching_statistics(np.flatnonzero(~copied[indexed])) >= min_length
+        firsts, beyond = np.flatnonzero(np.diff(is_long, prepend=False)).reshape(-1, 2).T
+        text = np.searchsorted(index.ends, firsts)
+        origin = (index.ends - index.lengths)[text]
+        matches.append((indexed[text], firsts - origin, beyond - 1 + min_length - origin))
+    rows, starts, ends = (np.concatenate(column).astype(np.int32) for column in zip(*matches))
+    return block.select(_PASSAGE).take(rows).append_column("match_start", [starts]).append_column("match_end", [ends])
 
 
 def _match_windows(passages: DataFrame, min_length: int) -> DataFrame:
