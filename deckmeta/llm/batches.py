@@ -44,7 +44,8 @@ def deal_chunks(
         partition = ((hashes >> 24) % partitions).astype(np.min_scalar_type(partitions))
         order = np.argsort(partition, kind="stable")
         starts = np.flatnonzero(starts_run(partition[order]))
-        lists = [pa.ListArray.from_arrays(np.append(starts, len(order)), column) for column in narrow.take(order).columns]
+        offsets = np.append(starts, len(order))
+        lists = [pa.ListArray.from_arrays(offsets, column.take(order)) for column in narrow.columns]
         return pa.record_batch([partition[order[starts]].astype(np.int32), *lists], ["partition", *narrow.column_names])
 
     packed = ", ".join(["partition int", *(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)])

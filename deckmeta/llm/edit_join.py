@@ -37,8 +37,9 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 409
     keys_of = partial(_keys, RollingHash(), max_edits)
     shared = settle(shared_keys(texts, keys_of, "key long, line_hash long, indexed boolean", "line_hash").distinct())
 
-    suspects = lookup(texts, shared, ["line_hash"], "left_semi").distinct()
-    suspects = settle(with_fields(suspects, per_chunk(partial(_sketch, RollingHash()), "parity long, bag long", "line")))
+    # Most lines share no key with another, and their text is needed no further.
+    sketch = per_chunk(partial(_sketch, RollingHash()), "parity long, bag long", "line")
+    suspects = settle(with_fields(lookup(texts, shared, ["line_hash"], "left_semi").distinct(), sketch))
     entries = settle(shared.join(suspects.drop("line"), "line_hash"))
 
     pairs = _candidate_pairs(entries, max_edits, max_key_lines)

@@ -26,7 +26,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_length:
     pairs = similar_lines(lines.where(F.length("line") >= min_fuzzy_length), max_edits)
     links = settle(pairs.select(*(fingerprint(F.col(f"line_{side}")).alias(side) for side in "ab")))
 
-    places = settle(lines.select(fingerprint(F.col("line")).alias("line"), F.struct("doc_key", "number").alias("place")))
+    places = settle(lines.select(fingerprint(F.col("line")), F.struct("doc_key", "number")).toDF("line", "place"))
     repeats = _later_copies(places).union(_later_variants(places, links))
     removals = repeats.groupBy(F.col("place.doc_key").alias("doc_key")).agg(
         F.sort_array(F.collect_set("place.number")).alias("numbers")

@@ -85,14 +85,14 @@ def scan_secrets(
     tentative = F.lit([detector.tentative for detector in detectors])[F.col("detector")]
     finding = F.struct("start", "detector", "end", "verdict", "n_owners", "n_repositories")
     reported = judged.where(~tentative | (F.col("verdict") == "live"))
-    findings = reported.groupBy("doc_key").agg(F.sort_array(F.collect_set(finding)).alias("findings"))
+    findings = settle(reported.groupBy("doc_key").agg(F.sort_array(F.collect_set(finding)).alias("findings")))
 
     kinds = F.lit([detector.kind for detector in detectors])
     secrets = F.transform(
         F.coalesce("findings", F.array()),
         lambda found: found.withField("kind", kinds[found["detector"]]).dropFields("detector"),
     )
-    return close_documents(documents.join(settle(findings), "doc_key", "left").withColumn("secrets", secrets), "secrets")
+    return close_documents(documents.join(findings, "doc_key", "left").withColumn("secrets", secrets), "secrets")
 
 
 def _candidates(documents: DataFrame, owner: Column, repository: Column, detectors: Sequence[Detector]) -> DataFrame:

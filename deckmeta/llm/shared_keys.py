@@ -27,7 +27,8 @@ def shared_keys(rows: DataFrame, keys_of: ChunkFunction, schema: str, owner: str
     keyed = deal_chunks(rows, partial(_number, keys_of), f"{schema}, nth int, repeats boolean")
     group = Window.partitionBy("key", "nth", "partition")
     elsewhere = F.min(owner).over(group) != F.max(owner).over(group) if owner else F.count("*").over(group) > 1
-    return keyed.withColumn("repeats", F.col("repeats") | elsewhere).where("repeats").drop("nth", "repeats", "partition")
+    shared = keyed.withColumn("repeats", F.col("repeats") | elsewhere).where("repeats")
+    return shared.drop("nth", "repeats", "partition")
 
 
 def _number(keys_of: ChunkFunction, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:

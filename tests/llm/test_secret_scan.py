@@ -31,8 +31,8 @@ def scan(spark, rows, **limits):
 def test_spans_agree_with_plain_python(spark):
     bits = ["Token", "api_key", "PASSWD", "=", ": ", "'", " ", "\n", "🙂", "é", "0f1e2d3c", "AKIA", "Q7ZX2M4", "/"]
     texts = ["".join(random.Random(seed).choices(bits + ["0f1e2d3c", "secret="], k=300)) for seed in range(40)]
-    texts += ["token=token= abcdefghijkl", "token=abcdefghijk", "a" * 15, "a" * 16, "AKIA" + "Z" * 13, "AKIA" + "Z" * 14]
-    texts += ["f" * 200_000, "0123456789abcdef " * 5000]
+    texts += ["token=token= abcdefghijkl", "token=abcdefghijk", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14]
+    texts += ["a" * 15, "a" * 16, "f" * 200_000, "0123456789abcdef " * 5000]
     found = scan(spark, [(*row, None, None) for row in [*enumerate(texts), (0, texts[0]), (0, texts[1]), *ODD_ROWS]])
     assert {one.kind for row in found for one in row.secrets} >= set(PATTERNS)
     for row in found:
@@ -46,7 +46,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(20 + number, forked, f"team {number % 2}", f"project {number}") for number in range(4)]
     rows += [(30, "password=your_password_123", "team 0", None), (31, own, "team 0", None)]
     found = {row.doc_id: row.secrets[0] for row in scan(spark, rows, max_repositories=3)}
-    summary = [(found[doc_id].verdict, found[doc_id].n_owners, found[doc_id].n_repositories) for doc_id in (0, 10, 20, 30)]
+    summary = [(one.verdict, one.n_owners, one.n_repositories) for one in map(found.get, (0, 10, 20, 30))]
     assert summary == [("example", 3, 3), ("live", 1, 6), ("example", 2, 4), ("doubtful", 1, 1)]
 
 

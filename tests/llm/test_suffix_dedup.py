@@ -59,5 +59,6 @@ def test_agrees_with_brute_force_for_any_block_size(spark, length, block_bytes):
 
 def test_query_agrees_with_brute_force(spark, corpus):
     rows = read_corpus_table(spark, corpus, "documents").select("doc_id", "text").collect()
-    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in plain_cuts(rows, 200)]
+    cuts = plain_cuts(rows, 200)
+    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in cuts]
     assert in_any_order(long_repeats(spark, corpus).collect()) == in_any_order(expected)
