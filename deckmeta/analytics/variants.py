@@ -78,7 +78,7 @@ def nearest_decklists(
 def _with_ids(distinct: DataFrame) -> DataFrame:
     """Add an ``id``, fixed by writing it out, and spread the rows, each of which is about to become many."""
     spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, "fingerprint.low")
-    return materialize(spread.withColumn("id", F.monotonically_increasing_id()))
+    return materialize(spread.sortWithinPartitions("fingerprint").withColumn("id", F.monotonically_increasing_id()))
 
 
 def _xor(hashes: Column) -> Column:
