@@ -2,7 +2,7 @@
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.extract.fields import HREFS, PIECES, POSITION, TEXT, attribute, every, first, record
@@ -12,7 +12,7 @@ from deckmeta.functions.arrays import any_of, first_where
 from deckmeta.functions.text import one_line, or_empty, strip, strip_label
 from deckmeta.operators.checked import accepted, first_fault
 from deckmeta.operators.fetches import FETCH_COLUMNS, newest_per_url
-from deckmeta.operators.relational import first_per_key, lookup, running_offsets, stack
+from deckmeta.operators.relational import first_per_key, lookup, stack
 from deckmeta.schemas import CARD_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites
 
@@ -118,11 +118,13 @@ def check_linked_cards(links: DataFrame, card_pages: DataFrame) -> DataFrame:
 
 
 def catalog_records(linked_cards: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Turn accepted links into card records, numbered from 0 by set and then by link."""
-    order = ["set_pos", "link_pos"]
-    positions = running_offsets(linked_cards, order, F.lit(1)).withColumnRenamed("offset", "record_pos")
+    """Turn accepted links into card records, numbered from 0 by set and then by link.
+
+    The window sees only the links of the collected sets' pages, each of which was a single row.
+    """
+    position = F.row_number().over(Window.orderBy("set_pos", "link_pos")).cast("long") - 1
     records = linked_cards.withColumn("full_url", F.concat(F.lit(sites.card_site), "card_url"))
-    return records.join(positions, order).select("record_pos", *CARD_FIELDS)
+    return records.select(position.alias("record_pos"), *CARD_FIELDS)
 
 
 def card_counts(links: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta import schemas
@@ -19,7 +19,7 @@ from deckmeta.settings import DEFAULT_SITES, Sites
 from deckmeta.sources import json_files, page_cache
 from deckmeta.sources.folder import Folder, run_together
 from deckmeta.sources.quarantine import quarantine, screen
-from deckmeta.sources.scratch import materialize, materialize_all
+from deckmeta.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -42,14 +42,17 @@ def collect_tournaments(
     scraped = scrape_kinds(_by_owner(fetches, finished, "left_anti"), *kinds)
     list_pages, standings, decklists, landing_pages, round_pages = scraped
     listed, landing_pages = listings.check_listings(list_pages), pairings.check_navigation(landing_pages)
-    headers, standings, round_pages, borrowed = materialize_all(
-        listings.new_tournaments(accepted(listed), finished),
-        players.check_standings(standings, sites),
-        pairings.check_pairings(round_pages),
-        _by_owner(pairings.round_rows(accepted(landing_pages)).select("url"), finished, "left_semi"),
+    # A new tournament's navigation may lead to the pages of another one, which may be finished.
+    foreign = pairings.round_rows(accepted(landing_pages)).where(~_lies_under(F.col("tournament_id"))).select("url")
+    headers, standings, round_pages, all_rounds_are_own = run_together(
+        output.spark,
+        partial(materialize, listings.new_tournaments(accepted(listed), finished)),
+        partial(materialize, players.check_standings(standings, sites)),
+        partial(materialize, pairings.check_pairings(round_pages)),
+        foreign.isEmpty,
     )
-    # A new tournament's navigation may lead to the pages of a finished one.
-    if not borrowed.isEmpty():
+    if not all_rounds_are_own:
+        borrowed = materialize(_by_owner(foreign, finished, "left_semi"))
         borrowed_pages = scrape_kind(fetches.join(borrowed, "url", "left_semi"), pairings.PAIRINGS)
         round_pages = round_pages.unionByName(materialize(pairings.check_pairings(borrowed_pages)))
     rounds = pairings.check_rounds(landing_pages, round_pages)
@@ -198,8 +201,11 @@ def _finished(output: Folder, collected: DataFrame | None) -> DataFrame:
 
 def _by_owner(pages: DataFrame, tournaments: DataFrame, how: str) -> DataFrame:
     """Semi-join or anti-join pages to the tournaments that their ``url`` lies under."""
-    folder = F.concat(F.lit("/tournament/"), "tournament_id")
-    return pages.join(tournaments, F.substring_index("url", "/", 3) == folder, how)
+    return pages.join(tournaments, _lies_under(F.col("tournament_id")), how)
+
+
+def _lies_under(tournament_id: Column) -> Column:
+    return F.substring_index("url", "/", 3) == F.concat(F.lit("/tournament/"), tournament_id)
 
 
 def _publish_tournaments(assembled: DataFrame, listed: DataFrame, output: Folder, strict: bool) -> DataFrame:
