@@ -42,8 +42,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row of each component of ``group_near_duplicates``: one with the smallest id."""
     documents = open_documents(docs)
     leaders = _members(documents, shingle_words, max_distance).where(F.col("doc_key") == F.col("leader"))
-    kept = documents.join(leaders.select("doc_key"), "doc_key")
-    return close_documents(first_per_key(kept, ["doc_key"], F.col("carried").cast("string")))
+    # With keys of exactly one type, the join reuses the shuffle that removes repeated rows.
+    keyed = documents.withColumn("doc_key", F.col("doc_key").cast(leaders.schema["doc_key"].dataType))
+    distinct = first_per_key(keyed, ["doc_key"], F.col("carried").cast("string"))
+    return close_documents(distinct.join(leaders.select("doc_key"), "doc_key"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 1 << 14) -> DataFrame:
