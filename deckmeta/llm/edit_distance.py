@@ -1,11 +1,18 @@
 """Bit-parallel edit distances, counted in code points.
 
-Both functions keep a column of the distance table as two bit vectors: the rows in which the distance ``rises`` by one
+All of them keep a column of the distance table as two bit vectors: the rows in which the distance ``rises`` by one
 from the row above, and those in which it ``falls`` (Myers 1999; Hyyrö 2003 for the band).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from deckmeta.llm.batches import ranges
+
+# For fewer pairs than this, a step on arrays takes longer than one on each pair's own integers.
+_FEWEST_SIDE_BY_SIDE = 64
+
 
 def code_points(text: str) -> np.ndarray:
     """The code points of a text as an array."""
@@ -27,15 +34,58 @@ def banded_distance(one: str, other: str, limit: int) -> int | None:
     matches = sum((rows[bit : bit + len(shorter)] == shorter).astype(np.int64) << bit for bit in range(width))
     rises, falls = band >> limit << limit, 0
     for equal in matches.tolist():
-        unchanged = (((equal & rises) + rises ^ rises) | equal | falls) & band
+        unchanged, rises, falls = _next_column(equal, rises, falls, band)
         distance += not unchanged & last_diagonal
         if distance > limit:
             return None
-        grows, shrinks = falls | ~(unchanged | rises), unchanged & rises
-        rises, falls = (shrinks | ~(unchanged >> 1 | grows)) & band, unchanged >> 1 & grows
     return distance
 
 
+def banded_distances(ones: Sequence[str], others: Sequence[str], limit: int) -> np.ndarray:
+    """``banded_distance`` of many pairs side by side, with ``limit + 1`` for None. The limit may be up to 30."""
+    texts = [*ones, *others]
+    symbols, lengths = code_points("".join(texts)), np.fromiter(map(len, texts), np.int64)
+    shorter_first = np.argsort(lengths.reshape(2, -1), axis=0) * len(ones) + np.arange(len(ones))
+    starts, lengths = (np.cumsum(lengths) - lengths)[shorter_first], lengths[shorter_first]
+    front = _agreeing(symbols, starts, lengths[0], direction=1)
+    back = _agreeing(symbols, starts + lengths - 1, lengths[0] - front, direction=-1)
+    starts, (shorter, longer) = starts + front, lengths - front - back
+
+    distances, diagonals = longer - shorter, np.arange(2 * limit + 1)
+    band, column = 2 ** len(diagonals) - 1, 0
+    pairs = np.flatnonzero((distances <= limit) & (shorter > 0))
+    rises, falls = np.full(len(pairs), band >> limit << limit), np.zeros(len(pairs), np.int64)
+    while len(pairs) >= _FEWEST_SIDE_BY_SIDE:
+        rows = (column - limit + diagonals)[:, None]
+        equal = symbols.take(starts[1, pairs] + rows, mode="clip") == symbols[starts[0, pairs] + column]
+        equal &= (rows >= 0) & (rows < longer[pairs])
+        unchanged, rises, falls = _next_column((equal << diagonals[:, None]).sum(axis=0), rises, falls, band)
+        distances[pairs] += ~unchanged >> limit + longer[pairs] - shorter[pairs] & 1
+        column += 1
+        undecided = (distances[pairs] <= limit) & (shorter[pairs] > column)
+        pairs, rises, falls = pairs[undecided], rises[undecided], falls[undecided]
+    for pair in pairs:
+        distance = banded_distance(ones[pair], others[pair], limit)
+        distances[pair] = limit + 1 if distance is None else distance
+    return np.minimum(distances, limit + 1)
+
+
+def _next_column(equal, rises, falls, band: int) -> tuple:
+    """Move a band one column on, in integers or in arrays of them. Also return the diagonals that did not grow."""
+    unchanged = (((equal & rises) + rises ^ rises) | equal | falls) & band
+    grows, shrinks = falls | ~(unchanged | rises), unchanged & rises
+    return unchanged, (shrinks | ~(unchanged >> 1 | grows)) & band, unchanged >> 1 & grows
+
+
+def _agreeing(symbols: np.ndarray, starts: np.ndarray, most: np.ndarray, direction: int) -> np.ndarray:
+    """How many symbols agree from each pair of ``starts`` on, up to ``most``."""
+    pairs, steps = np.repeat(np.arange(len(most)), most), ranges(np.zeros_like(most), most)
+    one, other = (symbols[side[pairs] + direction * steps] for side in starts)
+    counts, differing = most.copy(), one != other
+    np.minimum.at(counts, pairs[differing], steps[differing])
+    return counts
+
+
 def _without_common_ends(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in ("front", "back"):
         common = np.append(shorter != longer[: len(shorter)], True).argmax()

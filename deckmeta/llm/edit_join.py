@@ -14,15 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.llm.batches import per_chunk, per_row
-from deckmeta.llm.edit_distance import banded_distance, code_points
+from deckmeta.llm.batches import per_chunk
+from deckmeta.llm.edit_distance import banded_distances, code_points
 from deckmeta.llm.frames import pick, settle, with_fields
 from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.shared_keys import shared_keys
-from deckmeta.operators.relational import lookup
+from deckmeta.operators.relational import lookup, stack
 
 # Arbitrary weights for sixteen classes of characters, small enough for their sum over any line to fit a long.
 _CLASS_WEIGHTS = np.random.default_rng(0).integers(1, 2**31, 16)
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
 def similar_lines(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 4096) -> DataFrame:
@@ -31,23 +32,56 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 409
     Lines may repeat, and nulls are ignored. A key that more than ``max_key_lines`` lines share is split further, which
     loses no pair.
     """
+    suspects, entries = _index(pick(lines, line="string").withColumn("place", F.xxhash64("line")), max_edits)
+    split = _split_by_bags(entries, max_edits, max_key_lines)
+    pairs = _verified(_candidates(split, split, max_edits), suspects, max_edits)
+    both = "line", "earlier_line"
+    return pairs.select(F.least(*both).alias("line_a"), F.greatest(*both).alias("line_b"), "edits")
+
+
+def later_variants(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 4096, growth: int = 16) -> DataFrame:
+    """The first ``place`` of each ``line`` that is within ``max_edits`` of a different line with an earlier place.
+
+    One such line is proof enough, so pairs are not listed. The lines under each key are drawn in passes, ``growth``
+    times as many in each, and meet only the lines that still lack a proof. Lines from one template, most of which
+    resemble many others, are thus settled by a few comparisons each. The last pass draws all that are left, so
+    neither ``growth`` nor ``max_key_lines`` has an effect on the result.
+    """
+    if growth < 2:
+        raise ValueError("Each pass must draw at least twice as many lines as the one before.")
+    suspects, entries = _index(lines.select("line", "place"), max_edits)
+    largest_key = entries.agg(F.max("key_lines")).first()[0] or 0
+    lot = F.pmod(F.xxhash64("key", "line_hash"), F.col("key_lines"))
+    unproven, proven, drawn = entries, [], 0
+    while True:
+        reach = max(drawn, 1) * growth
+        witnesses = entries.where(lot.between(drawn, reach - 1))
+        if reach <= max_key_lines:
+            sides = _split_evenly(unproven, witnesses, max_key_lines)
+        else:
+            sides = [_split_by_bags(side, max_edits, max_key_lines) for side in (unproven, witnesses)]
+        pairs = _verified(_candidates(*sides, max_edits), suspects, max_edits)
+        proven.append(settle(pairs.select("line_hash", "place").distinct()))
+        if reach >= largest_key:
+            return stack(proven).select("place")
+        unproven, drawn = unproven.where(F.col("key_lines") > reach).join(proven[-1], "line_hash", "left_anti"), reach
+
+
+def _index(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines that share a key with another, each with its first ``place``, and their entries by key."""
     if not 0 <= max_edits <= 4:
         raise ValueError("Between 0 and 4 edits are supported.")
-    texts = pick(lines, line="string").dropna().withColumn("line_hash", F.xxhash64("line"))
-    keys_of = partial(_keys, RollingHash(), max_edits)
-    shared = settle(shared_keys(texts, keys_of, "key long, line_hash long, indexed boolean", "line_hash").distinct())
+    texts = lines.dropna(subset="line").withColumn("line_hash", F.xxhash64("line"))
+    keys_of, schema = partial(_keys, RollingHash(), max_edits), "key long, line_hash long, indexed boolean"
+    shared = settle(shared_keys(texts.select("line", "line_hash"), keys_of, schema, "line_hash").distinct())
+    sizes = shared.groupBy("key").agg(F.count("*").alias("key_lines"), F.bool_or("indexed").alias("hit"))
+    hits = settle(lookup(shared, sizes.where(F.col("hit") & (F.col("key_lines") > 1)).drop("hit"), ["key"]))
 
     # Most lines share no key with another, and their text is needed no further.
+    firsts = lookup(texts, hits.select("line_hash"), ["line_hash"], "left_semi").groupBy("line", "line_hash")
     sketch = per_chunk(partial(_sketch, RollingHash()), "parity long, bag long", "line")
-    suspects = settle(with_fields(lookup(texts, shared, ["line_hash"], "left_semi").distinct(), sketch))
-    entries = settle(shared.join(suspects.drop("line"), "line_hash"))
-
-    pairs = _candidate_pairs(entries, max_edits, max_key_lines)
-    for side in "ab":
-        pairs = pairs.join(suspects.select(F.col("line_hash").alias(side), F.col("line").alias(f"line_{side}")), side)
-    ordered = pairs.select(F.least("line_a", "line_b").alias("line_a"), F.greatest("line_a", "line_b").alias("line_b"))
-    edits = per_row(lambda one, other: (banded_distance(one, other, max_edits),), "edits int", "line_a", "line_b")
-    return with_fields(ordered, edits).where(F.col("edits").isNotNull())
+    suspects = settle(with_fields(firsts.agg(F.min("place").alias("place")), sketch))
+    return suspects, settle(hits.join(suspects.drop("line"), "line_hash"))
 
 
 def _keys(rolling: RollingHash, max_edits: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -100,20 +134,46 @@ def _sketch(rolling: RollingHash, chunk: pa.RecordBatch) -> pa.Array:
     return pa.StructArray.from_arrays([parity.view(np.int64), weights[ends] - weights[starts]], ["parity", "bag"])
 
 
-def _candidate_pairs(entries: DataFrame, max_edits: int, max_key_lines: int) -> DataFrame:
-    """Probe the index, and return the hashes ``a`` < ``b`` of the lines that need verifying.
+def _split_evenly(many: DataFrame, few: DataFrame, max_key_lines: int) -> list[DataFrame]:
+    """Deal the ``many`` entries of each key into parts of ``max_key_lines``, and copy the ``few`` to every part.
+
+    Their join is far larger than its inputs, so the number of tasks is fixed before Spark can lower it to suit those.
+    """
+    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.col("key_lines") / max_key_lines)
+    dealt = many.withColumn("part", F.pmod("line_hash", parts)).repartition(tasks, "key", "part")
+    return [dealt, few.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))]
+
+
+def _split_by_bags(entries: DataFrame, max_edits: int, max_key_lines: int) -> DataFrame:
+    """Give entries a ``part`` of their key, such that close lines share one.
 
     Close lines become the same bag of characters when each gives up at most ``max_edits`` of them. So under a crowded
     key, a line is filed under every bag that it could be left with, and only meets lines that could be left with it.
     """
-    crowded = settle(entries.groupBy("key").count().where(F.col("count") > max_key_lines))
     losses = [sum(lost) for lost in combinations_with_replacement([0, *_CLASS_WEIGHTS.tolist()], max_edits)]
     remainders = F.transform(F.lit(np.array(losses)), lambda loss: F.col("bag") - loss)
-    split = entries.join(crowded, "key", "left").withColumn(
-        "part", F.explode(F.when(F.col("count").isNotNull(), remainders).otherwise(F.array(F.lit(0))))
-    )
-    probe, index = split.alias("probe"), split.where("indexed").alias("index")
-    close = F.bit_count(F.col("probe.parity").bitwiseXOR(F.col("index.parity"))) <= 4 * max_edits
-    hashes = F.col("probe.line_hash"), F.col("index.line_hash")
-    hits = probe.join(index, ["key", "part"]).where(close & (hashes[0] != hashes[1]))
-    return hits.select(F.least(*hashes).alias("a"), F.greatest(*hashes).alias("b")).distinct()
+    crowded = F.col("key_lines") > max_key_lines
+    return entries.withColumn("part", F.explode(F.when(crowded, remainders).otherwise(F.array(F.lit(0)))))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:
+    """The ``line_hash`` and ``earlier_hash`` of entries that meet in a part of a key, at least one of them indexed."""
+    this, that = later.alias("this"), earlier.alias("that")
+    probed = F.col("this.indexed") | F.col("that.indexed")
+    close = F.bit_count(F.col("this.parity").bitwiseXOR(F.col("that.parity"))) <= 4 * max_edits
+    hits = this.join(that, ["key", "part"]).where(probed & close & (F.col("that.place") < F.col("this.place")))
+    return hits.select("this.line_hash", F.col("that.line_hash").alias("earlier_hash")).distinct()
+
+
+def _verified(candidates: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The candidates whose ``line`` and ``earlier_line`` are close, with their ``edits`` and the later ``place``."""
+    earlier = suspects.select(F.col("line_hash").alias("earlier_hash"), F.col("line").alias("earlier_line"))
+    pairs = candidates.join(earlier, "earlier_hash").join(suspects, "line_hash")
+    edits = per_chunk(partial(_edits, max_edits), "edits int", "line", "earlier_line", limit=_CHARACTERS_AT_ONCE)
+    return with_fields(pairs, edits).where(F.col("edits") <= max_edits)
+
+
+def _edits(max_edits: int, chunk: pa.RecordBatch) -> pa.Array:
+    distances = banded_distances(chunk["line"].to_pylist(), chunk["earlier_line"].to_pylist(), max_edits)
+    return pa.StructArray.from_arrays([distances.astype(np.int32)], ["edits"])

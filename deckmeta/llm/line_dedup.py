@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import bind, fingerprint
-from deckmeta.llm.edit_join import similar_lines
+from deckmeta.llm.edit_join import later_variants
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_values
 from deckmeta.llm.words import has_word, lines_of
 from deckmeta.operators.relational import lookup
@@ -22,12 +22,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_length:
     """
     documents = open_documents(docs)
     lines = documents.select("doc_key", F.posexplode(lines_of("text")).alias("number", "line"))
-    lines = lines.where(has_word(F.col("line")))
-    pairs = similar_lines(lines.where(F.length("line") >= min_fuzzy_length), max_edits)
-    links = settle(pairs.select(*(fingerprint(F.col(f"line_{side}")).alias(side) for side in "ab")))
+    lines = lines.where(has_word(F.col("line"))).select("line", F.struct("doc_key", "number").alias("place"))
+    variants = later_variants(lines.where(F.length("line") >= min_fuzzy_length), max_edits)
 
-    places = settle(lines.select(fingerprint(F.col("line")), F.struct("doc_key", "number")).toDF("line", "place"))
-    repeats = _later_copies(places).union(_later_variants(places, links))
+    places = settle(lines.withColumn("line", fingerprint(F.col("line"))))
+    repeats = _later_copies(places).union(variants)
     removals = repeats.groupBy(F.col("place.doc_key").alias("doc_key")).agg(
         F.sort_array(F.collect_set("place.number")).alias("numbers")
     )
@@ -49,14 +48,6 @@ def _later_copies(places: DataFrame) -> DataFrame:
     return copies.where(F.col("place") != F.col("first")).select("place")
 
 
-def _later_variants(places: DataFrame, links: DataFrame) -> DataFrame:
-    """For each link between two lines, the later of their first places."""
-    linked = places.join(links.select(F.explode(F.array("a", "b")).alias("line")), "line", "left_semi")
-    firsts = settle(linked.groupBy("line").agg(F.min("place")))
-    both = links.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-    return both.select(F.greatest("first_a", "first_b").alias("place"))
-
-
 def _join_kept_lines(lines: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("numbers"))
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")

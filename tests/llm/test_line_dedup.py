@@ -1,11 +1,12 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deckmeta.llm.edit_distance import banded_distance
-from deckmeta.llm.edit_join import similar_lines
+from deckmeta.llm import edit_join
+from deckmeta.llm.edit_distance import banded_distance, banded_distances
+from deckmeta.llm.edit_join import later_variants, similar_lines
 from deckmeta.llm.inputs import read_corpus_table
 from deckmeta.llm.line_dedup import remove_repeated_lines
 from deckmeta.llm.queries import repeated_lines
@@ -19,6 +20,15 @@ def test_banded_distance_agrees_with_the_full_table(one, other, limit):
     assert banded_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+@pytest.mark.parametrize("limit", range(5))
+def test_pairs_side_by_side_agree_with_the_full_table(limit):
+    short = ["".join(letters) for length in range(5) for letters in product("a\0🙂", repeat=length)]
+    pairs = [*product(short, repeat=2), *((prose(n, n % 9), edited(prose(n, n % 9), n % 7, n)) for n in range(900))]
+    expected = [min(edit_distance(one, other), limit + 1) for one, other in pairs]
+    assert banded_distances(*zip(*pairs), limit).tolist() == expected
+    assert banded_distances([], [], limit).tolist() == []
+
+
 @pytest.mark.parametrize(("max_edits", "max_key_lines"), [(1, 4096), (2, 4096), (2, 3), (3, 4096)])
 def test_join_finds_every_pair_however_keys_are_split(spark, max_edits, max_key_lines):
     lines = [edited(prose(number % 4, 4), number % 5, number) for number in range(120)]
@@ -28,6 +38,30 @@ def test_join_finds_every_pair_however_keys_are_split(spark, max_edits, max_key_
     assert in_any_order(found.collect()) == in_any_order(pair for pair in pairs if pair[2] <= max_edits)
 
 
+@pytest.mark.parametrize(("max_key_lines", "growth"), [(4096, 4), (20, 16)])
+def test_passes_find_every_line_that_has_an_earlier_variant(spark, max_key_lines, growth):
+    lines = [f"Viewed {number * 7919 % 100_003} times since it was made" for number in range(150)]
+    lines += [edited(prose(number % 3, 4), number % 6, number) for number in range(60)] + lines[:9]
+    distinct = list(dict.fromkeys(lines))
+    expected = {lines.index(b) for a, b in combinations(distinct, 2) if banded_distance(a, b, 2)}
+    rows = table(spark, [*enumerate(lines), (-1, None)], "place int, line string")
+    assert 0 < len(expected) < len(distinct) - 20
+    assert sorted(row.place for row in later_variants(rows, 2, max_key_lines, growth).collect()) == sorted(expected)
+
+
+def test_lines_that_all_resemble_each_other_are_not_paired_in_full(spark, monkeypatch):
+    compared, verified = [], edit_join._verified
+
+    def counted(candidates, *others):
+        compared.append(candidates.count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    rows = [(number, f"The sign of the day is {chr(0x4E00 + number)}, as always") for number in range(3000)]
+    assert later_variants(table(spark, rows, "place int, line string")).count() == len(rows) - 1
+    assert sum(compared) < 50 * len(rows)
+
+
 def test_lines_are_judged_against_all_earlier_ones(spark):
     line, long = "All rights are reserved by the author", prose(1, 20_000)
     rows = [
