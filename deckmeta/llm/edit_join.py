@@ -77,8 +77,10 @@ def _index(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
     sizes = shared.groupBy("key").agg(F.count("*").alias("key_lines"), F.bool_or("indexed").alias("hit"))
     hits = settle(lookup(shared, sizes.where(F.col("hit") & (F.col("key_lines") > 1)).drop("hit"), ["key"]))
 
-    # Most lines share no key with another, and their text is needed no further.
-    firsts = lookup(texts, hits.select("line_hash"), ["line_hash"], "left_semi").groupBy("line", "line_hash")
+    # Most lines share no key with another, and their text is needed no further. The others grow in number with the
+    # corpus, so their hashes are never broadcast. A hash join still spares sorting the text.
+    wanted = hits.select("line_hash").hint("shuffle_hash")
+    firsts = lookup(texts, wanted, ["line_hash"], "left_semi").groupBy("line", "line_hash")
     sketch = per_chunk(partial(_sketch, RollingHash()), "parity long, bag long", "line")
     suspects = settle(with_fields(firsts.agg(F.min("place").alias("place")), sketch))
     return suspects, settle(hits.join(suspects.drop("line"), "line_hash"))
