@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from os.path import commonprefix
+from sys import intern
 
 from sentencepiece import SentencePieceProcessor
 
@@ -12,7 +12,10 @@ _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # A character outside the vocabulary scores this much below the worst piece, as it does in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 19
+# The most answers of one kind that a segmenter keeps before it starts afresh.
+_REMEMBERED = 1 << 18
+
+_Node = tuple[float, str, str]
 
 
 @dataclass(frozen=True)
@@ -65,58 +68,96 @@ class Segmenter:
         self._beginnings = {piece[:length] for piece in vocabulary.ids for length in range(1, len(piece) + 1)}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._stay_apart: dict[tuple[str, str], bool] = {}
+        self._histories: dict[str, list[tuple[float, str, str]]] = {}
+        self._endings: dict[str, tuple[str, tuple[str, ...]]] = {}
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """Yield the ids of each word.
 
         Sorted words are a depth-first walk of their trie. ``path`` holds one node per character of the current word:
-        the forward score, the last piece of the best path, and the pieces that are begun there. The next word backs up
-        to where it branches off and extends the path from there.
+        the forward score, the last piece of the best path, and the longest piece that is begun there. The next word
+        backs up to where it branches off and extends the path from there.
         """
-        path, previous = [(0.0, "", [""])], ""
+        extend = self._extend_by_merges if self._vocabulary.by_merges else self._extend_by_scores
+        path, previous = [(0.0, "", "")], ""
         for word in sorted_words:
-            shared = len(commonprefix((previous, word)))
+            shared = 0
+            for character, earlier in zip(word, previous):
+                if character != earlier:
+                    break
+                shared += 1
             del path[shared + 1 :]
+            begun = path[-1][2]
             for character in word[shared:]:
-                path.append(self._extend(path, character))
+                begun, pieces = self._endings.get(begun + character) or self._find_endings(begun + character)
+                path.append(extend(path, pieces, begun))
             yield self._trace_back(path)
             previous = word
 
-    def _extend(self, path: list[tuple], character: str) -> tuple[float, str, list[str]]:
-        scores, by_merges = self._vocabulary.scores, self._vocabulary.by_merges
-        begun = [longer for text in path[-1][2] if (longer := text + character) in self._beginnings or not text]
-        best_score, best_piece = -math.inf, character
-        for piece in begun:
-            if piece in scores or piece == character:
-                score, before, _ = path[-len(piece)]
-                if not by_merges:
-                    score += scores.get(piece, self._unknown_score)
-                    if score > best_score:
-                        best_score, best_piece = score, piece
-                elif self._may_follow(before, piece):
-                    best_score, best_piece = score, piece
-                    break
-        begun.append("")
-        return best_score, best_piece, begun
+    def _find_endings(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """A text's longest ending that may begin a piece, and the pieces that end it, down to its last character."""
+        if len(self._endings) >= _REMEMBERED:
+            self._endings.clear()
+        endings = [intern(text[start:]) for start in range(len(text) - 1) if text[start:] in self._beginnings]
+        pieces = *filter(self._vocabulary.scores.__contains__, endings), text[-1]
+        found = self._endings[text] = endings[0] if endings else text[-1], pieces
+        return found
+
+    def _extend_by_scores(self, path: list[_Node], pieces: Sequence[str], begun: str) -> _Node:
+        scores = self._vocabulary.scores
+        forward = [path[-len(piece)][0] + scores.get(piece, self._unknown_score) for piece in pieces]
+        best = max(forward)
+        return best, pieces[forward.index(best)], begun
+
+    def _extend_by_merges(self, path: list[_Node], pieces: Sequence[str], begun: str) -> _Node:
+        """Exactly one transition is allowed, so the last piece needs no test."""
+        for piece in pieces[:-1]:
+            pair = path[-len(piece)][1], piece
+            allowed = self._stay_apart.get(pair)
+            if allowed or (allowed is None and self._may_follow(*pair)):
+                return 0.0, piece, begun
+        return 0.0, pieces[-1], begun
 
     def _may_follow(self, before: str, piece: str) -> bool:
-        allowed = self._stay_apart.get((before, piece))
-        if allowed is None:
-            if len(self._stay_apart) >= _REMEMBERED_PAIRS:
-                self._stay_apart.clear()
-            allowed = self._stay_apart[before, piece] = self._merge(before + piece)[-1] == piece
+        if len(self._stay_apart) >= _REMEMBERED:
+            self._stay_apart.clear()
+            self._histories.clear()
+        _, merged, _ = self._history(piece)[-1]
+        allowed = self._stay_apart[before, piece] = merged == piece and not (before and self._fuse(before, piece))
         return allowed
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge neighbours by priority, the leftmost first, for as long as they make a piece."""
-        parts, scores = list(text), self._vocabulary.scores
-        while len(parts) > 1:
+    def _fuse(self, left: str, right: str) -> bool:
+        """Whether merging two neighbours crosses their seam. Until it does, each merges as it would alone."""
+        scores, never = self._vocabulary.scores, -math.inf
+        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
+        (on_left, _, last), (on_right, first, _) = next(left_steps), next(right_steps)
+        while True:
+            if on_left < scores.get(last + first, never) >= on_right:
+                return True
+            if on_left < on_right:
+                on_right, first, _ = next(right_steps)
+            elif on_left > never:
+                on_left, _, last = next(left_steps)
+            else:
+                return False
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """Merge a piece's characters by priority, the leftmost first, for as long as neighbours make a piece.
+
+        Each step gives the priority of the merge that comes next, and the first and last part before that merge.
+        """
+        if piece in self._histories:
+            return self._histories[piece]
+        parts, scores = list(piece), self._vocabulary.scores
+        steps = self._histories[piece] = []
+        while True:
             priorities = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (highest := max(priorities)) == -math.inf:
-                break
+            highest = max(priorities, default=-math.inf)
+            steps.append((highest, parts[0], parts[-1]))
+            if highest == -math.inf:
+                return steps
             at = priorities.index(highest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
 
     def _trace_back(self, path: list[tuple]) -> list[int]:
         ids, backwards, depth = self._vocabulary.ids, [], len(path) - 1
