@@ -12,6 +12,7 @@ TABLES = {
     "labels": {"doc_id": "long", "quality": "int"},
     "benchmark": {"item_id": "long", "text": "string"},
     "conversations": {"conv_id": "long", "turn": "long", "role": "string", "text": "string"},
+    "embeddings": {"vec_id": "long", "embedding": "array<float>", "label": "int"},
 }
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
