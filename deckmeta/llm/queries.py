@@ -9,6 +9,7 @@ from deckmeta.llm.decontamination import find_benchmark_items
 from deckmeta.llm.inputs import read_corpus_table, read_vocabulary
 from deckmeta.llm.language_id import identify_languages, learn_languages
 from deckmeta.llm.line_dedup import remove_repeated_lines
+from deckmeta.llm.minhash import group_similar_documents
 from deckmeta.llm.piece_coding import encode_pieces
 from deckmeta.llm.quality_rules import judge_quality, learn_quality_rules
 from deckmeta.llm.secret_scan import DETECTORS, scan_secrets
@@ -19,6 +20,7 @@ from deckmeta.llm.text_statistics import COUNTS
 from deckmeta.llm.words import or_empty, words_of
 
 REPEATED_PASSAGES_SQL = files(__package__).joinpath("repeated_passages.sql").read_text(encoding="utf-8")
+SIMILAR_DOCUMENT_GROUPS_SQL = files(__package__).joinpath("similar_document_groups.sql").read_text(encoding="utf-8")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +74,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group among those that share 80% of their word pairs, and whether it is the one to keep."""
+    grouped = group_similar_documents(read_corpus_table(spark, folder, "documents"), shingle_words=2, min_percent=80)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def piece_encodings(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), read_vocabulary(model_path))

@@ -8,6 +8,7 @@ from deckmeta.llm.decontamination import find_benchmark_items
 from deckmeta.llm.frames import settle
 from deckmeta.llm.language_id import identify_languages, learn_languages
 from deckmeta.llm.line_dedup import remove_repeated_lines
+from deckmeta.llm.minhash import group_similar_documents
 from deckmeta.llm.piece_coding import encode_pieces
 from deckmeta.llm.piece_vocabulary import Vocabulary
 from deckmeta.llm.quality_rules import judge_quality
@@ -33,6 +34,7 @@ OPERATORS = {
     "secrets": lambda docs: scan_secrets(docs, owner="doc_id", repository="doc_id"),
     "long repeats": remove_long_repeats,
     "simhash": group_near_duplicates,
+    "minhash": group_similar_documents,
     "pieces": lambda docs: encode_pieces(docs, Vocabulary({" ": 256}, {" ": -1.5}, range(256), by_merges=False)),
     "languages": with_languages,
     "lines": remove_repeated_lines,
