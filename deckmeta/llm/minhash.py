@@ -2,7 +2,7 @@
 
 1. Every document gets a HyperMinHash sketch. Documents with equal sets become one *member*.
 2. Members meet in *buckets*, one for each band of their registers.
-3. Each member is compared with the leaders of its buckets. That links up a group of near copies in linear work.
+3. Each member is compared with the first of all that it meets. That links up a group of near copies in linear work.
 4. Where a bucket still holds several components, those outside the largest are compared with all the rest.
 
 Comparisons are made in tiles, first on sketches and then, for the members that are still in question, on full sets.
@@ -37,7 +37,7 @@ def group_similar_documents(
     shingle_words: int = 5,
     min_percent: int = 80,
     max_miss: float = 1e-7,
-    block_shingles: int = 1 << 18,
+    block_shingles: int = 1 << 17,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own).
 
@@ -64,14 +64,12 @@ def group_similar_documents(
     suspects = _suspects(entries, members, texts, shingle_words)
     compare = partial(_links, suspects=suspects, min_percent=min_percent, block_shingles=block_shingles)
 
-    leaders = entries.groupBy("key").agg(F.min("member").alias("leader"))
-    followers = settle(lookup(entries, leaders, ["key"]).where(F.col("member") != F.col("leader")))
-    first_links = compare(_around_leaders(followers))
-    further_links = compare(_across_components(_with_component(followers, first_links)))
+    first_links = compare(_around_leaders(entries))
+    further_links = compare(_across_components(_with_component(entries, first_links)))
 
     grouped = _with_component(members.select("member", "digest", "doc_id"), first_links.union(further_links))
     smallest_ids = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest_id"))
-    per_set = settle(lookup(grouped, smallest_ids, ["component"]).select("digest", "smallest_id"))
+    per_set = lookup(grouped, smallest_ids, ["component"]).select("digest", "smallest_id")
     per_document = lookup(sketched.select("doc_key", "digest", "n_shingles").distinct(), per_set, ["digest"], "left")
     component_id = F.coalesce("smallest_id", "doc_id")
     rows = documents.join(settle(per_document.drop("digest")), "doc_key")
@@ -107,31 +105,41 @@ def _band_entries(width: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _suspects(entries: DataFrame, members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` and ``registers`` of the members that share a bucket. The others' texts are needed no further."""
-    wanted = settle(members.join(entries.select("member").distinct(), "member").select("doc_key", "member"))
+    """The ``shingles`` and ``registers`` of the members that share a bucket.
+
+    Those grow in number with the corpus, so they are never broadcast. A hash join still spares sorting the texts.
+    """
+    wanted = members.select("doc_key", "member").join(entries.select("member").distinct(), "member").hint("shuffle_hash")
     full_set = per_row(partial(_full_set, shingle_words), "shingles binary, n_shingles long, registers binary", "text")
     one_text_each = first_per_key(texts.join(wanted, "doc_key"), ["member"], "doc_id")
     return settle(with_fields(one_text_each.select("member", "text"), full_set).drop("text"))
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    components = settle(connected_components(links)).toDF("member", "component")
+    components = connected_components(links).toDF("member", "component")
     return settle(rows.join(components, "member", "left").withColumn("component", F.coalesce("component", "member")))
 
 
-def _around_leaders(followers: DataFrame) -> DataFrame:
-    """One group per leader, in which it asks everyone who follows it in any bucket."""
-    group = followers.select(F.col("leader").alias("group"), F.explode(F.array("leader", "member")).alias("member"))
-    return group.distinct().withColumns({"asker": F.col("member") == F.col("group"), "component": F.col("member")})
+def _around_leaders(entries: DataFrame) -> DataFrame:
+    """One group per leader, in which it asks the members that meet no smaller one in any of their buckets."""
+    firsts = lookup(entries, entries.groupBy("key").agg(F.min("member").alias("first")), ["key"])
+    followers = firsts.where(F.col("first") < F.col("member")).groupBy("member").agg(F.min("first").alias("group"))
+    groups = followers.select("group", F.explode(F.array("group", "member")).alias("member")).distinct()
+    return groups.withColumns({"asker": F.col("member") == F.col("group"), "component": F.col("member")})
 
 
-def _across_components(followers: DataFrame) -> DataFrame:
-    """One group per bucket that has several components, in which all but the largest of them ask."""
-    buckets = followers.groupBy("key", "component").count().groupBy("key")
+def _across_components(entries: DataFrame) -> DataFrame:
+    """Groups that cover the buckets with several components, in which all but the largest component ask.
+
+    Near copies fill dozens of buckets with much the same members. So all buckets that one component dominates form a
+    single group, and its members are sent to their tiles once rather than once per band.
+    """
+    buckets = entries.groupBy("key", "component").count().groupBy("key")
     buckets = buckets.agg(F.count("*").alias("components"), F.max(F.struct("count", "component")).alias("largest"))
-    divided = lookup(followers, buckets.where(F.col("components") > 1), ["key"])
+    divided = lookup(entries, buckets.where(F.col("components") > 1), ["key"])
+    group = F.when(F.col("largest.count") > 1, F.col("largest.component")).otherwise(F.col("key"))
     is_outside = F.col("component") != F.col("largest.component")
-    return divided.select(F.col("key").alias("group"), "member", is_outside.alias("asker"), "component")
+    return divided.select(group.alias("group"), "member", is_outside.alias("asker"), "component").distinct()
 
 
 def _links(groups: DataFrame, suspects: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
