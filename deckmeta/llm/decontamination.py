@@ -1,33 +1,28 @@
 """Finding benchmark items in documents, even where they were lightly edited.
 
-An item that may differ by ``k`` edits is cut into ``k + 1`` pieces, one of which any such copy holds untouched. All
-pieces are searched at once, and only the surroundings of a hit are compared with the item.
+All pieces of all items are searched in one scan, and only the surroundings of a hit are compared with the item.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
-import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.llm.batches import chunks
-from deckmeta.llm.edit_distance import Pattern
 from deckmeta.llm.frames import close_documents, open_documents, pick, settle
+from deckmeta.llm.piece_index import PieceIndex, normal_form
+from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.words import lines_of
 from deckmeta.operators.relational import stack
 
+_BYTES_AT_ONCE = 1 << 16
+
 
 def find_benchmark_items(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = 0.08,
-    min_item_length: int = 20,
-    block_characters: int = 1_000_000,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, block_characters: int = 32_000_000
 ) -> DataFrame:
     """Add ``items``, the benchmark items that each document holds, and whether it is ``contaminated`` by any.
 
@@ -35,12 +30,12 @@ def find_benchmark_items(
     words. A document holds an item if one of its substrings is within ``error_rate`` times the item's length, rounded
     down, in edits. ``items`` lists ``item_id`` and the fewest ``edits``, in order of ids.
 
-    The items are searched in blocks of about ``block_characters``, which bounds what is collected and broadcast. Each
-    block takes one pass over the documents.
+    The index of the items is broadcast, at about five bytes per character. To bound that, a benchmark of over
+    ``block_characters`` is searched in blocks of about that size, each of which takes a scan of the documents.
 
-    Null items are ignored, as are those under ``min_item_length`` characters, which innocent texts would hold by
-    chance. Items with equal texts are all listed, and a repeated item once. A null or empty text holds no item.
-    Each row is judged by its own text alone, so ids may be null or repeated.
+    Every item is searched however short it is, unless it is null or blank. Items with equal texts are all listed, and a
+    repeated item once. A null or empty text holds no item. Each row is judged by its own text alone, so ids may be null
+    or repeated.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and less than 1.")
@@ -53,9 +48,9 @@ def find_benchmark_items(
     hits = []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), n_blocks) == block).select("item", "text").distinct().collect()
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
-        search = partial(_search, shared, error_rate, max(min_item_length, 1))
-        hits.append(settle(texts.mapInArrow(search, "doc_key struct<id long, text_hash long>, item string, edits int")))
+        shared = docs.sparkSession.sparkContext.broadcast(PieceIndex(dict(rows), error_rate))
+        schema = "doc_key struct<id long, text_hash long>, item string, edits int"
+        hits.append(settle(texts.mapInArrow(partial(_search, shared), schema)))
         shared.unpersist()
 
     named = stack(hits).join(items.drop("text"), "item")
@@ -73,80 +68,10 @@ def with_long_lines(benchmark: DataFrame, min_length: int = 60) -> DataFrame:
     return items.select("item_id", F.explode(F.array_union(F.array("text"), long_lines)).alias("text"))
 
 
-def _search(
-    items: Broadcast, error_rate: float, min_length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pieces = _index_pieces(items.value, error_rate, min_length)
-    for chunk in chunks(batches):
-        found = [_items_in(pieces, _normal_form(text)) for text in chunk["text"].to_pylist()]
-        rows = pa.array([row for row, items in enumerate(found) for _ in items], pa.int64())
-        yield pa.record_batch(
-            {
-                "doc_key": chunk["doc_key"].take(rows),
-                "item": pa.array([item for items in found for item in items], pa.string()),
-                "edits": pa.array([edits for items in found for edits in items.values()], pa.int32()),
-            }
-        )
-
-
-def _normal_form(text: str) -> str:
-    return " ".join(text.lower().split())
-
-
-@dataclass(frozen=True, eq=False)
-class _Part:
-    """Consecutive pieces of an item, from character ``start`` to ``end``, with one edit fewer than pieces to spend.
-
-    Parts are halved down to single pieces. If a part occurs within its budget, so does one of its halves within its
-    own. A hit is therefore verified from the smallest part outwards, and chance hits fail after a few characters.
-    """
-
-    item: str
-    start: int
-    end: int
-    budget: int
-    pattern: Pattern | None
-    whole: "_Part | None"
-
-
-def _index_pieces(items: Sequence[tuple[str, str]], error_rate: float, min_length: int) -> ahocorasick.Automaton:
-    """An automaton that reports, for the text of any piece, the pieces that have it."""
-    pieces = ahocorasick.Automaton()
-
-    def add(item: str, text: str, cuts: list[int], whole: _Part | None) -> None:
-        own_text, budget = text[cuts[0] : cuts[-1]], len(cuts) - 2
-        part = _Part(item, cuts[0], cuts[-1], budget, Pattern(own_text) if budget else None, whole)
-        if budget:
-            add(item, text, cuts[: len(cuts) // 2 + 1], part)
-            add(item, text, cuts[len(cuts) // 2 :], part)
-        elif own_text in pieces:
-            pieces.get(own_text).append(part)
-        else:
-            pieces.add_word(own_text, [part])
-
-    for item, text in items:
-        text = _normal_form(text)
-        if len(text) >= min_length:
-            n_pieces = math.floor(error_rate * len(text)) + 1
-            add(item, text, [len(text) * cut // n_pieces for cut in range(n_pieces + 1)], None)
-    pieces.make_automaton()
-    return pieces
-
-
-def _items_in(pieces: ahocorasick.Automaton, text: str) -> dict[str, int]:
-    """The items that a text holds, each with the fewest edits."""
-    found, compared = {}, {}
-    for last, hits in pieces.iter(text) if len(pieces) else ():
-        for part in hits:
-            if found.get(part.item) == 0:
-                continue
-            origin, edits = last + 1 - part.end, 0
-            while edits <= part.budget and part.whole:
-                part = part.whole
-                around = text[max(origin + part.start - part.budget, 0) : origin + part.end + part.budget]
-                if compared.get(part, (None,))[0] != around:
-                    compared[part] = around, part.pattern.distance_within(around)
-                edits = compared[part][1]
-            if edits <= part.budget:
-                found[part.item] = min(edits, found.get(part.item, edits))
-    return found
+def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rolling = RollingHash()
+    for chunk in chunks(batches, _BYTES_AT_ONCE):
+        if found := index.value.search(rolling, list(map(normal_form, chunk["text"].to_pylist()))):
+            rows, items, edits = map(list, zip(*found))
+            columns = [chunk["doc_key"].take(rows), pa.array(items), pa.array(edits, pa.int32())]
+            yield pa.record_batch(columns, ["doc_key", "item", "edits"])

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,7 +27,7 @@ def test_agrees_with_brute_force_for_any_block_size(spark, error_rate, block_cha
         for number in range(80)
     ]
     benchmark = table(spark, items, ITEMS)
-    found = find_benchmark_items(table(spark, rows + ODD_ROWS), benchmark, error_rate, 10, block_characters).collect()
+    found = find_benchmark_items(table(spark, rows + ODD_ROWS), benchmark, error_rate, block_characters).collect()
     assert {row.contaminated for row in found} == {True, False}
     for row in found:
         text = " ".join((row.text or "").split())
@@ -39,10 +41,30 @@ def test_odd_items(spark):
     items = [(1, question), (1, question), (2, question.upper()), (None, question), (3, None), (4, " "), (5, "river")]
     docs = table(spark, [(1, "Q: which  river\n\truns through the made-up town? A: none"), (2, "A river.")])
     found = find_benchmark_items(docs, table(spark, items, ITEMS)).orderBy("doc_id").collect()
-    assert [row["items"] for row in found] == [[(None, 0), (1, 0), (2, 0)], []]
+    assert [row["items"] for row in found] == [[(None, 0), (1, 0), (2, 0), (5, 0)], [(5, 0)]]
     assert not any(row.contaminated for row in find_benchmark_items(docs, table(spark, [], ITEMS)).collect())
 
 
+def test_items_of_any_length_are_searched_with_their_own_budget(spark):
+    sentence = "q: what is 17 * 23? say it"
+    items = [(length, sentence[:length].strip()) for length in range(1, len(sentence) + 1)]
+    texts = [edited(item, edits, length) for (length, item), edits in product(items, range(3))]
+    for row in find_benchmark_items(table(spark, list(enumerate(texts))), table(spark, items, ITEMS)).collect():
+        text = " ".join(row.text.split())
+        distances = [(item_id, edit_distance(item, text, anywhere=True), len(item)) for item_id, item in items]
+        assert row["items"] == [(item_id, edits) for item_id, edits, length in distances if edits <= 0.08 * length]
+
+
+def test_a_benchmark_of_millions_of_characters_takes_one_scan(spark, monkeypatch):
+    benchmark = spark.range(40_000).selectExpr("id AS item_id", "sha2(string(id), 512) AS text")
+    docs = benchmark.where("item_id % 10000 = 7").selectExpr("item_id AS doc_id", "overlay(text, 'xyz', 40, 2) AS text")
+    scans, map_in_arrow = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *arguments: scans.append(1) or map_in_arrow(*arguments))
+    found = dict(find_benchmark_items(docs, benchmark).select("doc_id", "items").collect())
+    assert found == {number: [(number, 3)] for number in range(7, 40_000, 10_000)}
+    assert len(scans) == 1
+
+
 def test_query_flags_the_documents_that_quote_an_item(spark, corpus):
     docs, items = (read_corpus_table(spark, corpus, name).collect() for name in ("documents", "benchmark"))
     expected = {doc.doc_id: [item.item_id for item in items if item.text in doc.text] for doc in docs}
