@@ -1,153 +1,184 @@
 """Identifying languages by whole words first, and by ever shorter character n-grams for words never seen.
 
 This is the back-off scheme of HeLI (Jauhiainen et al. 2016). A *feature* is a word, of order 0, or an n-gram of a word
-with a space on either side, of order n.
+with a space on either side, of order n. Its *gain* in a language is its log frequency there, above what a language
+without the feature is given. Gains are whole millionths, so that their sums don't depend on the order of adding.
+
+The model is a table of every feature seen, and is applied by joins. Only the commonest words, which make up most of any
+text and would be the hot keys of those joins, are scored inside the scan from a copy of bounded size.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.llm.batches import per_chunk, ranges, starts_run
-from deckmeta.llm.frames import close_documents, open_documents, pick, settle, with_fields
+from deckmeta.llm.batches import per_chunk, ranges
+from deckmeta.llm.frames import close_documents, open_documents, pick, settle, with_fields, with_values
 from deckmeta.llm.words import or_empty
-from deckmeta.operators.relational import with_group_totals
+from deckmeta.operators.relational import lookup, stack
 
 UNDETERMINED = "und"
+GAIN_UNITS = 10**6
 
-# A letter and the letters and accents that follow it. A longer run than 64 counts as several words.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
+# A letter and the letters and accents that follow it.
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
 _WORDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
-class FeatureTable:
-    """The features of one order. Feature ``i`` has ``counts[i]`` entries of a language and a gain, from ``firsts[i]``.
+class LanguageModel:
+    """The learned languages in alphabetical order, and one row per ``order`` and ``feature``.
 
-    A gain is the log frequency of the feature in the language, above what a language without the feature is given.
+    A row has the feature's ``count`` in all languages, and its ``gains``: structs of a ``language``, by its number, and
+    a ``gain``. The examples had ``n_words`` in all.
     """
 
-    features: pa.Array
-    firsts: np.ndarray
-    counts: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-
-    def mean_gains(self, features: pa.Array, owners: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """For each owner and language, the mean gain of those of the owner's features that any language has."""
-        found = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        found, owners = found[found >= 0], owners[found >= 0]
-        entries = ranges(self.firsts[found], self.counts[found])
-        cells = np.repeat(owners, self.counts[found]) * shape[1] + self.languages[entries]
-        sums = np.bincount(cells, self.gains[entries], shape[0] * shape[1]).reshape(shape)
-        return sums / np.maximum(np.bincount(owners, minlength=shape[0]), 1)[:, None]
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The learned languages in alphabetical order, and a table of features for each order."""
-
     languages: tuple[str, ...]
-    tables: tuple[FeatureTable, ...]
-
-    def word_gains(self, words: pa.Array) -> np.ndarray:
-        """The gain of each word in each language, from the word itself or else from its longest known n-grams."""
-        shape = len(words), len(self.languages)
-        gains = self.tables[0].mean_gains(words, np.arange(len(words)), shape)
-        for order in range(len(self.tables) - 1, 0, -1):
-            unknown = np.flatnonzero(~gains.any(axis=1))
-            grams, owners = _grams(words.take(unknown), order)
-            gains[unknown] = self.tables[order].mean_gains(grams, owners, (len(unknown), shape[1]))
-        return gains
+    features: DataFrame
+    max_order: int
+    n_words: int
 
 
-def learn_languages(
-    examples: DataFrame, max_order: int = 5, min_frequency: float = 2e-6, max_entries: int = 5_000_000
-) -> LanguageModel:
-    """Count the words and n-grams of all ``examples``, which have ``text`` and ``lang``.
+def learn_languages(examples: DataFrame, max_order: int = 5) -> LanguageModel:
+    """Count all words and n-grams of all ``examples``, which have ``text`` and ``lang``. None is too rare to be kept.
 
-    A language keeps the features that make up at least ``min_frequency`` of its features of that order; rarer words
-    are left to the back-off. So however large the corpus, the model has at most ``1 / min_frequency`` entries per
-    language and order. Every task gets a copy, so one of over ``max_entries`` is refused rather than cut short.
-
-    Rows with a null language or no letter teach nothing, and a repeated row counts each time.
+    A language without a feature is taken to have it a tenth as often as the largest language has a single one of that
+    order. Rows with a null language or no letter teach nothing, and a repeated row counts each time.
     """
     labelled = pick(examples, text="string", lang="string").dropna()
     tokens = labelled.select("lang", F.explode(_words(F.col("text"))).alias("feature"))
     words = settle(tokens.groupBy("lang", "feature").count())
-
-    padded = words.select("lang", "count", F.concat(F.lit(" "), "feature", F.lit(" ")).alias("word"))
-    orders = padded.withColumn("order", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_order), F.length("word")))))
-    places = orders.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("order") + 1)))
-    gram = F.substring("word", F.col("start"), F.col("order")).alias("feature")
-    grams = settle(places.groupBy("lang", "order", gram).agg(F.sum("count").alias("count")))
-
-    counts = grams.unionByName(words.withColumn("order", F.lit(0)))
-    frequency = F.col("count") / F.col("total")
-    frequent = with_group_totals(counts, ["lang", "order"], F.sum("count").alias("total")).where(
-        frequency >= min_frequency
-    )
-    # A language without a feature is taken to have it at a tenth of the lowest frequency that is kept.
-    entries = settle(frequent.select("order", "feature", "lang", F.log(frequency / (min_frequency / 10)).alias("gain")))
-    if entries.count() > max_entries:
-        raise ValueError(f"The model would have over {max_entries} entries. Raise min_frequency or max_entries.")
-    return _model(entries.toArrow(), max_order)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    by_order = F.array(F.array("feature"), *(_grams(F.col("feature"), order) for order in range(1, max_order + 1)))
+    lists = words.select("lang", "count", F.posexplode(by_order).alias("order", "features"))
+    counts = lists.select("lang", "count", "order", F.explode("features").alias("feature"))
+    counts = counts.groupBy("order", "feature", "lang").agg(F.sum("count").alias("count"))
+
+    per_word = [F.lit(1), *(F.greatest(F.length("feature") + 3 - order, F.lit(0)) for order in range(1, max_order + 1))]
+    totals = sorted(words.groupBy("lang").agg(F.array(*(F.sum(n * F.col("count")) for n in per_word))).collect())
+    largest = [max(of_order) for of_order in zip(*(own for _, own in totals))]
+    scales = [
+        (lang, number, order, 10 * largest[order] / total)
+        for number, (lang, own) in enumerate(totals)
+        for order, total in enumerate(own)
+        if total
+    ]
+    scales = examples.sparkSession.createDataFrame(scales, "lang string, language int, order int, scale double")
+    gain = F.round(F.log(F.col("count") * F.col("scale")) * GAIN_UNITS).cast("long").alias("gain")
+    features = counts.join(F.broadcast(scales.coalesce(1)), ["lang", "order"]).groupBy("order", "feature")
+    features = features.agg(F.sum("count").alias("count"), F.collect_list(F.struct("language", gain)).alias("gains"))
+    return LanguageModel(tuple(lang for lang, _ in totals), settle(features), max_order, sum(n[0] for _, n in totals))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, max_copied_gains: int = 3_000_000) -> DataFrame:
     """Add ``lang_pred``, the language in which the text's words are most frequent on average, and its ``score``.
 
-    The score, from 0 to 1, is that language's share of the likelihood of an average word. A tie goes to the language
-    that is first in the alphabet. A text that is null or has no letter is ``und`` with score 0, and so is every text
-    if the model has learned no language. Only the text is looked at, so ids may be null or repeated.
+    A word that no language has gets the mean gains of its longest n-grams that any has. The score, from 0 to 1, is the
+    chosen language's share of the likelihood of an average word. Every task gets a copy of at most
+    ``max_copied_gains`` gains of common words; that bound has no effect on the result.
+
+    A tie goes to the language that is first in the alphabet. A text that is null or has no letter is ``und`` with
+    score 0, and so is every text if the model has learned no language. Only the text is looked at, so ids may be null
+    or repeated.
     """
-    predict = partial(_predict, model)
-    prediction = per_chunk(predict, "lang_pred string, score double", _words(or_empty("text")), limit=_WORDS_AT_ONCE)
-    return close_documents(with_fields(open_documents(docs), prediction), "lang_pred", "score")
+    documents, known_words = open_documents(docs), model.features.where(F.col("order") == 0)
+    # Every copied gain stands for that share of all words at least, so there cannot be more of them.
+    is_common = F.col("count") / F.size("gains") * max_copied_gains >= model.n_words
+    common = _CommonWords(known_words.where(is_common).select("feature", "gains").toArrow(), len(model.languages))
+    schema = "n_words int, gains array<struct<language int, gain long>>, rare array<string>"
+    tally = per_chunk(partial(_tally, common), schema, _words(or_empty("text")), limit=_WORDS_AT_ONCE)
+    tallied = with_fields(documents.select("doc_key", "text"), tally).drop("text")
+    tallied = settle(tallied.withColumn("row", F.monotonically_increasing_id()))
+
+    rare = tallied.select("row", F.explode("rare").alias("feature"))
+    rare_gains = _word_gains(rare.select("feature").distinct(), model)
+    looked_up = lookup(rare.select("row", F.xxhash64("feature").alias("word")), rare_gains, ["word"])
+    gains = stack(part.select("row", F.inline("gains")) for part in (tallied, looked_up))
+    sums = gains.groupBy("row", "language").agg(F.sum("gain").alias("gain"))
+    ranked = sums.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(-F.col("gain"), "language", "gain"))))
+    judged = _verdicts(tallied.select("row", "doc_key", "n_words").join(ranked.toDF("row", "ranked"), "row"), model)
+
+    rows = documents.join(settle(judged.distinct()), "doc_key", "left")
+    return close_documents(rows.fillna({"lang_pred": UNDETERMINED, "score": 0.0}), "lang_pred", "score")
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _grams(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the padded words, and the number of the word that each comes from."""
-    padded = pc.binary_join_element_wise("", words, "", " ")
-    lengths = pc.utf8_length(padded).to_numpy()
-    starts = range(max(lengths.max(initial=0) - order, 0) + 1)
-    owners = [np.flatnonzero(lengths >= start + order) for start in starts]
-    grams = [pc.utf8_slice_codeunits(padded.take(long), start, start + order) for start, long in zip(starts, owners)]
-    return pa.concat_arrays(grams), np.concatenate(owners)
-
-
-def _model(entries: pa.Table, max_order: int) -> LanguageModel:
-    languages = entries["lang"].unique().sort()
-    tables = []
-    for order in range(max_order + 1):
-        own = entries.filter(pc.field("order") == order).sort_by([("feature", "ascending"), ("lang", "ascending")])
-        features = own["feature"].combine_chunks().dictionary_encode()
-        firsts = np.flatnonzero(starts_run(features.indices.to_numpy()))
-        numbers = pc.index_in(own["lang"], languages).to_numpy()
-        counts = np.diff(firsts, append=len(own))
-        tables.append(FeatureTable(features.dictionary, firsts, counts, numbers, own["gain"].to_numpy()))
-    return LanguageModel(tuple(languages.to_pylist()), tuple(tables))
-
-
-def _predict(model: LanguageModel, chunk: pa.RecordBatch) -> pa.Array:
-    """Score each distinct word of a chunk once, and average the scores over the words of each text."""
-    texts = chunk.column(0)
-    words, sizes = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    if model.languages and len(words):
-        worded, occurrences = np.flatnonzero(sizes), words.indices.to_numpy()
-        starts = (np.cumsum(sizes) - sizes)[worded]
-        sums = [np.add.reduceat(gains[occurrences], starts) for gains in model.word_gains(words.dictionary).T]
-        means = np.array(sums) / sizes[worded]
-        names[worded] = np.array(model.languages, object)[means.argmax(axis=0)]
-        scores[worded] = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+def _grams(word: Column, order: int) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit(f"(?=(.{{{order}}}))."), 1)
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each distinct ``feature``, under its hash ``word``: its own, or those of its n-grams."""
+
+    def of_order(order: int) -> DataFrame:
+        return model.features.where(F.col("order") == order).select("feature", "gains")
+
+    scored = [settle(words.join(of_order(0), "feature", "left").withColumn("word", F.xxhash64("feature")))]
+    for order in range(model.max_order, 0, -1):
+        unseen = scored[-1].where(F.isnull("gains")).drop("gains")
+        if unseen.isEmpty():
+            break
+        grams = unseen.select("word", F.explode(_grams(F.col("feature"), order)).alias("feature"))
+        found = lookup(grams, of_order(order), ["feature"]).select("word", F.posexplode("gains").alias("nth", "one"))
+        sums = found.groupBy("word", "one.language").agg(
+            F.sum("one.gain").alias("gain"), F.count_if(F.col("nth") == 0).alias("grams")
+        )
+        sums = sums.groupBy("word").agg(F.collect_list(F.struct("language", "gain")), F.sum("grams"))
+        means = F.transform("sums", lambda one: one.withField("gain", F.floor(one["gain"] / F.col("grams"))))
+        backed_off = sums.toDF("word", "sums", "grams").select("word", means.alias("gains"))
+        scored.append(settle(unseen.join(backed_off, "word", "left")))
+    return stack(scored).dropna(subset="gains").select("word", "gains")
+
+
+def _verdicts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``lang_pred`` and ``score`` of each ``doc_key``, from its languages' summed gains, ``ranked`` best first."""
+    texts = with_values(texts, best=F.col("ranked")[0])
+
+    def likelihood(gain: Column) -> Column:
+        return F.exp((gain - F.col("best.gain")) / F.col("n_words") / GAIN_UNITS)
+
+    without_gain = (len(model.languages) - F.size("ranked")) * likelihood(F.lit(0))
+    total = F.aggregate("ranked", without_gain, lambda so_far, one: so_far + likelihood(one["gain"]))
+    name = F.get(F.lit(list(model.languages)).cast("array<string>"), F.col("best.language"))
+    return texts.select("doc_key", name.alias("lang_pred"), (1 / total).alias("score"))
+
+
+@dataclass
+class _CommonWords:
+    table: pa.Table
+    n_languages: int
+
+    @cached_property
+    def rows(self) -> dict[str, int]:
+        return {word: row for row, word in enumerate(self.table["feature"].to_pylist())}
+
+    @cached_property
+    def entries(self) -> tuple[np.ndarray, ...]:
+        """Where each word's entries start and how many it has, and the language and gain of every entry."""
+        gains = self.table["gains"].combine_chunks()
+        sizes = gains.value_lengths().to_numpy()
+        return np.cumsum(sizes) - sizes, sizes, *(field.to_numpy() for field in gains.flatten().flatten())
+
+
+def _tally(common: _CommonWords, chunk: pa.RecordBatch) -> pa.Array:
+    """Each text's number of words, the summed gains of its common words, and its other words."""
+    words, sizes = chunk.column(0).flatten(), chunk.column(0).value_lengths()
+    encoded, texts = words.dictionary_encode(), np.arange(len(chunk) + 1)
+    rows = np.fromiter((common.rows.get(word, -1) for word in encoded.dictionary.to_numpy(False)), np.int64)
+    rows, owners = rows[encoded.indices.to_numpy()], np.repeat(texts[:-1], sizes.to_numpy())
+    rare = pa.ListArray.from_arrays(np.searchsorted(owners[rows < 0], texts), words.filter(rows < 0))
+
+    starts, counts, languages, gains = common.entries
+    owners, rows = owners[rows >= 0], rows[rows >= 0]
+    entries = ranges(starts[rows], counts[rows])
+    sums = np.bincount(np.repeat(owners, counts[rows]) * common.n_languages + languages[entries], gains[entries])
+    owner, language = np.divmod(np.flatnonzero(sums), max(common.n_languages, 1))
+    summed = pa.StructArray.from_arrays([language.astype(np.int32), sums[sums > 0].astype(np.int64)], ["language", "gain"])
+    columns = [sizes, pa.ListArray.from_arrays(np.searchsorted(owner, texts), summed), rare]
+    return pa.StructArray.from_arrays(columns, ["n_words", "gains", "rare"])

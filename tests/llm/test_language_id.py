@@ -1,11 +1,12 @@
 import math
 import zlib
+from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
+import regex
 
 from deckmeta.llm.inputs import read_corpus_table
-from deckmeta.llm.language_id import identify_languages, learn_languages
+from deckmeta.llm.language_id import GAIN_UNITS, identify_languages, learn_languages
 from deckmeta.llm.queries import language_predictions
 from tests.llm.corpora import table
 
@@ -24,17 +25,42 @@ def predict(spark, model, *texts):
     return [(row.lang_pred, row.score) for row in found.collect()]
 
 
+def features_of(word, order):
+    return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]
+
+
+def plain_predictions(examples, texts):
+    """The whole scheme, word by word."""
+    counts, totals = defaultdict(Counter), defaultdict(Counter)
+    for text, lang in examples:
+        for word, times in Counter(regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())).items():
+            for order in range(6):
+                for feature in features_of(word, order):
+                    counts[order, feature][lang] += times
+                    totals[order][lang] += times
+
+    for text in texts:
+        words, means = regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower()), dict.fromkeys(sorted(totals[0]), 0)
+        for word in words:
+            by_order = ([(order, one) for one in features_of(word, order)] for order in (0, 5, 4, 3, 2, 1))
+            known = next(filter(None, ([key for key in keys if key in counts] for keys in by_order)))
+            for order, feature in known:
+                for lang, count in counts[order, feature].items():
+                    gain = math.log(count / totals[order][lang] * 10 * max(totals[order].values()))
+                    means[lang] += gain / len(known) / len(words)
+        best = max(means, key=means.get)
+        yield (best, 1 / sum(math.exp(mean - means[best]) for mean in means.values())) if words else ("und", 0)
+
+
 def test_known_words_count_before_their_letters(spark, model):
     texts = ["ZUZUZU!", "ruzuro", "kalamila", "qqmqq", "kala" * 10_000]
     assert [language for language, _ in predict(spark, model, *texts)] == ["aa", "bb", "aa", "aa", "aa"]
 
 
 def test_gains_are_log_frequencies(model):
-    floor, letters_and_spaces = 2e-7, len("kalakalomilazuzuzuboth") + 10
-    word, backed_off = model.word_gains(pa.array(["kala", "qmq"]))
-    assert word.tolist() == pytest.approx([math.log(1 / 5 / floor), 0])
-    space, letter = (math.log(count / letters_and_spaces / floor) for count in (10, 1))
-    assert backed_off[0] == pytest.approx((2 * space + letter) / 3)
+    gains = {(row.order, row.feature): dict(row.gains) for row in model.features.collect()}
+    assert gains[0, "kala"] == {0: round(math.log(10) * GAIN_UNITS)}
+    assert gains[1, "z"] == {0: round(math.log(30) * GAIN_UNITS), 1: round(math.log(6 / 31 * 320) * GAIN_UNITS)}
 
 
 def test_ties_and_texts_without_letters(spark, model):
@@ -45,9 +71,23 @@ def test_nothing_learned_means_undetermined(spark):
     assert predict(spark, learn_languages(table(spark, [], EXAMPLES)), "words") == [("und", 0.0)]
 
 
-def test_a_model_too_large_to_hand_out_is_refused(spark):
-    with pytest.raises(ValueError, match="min_frequency"):
-        learn_languages(table(spark, [("kala", "aa")], EXAMPLES), max_entries=3)
+@pytest.mark.parametrize("max_copied_gains", [0, 5000])
+def test_whole_table_equals_plain_back_off_however_much_is_copied(spark, corpus, max_copied_gains):
+    docs = read_corpus_table(spark, corpus, "documents")
+    examples = docs.where("doc_id % 3 = 0").select("text", "lang")
+    texts = docs.select("doc_id", "text").union(table(spark, [(-1, "жук 𝒳𝒴 qxq"), (-2, "é" * 70 + "x")]))
+    found = identify_languages(texts, learn_languages(examples), max_copied_gains).collect()
+    for row, (language, score) in zip(found, plain_predictions(examples.collect(), [row.text for row in found])):
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-5))
+
+
+def test_no_word_of_forty_languages_is_dropped(spark):
+    """The languages are made up of hashes, so only a word itself can tell which one it belongs to."""
+    word = "translate(left(md5(string(id)), 10), '0123456789', 'ghijklmnop')"
+    words = spark.range(40_000).selectExpr("id AS doc_id", f"{word} AS text", "string(id % 40) AS lang")
+    filler = spark.range(600).selectExpr("id AS doc_id", "repeat('z ', 1000) AS text", "'0' AS lang")
+    found = identify_languages(words, learn_languages(words.union(filler)), max_copied_gains=100)
+    assert found.where("lang_pred = lang").count() == 40_000
 
 
 def test_held_out_accuracy(spark, corpus):
