@@ -1,81 +1,87 @@
 """A self-join of lines by edit distance, after the segment partition scheme of Pass-Join (Li et al. 2011).
 
-Cut a line into ``max_edits + 1`` segments, and any line within ``max_edits`` of it holds one of them untouched. So each
-line is *indexed* under its segments, and *probes* with those of its substrings that could be a segment of a line as
-long as itself or a little shorter. A key stands for a line length, a segment's number and its text.
+Cut a line into one segment more than it may have edits, and any line that close to it holds one of them untouched. So
+each line is *indexed* under its segments, and *probes* with those of its substrings that could be a segment of a line
+as long as itself or a little shorter. A key stands for a line length, a segment's number and its text.
+
+Lines from one template all share the segments of its fixed text. Such a crowded key is split before anything is paired:
+its lines are cut anew, so that every segment gets an equal share of the positions in which they differ.
 """
 
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.llm.batches import per_chunk
+from deckmeta.llm.batches import per_chunk, per_row
 from deckmeta.llm.edit_distance import banded_distances, code_points
-from deckmeta.llm.frames import pick, settle, with_fields
+from deckmeta.llm.frames import settle, with_fields
 from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.shared_keys import shared_keys
-from deckmeta.operators.relational import lookup, stack
+from deckmeta.operators.relational import first_per_key, lookup, stack
 
 # Arbitrary weights for sixteen classes of characters, small enough for their sum over any line to fit a long.
 _CLASS_WEIGHTS = np.random.default_rng(0).integers(1, 2**31, 16)
 _CHARACTERS_AT_ONCE = 1 << 20
+# A key with more lines than the first number is crowded. Its new cuts are chosen from about the second number of them.
+_CROWD, _SAMPLE = 24, 128
 
 
-def similar_lines(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 4096) -> DataFrame:
-    """Every pair of different ``line`` values within ``max_edits``, as ``line_a`` < ``line_b`` and their ``edits``.
+class EditBudget(NamedTuple):
+    """Two lines may differ by one edit for every ``chars_per_edit`` characters of the shorter, up to ``max_edits``."""
 
-    Lines may repeat, and nulls are ignored. A key that more than ``max_key_lines`` lines share is split further, which
-    loses no pair.
-    """
-    suspects, entries = _index(pick(lines, line="string").withColumn("place", F.xxhash64("line")), max_edits)
-    split = _split_by_bags(entries, max_edits, max_key_lines)
-    pairs = _verified(_candidates(split, split, max_edits), suspects, max_edits)
-    both = "line", "earlier_line"
-    return pairs.select(F.least(*both).alias("line_a"), F.greatest(*both).alias("line_b"), "edits")
+    max_edits: int = 2
+    chars_per_edit: int = 10
 
+    def at(self, length: np.ndarray | int) -> np.ndarray:
+        return np.minimum(length // self.chars_per_edit, self.max_edits)
 
-def later_variants(lines: DataFrame, max_edits: int = 2, max_key_lines: int = 4096, growth: int = 16) -> DataFrame:
-    """The first ``place`` of each ``line`` that is within ``max_edits`` of a different line with an earlier place.
+
+def later_variants(lines: DataFrame, budget: EditBudget, max_key_lines: int = 4096, growth: int = 16) -> DataFrame:
+    """The first ``place`` of each ``line`` that is within the budget of a different line with an earlier place.
 
     One such line is proof enough, so pairs are not listed. The lines under each key are drawn in passes, ``growth``
-    times as many in each, and meet only the lines that still lack a proof. Lines from one template, most of which
-    resemble many others, are thus settled by a few comparisons each. The last pass draws all that are left, so
-    neither ``growth`` nor ``max_key_lines`` has an effect on the result.
+    times as many in each, and meet only the lines that still lack a proof. Lines that mostly resemble many others are
+    thus settled by a few comparisons each. The last pass draws all that are left, so neither ``growth`` nor
+    ``max_key_lines`` has an effect on the result.
     """
     if growth < 2:
         raise ValueError("Each pass must draw at least twice as many lines as the one before.")
-    suspects, entries = _index(lines.select("line", "place"), max_edits)
+    suspects, entries = _index(lines.select("line", "place"), budget)
+    entries = _without_templates(entries, suspects, budget)
     largest_key = entries.agg(F.max("key_lines")).first()[0] or 0
-    lot = F.pmod(F.xxhash64("key", "line_hash"), F.col("key_lines"))
     unproven, proven, drawn = entries, [], 0
     while True:
         reach = max(drawn, 1) * growth
-        witnesses = entries.where(lot.between(drawn, reach - 1))
+        witnesses = entries.where(_lot().between(drawn, reach - 1))
         if reach <= max_key_lines:
-            sides = _split_evenly(unproven, witnesses, max_key_lines)
+            sides = _split_evenly(unproven, witnesses, reach, max(max_key_lines // 32, growth))
         else:
-            sides = [_split_by_bags(side, max_edits, max_key_lines) for side in (unproven, witnesses)]
-        pairs = _verified(_candidates(*sides, max_edits), suspects, max_edits)
+            sides = [_split_by_bags(side, budget.max_edits, max_key_lines) for side in (unproven, witnesses)]
+        pairs = _verified(_candidates(*sides, budget.max_edits), suspects, budget)
         proven.append(settle(pairs.select("line_hash", "place").distinct()))
         if reach >= largest_key:
             return stack(proven).select("place")
         unproven, drawn = unproven.where(F.col("key_lines") > reach).join(proven[-1], "line_hash", "left_anti"), reach
 
 
-def _index(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+def _lot() -> Column:
+    """A fixed random number for each entry, below the number of its key's lines."""
+    return F.pmod(F.xxhash64("key", "line_hash"), F.col("key_lines"))
+
+
+def _index(lines: DataFrame, budget: EditBudget) -> tuple[DataFrame, DataFrame]:
     """The distinct lines that share a key with another, each with its first ``place``, and their entries by key."""
-    if not 0 <= max_edits <= 4:
-        raise ValueError("Between 0 and 4 edits are supported.")
+    if not 1 <= budget.max_edits <= 4 or budget.chars_per_edit < 1:
+        raise ValueError("Between 1 and 4 edits are supported, and at most one per character.")
     texts = lines.dropna(subset="line").withColumn("line_hash", F.xxhash64("line"))
-    keys_of, schema = partial(_keys, RollingHash(), max_edits), "key long, line_hash long, indexed boolean"
-    shared = settle(shared_keys(texts.select("line", "line_hash"), keys_of, schema, "line_hash").distinct())
-    sizes = shared.groupBy("key").agg(F.count("*").alias("key_lines"), F.bool_or("indexed").alias("hit"))
-    hits = settle(lookup(shared, sizes.where(F.col("hit") & (F.col("key_lines") > 1)).drop("hit"), ["key"]))
+    keys_of, schema = partial(_keys, RollingHash(), budget), "key long, line_hash long, indexed boolean"
+    hits = _with_key_lines(shared_keys(texts.select("line", "line_hash"), keys_of, schema, "line_hash"))
 
     # Most lines share no key with another, and their text is needed no further. The others grow in number with the
     # corpus, so their hashes are never broadcast. A hash join still spares sorting the text.
@@ -86,32 +92,44 @@ def _index(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
     return suspects, settle(hits.join(suspects.drop("line"), "line_hash"))
 
 
-def _keys(rolling: RollingHash, max_edits: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """The keys of a chunk's distinct lines.
+def _with_key_lines(entries: DataFrame) -> DataFrame:
+    """The distinct entries of the keys under which an indexed line meets another, with the number of ``key_lines``."""
+    entries = settle(entries.distinct())
+    sizes = entries.groupBy("key").agg(F.count("*").alias("key_lines"), F.bool_or("indexed").alias("hit"))
+    return settle(lookup(entries, sizes.where(F.col("hit") & (F.col("key_lines") > 1)).drop("hit"), ["key"]))
+
+
+def _probes(max_edits: int) -> list[tuple[int, int, int, int]]:
+    """The number of edits, the line's surplus in length, a segment and its shift, for every probe of a line.
 
     Some untouched segment has no more edits before it than segments, and no more after it than segments. That bounds
-    how far it can have shifted from either end, and leaves 12 keys a line for two edits.
+    how far it can have shifted from either end, wherever the cuts are, and leaves 12 keys a line for two edits.
     """
-    _, distinct = np.unique(chunk["line"].dictionary_encode().indices, return_index=True)
-    chunk = chunk.take(distinct)
-    lengths = pc.utf8_length(chunk["line"]).to_numpy().astype(np.int64)
-    probes = [
-        (surplus, segment, shift)
-        for surplus in range(max_edits + 1)
-        for segment in range(max_edits + 1)
+    return [
+        (edits, surplus, segment, shift)
+        for edits in range(1, max_edits + 1)
+        for surplus in range(edits + 1)
+        for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment
+        if abs(surplus - shift) <= edits - segment
     ]
-    surplus, segment, shift = np.tile(np.transpose(probes), len(chunk))
-    line = np.repeat(np.arange(len(chunk)), len(probes))
+
+
+def _keys(rolling: RollingHash, budget: EditBudget, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """The keys of a chunk's distinct lines, for segments of equal length."""
+    _, distinct = np.unique(chunk["line"].dictionary_encode().indices, return_index=True)
+    chunk, probes = chunk.take(distinct), np.transpose(_probes(budget.max_edits))
+    lengths = pc.utf8_length(chunk["line"]).to_numpy().astype(np.int64)
+    line, probe = np.nonzero(budget.at(lengths[:, None] - probes[1]) == probes[0])
+    edits, surplus, segment, shift = probes[:, probe]
     indexed_length = lengths[line] - surplus
-    start, end = (indexed_length * cut // (max_edits + 1) + shift for cut in (segment, segment + 1))
-    possible = (indexed_length >= 0) & (start >= 0) & (end <= lengths[line])
+    start, end = (indexed_length * cut // (edits + 1) + shift for cut in (segment, segment + 1))
+    possible = (start >= 0) & (end <= lengths[line])
 
     origin = (np.cumsum(lengths) - lengths)[line]
     symbols = code_points("".join(chunk["line"].to_pylist()))
     hashes = rolling.stretches(symbols, (origin + start)[possible], (origin + end)[possible])
-    slots = (indexed_length * (max_edits + 1) + segment)[possible].astype(np.uint64)
+    slots = (indexed_length * (budget.max_edits + 1) + segment)[possible].astype(np.uint64)
     return pa.record_batch(
         {
             "key": (hashes + slots).view(np.int64),
@@ -121,6 +139,53 @@ def _keys(rolling: RollingHash, max_edits: int, chunk: pa.RecordBatch) -> pa.Rec
     )
 
 
+def _without_templates(entries: DataFrame, suspects: DataFrame, budget: EditBudget) -> DataFrame:
+    """Replace crowded keys by finer ones for as long as that thins them out. Close lines still share a key."""
+    finished, is_crowded = [], F.col("key_lines") > _CROWD
+    while not entries.where(is_crowded).isEmpty():
+        crowded = entries.where(is_crowded).join(suspects.select("line_hash", "line"), "line_hash")
+        drawn = F.when(F.col("indexed") & (_lot() < _SAMPLE), F.struct("line_hash", "line"))
+        keys = crowded.groupBy("key").agg(
+            F.bit_xor(F.xxhash64("line_hash", "indexed")).alias("members"),
+            F.sort_array(F.collect_list(drawn))["line"].alias("sample"),
+        )
+        # Keys with the very same members would find the same pairs, so one of them is enough.
+        cuts = per_row(partial(_telling_cuts, budget), "cuts array<int>", "sample")
+        plans = settle(with_fields(first_per_key(keys, ["members"], "key"), cuts).select("key", "cuts"))
+        finished += [entries.where(~is_crowded), lookup(entries, plans.where(F.isnull("cuts")), ["key"], "left_semi")]
+        if plans.dropna().isEmpty():
+            return settle(stack(finished))
+        finer = _cut_anew(lookup(crowded, plans.dropna(), ["key"]), budget.max_edits)
+        entries = _with_key_lines(finer.select(entries.drop("key_lines").columns))
+    return settle(stack([*finished, entries])) if finished else entries
+
+
+def _telling_cuts(budget: EditBudget, sample: list[str]) -> tuple[list[int] | None]:
+    """Cuts that share the differences between equally long lines evenly, or None if half the pairs would still meet."""
+    sample = [line for line in sample if len(line) == len(sample[0])]
+    if len(sample) < 2:
+        return (None,)
+    symbols = code_points("".join(sample)).reshape(len(sample), -1)
+    differs, length = symbols[1:] != symbols[:-1], len(sample[0])
+    information = -np.log(1 - differs.sum(axis=0) / len(sample))
+    shares = np.linspace(0, information.sum(), budget.at(length) + 2)[1:-1]
+    cuts = [0, *np.searchsorted(np.cumsum(information) - information / 2, shares).tolist(), length]
+    meetings = sum(1 - differs[:, start:end].any(axis=1).mean() for start, end in pairwise(cuts))
+    return (cuts if meetings < 0.5 else None,)
+
+
+def _cut_anew(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The entries of each ``line`` under the segments between its key's ``cuts``."""
+    names = ("edits", "surplus", "segment", "shift")
+    probes = [F.struct(*(F.lit(value).alias(name) for name, value in zip(names, one))) for one in _probes(max_edits)]
+    edits, surplus, segment, shift = map(F.col, names)
+    start, end = (F.get("cuts", cut) + shift for cut in (segment, segment + 1))
+    fits = (edits == F.size("cuts") - 2) & (surplus == F.length("line") - F.element_at("cuts", -1))
+    probing = entries.select("*", F.inline(F.array(*probes))).where(fits & (start >= 0) & (end <= F.length("line")))
+    key = F.xxhash64("key", segment, F.substring("line", start + 1, end - start))
+    return probing.withColumns({"key": key, "indexed": F.col("indexed") & (shift == 0)})
+
+
 def _sketch(rolling: RollingHash, chunk: pa.RecordBatch) -> pa.Array:
     """Two summaries of each line that an edit can change only a little.
 
@@ -136,15 +201,17 @@ def _sketch(rolling: RollingHash, chunk: pa.RecordBatch) -> pa.Array:
     return pa.StructArray.from_arrays([parity.view(np.int64), weights[ends] - weights[starts]], ["parity", "bag"])
 
 
-def _split_evenly(many: DataFrame, few: DataFrame, max_key_lines: int) -> list[DataFrame]:
-    """Deal the ``many`` entries of each key into parts of ``max_key_lines``, and copy the ``few`` to every part.
+def _split_evenly(later: DataFrame, witnesses: DataFrame, reach: int, block_lines: int) -> list[DataFrame]:
+    """Deal both sides of each key into blocks of ``block_lines``, and give every two blocks a ``part`` to meet in.
 
     Their join is far larger than its inputs, so the number of tasks is fixed before Spark can lower it to suit those.
     """
-    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.ceil(F.col("key_lines") / max_key_lines)
-    dealt = many.withColumn("part", F.pmod("line_hash", parts)).repartition(tasks, "key", "part")
-    return [dealt, few.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))]
+    tasks = int(later.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    height, width = (F.ceil(lines / block_lines) for lines in (F.col("key_lines"), F.least("key_lines", F.lit(reach))))
+    row_start, column = F.pmod("line_hash", height) * width, F.pmod("line_hash", width)
+    dealt = later.withColumn("part", F.explode(F.sequence(row_start, row_start + width - 1)))
+    copied = witnesses.withColumn("part", F.explode(F.sequence(column, height * width - 1, width)))
+    return [dealt.repartition(tasks, "key", "part"), copied]
 
 
 def _split_by_bags(entries: DataFrame, max_edits: int, max_key_lines: int) -> DataFrame:
@@ -168,14 +235,15 @@ def _candidates(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFra
     return hits.select("this.line_hash", F.col("that.line_hash").alias("earlier_hash")).distinct()
 
 
-def _verified(candidates: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The candidates whose ``line`` and ``earlier_line`` are close, with their ``edits`` and the later ``place``."""
+def _verified(candidates: DataFrame, suspects: DataFrame, budget: EditBudget) -> DataFrame:
+    """The candidates whose ``line`` and ``earlier_line`` are close, with the later ``place``."""
     earlier = suspects.select(F.col("line_hash").alias("earlier_hash"), F.col("line").alias("earlier_line"))
     pairs = candidates.join(earlier, "earlier_hash").join(suspects, "line_hash")
-    edits = per_chunk(partial(_edits, max_edits), "edits int", "line", "earlier_line", limit=_CHARACTERS_AT_ONCE)
-    return with_fields(pairs, edits).where(F.col("edits") <= max_edits)
+    close = per_chunk(partial(_are_close, budget), "close boolean", "line", "earlier_line", limit=_CHARACTERS_AT_ONCE)
+    return with_fields(pairs, close).where("close")
 
 
-def _edits(max_edits: int, chunk: pa.RecordBatch) -> pa.Array:
-    distances = banded_distances(chunk["line"].to_pylist(), chunk["earlier_line"].to_pylist(), max_edits)
-    return pa.StructArray.from_arrays([distances.astype(np.int32)], ["edits"])
+def _are_close(budget: EditBudget, chunk: pa.RecordBatch) -> pa.Array:
+    distances = banded_distances(*(side.to_pylist() for side in chunk.columns), budget.max_edits)
+    shorter = np.minimum(*(pc.utf8_length(side).to_numpy() for side in chunk.columns))
+    return pa.StructArray.from_arrays([distances <= budget.at(shorter)], ["close"])

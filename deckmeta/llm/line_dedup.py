@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.arrays import bind, fingerprint
-from deckmeta.llm.edit_join import later_variants
+from deckmeta.llm.edit_join import EditBudget, later_variants
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_values
 from deckmeta.llm.words import has_word, lines_of
-from deckmeta.operators.relational import lookup
+from deckmeta.operators.relational import lookup, stack
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_length: int = 20) -> DataFrame:
-    """Remove each line that is within ``max_edits`` of an earlier one, in order of document id and line number.
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
+    """Remove each line that is within a few edits of an earlier one, in order of document id and line number.
 
     Adds ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``kept_text``. Lines are judged on the input, so a
-    removed line still removes later ones. Lines of fewer than ``min_fuzzy_length`` characters count only as exact
-    copies, since a few edits can turn them into anything. Lines without a word always stay.
+    removed line still removes later ones. Two lines may differ by one edit for every ``chars_per_edit`` characters of
+    the shorter one, up to ``max_edits``. Lines without a word always stay.
 
     A null text stays null, and like an empty one it has a single blank line. Different texts under one id are put in
     a fixed order by their hashes. Rows that repeat both id and text are the same document and keep the same lines.
@@ -23,10 +23,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_length:
     documents = open_documents(docs)
     lines = documents.select("doc_key", F.posexplode(lines_of("text")).alias("number", "line"))
     lines = lines.where(has_word(F.col("line"))).select("line", F.struct("doc_key", "number").alias("place"))
-    variants = later_variants(lines.where(F.length("line") >= min_fuzzy_length), max_edits)
+    variants = [later_variants(lines, EditBudget(max_edits, chars_per_edit))] if max_edits else []
 
     places = settle(lines.withColumn("line", fingerprint(F.col("line"))))
-    repeats = _later_copies(places).union(variants)
+    repeats = stack([_later_copies(places), *variants])
     removals = repeats.groupBy(F.col("place.doc_key").alias("doc_key")).agg(
         F.sort_array(F.collect_set("place.number")).alias("numbers")
     )

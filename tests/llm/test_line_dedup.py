@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, product
 
 import pytest
@@ -6,13 +7,18 @@ from hypothesis import strategies as st
 
 from deckmeta.llm import edit_join
 from deckmeta.llm.edit_distance import banded_distance, banded_distances
-from deckmeta.llm.edit_join import later_variants, similar_lines
+from deckmeta.llm.edit_join import EditBudget, later_variants
 from deckmeta.llm.inputs import read_corpus_table
 from deckmeta.llm.line_dedup import remove_repeated_lines
 from deckmeta.llm.queries import repeated_lines
 from tests.llm.corpora import ODD_ROWS, edit_distance, edited, in_any_order, prose, table
 
 
+def is_variant(one, other, budget):
+    limit = min(budget.max_edits, min(len(one), len(other)) // budget.chars_per_edit)
+    return bool(banded_distance(one, other, limit))
+
+
 @settings(deadline=None, max_examples=1000)
 @given(st.text("ab🙂", max_size=12), st.text("ab🙂", max_size=12), st.integers(0, 5))
 def test_banded_distance_agrees_with_the_full_table(one, other, limit):
@@ -29,13 +35,33 @@ def test_pairs_side_by_side_agree_with_the_full_table(limit):
     assert banded_distances([], [], limit).tolist() == []
 
 
-@pytest.mark.parametrize(("max_edits", "max_key_lines"), [(1, 4096), (2, 4096), (2, 3), (3, 4096)])
-def test_join_finds_every_pair_however_keys_are_split(spark, max_edits, max_key_lines):
-    lines = [edited(prose(number % 4, 4), number % 5, number) for number in range(120)]
+@pytest.mark.parametrize(("budget", "max_key_lines"), [((1, 1), 4096), ((2, 10), 4096), ((2, 1), 3), ((3, 2), 4096)])
+def test_join_finds_every_variant_of_any_length_however_keys_are_split(spark, budget, max_key_lines):
+    lines = [edited(prose(number % 40, 1 + number % 5), number % 7, number) for number in range(280)]
     lines += ["", "a", "b", "ab", "ba", "abc", "aaaa", "aaaaaa", "abababab", "babababa", "\0\0\0", "\0\0\0\0"]
-    pairs = [(a, b, edit_distance(a, b)) for a, b in combinations(sorted(set(lines)), 2) if abs(len(a) - len(b)) <= 3]
-    found = similar_lines(table(spark, list(zip([*lines, *lines, None])), "line string"), max_edits, max_key_lines)
-    assert in_any_order(found.collect()) == in_any_order(pair for pair in pairs if pair[2] <= max_edits)
+    pairs = combinations(dict.fromkeys(lines), 2)
+    expected = {lines.index(later) for earlier, later in pairs if is_variant(earlier, later, EditBudget(*budget))}
+    rows = table(spark, list(enumerate([*lines, *lines, None])), "place int, line string")
+    found = later_variants(rows, EditBudget(*budget), max_key_lines).collect()
+    assert sorted(row.place for row in found) == sorted(expected)
+
+
+def test_lines_from_one_template_meet_few_others(spark, monkeypatch):
+    matches, candidates = [], edit_join._candidates
+
+    def counted(later, earlier, max_edits):
+        matches.append(later.select("key", "part").join(earlier.select("key", "part"), ["key", "part"]).count())
+        return candidates(later, earlier, max_edits)
+
+    monkeypatch.setattr(edit_join, "_candidates", counted)
+    numbers = random.Random(0).sample(range(10**9), 4000)
+    lines = [(place, f"Your order number {number} has been sent to you") for place, number in enumerate(numbers)]
+    rows = table(spark, lines, "place int, line string")
+    found = later_variants(rows, EditBudget()).collect()
+    pairs = table(spark, list(enumerate(map(str, numbers))), "place int, number string")
+    pairs = pairs.crossJoin(pairs.toDF("earlier", "other")).where("earlier < place AND levenshtein(number, other, 2) > 0")
+    assert found and in_any_order(found) == in_any_order(pairs.select("place").distinct().collect())
+    assert sum(matches) < 100 * len(lines)
 
 
 @pytest.mark.parametrize(("max_key_lines", "growth"), [(4096, 4), (20, 16)])
@@ -45,8 +71,9 @@ def test_passes_find_every_line_that_has_an_earlier_variant(spark, max_key_lines
     distinct = list(dict.fromkeys(lines))
     expected = {lines.index(b) for a, b in combinations(distinct, 2) if banded_distance(a, b, 2)}
     rows = table(spark, [*enumerate(lines), (-1, None)], "place int, line string")
+    found = later_variants(rows, EditBudget(2, 1), max_key_lines, growth).collect()
     assert 0 < len(expected) < len(distinct) - 20
-    assert sorted(row.place for row in later_variants(rows, 2, max_key_lines, growth).collect()) == sorted(expected)
+    assert sorted(row.place for row in found) == sorted(expected)
 
 
 def test_lines_that_all_resemble_each_other_are_not_paired_in_full(spark, monkeypatch):
@@ -58,7 +85,7 @@ def test_lines_that_all_resemble_each_other_are_not_paired_in_full(spark, monkey
 
     monkeypatch.setattr(edit_join, "_verified", counted)
     rows = [(number, f"The sign of the day is {chr(0x4E00 + number)}, as always") for number in range(3000)]
-    assert later_variants(table(spark, rows, "place int, line string")).count() == len(rows) - 1
+    assert later_variants(table(spark, rows, "place int, line string"), EditBudget()).count() == len(rows) - 1
     assert sum(compared) < 50 * len(rows)
 
 
@@ -91,10 +118,10 @@ def test_query_agrees_with_comparing_all_lines(spark, corpus):
     for doc in read_corpus_table(spark, corpus, "documents").orderBy("doc_id").collect():
         expected[doc.doc_id] = []
         for number, line in enumerate(doc.text.split("\n")):
-            lengths = range(max(len(line) - 2, 20), len(line) + 3) if len(line) >= 20 else []
+            lengths = range(len(line) - 2, len(line) + 3)
             others = (other for length in lengths for other in earlier_by_length.get(length, ()))
             same = earlier_by_length.setdefault(len(line), set())
-            if line.strip() and (line in same or any(banded_distance(line, other, 2) for other in others)):
+            if line.strip() and (line in same or any(is_variant(line, other, EditBudget()) for other in others)):
                 expected[doc.doc_id].append(number)
             same.add(line)
     assert any(expected.values())
