@@ -39,7 +39,7 @@ DETECTORS = (
     ),
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
-    Detector("url_password", r"://[^\s/:@]{1,128}:([^\s/@]{8,256})@", group=1, tentative=True),
+    Detector("url_password", r"://[^\s/:@]++:([^\s/@]{8,}+)@", group=1, tentative=True),
     Detector("opaque", "(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{24,}={0,2}", tentative=True),
 )
 
