@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deckmeta.sources.metrics import measure
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +53,28 @@ class Folder:
         file_system, location = hadoop_path(self.spark, self.location(pattern))
         return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
+    def names(self, name: str) -> list[str]:
+        """The names of what lies in a child folder, which need not exist."""
+        file_system, location = hadoop_path(self.spark, self.location(name))
+        return [status.getPath().getName() for status in file_system.listStatus(location)] if self.has(name) else []
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        file_system, location = hadoop_path(self.spark, self.location(name))
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Let a small file appear whole under a name, unless that is taken. Return whether it did."""
+        file_system, location = hadoop_path(self.spark, self.location(name))
+        unfinished = location.suffix(f".{uuid.uuid4().hex}.tmp")
+        with closing(file_system.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        created = not file_system.exists(location) and file_system.rename(unfinished, location)
+        if not created:
+            file_system.delete(unfinished, False)
+        return created
+
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
         file_system, location = hadoop_path(self.spark, self.location(name))
@@ -68,18 +93,23 @@ class Folder:
         Spark's append mode is no substitute. It would also publish the files that a killed job left in the table's
         ``_temporary`` folder, and so double the rows that the restarted job has just written again.
         """
-        return f"{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return f"{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.replace(self.new_run(name), rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.location(name))
-        written = self.read(name, rows.schema)
+
+        def write(table: DataFrame) -> None:
+            table.write.mode("overwrite").parquet(self.location(name))
+
         if _log.isEnabledFor(logging.INFO):
-            _log.info("Wrote %d rows to %s.", written.count(), self.location(name))
-        return written
+            _, written = measure(rows, write)
+            _log.info("Wrote %d rows to %s.", written["rows"], self.location(name))
+        else:
+            write(rows)
+        return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at once and return them as read back."""

@@ -1,13 +1,15 @@
-"""Folders of input tables, and comparing results without regard to row order."""
+"""Folders of input tables, stopping jobs, and comparing results without regard to row order."""
 
 import math
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from deckmeta.queries import sql
@@ -100,6 +102,39 @@ def configured(spark, settings):
             spark.conf.unset(key)
 
 
+@contextmanager
+def stopped_at(owner, method, when=lambda *arguments: True, error=InterruptedError):
+    """Expect the job inside to be stopped on calling the method."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if when(*arguments):
+            raise error("stopped by the test")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Exception, error), match="stopped by the test"):
+        patch.setattr(owner, method, stop)
+        yield
+
+
+def killed_at(owner, method, call=1):
+    """``stopped_at`` from the given call on, by an exit that leaves the job no chance to tidy up."""
+    calls = count(1)
+    return stopped_at(owner, method, lambda *arguments: next(calls) >= call, SystemExit)
+
+
+def stored_files(folder):
+    """When each Parquet file in an output folder was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
+
+
+def final_plan(rows, settings=None):
+    """The operators that adaptive execution ended up running, one per line."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000", **(settings or {})}):
+        rows.toArrow()
+        return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or a list of rows, as a list of nested tuples."""
 
