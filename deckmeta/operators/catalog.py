@@ -45,5 +45,10 @@ def number_cards(cards: DataFrame) -> DataFrame:
 
 def played_cards(lines: DataFrame) -> DataFrame:
     """The distinct creature printings in the deck lines, with the set code that their printed name shows."""
-    creatures = lines.where(is_creature(F.col("card_type"))).select("card_type", "card_name", "card_url").distinct()
-    return creatures.withColumn("extension", set_code_from_name(F.col("card_name")))
+    return played_card_uses(lines).drop("uses")
+
+
+def played_card_uses(lines: DataFrame) -> DataFrame:
+    """``played_cards`` with the number of lines that each row rests on, its ``uses``."""
+    creatures = lines.where(is_creature(F.col("card_type"))).groupBy("card_type", "card_name", "card_url")
+    return creatures.agg(set_code_from_name(F.col("card_name")).alias("extension"), F.count("*").alias("uses"))

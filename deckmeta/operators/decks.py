@@ -36,7 +36,13 @@ def deck_archetypes(lines: DataFrame, flagged_cards: DataFrame) -> DataFrame:
 
 def deck_card_bridge(archetypes: DataFrame) -> DataFrame:
     """Every final-stage printing that anyone played in each archetype."""
-    return archetypes.select("deck", F.explode("card_urls").alias("card_url")).distinct()
+    return deck_card_uses(archetypes).drop("uses")
+
+
+def deck_card_uses(archetypes: DataFrame) -> DataFrame:
+    """``deck_card_bridge`` with the number of entries that each row rests on, its ``uses``."""
+    played = archetypes.select("deck", F.explode("card_urls").alias("card_url"))
+    return played.groupBy("deck", "card_url").agg(F.count("*").alias("uses"))
 
 
 def deck_lists(lines: DataFrame, cards: DataFrame, card_column: str = "name") -> DataFrame:

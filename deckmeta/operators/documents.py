@@ -26,17 +26,19 @@ _ODD_NUMBER = rf"(?s)\G((?:{_PLAIN_TOKEN})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?
 _MAY_HOLD_ODD_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE][0-9eE+-]++)[\s,}]"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *carried: str) -> DataFrame:
     """Parse a table of files into a checked table of documents.
 
-    Every row keeps ``file_path`` and ``modified_at`` and gains the fields of ``schemas.DOCUMENT``. ``reason``
-    names the first part of the file that would break a load; only such files keep their ``body``.
+    Every row keeps ``file_path``, ``modified_at`` and any ``carried`` columns, and gains the fields of
+    ``schemas.DOCUMENT``. ``reason`` names the first part of the file that would break a load; only such files keep
+    their ``body``.
     """
     for columns in _parsing_steps():
         files = files.withColumns(columns)
     checked = files.select(
         "file_path",
         "modified_at",
+        *carried,
         *schemas.HEADER_FIELDS,
         "players",
         "matches",
@@ -57,6 +59,14 @@ def document_counts() -> list[Column]:
     ]
 
 
+def ingest_totals() -> dict[str, Column]:
+    """Aggregates that count the ``rejected`` ones among parsed files, and what the others hold."""
+    is_accepted = F.col("reason").isNull()
+    counts = zip(("players", "decklists", "lines", "matches"), document_counts())
+    totals = {name: F.coalesce(F.sum(F.when(is_accepted, count)), F.lit(0)) for name, count in counts}
+    return {"rejected": F.count("reason"), **totals}
+
+
 def ingest_counts(documents: DataFrame) -> DataFrame:
     """Per file, the listed number of players beside the players, non-empty decklists and matches collected."""
     return documents.select(

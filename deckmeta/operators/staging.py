@@ -1,4 +1,7 @@
-"""Flattening accepted tournament documents into typed staging rows. Only the match ids need a shuffle."""
+"""Flattening accepted tournament documents into typed staging rows. Only the match ids need a shuffle.
+
+Where a function takes ``carried`` columns, it hands those on from each input row to the rows made of it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from deckmeta.operators.relational import evaluate_once, running_offsets
 from deckmeta.settings import UNPLACED
 
 
-def stage_tournaments(documents: DataFrame) -> DataFrame:
+def stage_tournaments(documents: DataFrame, *carried: str) -> DataFrame:
     """One typed header per document. The name loses its non-ASCII characters."""
     return documents.select(
         F.col("id").alias("tournament_id"),
@@ -20,25 +23,27 @@ def stage_tournaments(documents: DataFrame) -> DataFrame:
         F.col("organizer").alias("tournament_organizer"),
         F.col("format").alias("tournament_format"),
         to_integer(F.col("nb_players")).alias("tournament_nb_players"),
+        *carried,
     )
 
 
-def stage_decklists(documents: DataFrame) -> DataFrame:
+def stage_decklists(documents: DataFrame, *carried: str) -> DataFrame:
     """One row per line of every player's decklist, repeats included."""
-    players = documents.select(F.col("id").alias("tournament_id"), F.inline("players"))
-    lines = players.select("tournament_id", F.col("id").alias("player_id"), F.inline("decklist"))
+    players = documents.select(F.col("id").alias("tournament_id"), *carried, F.inline("players"))
+    lines = players.select("tournament_id", *carried, F.col("id").alias("player_id"), F.inline("decklist"))
     fields = [F.col(field).alias(f"card_{field}") for field in ("type", "name", "url", "count")]
-    return lines.select("tournament_id", "player_id", *fields)
+    return lines.select("tournament_id", "player_id", *fields, *carried)
 
 
-def stage_entrants(documents: DataFrame) -> DataFrame:
+def stage_entrants(documents: DataFrame, *carried: str) -> DataFrame:
     """One row per player of every document. A missing name is empty, and a missing placing means unplaced."""
-    return documents.select(F.col("id").alias("tournament_id"), F.inline("players")).select(
+    return documents.select(F.col("id").alias("tournament_id"), *carried, F.inline("players")).select(
         "tournament_id",
         F.col("id").alias("player_id"),
         or_empty(F.col("name")).alias("player_name"),
         F.coalesce("placing", F.lit(UNPLACED)).alias("player_placing"),
         F.col("country").alias("player_country"),
+        *carried,
     )
 
 
@@ -56,7 +61,7 @@ def match_id_ranges(documents: DataFrame, last_used_id: int = 0) -> DataFrame:
     )
 
 
-def stage_matches(id_ranges: DataFrame) -> DataFrame:
+def stage_matches(id_ranges: DataFrame, *carried: str) -> DataFrame:
     """One row per match of ``match_id_ranges``, also for a match without results."""
     positions = id_ranges.withColumn("match_pos", F.explode(F.sequence(F.lit(0), F.col("match_count") - 1)))
     return positions.select(
@@ -64,10 +69,11 @@ def stage_matches(id_ranges: DataFrame) -> DataFrame:
         F.col("id").alias("tournament_id"),
         "file_path",
         "match_pos",
+        *carried,
     )
 
 
-def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None) -> DataFrame:
+def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None, *carried: str) -> DataFrame:
     """One row per match, in the form of ``outcomes.Matches.seated``.
 
     Without ``id_ranges``, a match's id is its position in its document.
@@ -76,18 +82,19 @@ def seated_matches(documents: DataFrame, id_ranges: DataFrame | None = None) ->
         numbered = documents.withColumn("first_match_id", F.lit(0).cast("long"))
     else:
         numbered = documents.join(id_ranges.select("file_path", "first_match_id"), "file_path", "left")
-    matches = numbered.select("id", "first_match_id", F.posexplode("matches").alias("match_pos", "match"))
+    matches = numbered.select("id", "first_match_id", *carried, F.posexplode("matches").alias("match_pos", "match"))
     seated = matches.select(
         F.col("id").alias("tournament_id"),
         (F.col("first_match_id") + F.col("match_pos")).alias("match_id"),
         numbered_seats(F.col("match.match_results")).alias("seats"),
+        *carried,
     )
     return evaluate_once(seated)
 
 
-def stage_match_results(seated: DataFrame) -> DataFrame:
+def stage_match_results(seated: DataFrame, *carried: str) -> DataFrame:
     """One row per match and player of ``seated_matches``."""
-    return seated.select("match_id", F.inline("seats")).select("match_id", "seat", "player_id", "score")
+    return seated.select("*", F.inline("seats")).select("match_id", "seat", "player_id", "score", *carried)
 
 
 def result_count() -> Column:

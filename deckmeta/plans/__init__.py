@@ -2,8 +2,9 @@
 
 Every job takes one output folder and keeps to this layout, so that several jobs can share it::
 
+    pages/                          the page store
     tournaments/  cards/  sets/     collected JSON
-    frontier/                       urls to fetch next
-    staging/  catalog/  warehouse/  Parquet tables
+    frontier/  catalog/             urls to fetch next; the merged card catalog
+    staging/  warehouse/  support/  Parquet segments, published together by the markers in _versions/
     quarantine/  reports/           what was set aside and why; counts per run
 """

@@ -1,27 +1,75 @@
 """Loading jobs: from tournament files and card records to persisted tables, in full or by increments."""
 
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta import schemas
 from deckmeta.operators import catalog, staging
 from deckmeta.operators.checked import accepted
-from deckmeta.operators.documents import document_counts, parse_files
+from deckmeta.operators.documents import document_counts, ingest_totals, parse_files
 from deckmeta.operators.relational import first_per_key, lookup, stack
 from deckmeta.plans.strict import faults_of, require_no_faults
-from deckmeta.sources.folder import Folder, run_together
+from deckmeta.sources.folder import Folder, empty_table, run_together
+from deckmeta.sources.metrics import measure
 from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.scratch import materialize
-from deckmeta.sources.staging_area import StagingArea
+from deckmeta.sources.segments import Selection
+from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
+from deckmeta.sources.versions import Draft, Versions
+
+_log = logging.getLogger(__name__)
 
 _QUARANTINED_FILE = ("file_path", "body")
+_MATCHES_AND_SEATS_PER_ENTRY = 8
+# What each staging table stores about the origin of a row. Imported rows have nulls there.
+_ORIGIN_COLUMNS = {
+    "wrk_tournaments": "load_id BIGINT, file_path STRING",
+    "wrk_decklists": "load_id BIGINT",
+    "wrk_entrants": "load_id BIGINT",
+    "wrk_matches": "file_path STRING, match_pos INT, load_id BIGINT, loaded_at TIMESTAMP_NTZ",
+    "wrk_match_results": "load_id BIGINT",
+}
+
+
+class Loads(NamedTuple):
+    """A stored, checked table of documents with their ``load_id``, and the ``ingest_totals`` taken while storing it."""
+
+    checked: DataFrame
+    totals: dict[str, int]
+
+    @classmethod
+    def of(cls, checked: DataFrame) -> "Loads":
+        return cls(*measure(checked, materialize, **ingest_totals()))
 
+    @property
+    def documents(self) -> DataFrame:
+        return accepted(self.checked)
 
-def load_documents(files: DataFrame, output: Folder, name: str = "tournament_files") -> DataFrame:
-    """Parse every file once, quarantine the rejected ones under ``name`` and return the documents of the others."""
-    return screen(parse_files(files), output, name, _QUARANTINED_FILE)
+    def quarantine(self, output: Folder, name: str = "tournament_files") -> "Loads":
+        """Set the rejected files aside under ``name``."""
+        quarantine(self.checked, output, name, _QUARANTINED_FILE)
+        return self
+
+
+def load_id() -> Column:
+    """The id under which a file is loaded: a hash of its path and text, so it changes whenever the file does."""
+    return F.xxhash64("file_path", "body").alias("load_id")
+
+
+def parse_loads(files: DataFrame) -> Loads:
+    """Parse every file once, and log how much they hold."""
+    parsed = Loads.of(parse_files(files.withColumn("load_id", load_id()), "load_id"))
+    _log.info(
+        "Read %(rows)d files and rejected %(rejected)d. "
+        "The others hold %(players)d players, %(decklists)d decklists, %(lines)d lines and %(matches)d matches.",
+        parsed.totals,
+    )
+    return parsed
 
 
 def load_cards(records: DataFrame, output: Folder, name: str = "card_records") -> DataFrame:
@@ -39,51 +87,88 @@ def validate_files(files: DataFrame, output: Folder) -> DataFrame:
 
 def compact_files(files: DataFrame, output: Folder) -> DataFrame:
     """Replace ``documents`` with one nested row per accepted file, and return it as read back."""
-    documents = load_documents(files, output).drop("modified_at", "body")
+    documents = screen(parse_files(files), output, "tournament_files", _QUARANTINED_FILE).drop("modified_at", "body")
     return output.replace("documents", documents.hint("rebalance"))
 
 
 def load_staging_tables(
     files: DataFrame, card_records: DataFrame, output: Folder, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Refresh ``staging`` and return, as read back, the five tables that the warehouse is derived from.
+    """Publish a new ``staging`` and return, as read back, the five tables that the warehouse is derived from.
 
-    The entrants are staged beside them. If ``strict``, a rejected file or card record blocks the whole refresh.
+    The entrants and the load log are staged beside them. If ``strict``, a rejected file or card record blocks the
+    whole refresh.
     """
-    checked = materialize(parse_files(files))
-    documents = accepted(checked)
-    rows = _staging_rows(documents, staging.match_id_ranges(documents))
+    parsed = parse_loads(files)
     if strict:
         faulty_records = faults_of(catalog.check_card_records(card_records), F.format_string("record %d", "record_pos"))
-        faults = faults_of(checked, F.col("file_path")).union(faulty_records)
+        faults = faults_of(parsed.checked, F.col("file_path")).union(faulty_records)
+        rows = _entry_rows(parsed.documents) | _match_rows(parsed.documents, staging.match_id_ranges(parsed.documents))
         sound_tables = _warehouse_inputs(rows, catalog.stage_cards(card_records)).values()
         require_no_faults("load_staging_tables", faults, sound_tables, output)
-    area = StagingArea(output / "staging")
-    run_together(
-        output.spark,
-        partial(area.replace_tournaments, rows),
-        partial(quarantine, checked, output, "tournament_files", _QUARANTINED_FILE),
-        lambda: area.replace_cards(load_cards(card_records, output)),
-    )
+    with Versions(output).publish("load_staging_tables") as draft:
+        area = StagingArea(draft)
+        run_together(
+            output.spark,
+            partial(stage_all, area, parsed),
+            partial(parsed.quarantine, output),
+            lambda: area.replace_cards(load_cards(card_records, output)),
+        )
     return _warehouse_inputs(area.read_tournaments(), area.read_cards())
 
 
+def import_flat_tables(tables: Mapping[str, DataFrame], output: Folder, cards: DataFrame | None = None) -> None:
+    """Publish a ``staging`` of flat tables that were loaded elsewhere, by their names; those not given are empty.
+
+    New matches will be numbered on from the greatest id in use, orphaned results included, so that none adopts them.
+    """
+    nothing = {flat: empty_table(output.spark, schemas.INPUT_TABLES[flat]) for flat in TOURNAMENT_TABLES.values()}
+    rows = {name: {**nothing, **tables}[flat] for name, flat in TOURNAMENT_TABLES.items()}
+    used = stack(rows[name].select("match_id") for name in ("wrk_matches", "wrk_match_results"))
+    last_match_id, matches_and_seats = used.agg(F.coalesce(F.max("match_id"), F.lit(0)), F.count("*")).first()
+    rows["wrk_match_results"] = lookup(rows["wrk_match_results"], rows["wrk_matches"], ["match_id"], "left")
+    for name, origin in _ORIGIN_COLUMNS.items():
+        rows[name] = rows[name].unionByName(empty_table(output.spark, origin), allowMissingColumns=True)
+    with Versions(output).publish("import_flat_tables") as draft:
+        area = StagingArea(draft)
+        area.replace_tournaments(rows, entries=matches_and_seats // _MATCHES_AND_SEATS_PER_ENTRY)
+        area.note_load(last_match_id, is_imported=True)
+        if cards is not None:
+            area.replace_cards(cards)
+
+
 def append_new_tournaments(files: DataFrame, output: Folder) -> DataFrame:
     """Add the tournaments that ``staging`` lacks, each from its earliest accepted file, continuing the match ids.
 
     Returns, and keeps as a report, each accepted file's ``action`` (known, appended or repeat) and what it added.
     """
-    area = StagingArea(output / "staging")
-    staged = area.read_tournaments()
-    documents, last_match_id = run_together(
-        output.spark,
-        partial(load_documents, files, output, f"appended_files/batch={area.next_batch()}"),
-        partial(_last_match_id, staged),
-    )
-    actions = materialize(_actions(documents, staged["wrk_tournaments"]))
-    appended = documents.join(actions.where(F.col("action") == "appended"), "file_path", "left_semi")
-    id_ranges = staging.match_id_ranges(appended, last_match_id)
-    added = appended.select("file_path", *document_counts(), staging.result_count().alias("result_count"))
+    with Versions(output).publish("append_new_tournaments") as draft:
+        return stage_unseen(draft, files)
+
+
+def stage_all(area: StagingArea, parsed: Loads) -> None:
+    """Replace the tournament tables of a draft's staging by the accepted files, numbering their matches from 1."""
+    _stage(parsed, 0, area.replace_tournaments)
+    area.note_load(parsed.totals["matches"], is_imported=False)
+
+
+def stage_more(area: StagingArea, parsed: Loads, leaving: Selection | None = None) -> DataFrame:
+    """Add the accepted files to a draft's staging and take the selected rows out. Returns their ``match_id_ranges``."""
+    write = partial(area.update_tournaments, leaving=leaving) if area.exists else area.replace_tournaments
+    id_ranges = _stage(parsed, area.last_match_id, write)
+    area.note_load(area.last_match_id + parsed.totals["matches"], area.is_imported)
+    return id_ranges
+
+
+def stage_unseen(draft: Draft, files: DataFrame) -> DataFrame:
+    """``append_new_tournaments`` as one step of a draft."""
+    area, output = StagingArea(draft), draft.folder
+    documents = parse_loads(files).quarantine(output, f"appended_files/version={draft.number}").documents
+    actions = materialize(_actions(documents, area.input_table("tournaments")))
+    chosen = documents.join(actions.where(F.col("action") == "appended"), "file_path", "left_semi")
+    appended = Loads.of(chosen.withColumn("reason", F.lit(None).cast("string")))
+    id_ranges = stage_more(area, appended)
+    added = appended.documents.select("file_path", *document_counts(), staging.result_count().alias("result_count"))
     report = (
         actions.join(added, "file_path", "left")
         .join(id_ranges.select("file_path", "first_match_id"), "file_path", "left")
@@ -95,12 +180,7 @@ def append_new_tournaments(files: DataFrame, output: Folder) -> DataFrame:
             "first_match_id",
         )
     )
-    _, written_report = run_together(
-        output.spark,
-        partial(area.append_tournaments, _staging_rows(appended, id_ranges)),
-        partial(output.replace, "reports/appended_files", report),
-    )
-    return written_report
+    return output.replace("reports/appended_files", report)
 
 
 def merge_cards(records: DataFrame, output: Folder, origin: str) -> DataFrame:
@@ -115,24 +195,39 @@ def merge_cards(records: DataFrame, output: Folder, origin: str) -> DataFrame:
     return output.read("catalog", schema)
 
 
-def _staging_rows(documents: DataFrame, id_ranges: DataFrame) -> dict[str, DataFrame]:
+def _stage(parsed: Loads, last_match_id: int, write: Callable[[Mapping[str, DataFrame], int], None]) -> DataFrame:
+    """Write the tables of entries while the matches are being numbered, and return the ranges of their ids."""
+    documents, entries = parsed.documents, parsed.totals["players"]
+
+    def write_matches() -> DataFrame:
+        id_ranges = materialize(staging.match_id_ranges(documents, last_match_id))
+        write(_match_rows(documents, id_ranges), entries)
+        return id_ranges
+
+    id_ranges, _ = run_together(documents.sparkSession, write_matches, partial(write, _entry_rows(documents), entries))
+    return id_ranges
+
+
+def _entry_rows(documents: DataFrame) -> dict[str, DataFrame]:
     return {
-        "wrk_tournaments": staging.stage_tournaments(documents),
-        "wrk_decklists": staging.stage_decklists(documents),
-        "wrk_matches": staging.stage_matches(id_ranges),
-        "wrk_match_results": staging.stage_match_results(staging.seated_matches(documents, id_ranges)),
-        "wrk_entrants": staging.stage_entrants(documents),
+        "wrk_tournaments": staging.stage_tournaments(documents, "load_id", "file_path"),
+        "wrk_decklists": staging.stage_decklists(documents, "load_id"),
+        "wrk_entrants": staging.stage_entrants(documents, "load_id"),
     }
 
 
-def _warehouse_inputs(staged: dict[str, DataFrame], cards: DataFrame) -> dict[str, DataFrame]:
-    return {name: rows for name, rows in staged.items() if name != "wrk_entrants"} | {"tcg_cards": cards}
+def _match_rows(documents: DataFrame, id_ranges: DataFrame) -> dict[str, DataFrame]:
+    """A load is dated by its file's arrival, so that a restarted job logs what an unbroken one would."""
+    loads = documents.select("file_path", "load_id", F.col("modified_at").alias("loaded_at"))
+    seated = staging.seated_matches(documents, id_ranges, "load_id")
+    return {
+        "wrk_matches": staging.stage_matches(id_ranges.join(loads, "file_path"), "load_id", "loaded_at"),
+        "wrk_match_results": staging.stage_match_results(seated, "tournament_id", "load_id"),
+    }
 
 
-def _last_match_id(staged: dict[str, DataFrame]) -> int:
-    """The greatest id in use, orphaned results included, so that no new match adopts them."""
-    used = stack(staged[name].select("match_id") for name in ("wrk_matches", "wrk_match_results"))
-    return used.agg(F.coalesce(F.max("match_id"), F.lit(0))).first()[0]
+def _warehouse_inputs(staged: dict[str, DataFrame], cards: DataFrame) -> dict[str, DataFrame]:
+    return {name: rows for name, rows in staged.items() if name != "wrk_entrants"} | {"tcg_cards": cards}
 
 
 def _actions(documents: DataFrame, headers: DataFrame) -> DataFrame:

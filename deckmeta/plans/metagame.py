@@ -12,7 +12,9 @@ from deckmeta.operators import catalog, decks, matchups, outcomes, tournaments
 from deckmeta.operators.outcomes import Matches
 from deckmeta.operators.relational import lookup
 from deckmeta.schemas import ENTRY
-from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
+from deckmeta.sources.folder import Folder
+from deckmeta.sources.segments import Selection
+from deckmeta.sources.staging_area import STAGED_INPUTS, StagingArea
 from deckmeta.sources.tables import read_table
 
 
@@ -21,9 +23,11 @@ class Metagame:
     """Lazy views over the flat tables. ``table`` supplies those by name, and the staged catalog as ``cards``.
 
     A view can be assigned, say to its materialized self; views that are first used afterwards build on that.
+    ``staging`` is the identity of the staging that the tables are, if they are exactly that.
     """
 
     table: Callable[[str], DataFrame]
+    staging: str | None = None
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Metagame":
@@ -32,20 +36,26 @@ class Metagame:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "Metagame":
-        """Over a folder of Parquet input tables; only the tables that a view needs have to exist."""
+        """Over a folder's staging, or else its Parquet input tables, of which only those in use have to exist."""
+        staged = cls.from_staging(StagingArea.current(Folder(spark, folder)))
 
         def table(name: str) -> DataFrame:
+            if staged.staging and name in {*STAGED_INPUTS, "cards"}:
+                return staged.table(name)
             if name == "cards":
                 return catalog.stage_cards(read_table(spark, folder, "card_records"))
             return read_table(spark, folder, name)
 
-        return cls(cache(table))
+        return cls(cache(table), staged.staging)
 
     @classmethod
-    def from_staging(cls, staging: StagingArea) -> "Metagame":
-        """Over loaded staging tables."""
-        flat = {TOURNAMENT_TABLES[name]: rows for name, rows in staging.read_tournaments().items()}
-        return cls.of(**flat, cards=staging.read_cards())
+    def from_staging(cls, staging: StagingArea, only: Selection | None = None) -> "Metagame":
+        """Over one version of the staging tables, or over the selected tournaments in them."""
+
+        def table(name: str) -> DataFrame:
+            return staging.read_cards() if name == "cards" else staging.input_table(name, only)
+
+        return cls(cache(table), None if only else staging.identity)
 
     def with_tables(self, **tables: DataFrame) -> "Metagame":
         """The same game with some of its tables replaced."""

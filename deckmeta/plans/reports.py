@@ -32,7 +32,7 @@ def player_careers(game: Metagame) -> DataFrame:
 def files_to_reports(files: DataFrame, card_records: DataFrame, output: Folder) -> dict[str, DataFrame]:
     """Refresh ``staging``, replace the three tables in ``reports`` from it, and return those as read back."""
     load_staging_tables(files, card_records, output)
-    game = Metagame.from_staging(StagingArea(output / "staging"))
+    game = Metagame.from_staging(StagingArea.current(output))
     game.decks, game.records, game.entrants = materialize_all(game.decks, game.records, game.entrants)
     tables = {report.__name__: report(game) for report in (entry_records, top_cut_conversion, player_careers)}
     return (output / "reports").replace_all(tables)

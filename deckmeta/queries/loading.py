@@ -7,9 +7,8 @@ from deckmeta.operators.checked import accepted
 from deckmeta.operators.relational import lookup
 from deckmeta.plans import loading, refresh, reports, warehouse
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import materialize, new_folder
-from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
+from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.tables import read_for_parsing, read_table
 
 
@@ -70,7 +69,9 @@ def load_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Extend a copy of the flat tables by the tournaments that only the files have; return what each file did."""
-    return loading.append_new_tournaments(_files(spark, folder), _staged_copy(spark, folder))
+    output = new_folder(spark, "staging")
+    loading.import_flat_tables(_flat_tables(spark, folder), output)
+    return loading.append_new_tournaments(_files(spark, folder), output)
 
 
 def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +82,9 @@ def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Derive a warehouse from the flat tables, refresh it with the files and card pages, and return what changed."""
-    output, game = _staged_copy(spark, folder), Metagame.from_tables(spark, folder)
-    StagingArea(output / "staging").replace_cards(game.table("cards"))
-    warehouse.derive_warehouse(game, output)
+    output, cards = new_folder(spark, "warehouse"), catalog.stage_cards(read_table(spark, folder, "card_records"))
+    loading.import_flat_tables(_flat_tables(spark, folder), output, cards)
+    warehouse.derive_warehouse(Metagame.from_staging(StagingArea.current(output)), output)
     return refresh.refresh_warehouse(_files(spark, folder), read_for_parsing(spark, folder, "catalog_pages"), output)
 
 
@@ -98,12 +99,10 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(lookup(tables["entry_records"], decks, ["deck"], "left"), careers, ["player_id"], "left")
 
 
-def _staged_copy(spark: SparkSession, folder: str) -> Folder:
-    """A new output folder whose staging holds the flat tables that a warehouse is derived from."""
-    output = new_folder(spark, "staging")
-    flat = {name: read_table(spark, folder, table) for name, table in TOURNAMENT_TABLES.items() if table != "entrants"}
-    StagingArea(output / "staging").replace_tournaments(flat)
-    return output
+def _flat_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The flat tables that a warehouse is derived from."""
+    names = ("tournaments", "deck_lines", "tournament_matches", "match_results")
+    return {name: read_table(spark, folder, name) for name in names}
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,11 +29,9 @@ class BatchTable:
         self._folder.touch(f"{self._name}/batch={batch}/{_COMMIT_MARKER}")
         return written
 
-    def clear(self) -> None:
-        """Replace the table by one without batches."""
-        nothing = empty_table(self._folder.spark, f"{self._schema}, batch BIGINT")
-        writer = nothing.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder.location(self._name), mode="overwrite", partitionBy="batch")
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one committed batch. The other batches are not even listed."""
+        return self._folder.read(f"{self._name}/batch={batch}", self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those before the given one."""

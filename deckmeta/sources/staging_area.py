@@ -1,14 +1,21 @@
-"""The persisted staging tables, which can be refreshed in full or extended by whole tournaments."""
+"""The staging tables of one version of an output folder.
 
+They are sharded by tournament, so that a change to one tournament leaves the others' files alone. Within its shard a
+large tournament is spread over buckets, by entry or by match, and deriving the warehouse needs no shuffle to gather an
+entry's lines or a match's seats. Every stored row names the load, one reading of one file, that it came from.
+"""
+
+import hashlib
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.schemas import INPUT_TABLES, STAGED_CARD
-from deckmeta.sources.batch_table import BatchTable
-from deckmeta.sources.folder import Folder, run_together
+from deckmeta.schemas import ENTRY, INPUT_TABLES, STAGED_CARD
+from deckmeta.sources.folder import Folder, empty_table, run_together
+from deckmeta.sources.segments import Layout, Selection, shard_count
+from deckmeta.sources.versions import Version, Versions
 
 # The staging tables that grow with tournaments, each with the flat input table whose columns it has.
 TOURNAMENT_TABLES = {
@@ -18,55 +25,121 @@ TOURNAMENT_TABLES = {
     "wrk_match_results": "match_results",
     "wrk_entrants": "entrants",
 }
+_STAGED_AS = {flat: name for name, flat in TOURNAMENT_TABLES.items()} | {"match_loads": "match_loads"}
+STAGED_INPUTS = {*_STAGED_AS, "card_records"}
 
+BY_TOURNAMENT = Layout("tournament_id", ["tournament_id"])
+_BUCKET_KEYS = {"wrk_decklists": list(ENTRY), "wrk_matches": ["match_id"], "wrk_match_results": ["match_id"]}
+_ENTRIES_PER_FILE = 100_000
+_FEWEST_ENTRIES_PER_BUCKET = 5_000
 
-class StagingArea:
-    """Five tables of tournament data and the card catalog ``tcg_cards``.
 
-    The headers of an increment are committed last, and readers see no batch of any table beyond that of the
-    headers. A stopped increment is thus invisible, and the next one takes its place.
-    """
+def select_tournaments(keys: DataFrame) -> Selection:
+    """Select rows by ``tournament_id`` and any further columns of ``keys``."""
+    return Selection.of(keys, BY_TOURNAMENT.shard_by)
 
-    def __init__(self, folder: Folder):
-        self._folder, self._cards = folder, BatchTable(folder, "tcg_cards", STAGED_CARD)
-        self._tables = {name: BatchTable(folder, name, INPUT_TABLES[flat]) for name, flat in TOURNAMENT_TABLES.items()}
 
-    def next_batch(self) -> int:
-        """The number that the next increment will have."""
-        return self._tables["wrk_tournaments"].next_batch()
+class StagingArea:
+    """Five tables of tournament data, the load log and the card catalog. Over a draft, they can also be changed."""
+
+    def __init__(self, version: Version):
+        self._version, self._spark = version, version.folder.spark
+
+    @classmethod
+    def current(cls, folder: Folder) -> "StagingArea":
+        """The published staging of an output folder, which may also be named by its ``staging`` child."""
+        path = folder.path.rstrip("/")
+        version = Versions(folder).open()
+        if not version.number and path.rpartition("/")[2] == "staging":
+            version = Versions(Folder(folder.spark, path.removesuffix("staging") or ".")).open()
+        return cls(version)
+
+    @property
+    def exists(self) -> bool:
+        return "staging/wrk_tournaments" in self._version.tables
+
+    @property
+    def identity(self) -> str | None:
+        """A name for exactly these staged rows, or None if there is no staging."""
+        paths = "\n".join(sorted(self._version.paths("staging/")))
+        return hashlib.sha256(paths.encode()).hexdigest() if self.exists else None
+
+    @property
+    def last_match_id(self) -> int:
+        """The greatest id given out since the last full load. Ids of removed matches are not used again."""
+        return self._version.properties.get("last_match_id", 0)
+
+    @property
+    def is_imported(self) -> bool:
+        """Whether the last full load came from flat tables, whose rows name no file."""
+        return self._version.properties.get("imported", False)
+
+    def stored(self, name: str) -> DataFrame:
+        """A staging table with the columns that tell where its rows came from."""
+        return self._version.read(f"staging/{name}")
+
+    def input_table(self, name: str, only: Selection | None = None) -> DataFrame:
+        """The staged rows of all or some tournaments, with the name and the columns of one of ``STAGED_INPUTS``."""
+        if name == "card_records":
+            records = self.read_cards().select(F.xxhash64("full_url").alias("record_pos"), "*")
+            return records.withColumn("hp", F.col("hp").cast("string"))
+        if not self.exists:
+            return empty_table(self._spark, INPUT_TABLES[name])
+        columns = [column.split()[0] for column in INPUT_TABLES[name].split(",")]
+        rows = self._version.read(f"staging/{_STAGED_AS[name]}", only).select(*columns)
+        return rows.dropna(subset="load_id") if name == "match_loads" else rows
 
     def read_tournaments(self) -> dict[str, DataFrame]:
-        """The five tables as they are now; later increments don't change the returned DataFrames."""
-        stop = self.next_batch()
-        return {name: table.read(before=stop) for name, table in self._tables.items()}
-
-    def replace_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
-        """Start over with one increment. The headers go first, so a stopped refresh leaves no tournament half there."""
-        headers, *others = self._tables.values()
-        headers.clear()
-        run_together(self._folder.spark, *(table.clear for table in others))
-        self.append_tournaments(rows)
-
-    def append_tournaments(self, rows: Mapping[str, DataFrame]) -> None:
-        batch = self.next_batch()
-        writes = {name: partial(self._tables[name].commit, table, batch) for name, table in rows.items()}
-        commit_headers = writes.pop("wrk_tournaments")
-        run_together(self._folder.spark, *writes.values())
-        commit_headers()
+        return {name: self.input_table(flat) for name, flat in TOURNAMENT_TABLES.items()}
 
     def read_cards(self) -> DataFrame:
-        return self._cards.read()
+        is_stored = "staging/tcg_cards" in self._version.tables
+        return self.stored("tcg_cards") if is_stored else empty_table(self._spark, STAGED_CARD)
+
+    def replace_tournaments(self, tables: Mapping[str, DataFrame], entries: int) -> None:
+        """Replace some or all of the five tables, laid out for that many entries."""
+        buckets = min(entries // _FEWEST_ENTRIES_PER_BUCKET + 1, self._spark.sparkContext.defaultParallelism)
+
+        def replace(name: str) -> None:
+            bucketed = name in _BUCKET_KEYS
+            layout = BY_TOURNAMENT._replace(sort_by=_BUCKET_KEYS[name], buckets=buckets) if bucketed else BY_TOURNAMENT
+            self._version.replace(f"staging/{name}", tables[name], layout, tournament_shards(entries, layout))
+
+        run_together(self._spark, *(partial(replace, name) for name in tables))
+
+    def update_tournaments(
+        self, tables: Mapping[str, DataFrame], entries: int, leaving: Selection | None = None
+    ) -> None:
+        """Add the rows of that many entries to some or all of the five tables, and take the selected ones out."""
+
+        def update(name: str) -> None:
+            shards = tournament_shards(entries, self._version.tables[f"staging/{name}"].layout)
+            self._version.update(f"staging/{name}", tables[name], leaving, shards)
+
+        run_together(self._spark, *(partial(update, name) for name in tables))
+
+    def note_load(self, last_match_id: int, is_imported: bool) -> None:
+        """Close a change of the five tables, and offer the load of each staged match as the table ``match_loads``."""
+        self._version.properties |= {"last_match_id": last_match_id, "imported": is_imported}
+        self._version.share("staging/match_loads", "staging/wrk_matches", INPUT_TABLES["match_loads"])
 
     def replace_cards(self, cards: DataFrame) -> None:
-        self._cards.clear()
-        self.add_cards(cards)
+        self._version.replace("staging/tcg_cards", cards)
+
+    def revise_cards(self, cards: DataFrame) -> None:
+        """Replace the catalog only if the given one differs from it."""
+        stored = self.read_cards()
+        if not cards.exceptAll(stored).union(stored.exceptAll(cards)).isEmpty():
+            self.replace_cards(cards)
 
     def add_cards(self, cards: DataFrame) -> None:
         """Insert the printings that the catalog lacks."""
-        self._cards.commit(cards.join(self.read_cards(), "full_url", "left_anti"), self._cards.next_batch())
+        stored = self.read_cards()
+        absent = cards.join(stored, "full_url", "left_anti")
+        if not absent.isEmpty():
+            self.replace_cards(stored.unionByName(absent))
+
 
-    def as_input_tables(self) -> dict[str, DataFrame]:
-        """The staged rows under the names, and with the columns, of the flat tables and the card records."""
-        records = self.read_cards().select(F.xxhash64("full_url").alias("record_pos"), "*")
-        flat = {TOURNAMENT_TABLES[name]: rows for name, rows in self.read_tournaments().items()}
-        return {**flat, "card_records": records.withColumn("hp", F.col("hp").cast("string"))}
+def tournament_shards(entries: int, layout: Layout = BY_TOURNAMENT) -> int:
+    """The number of shards that gives files of a good size to a write that covers so many entries."""
+    return shard_count(entries, _ENTRIES_PER_FILE * max(layout.buckets, 10))

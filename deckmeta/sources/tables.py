@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.schemas import INPUT_TABLES
 from deckmeta.sources.folder import Folder
-from deckmeta.sources.staging_area import StagingArea
+from deckmeta.sources.staging_area import STAGED_INPUTS, StagingArea
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema, or the same rows from a staging folder."""
+    """Read ``<folder>/<name>.parquet`` with its declared schema, or the same rows from a folder's staging."""
     tables = Folder(spark, folder)
-    if tables.has("wrk_tournaments") and name in (staged := StagingArea(tables).as_input_tables()):
-        return staged[name]
+    if name in STAGED_INPUTS and not tables.has(f"{name}.parquet") and (staged := StagingArea.current(tables)).exists:
+        return staged.input_table(name)
     return tables.read(f"{name}.parquet", INPUT_TABLES[name])
 
 

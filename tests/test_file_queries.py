@@ -6,9 +6,11 @@ from datetime import timedelta
 
 import pytest
 
+from deckmeta.plans.warehouse import open_warehouse
 from deckmeta.queries import loading, streams, warehouse
 from tests.plain import files as plain
 from tests.plain import pages
+from tests.plain.warehouse import content_summary, derived_tables, flagged_cards, merged_records
 from tests.support import Tables, assert_same_rows, rows_of
 
 
@@ -26,29 +28,6 @@ def ingested(tables, tmp_path):
     return Tables.write(tmp_path, card_records=tables.rows("card_records"), **flat)
 
 
-def merged_records(tables):
-    """Stored card records followed by the collected ones."""
-    records = [*sorted(tables.rows("card_records")), *pages.card_records(tables.card_site)]
-    return [(position, *record[1:]) for position, record in enumerate(records)]
-
-
-def flagged_cards(tables):
-    flags = {url: flag for url, *_, flag in rows_of(tables.sql("flag_last_evolution"))}
-    return [(*card, flags[card[0]]) for card in rows_of(tables.sql("stage_cards"))]
-
-
-def derived_tables(tables):
-    return {
-        "wrk_tournaments": tables.sql("tournament_latest_set"),
-        "wrk_match_results": tables.sql("label_outcomes"),
-        "tcg_cards": flagged_cards(tables),
-        "dwh_cards": tables.sql("played_cards"),
-        "decks": tables.sql("deck_archetypes"),
-        "deck_link": tables.sql("deck_card_bridge"),
-        "stats_decks": tables.sql("matchup_stats"),
-    }
-
-
 def test_validation(spark, tables):
     faults = {file["file_path"]: plain.fault(file["body"]) for file in tables.records("tournament_files")}
     expected = [(path, fault is None, fault) for path, fault in faults.items()]
@@ -153,16 +132,14 @@ def test_refreshed_warehouse_equals_a_full_derivation(spark, tables, tmp_path, m
     ]
     monkeypatch.setattr(loading, "new_folder", lambda *_: output)
     assert_same_rows(loading.refresh_warehouse(spark, tables.folder), expected)
-    for name, rows in derived_tables(grown).items():
-        assert_same_rows(spark.read.parquet(output.location(f"warehouse/{name}")), rows)
+    refreshed = open_warehouse(output)
+    for name, rows in (derived_tables(grown) | {"wrk_decklists": grown.rows("deck_lines")}).items():
+        assert_same_rows(refreshed[name], rows)
 
 
 def test_loaded_database(spark, tables, staged):
     contents = derived_tables(staged) | {"wrk_decklists": staged.rows("deck_lines")}
-    expected = []
-    for name, rows in contents.items():
-        cells = [cell for row in rows_of(rows) for cell in row]
-        expected.append((name, len(rows), cells.count(None), sum(len(cell) for cell in cells if isinstance(cell, str))))
+    expected = [(name, *content_summary(rows)) for name, rows in contents.items()]
     assert_same_rows(warehouse.load_database(spark, tables.folder), expected)
 
 

@@ -1,7 +1,6 @@
 """What jobs set aside, and what they leave behind when they are stopped, restarted or repeated."""
 
 import json
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from deckmeta import schemas
 from deckmeta.plans import collection, loading, refresh, strict, warehouse
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources.batch_table import BatchTable, KeyedTable
+from deckmeta.sources import versions
+from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.database import Database
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
@@ -20,7 +20,7 @@ from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.tables import read_table
 from deckmeta.streaming import matches, tournaments
 from tests import oddities
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stopped_at
 
 
 @pytest.fixture
@@ -28,21 +28,6 @@ def odd(spark, odd_tables):
     return lambda name: read_table(spark, odd_tables.folder, name)
 
 
-@contextmanager
-def stopped_at(owner, method, when=lambda *arguments: True):
-    """Expect the job inside to be stopped on calling the method."""
-    original = getattr(owner, method)
-
-    def stop(*arguments):
-        if when(*arguments):
-            raise InterruptedError("stopped by the test")
-        return original(*arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(owner, method, stop)
-        yield
-
-
 def duel_files(spark, *tournament_ids):
     """One file per id, in which Oak beats Ember once."""
     documents = [oddities.document(key, [("a", [2]), ("b", [4])], [[("a", 2), ("b", 0)]]) for key in tournament_ids]
@@ -118,10 +103,10 @@ def test_repeated_card_merge_changes_nothing(spark, odd, output):
 
 def test_stopped_append_is_invisible_and_a_refresh_drops_all_increments(spark, odd, output):
     def row_counts():
-        return [rows.count() for rows in StagingArea(output / "staging").read_tournaments().values()]
+        return [rows.count() for rows in StagingArea.current(output).read_tournaments().values()]
 
     loading.load_staging_tables(duel_files(spark, "old"), odd("card_records"), output)
-    with stopped_at(BatchTable, "commit", lambda table, rows, batch: "tournament_name" in rows.columns):
+    with stopped_at(versions, "write_table", lambda rows, *_: "tournament_name" in rows.columns):
         loading.append_new_tournaments(duel_files(spark, "new", "withdrawn"), output)
     assert row_counts() == [1, 2, 1, 2, 2]
 
@@ -134,12 +119,13 @@ def test_stopped_append_is_invisible_and_a_refresh_drops_all_increments(spark, o
     assert row_counts() == [1, 2, 1, 2, 2]
 
 
-def test_stopped_refresh_of_staging_leaves_no_tournament_half_loaded(spark, odd, output):
-    files = duel_files(spark, "cup")
-    loading.load_staging_tables(files, odd("card_records"), output)
-    with stopped_at(BatchTable, "commit", lambda table, rows, batch: "card_url" in rows.columns):
-        loading.load_staging_tables(files, odd("card_records"), output)
-    assert rows_of(loading.append_new_tournaments(files, output).select("action")) == [("appended",)]
+def test_stopped_refresh_of_staging_leaves_the_earlier_load_whole(spark, odd, output):
+    loading.load_staging_tables(duel_files(spark, "old"), odd("card_records"), output)
+    with stopped_at(versions, "write_table", lambda rows, *_: "card_url" in rows.columns):
+        loading.load_staging_tables(duel_files(spark, "new"), odd("card_records"), output)
+    report = loading.append_new_tournaments(duel_files(spark, "old", "new"), output)
+    assert dict(rows_of(report.select("tournament_id", "action"))) == {"old": "known", "new": "appended"}
+    assert StagingArea.current(output).input_table("deck_lines").count() == 4
 
 
 def test_stopped_warehouse_refresh_ends_like_an_unbroken_one(spark, odd, output):
@@ -147,8 +133,8 @@ def test_stopped_warehouse_refresh_ends_like_an_unbroken_one(spark, odd, output)
         return rows_of(refresh.refresh_warehouse(duel_files(spark, "old", "new"), odd("catalog_pages"), output))
 
     loading.load_staging_tables(duel_files(spark, "old"), odd("card_records"), output)
-    warehouse.derive_warehouse(Metagame.from_staging(StagingArea(output / "staging")), output)
-    with stopped_at(Folder, "replace", lambda folder, name, rows: folder.location(name).endswith("warehouse/decks")):
+    warehouse.derive_warehouse(Metagame.from_staging(StagingArea.current(output)), output)
+    with stopped_at(versions, "write_table", lambda rows, folder, path, *_: path.startswith("warehouse/decks/")):
         run()
     # The card pages bring a creature that evolves from Oak, which is then no archetype any more.
     changes = [
@@ -158,8 +144,8 @@ def test_stopped_warehouse_refresh_ends_like_an_unbroken_one(spark, odd, output)
     ]
     assert_same_rows(run(), changes)
     assert run() == []
-    assert_same_rows(refresh.matchup_changes(output).read(), changes)
-    decks = spark.read.parquet(output.location("warehouse/decks"))
+    assert_same_rows(refresh.matchup_changes(output), [(*change, 3) for change in changes])
+    decks = warehouse.open_warehouse(output)["decks"]
     assert_same_rows(decks, [("b", "old", "Ember"), ("b", "new", "Ember")])
 
 
@@ -173,7 +159,7 @@ def test_strict_load_publishes_all_or_nothing(spark, odd, output):
         loading.load_staging_tables(duel_files(spark, "new").union(broken), odd("card_records"), output, strict=True)
     faults = [("cut.json", "malformed"), ("record 17", "bad_hp"), ("record 19", "bad_hp"), ("record 20", "missing_url")]
     assert_same_rows(spark.read.parquet(output.location("strict/faults")).drop("job"), faults)
-    headers = StagingArea(output / "staging").read_tournaments()["wrk_tournaments"]
+    headers = StagingArea.current(output).read_tournaments()["wrk_tournaments"]
     assert rows_of(headers.select("tournament_id")) == [("old",)]
 
 
