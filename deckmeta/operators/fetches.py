@@ -24,6 +24,12 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return newest_per_url(successful(fetches))
 
 
+def worth_keeping(fetches: DataFrame) -> DataFrame:
+    """The current pages, and every successful fetch of a list page, since a tournament's first listing counts."""
+    copies = successful(fetches).withColumn("_copy", F.when(is_list_url(F.col("url")), F.col("fetch_id")))
+    return first_per_key(copies, ["url", "_copy"], F.desc("fetched_at"), F.desc("fetch_id")).drop("_copy")
+
+
 def without_old_lists(fetches: DataFrame) -> DataFrame:
     """Leave out the outdated copies of list pages, the only pages that every crawl fetches again."""
     is_list = is_list_url(F.col("url"))

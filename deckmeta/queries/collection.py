@@ -83,6 +83,13 @@ def upsert_page_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.current()
 
 
+def compact_page_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all fetches, compact the store, and show for each url what was kept and what was dropped."""
+    store = PageStore(new_folder(spark, "page-store"))
+    store.add(read_table(spark, folder, "site_pages"))
+    return store.compact()
+
+
 def import_page_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Take the current pages through a one-file-per-page cache, and show which urls lose their page on the way."""
     pages = materialize(current_pages(read_table(spark, folder, "site_pages")))
