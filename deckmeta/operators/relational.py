@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ def running_offsets(rows: DataFrame, order: Sequence[str], size: Column) -> Data
     return ranged.join(starts, "range").select(*order, "size", (F.col("start") + earlier_in_range).alias("offset"))
 
 
+def ranges_around(rows: DataFrame, name: str, count: int = 32) -> Column:
+    """A condition of about ``count`` ranges that covers an integer column, for Parquet to skip files and pages by."""
+    number = F.col(name)
+    lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+    if lowest is None:
+        return F.lit(False)
+    ranges = rows.groupBy(F.floor(number / ((highest - lowest) // count + 1))).agg(F.min(number), F.max(number))
+    return reduce(or_, (number.between(first, last) for _, first, last in ranges.collect()))
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed into costly expressions, which would then run twice per row."""
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))

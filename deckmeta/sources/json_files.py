@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmeta import schemas
+from deckmeta.sources.arrivals import stream_text_files
 from deckmeta.sources.folder import Folder
-from deckmeta.sources.scratch import materialize
-from deckmeta.sources.text_files import list_files, read_listed_files, read_text_files
+from deckmeta.sources.json_array import SPLIT_BYTES, read_array_elements
+from deckmeta.sources.text_files import read_text_files
 
 # The fields of a card set and their keys in the published set list.
 SET_LIST_KEYS = {
@@ -38,30 +39,22 @@ def read_tournament_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_tournament_files(path: str, layout: str, output: Folder) -> DataFrame:
-    """Follow a location in any of the three layouts as a stream of files.
-
-    Spark's file source would pass over empty and nested files and names that start with ``_``. So the files of a
-    folder that are new or changed are first added to the table ``inbox`` in ``output``, and that is followed.
-    """
-    spark = output.spark
-    if layout == "lines":
-        return _as_files(spark.readStream.text(path, pathGlobFilter="*.json"))
+    """Follow a location in any layout as a stream of files. A folder's log is kept as ``arrivals`` in ``output``."""
     if layout == "folder":
-        listing = list_files(spark, path).where(F.col("file_path").endswith(".json"))
-        unseen = listing.join(output.read_or_empty("inbox", schemas.FILES), ["file_path", "modified_at"], "left_anti")
-        output.append("inbox", read_listed_files(materialize(unseen), path))
-        path = output.location("inbox")
-    return spark.readStream.schema(schemas.FILES).parquet(path)
+        return stream_text_files(path, ".json", output, "arrivals")
+    if layout == "lines":
+        return _as_files(output.spark.readStream.text(path, pathGlobFilter="*.json"))
+    return output.spark.readStream.schema(schemas.FILES).parquet(path)
 
 
-def read_card_array(spark: SparkSession, path: str) -> DataFrame:
+def read_card_array(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read a file holding one JSON array of cards as card records, with ``record_pos`` in array order.
 
-    An element that is no object gives a record without fields, which loading then quarantines.
+    A task reads about ``split_bytes`` of it. An element that is no object gives a record without fields, which loading
+    then quarantines.
     """
-    elements = F.from_json("value", "ARRAY<STRING>", {"mode": "FAILFAST"})
-    records = spark.read.text(path, wholetext=True).select(F.posexplode(elements).alias("record_pos", "element"))
-    cards = records.select(F.col("record_pos").cast("long"), F.from_json("element", schemas.CARD).alias("card"))
+    elements = read_array_elements(spark, path, split_bytes)
+    cards = elements.select(F.col("position").alias("record_pos"), F.from_json("element", schemas.CARD).alias("card"))
     return cards.select("record_pos", "card.*")
 
 

@@ -1,13 +1,11 @@
 """Keeping match outcomes current while seats arrive apart, out of order or twice."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.scores import DRAW, LOSER, WINNER, outcome
 from deckmeta.operators.outcomes import seats_by_match
+from deckmeta.operators.relational import ranges_around
 from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import RollingScratch
@@ -18,7 +16,6 @@ _SCHEMA = (
     "match_id BIGINT, tournament_id STRING, players INT, winners ARRAY<STRING>, losers ARRAY<STRING>, is_draw BOOLEAN"
 )
 _SEATS = "seats ARRAY<STRUCT<player_id STRING, seat INT, score INT>>"
-_ID_RANGES = 32
 
 
 def match_outcomes(output: Folder) -> KeyedTable:
@@ -36,7 +33,7 @@ def track_match_outcomes(results: DataFrame, matches: DataFrame, output: Folder)
 
     def write_batch(arrived: DataFrame, number: int) -> None:
         touched = scratch.write(arrived.select("match_id").distinct())
-        nearby = ranges_around(touched)
+        nearby = ranges_around(touched, "match_id")
         earlier = sink.read(before=number).where(nearby).join(touched, "match_id", "left_semi")
         earlier_seats = earlier.select("match_id", F.inline("seats"))
         seated = seats_by_match(earlier_seats.union(arrived.select(*earlier_seats.columns)))
@@ -45,15 +42,6 @@ def track_match_outcomes(results: DataFrame, matches: DataFrame, output: Folder)
     catch_up(results, output, _TABLE, write_batch)
 
 
-def ranges_around(ids: DataFrame) -> Column:
-    """A condition of a few ranges that covers every ``match_id``, for Parquet to skip files and row groups by."""
-    match_id = F.col("match_id")
-    lowest, highest = ids.agg(F.min(match_id), F.max(match_id)).first()
-    width = ((highest or 0) - (lowest or 0)) // _ID_RANGES + 1
-    ranges = ids.groupBy(F.floor(match_id / width)).agg(F.min(match_id), F.max(match_id)).collect()
-    return reduce(or_, (match_id.between(first, last) for _, first, last in ranges), F.lit(False))
-
-
 def _summarize(matches: DataFrame) -> DataFrame:
     def players_labelled(label: str) -> Column:
         own = F.filter("seats", lambda seat: outcome(seat["score"], F.col("highest"), F.col("lowest")) == label)

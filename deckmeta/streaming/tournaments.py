@@ -15,6 +15,7 @@ from deckmeta.operators.documents import document_counts, parse_files
 from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.sources.batch_table import BatchTable, KeyedTable
 from deckmeta.sources.folder import Folder, run_together
+from deckmeta.sources.key_index import KeyIndex
 from deckmeta.sources.quarantine import quarantine
 from deckmeta.sources.scratch import RollingScratch
 from deckmeta.streaming.runner import catch_up
@@ -37,18 +38,18 @@ def ingested_documents(output: Folder) -> BatchTable:
 def ingest_tournaments(files: DataFrame, output: Folder, totals: Sequence[RunningTotal] = ()) -> None:
     """Ingest the first accepted file of each tournament from a stream of files, and update the totals.
 
-    The sink's own id column is the memory of what was seen. A tournament is therefore recognised however
-    late it comes again, which a watermark could not promise. Pass the same ``totals`` on every run.
+    An index of the sink's ids is the memory of what was seen, so a batch does not read the sink. A tournament is
+    recognised however late it comes again, which a watermark could not promise. Pass the same ``totals`` on every run.
     """
     sink, scratch = ingested_documents(output), RollingScratch()
+    index = KeyIndex(output / "ingested_ids", sink, "id")
 
     def write_batch(batch: DataFrame, number: int) -> None:
         checked = scratch.write(parse_files(batch))
-        earliest = first_per_key(accepted(checked).drop("body"), ["id"], "modified_at", "file_path")
-        unseen = earliest.join(sink.read(before=number).select("id"), "id", "left_anti")
+        unseen = index.unseen(accepted(checked).drop("body"), before=number)
         documents, _ = run_together(
             output.spark,
-            partial(sink.commit, unseen, number),
+            partial(sink.commit, first_per_key(unseen, ["id"], "modified_at", "file_path"), number),
             partial(quarantine, checked, output, f"streamed_files/batch={number}", ["file_path", "body"]),
         )
         for total in totals:

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from deckmeta.extract import players
 from deckmeta.extract.scrape import scrape_kind
-from deckmeta.operators.relational import lookup, running_offsets, with_rank
+from deckmeta.operators.relational import lookup, ranges_around, running_offsets, with_rank
 from deckmeta.queries import all_queries, extraction
 from deckmeta.sources.batch_table import KeyedTable
 from deckmeta.sources.tables import read_table
-from deckmeta.streaming.matches import ranges_around
-from tests.support import assert_same_rows, configured, rows_of
-
-
-def final_plan(rows):
-    """The operators that adaptive execution ended up running, one per line."""
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        rows.toArrow()
-        return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+from tests.support import assert_same_rows, configured, final_plan, rows_of
 
 
 @pytest.fixture
@@ -59,7 +51,8 @@ def test_only_current_list_pages_are_parsed_for_their_pagination(spark, folder,
 def test_a_batch_of_results_reads_only_its_ranges_of_ids(spark, output):
     table = KeyedTable(output, "outcomes", "match_id BIGINT", ["match_id"])
     table.upsert(spark.range(1000).toDF("match_id"), 0)
-    nearby = table.read().where(ranges_around(spark.createDataFrame([(3,), (5,), (900,)], "match_id BIGINT")))
+    touched = spark.createDataFrame([(3,), (5,), (900,)], "match_id BIGINT")
+    nearby = table.read().where(ranges_around(touched, "match_id"))
     [scan] = [line for line in final_plan(nearby) if "FileScan" in line]
     assert "GreaterThanOrEqual(match_id,900)" in scan
     assert_same_rows(nearby, [(3,), (4,), (5,), (900,)])
