@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ from deckmeta.sources.scratch import materialize
 _log = logging.getLogger(__name__)
 
 
+class Harvest(NamedTuple):
+    """Checked tables of all listings, and of the standings pages and assembled documents of unfinished tournaments."""
+
+    listed: DataFrame
+    standings: DataFrame
+    documents: DataFrame
+
+
 def collect_tournaments(
     fetches: DataFrame,
     output: Folder,
@@ -37,15 +46,20 @@ def collect_tournaments(
     their pages are not parsed. A document is one line of one file, so a stopped run leaves only whole ones and the next
     run adds the rest. If ``strict``, a tournament that would be held back blocks all the others.
     """
+    harvest = harvest_tournaments(fetches, _finished(output, collected), sites)
+    return _publish_tournaments(harvest.documents, harvest.listed, output, strict)
+
+
+def harvest_tournaments(fetches: DataFrame, finished: DataFrame, sites: Sites = DEFAULT_SITES) -> Harvest:
+    """Read the pages of the listed tournaments whose ``tournament_id`` is not in ``finished``. Nothing is published."""
     kinds = (listings.LISTINGS, players.STANDINGS, players.DECKLISTS, pairings.NAVIGATION, pairings.PAIRINGS)
-    finished = _finished(output, collected)
     scraped = scrape_kinds(_by_owner(fetches, finished, "left_anti"), *kinds)
     list_pages, standings, decklists, landing_pages, round_pages = scraped
     listed, landing_pages = listings.check_listings(list_pages), pairings.check_navigation(landing_pages)
     # A new tournament's navigation may lead to the pages of another one, which may be finished.
     foreign = pairings.round_rows(accepted(landing_pages)).where(~_lies_under(F.col("tournament_id"))).select("url")
     headers, standings, round_pages, all_rounds_are_own = run_together(
-        output.spark,
+        fetches.sparkSession,
         partial(materialize, listings.new_tournaments(accepted(listed), finished)),
         partial(materialize, players.check_standings(standings, sites)),
         partial(materialize, pairings.check_pairings(round_pages)),
@@ -57,8 +71,7 @@ def collect_tournaments(
         round_pages = round_pages.unionByName(materialize(pairings.check_pairings(borrowed_pages)))
     rounds = pairings.check_rounds(landing_pages, round_pages)
     decklists = players.check_decklists(decklists, sites)
-    assembled = assembly.assemble_tournaments(headers, standings, decklists, rounds, round_pages)
-    return _publish_tournaments(assembled, listed, output, strict)
+    return Harvest(listed, standings, assembly.assemble_tournaments(headers, standings, decklists, rounds, round_pages))
 
 
 def collect_from_cache(

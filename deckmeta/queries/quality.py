@@ -8,7 +8,7 @@ from deckmeta.extract.scrape import scrape_kind
 from deckmeta.operators import integrity
 from deckmeta.operators.checked import accepted
 from deckmeta.operators.documents import parse_files
-from deckmeta.plans import monitoring
+from deckmeta.plans import monitoring, tracing
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.scratch import new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -26,6 +26,12 @@ def page_faults(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.page_faults(*(read_for_parsing(spark, folder, name) for name in ("site_pages", "catalog_pages")))
 
 
+def trace_tournaments(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each tournament got between its listing and the staging; those not loaded are written as a work list."""
+    fetches, files = (read_for_parsing(spark, folder, name) for name in ("site_pages", "tournament_files"))
+    return tracing.trace_tournaments(fetches, files, Metagame.from_tables(spark, folder), new_folder(spark, "trace"))
+
+
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per set, the cards that the site lists and the catalog stores, and the decklists that suffer from its gaps."""
     listed = cards.listed_sets(scrape_kind(read_table(spark, folder, "catalog_pages"), cards.SET_INDEX))

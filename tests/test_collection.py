@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 from deckmeta.operators.fetches import current_pages
-from deckmeta.queries import collection, extraction
+from deckmeta.queries import collection, extraction, quality
 from deckmeta.sources import page_cache
 from deckmeta.sources.tables import read_table
 from tests.plain import files, pages
@@ -76,3 +76,36 @@ def test_strict_verdicts(spark, tables):
         verdict("load_staging_tables", bad_input, staged),
     ]
     assert_same_rows(collection.strict_publish(spark, tables.folder), expected)
+
+
+def test_tournaments_are_traced_to_where_they_stopped(spark, tables, output, monkeypatch):
+    listed = {row[3] for row in pages.listings(tables.site)}
+    collectable = {document["id"] for document in pages.collected_documents(tables.site, tables.file_paths)}
+    unloadable = tables.file_paths - {document["file_path"] for document in tables.documents}
+    counts = [
+        Counter(document["id"] for document in tables.documents),
+        Counter(path[7:-5] for path in unloadable if path.startswith("output/") and path.endswith(".json")),
+        *(
+            Counter(row["tournament_id"] for row in tables.records(name))
+            for name in ("tournaments", "deck_lines", "tournament_matches")
+        ),
+    ]
+
+    def state(key):
+        standings = pages.standings(tables.site.current.get(f"/tournament/{key}/standings?players"))
+        applies = {
+            "loaded": counts[2][key],
+            "to_load": counts[0][key],
+            "recollect": f"output/{key}.json" in tables.file_paths,
+            "to_collect": key in collectable,
+            "no_decklists": key in listed and standings is not None and not any(row[4] for row in standings),
+            "held_back": key in listed,
+        }
+        return next(filter(applies.get, applies), "headless")
+
+    expected = [(key, key in listed, *(rows[key] for rows in counts), state(key)) for key in listed.union(*counts)]
+    monkeypatch.setattr(quality, "new_folder", lambda *_: output)
+    assert_same_rows(quality.trace_tournaments(spark, tables.folder), expected)
+    work_list = spark.read.parquet(output.location("reports/open_tournaments"))
+    assert_same_rows(work_list, [(row[0], row[-1]) for row in expected if row[-1] != "loaded"])
+    assert output.names("") == ["reports"]
