@@ -7,8 +7,8 @@ tournament that is loaded twice counts twice. These reports show where that matt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.text import or_empty, strip
-from deckmeta.functions.urls import escape_reserved_name, set_in
+from deckmeta.functions.text import or_empty
+from deckmeta.functions.urls import loose_player_id, set_in
 from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.schemas import CARD_FIELDS, ENTRY, HEADER_FIELDS
 from deckmeta.settings import DEFAULT_SITES, Sites
@@ -46,10 +46,10 @@ def file_revisions(documents: DataFrame) -> DataFrame:
 def unmatched_players(outcomes: DataFrame, entrants: DataFrame) -> DataFrame:
     """Players who have ``results`` in a tournament but are not among its entrants, and so never get a deck.
 
-    ``likely_entrant`` is the one entrant, if there is just one, whose id differs only in case, outer white
-    space or the escaping of ``nul``.
+    ``likely_entrant`` is the one entrant, if there is just one, whose id differs only in the case of A-Z, outer
+    white space or the escaping of ``nul``.
     """
-    loose_id = escape_reserved_name(F.lower(strip(F.col("player_id"))))
+    loose_id = loose_player_id(F.col("player_id"))
     alike = entrants.groupBy("tournament_id", loose_id.alias("loose_id"))
     spellings = alike.agg(F.collect_set("player_id").alias("ids"))
     players = outcomes.dropna(subset="tournament_id").groupBy(*ENTRY).agg(F.count("*").alias("results"))

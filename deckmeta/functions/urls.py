@@ -1,8 +1,12 @@
 """The addresses of the tournament site and the card site: telling them apart, taking them apart, building them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deckmeta.functions.text import strip
+
 SET_INDEX_URL = "/cards"
 
 _SEGMENT = "[^/?]+"
@@ -83,6 +87,11 @@ def escape_reserved_name(name: Column) -> Column:
     return F.regexp_replace(name, r"(?i)\Anul\z", "_nul_")
 
 
+def loose_player_id(player_id: Column) -> Column:
+    """What ids have in common that differ only in outer white space, the case of A-Z or the escaping of ``nul``."""
+    return escape_reserved_name(F.translate(strip(player_id), ascii_uppercase, ascii_lowercase))
+
+
 def page_cache_key(url: Column) -> Column:
     """The file under which a crawler caches a url. Punctuation is lost, so different urls can share a file."""
     key = F.concat(F.lit("cache"), F.regexp_replace(url, r"[^/\p{L}\p{N}]", ""), F.lit(".html"))

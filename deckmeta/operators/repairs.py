@@ -1,12 +1,9 @@
 """Undoing what loading passes over: tournaments that were loaded twice, and misspelt player ids in results."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeta.functions.text import strip
-from deckmeta.functions.urls import escape_reserved_name
+from deckmeta.functions.urls import loose_player_id
 from deckmeta.operators.relational import first_per_key, lookup
 from deckmeta.sources.scratch import materialize
 
@@ -59,7 +56,7 @@ def mend_player_ids(results: DataFrame, matches: DataFrame, entries: DataFrame)
     stays, as ``ambiguous`` or ``unknown``.
     """
     player_id = F.col("player_id")
-    loose_id = escape_reserved_name(F.translate(strip(player_id), ascii_uppercase, ascii_lowercase)).alias("loose_id")
+    loose_id = loose_player_id(player_id).alias("loose_id")
     rosters = entries.groupBy("tournament_id", loose_id).agg(F.collect_set(player_id).alias("spellings"))
     placed = results.join(matches, "match_id", "left").select("*", loose_id)
     status = (

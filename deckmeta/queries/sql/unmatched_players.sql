@@ -1,7 +1,8 @@
 WITH spellings AS (
     SELECT player_id,
-        regexp_replace(lower(regexp_replace(player_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '^nul$', '_nul_')
-            AS loose_id
+        regexp_replace(player_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS stripped,
+        translate(stripped, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+        regexp_replace(lowered, '^nul$', '_nul_') AS loose_id
     FROM (SELECT player_id FROM entrants UNION SELECT player_id FROM match_results)
 ), strangers AS (
     SELECT tournament_id, player_id, count(*) AS results
