@@ -12,7 +12,7 @@ from deckmeta import schemas
 from deckmeta.extract.listings import collected_ids
 from deckmeta.operators import catalog
 from deckmeta.operators.fetches import current_pages
-from deckmeta.plans import collection, loading, refresh, repair, reports, warehouse
+from deckmeta.plans import collection, history, loading, refresh, repair, reports, tracing, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.queries import all_queries
 from deckmeta.session import build_session
@@ -21,7 +21,9 @@ from deckmeta.sources import json_files, page_cache
 from deckmeta.sources.database import Database
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
+from deckmeta.sources.staging_area import TOURNAMENT_TABLES
 from deckmeta.sources.text_files import list_files
+from deckmeta.sources.versions import Version, Versions
 from deckmeta.streaming import decklists, matches, tournaments
 
 PASSWORD_VARIABLE = "DECKMETA_DB_PASSWORD"
@@ -32,10 +34,27 @@ class Run:
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark, self.options = spark, options
-        self.output = Folder(spark, options.output)
+
+    @property
+    def output(self) -> Folder:
+        return Folder(self.spark, self.options.output)
+
+    def versions(self) -> Versions:
+        versions = Versions(Folder(self.spark, self.options.folder))
+        if not versions.numbers():
+            raise LookupError(f"Nothing is published in {self.options.folder}.")
+        return versions
+
+    def version(self) -> Version:
+        return self.versions().open(self.options.version)
 
     def fetches(self, path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.FETCHES).parquet(path)
+        store = PageStore(Folder(self.spark, path))
+        return store.history() if store.exists else self.spark.read.schema(schemas.FETCHES).parquet(path)
+
+    def fetch_stream(self, path: str) -> DataFrame:
+        store = PageStore(Folder(self.spark, path))
+        return store.follow() if store.exists else self.spark.readStream.schema(schemas.FETCHES).parquet(path)
 
     def files(self) -> DataFrame:
         return json_files.TOURNAMENT_READERS[self.options.files_layout](self.spark, self.options.files)
@@ -61,7 +80,12 @@ class Run:
 
 def store_pages(run: Run) -> None:
     """Merge a batch of fetches into the page store."""
-    PageStore(run.output).merge(run.fetches(run.options.pages))
+    PageStore(run.output / "pages").merge(run.fetches(run.options.pages))
+
+
+def compact_pages(run: Run) -> None:
+    """Rewrite the page store without its replaced copies, and report what each url kept."""
+    run.output.replace("reports/compacted_pages", PageStore(run.output / "pages").compact())
 
 
 def import_cache(run: Run) -> None:
@@ -126,6 +150,13 @@ def load_staging(run: Run) -> None:
     loading.load_staging_tables(run.files(), run.cards(), run.output, run.options.strict)
 
 
+def import_staging(run: Run) -> None:
+    """Replace the staging tables by flat tables and card records that were loaded elsewhere."""
+    game, source = Metagame.from_tables(run.spark, run.options.tables), Folder(run.spark, run.options.tables)
+    tables = {name: game.table(name) for name in TOURNAMENT_TABLES.values() if source.has(f"{name}.parquet")}
+    loading.import_flat_tables(tables, run.output, game.table("cards"))
+
+
 def write_reports(run: Run) -> None:
     """Refresh the staging tables and replace the reports on entries, top cuts and careers."""
     reports.files_to_reports(run.files(), run.cards(), run.output)
@@ -148,8 +179,14 @@ def derive_warehouse(run: Run) -> None:
 
 def repair_warehouse(run: Run) -> None:
     """Derive the warehouse without double loads and with mended player ids."""
-    load_log = run.spark.read.schema(schemas.INPUT_TABLES["match_loads"]).parquet(run.options.load_log)
-    repair.repair_warehouse(run.staged_game(), load_log, run.output)
+    game, path = run.staged_game(), run.options.load_log
+    given_log = path and run.spark.read.schema(schemas.INPUT_TABLES["match_loads"]).parquet(path)
+    repair.repair_warehouse(game, given_log if path else game.table("match_loads"), run.output)
+
+
+def sync_warehouse(run: Run) -> None:
+    """Bring staging and warehouse in step with exactly the given files and cards, redoing only what has changed."""
+    refresh.sync_warehouse(run.files(), run.cards(), run.output)
 
 
 def refresh_warehouse(run: Run) -> None:
@@ -158,16 +195,56 @@ def refresh_warehouse(run: Run) -> None:
 
 
 def build_warehouse(run: Run) -> None:
-    """Rebuild the warehouse from tournament files and the card catalog."""
+    """Rebuild staging and warehouse from tournament files and the card catalog."""
     warehouse.build_warehouse(run.files(), run.cards(), run.output)
 
 
+def compact_warehouse(run: Run) -> None:
+    """Merge the small segments that updates have added to staging and warehouse."""
+    warehouse.compact_warehouse(run.output)
+
+
+def export_warehouse(run: Run) -> None:
+    """Copy one version of the warehouse to plain Parquet folders, for tools that cannot read its marker."""
+    run.output.replace_all(warehouse.warehouse_tables(run.version()))
+
+
+def list_versions(run: Run) -> None:
+    """Show the tables of every published version."""
+    tables = history.version_history(run.versions().folder)
+    tables.show(tables.count(), truncate=False)
+
+
+def compare_versions(run: Run) -> None:
+    """Report the warehouse rows that were added and removed between two versions."""
+    after = run.version()
+    before = run.versions().open(after.number - 1 if run.options.since is None else run.options.since)
+    run.output.replace("reports/warehouse_changes", history.warehouse_changes(before, after))
+
+
+def restore_version(run: Run) -> None:
+    """Make an earlier version the current one."""
+    run.versions().restore(run.options.version)
+
+
+def list_superseded(run: Run) -> None:
+    """Print the folders that the last versions do not need and that can be deleted."""
+    for path in run.versions().superseded(run.options.keep):
+        print(path)
+
+
+def trace_tournaments(run: Run) -> None:
+    """List the tournaments that have not reached the staging, with where each one stopped."""
+    fetches = run.fetches(run.options.pages)
+    tracing.trace_tournaments(fetches, run.files(), run.staged_game(), run.output, run.sites(), run.options.prefix)
+
+
 def load_database(run: Run) -> None:
     """Rebuild the warehouse and publish it to a relational database."""
     credentials = {"user": run.options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {key: value for key, value in credentials.items() if value}
     database = Database(run.spark, run.options.jdbc_url, properties, run.options.connections)
-    warehouse.publish_warehouse(warehouse.build_warehouse(run.files(), run.cards(), run.output), database).show()
+    warehouse.load_database(warehouse.build_warehouse(run.files(), run.cards(), run.output), database).show()
 
 
 def run_all(run: Run) -> None:
@@ -193,8 +270,7 @@ def stream_results(run: Run) -> None:
 
 def stream_decklists(run: Run) -> None:
     """Parse newly arrived decklist pages."""
-    fetches = run.spark.readStream.schema(schemas.FETCHES).parquet(run.options.pages)
-    decklists.track_decklists(fetches, run.output, run.sites())
+    decklists.track_decklists(run.fetch_stream(run.options.pages), run.output, run.sites())
 
 
 def query(run: Run) -> None:
@@ -207,8 +283,8 @@ def _location(description: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": description}
 
 
-_PAGES = {"--pages": _location("Parquet table of fetches from the tournament site")}
-_CARD_PAGES = {"--card-pages": _location("Parquet table of fetches from the card site")}
+_PAGES = {"--pages": _location("page store or Parquet table of fetches from the tournament site")}
+_CARD_PAGES = {"--card-pages": _location("page store or Parquet table of fetches from the card site")}
 _COLLECTED = {"--collected": {"metavar": "PATH", "help": "folder of <id>.json files that were collected elsewhere"}}
 _FILES = {
     "--files": _location("tournament JSON"),
@@ -225,7 +301,9 @@ _SITES = {
     "--keep-nul": {"action": "store_true", "help": "do not rename a player called nul to _nul_"},
 }
 _CACHE = {"--crawler-folder": _location("the folder that holds the crawler's cache folder")}
-_STAGING = {"--staging": _location("the staging folder that load-staging wrote, or a folder of flat tables")}
+_STAGING = {"--staging": _location("an output folder with a staging, or a folder of flat tables")}
+_PUBLISHED = {"--folder": _location("an output folder or page store with published versions")}
+_VERSION = {"--version": {"type": int, "help": "by default the current one"}}
 _STRICT = {"--strict": {"action": "store_true", "help": "on any bad input, publish nothing and fail"}}
 _DATABASE = {
     "--jdbc-url": {"required": True},
@@ -239,6 +317,7 @@ _RESULTS = {
 
 _COMMANDS = {
     store_pages: _PAGES,
+    compact_pages: {},
     import_cache: _CACHE,
     export_cache: _PAGES,
     plan_crawl: _PAGES | _COLLECTED | _SITES,
@@ -251,13 +330,22 @@ _COMMANDS = {
     validate_files: _FILES,
     compact_files: _FILES,
     load_staging: _FILES | _CARDS | _STRICT,
+    import_staging: {"--tables": _location("folder of flat tables and card records")},
     write_reports: _FILES | _CARDS,
     append_tournaments: _FILES,
     merge_cards: _CARD_PAGES | _CARDS | _SITES,
     derive_warehouse: _STAGING,
-    repair_warehouse: _STAGING | {"--load-log": _location("Parquet table of the load of each match")},
+    repair_warehouse: _STAGING | {"--load-log": {"metavar": "PATH", "help": "by default that of the staging"}},
+    sync_warehouse: _FILES | _CARDS,
     refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
+    compact_warehouse: {},
+    export_warehouse: _PUBLISHED | _VERSION,
+    list_versions: _PUBLISHED,
+    compare_versions: _PUBLISHED | _VERSION | {"--since": {"type": int, "help": "by default the version before"}},
+    restore_version: _PUBLISHED | {"--version": {"type": int, "required": True}},
+    list_superseded: _PUBLISHED | {"--keep": {"type": int, "default": 2, "help": "versions that stay readable"}},
+    trace_tournaments: _PAGES | _FILES | _STAGING | _SITES | {"--prefix": {"default": "", "help": "before <id>.json"}},
     load_database: _FILES | _CARDS | _DATABASE,
     run_all: _PAGES | _CARD_PAGES | _CARDS | _SITES,
     stream_tournaments: _FILES | _CARDS,
@@ -265,9 +353,10 @@ _COMMANDS = {
     stream_decklists: _PAGES | _SITES,
     query: {
         "names": {"nargs": "+", "choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
-        "--tables": _location("folder of Parquet input tables, or a staging folder"),
+        "--tables": _location("folder of Parquet input tables, or an output folder with a staging"),
     },
 }
+_WITHOUT_OUTPUT = (list_versions, restore_version, list_superseded)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -277,7 +366,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for flag, settings in (options | {"--output": _location("output folder")}).items():
+        output = {} if command in _WITHOUT_OUTPUT else {"--output": _location("output folder")}
+        for flag, settings in (options | output).items():
             subparser.add_argument(flag, **settings)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
