@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All but
-the last return the columns of ``documents``, so any other column is dropped. An empty table stays empty.
+the last return the columns of ``documents``, so any other column is dropped. An empty table stays empty, and every
+stage takes a text whole, however long it is.
 """
 
 import argparse
@@ -18,10 +19,11 @@ from deckmeta.llm.line_dedup import remove_repeated_lines
 from deckmeta.llm.piece_coding import encode_pieces
 from deckmeta.llm.quality_rules import judge_quality, learn_quality_rules
 from deckmeta.llm.simhash import drop_near_duplicates
-from deckmeta.llm.words import has_word
+from deckmeta.llm.words import words_of
 from deckmeta.session import build_session
 
 _COLUMNS = TABLES["documents"]
+_STUB_WORDS = 50
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +34,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines and count ``n_chars`` anew. A document goes only if this takes its last word."""
+    """Cut out repeated lines and count ``n_chars`` anew. Null and empty texts have none to lose.
+
+    A document goes if this takes most of its text and leaves fewer words than the quality rules ask for. Such a stub
+    is what remains of a near copy, which the next stage could no longer recognise.
+    """
     cut = remove_repeated_lines(pick(docs, **_COLUMNS))
     untouched, text = F.size("removed_lines") == 0, F.col("kept_text")
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length(text))
-    return cut.where(untouched | has_word(text)).withColumns({"text": text, "n_chars": n_chars}).select(*_COLUMNS)
+    is_stub = ~untouched & (2 * F.length(text) < F.length("text")) & (F.size(words_of(text)) < _STUB_WORDS)
+    return cut.where(~is_stub).withColumns({"text": text, "n_chars": n_chars}).select(*_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
