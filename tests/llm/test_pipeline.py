@@ -23,6 +23,7 @@ TEXTS = {
     40: f"{prose(40, 80)}\n{FOOTER}",
     41: f"{prose(41, 80)}\n{FOOTER}!",
     42: prose(0, 80),
+    43: f"{prose(2, 80)}\nOnly this line is new",
     50: prose(1, 80).replace(" ", "\n", 1).replace(" ", "\t"),
     60: f"{prose(60, 40)} {ITEM} {prose(70, 40)}",
     61: f"{prose(61, 40)} {ITEM} {prose(71, 40)}",
@@ -44,7 +45,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, folder, vocabulary):
     docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), set(TEXTS)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{*range(20, 29), 30}, {42}, {50}, {60, 61}]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{*range(20, 29), 30}, {42, 43}, {50}, {60, 61}]):
         before, docs = docs.schema, settle(stage(spark, docs, folder))
         ids -= removed
         assert docs.schema == before
@@ -61,3 +62,14 @@ def test_stages_bear_odd_and_empty_tables(spark, folder, number, dropped):
     clashing = [F.lit("x").alias(name) for name in ("kept", "kept_text", "contaminated", "token_ids", "lang", "TEXT")]
     assert len(stage(spark, docs.select("*", *clashing), folder).collect()) == len(ODD_ROWS) - dropped
     assert stage(spark, table(spark, [], DOCUMENTS), folder).collect() == []
+
+
+def test_every_stage_takes_a_very_long_text_whole(spark, folder, vocabulary):
+    """Whatever a stage has to notice comes at the very end."""
+    clean, leaking = prose("clean", 60_000), prose("leaking", 60_000)
+    texts = [f"{FOOTER}\n{clean}\n{FOOTER}", f"{FOOTER} {clean}".replace(" ", "\t"), f"{leaking} {ITEM}"]
+    docs = table(spark, [(100 + number, text, "xx", "web", len(text)) for number, text in enumerate(texts)], DOCUMENTS)
+    for (_, stage), rows_left in zip(corpus_pipeline.STAGES, [3, 3, 2, 1, 1]):
+        docs = settle(stage(spark, docs, folder))
+        assert docs.count() == rows_left
+    assert dict(decode_pieces(docs, vocabulary).collect()) == {100: f"{FOOTER}\n{clean}"}

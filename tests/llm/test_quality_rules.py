@@ -77,6 +77,14 @@ def test_unusable_labels_give_no_rules(spark):
         assert learn_quality_rules(docs, table(spark, labels, LABELS)) == DecisionList()
 
 
+def test_the_lowest_of_several_labels_counts(spark):
+    """The texts with dollar signs are deliberately corrupted, made up for the test."""
+    docs = table(spark, [(number, prose(number, 80).replace(" ", "$ " if number % 2 else " ")) for number in range(24)])
+    labels = [(number, 1) for number in range(24)] * 2 + [(number, 0) for number in range(1, 24, 2)]
+    kept = judge_quality(docs, learn_quality_rules(docs, table(spark, labels, LABELS))).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 24, 2))
+
+
 def test_rules_hold_on_documents_that_they_were_not_learned_from(spark, data_folder):
     docs, labels = (read_corpus_table(spark, str(data_folder / "sf0.01"), name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_labelled_rows=180)

@@ -39,6 +39,12 @@ def test_spans_agree_with_plain_python(spark):
         assert [(one.kind, one.start, one.end) for one in row.secrets if one.kind in PATTERNS] == plain_spans(row.text)
 
 
+def test_url_credentials_of_any_length_are_found(spark):
+    url = f"https://{'u' * 500}:{'k3Jd.82hQ' * 100}@host.example"
+    [row] = scan(spark, [(1, url, "team", "project")])
+    assert ("url_password", 5, url.index("@") + 1) in [(one.kind, one.start, one.end) for one in row.secrets]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own, forked = "token=k3Jd82hQp0zLw", "token=Zr7Tq1mVx94Bn", "token=Hs5Wc6yNe28Ud"
     rows = [(number, copied, f"team {number}", "site") for number in range(3)]
