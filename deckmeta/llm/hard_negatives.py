@@ -36,11 +36,11 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Rows of ``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``, and ``is_anchor`` is a condition on id and label. A score
-    is the inner product of two vectors from ``index_vectors``, which also says which rows take part. Higher scores come
-    first, and ties go to the smaller id. An anchor's positives are its first ``n_positives`` other rows of the same
-    label. Each gets the first ``n_negatives`` rows of other labels that score from ``min_percent`` to 100 percent of
-    the positive's score, so one with a score below zero gets none.
+    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``, and ``is_anchor`` is a condition on id and label. A
+    score is the inner product of two vectors from ``index_vectors``, which also says which rows take part. Higher
+    scores come first, and ties go to the smaller id. An anchor's positives are its first ``n_positives`` other rows of
+    the same label. Each gets the first ``n_negatives`` rows of other labels that score from ``min_percent`` to 100
+    percent of the positive's score, so one with a score below zero gets none.
 
     The search is exact. ``block_components`` sizes the tiles and has no effect on the result. Without anchors or
     without a second label the result is empty.
@@ -71,7 +71,9 @@ def mine_hard_negatives(
     )
 
 
-def index_vectors(embeddings: DataFrame, scale: int = 256, n_directions: int = 16, sample_rows: int = 2048) -> DataFrame:
+def index_vectors(
+    embeddings: DataFrame, scale: int = 256, n_directions: int = 16, sample_rows: int = 2048
+) -> DataFrame:
     """Store ``vec_id``, ``label``, the integer ``vector``, its ``norm`` and its ``angles`` with reference directions.
 
     A component ``x`` becomes ``floor(scale * x)``. The directions are fitted on at most ``sample_rows`` rows; they

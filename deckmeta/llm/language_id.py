@@ -179,6 +179,7 @@ def _tally(common: _CommonWords, chunk: pa.RecordBatch) -> pa.Array:
     entries = ranges(starts[rows], counts[rows])
     sums = np.bincount(np.repeat(owners, counts[rows]) * common.n_languages + languages[entries], gains[entries])
     owner, language = np.divmod(np.flatnonzero(sums), max(common.n_languages, 1))
-    summed = pa.StructArray.from_arrays([language.astype(np.int32), sums[sums > 0].astype(np.int64)], ["language", "gain"])
+    fields = [language.astype(np.int32), sums[sums > 0].astype(np.int64)]
+    summed = pa.StructArray.from_arrays(fields, ["language", "gain"])
     columns = [sizes, pa.ListArray.from_arrays(np.searchsorted(owner, texts), summed), rare]
     return pa.StructArray.from_arrays(columns, ["n_words", "gains", "rare"])

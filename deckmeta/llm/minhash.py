@@ -109,9 +109,9 @@ def _suspects(entries: DataFrame, members: DataFrame, texts: DataFrame, shingle_
 
     Those grow in number with the corpus, so they are never broadcast. A hash join still spares sorting the texts.
     """
-    wanted = members.select("doc_key", "member").join(entries.select("member").distinct(), "member").hint("shuffle_hash")
+    wanted = members.select("doc_key", "member").join(entries.select("member").distinct(), "member")
     full_set = per_row(partial(_full_set, shingle_words), "shingles binary, n_shingles long, registers binary", "text")
-    one_text_each = first_per_key(texts.join(wanted, "doc_key"), ["member"], "doc_id")
+    one_text_each = first_per_key(texts.join(wanted.hint("shuffle_hash"), "doc_key"), ["member"], "doc_id")
     return settle(with_fields(one_text_each.select("member", "text"), full_set).drop("text"))
 
 

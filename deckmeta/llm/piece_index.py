@@ -72,7 +72,8 @@ class PieceIndex:
             positions = np.flatnonzero(self._filter.take((hashes >> 64 - self._filter_bits).view(np.int64)))
             first, stop = (np.searchsorted(self._hashes, hashes[positions], side) for side in ("left", "right"))
             rows = np.searchsorted(starts, positions, "right") - 1
-            for row, at, *bounds in np.column_stack([rows, positions - starts[rows], first, stop])[first < stop].tolist():
+            hits = np.column_stack([rows, positions - starts[rows], first, stop])[first < stop]
+            for row, at, *bounds in hits.tolist():
                 yield row, at, self._places[slice(*bounds)]
 
 

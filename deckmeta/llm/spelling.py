@@ -27,7 +27,7 @@ def letter_runs(docs: DataFrame, pattern: str = LATIN_LETTERS) -> DataFrame:
 def group_spelling_variants(
     occurrences: DataFrame, min_length: int = 6, min_count: int = 5, dominance: int = 5, max_key_words: int = 32
 ) -> DataFrame:
-    """One row per distinct ``word`` that has ``min_length`` code points or more and occurs ``n`` >= ``min_count`` times.
+    """One row per distinct ``word`` of at least ``min_length`` code points that occurs ``n`` >= ``min_count`` times.
 
     Two such words are near if they differ by one inserted, deleted or replaced code point; ``n_near`` counts a word's
     near words. Its ``form`` is the most frequent of them, ties to the first in code-point order, provided that its

@@ -21,8 +21,8 @@ def brute_force(rows, is_anchor):
         scores = {key: sum(a * b for a, b in zip(own, vector)) for key, (_, vector) in vectors.items() if key != anchor}
         ranked = sorted(scores, key=lambda key: (-scores[key], key))
         for positive in [key for key in ranked if vectors[key][0] == label][:5]:
-            best = scores[positive]
-            behind = [key for key in ranked if vectors[key][0] != label and 80 * best <= 100 * scores[key] <= 100 * best]
+            best, others = scores[positive], [key for key in ranked if vectors[key][0] != label]
+            behind = [key for key in others if 80 * best <= 100 * scores[key] <= 100 * best]
             for rank, negative in enumerate(behind[:5], 1):
                 yield anchor, positive, rank, negative, best, scores[negative]
 
@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     left_out = [(20 + number, vector, 1) for number, vector in enumerate(broken)]
     left_out += [(None, [1.1, 0.0], 1), (30, [1.1, 0.0], None), usable[1], (2, [1.1, 0.0], 1)]
     clashing = [F.lit(0).alias(name) for name in ("label", "vector", "norm", "member", "rank")]
-    found = mine_hard_negatives(table(spark, usable + left_out, EMBEDDINGS).select("*", *clashing), F.lit(True)).collect()
+    embeddings = table(spark, usable + left_out, EMBEDDINGS).select("*", *clashing)
+    found = mine_hard_negatives(embeddings, F.lit(True)).collect()
     assert in_any_order(found) == in_any_order(brute_force(usable, lambda key: True))
     assert [row.negative_id for row in sorted(found) if row[:2] == (1, 2)] == [5, 9, 3]
 

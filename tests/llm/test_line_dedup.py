@@ -59,7 +59,8 @@ def test_lines_from_one_template_meet_few_others(spark, monkeypatch):
     rows = table(spark, lines, "place int, line string")
     found = later_variants(rows, EditBudget()).collect()
     pairs = table(spark, list(enumerate(map(str, numbers))), "place int, number string")
-    pairs = pairs.crossJoin(pairs.toDF("earlier", "other")).where("earlier < place AND levenshtein(number, other, 2) > 0")
+    pairs = pairs.crossJoin(pairs.toDF("earlier", "other"))
+    pairs = pairs.where("earlier < place AND levenshtein(number, other, 2) > 0")
     assert found and in_any_order(found) == in_any_order(pairs.select("place").distinct().collect())
     assert sum(matches) < 100 * len(lines)
 

@@ -75,7 +75,8 @@ def test_every_asker_meets_every_member_of_its_group_in_one_small_tile(spark):
         met = [(one, other, len(tile)) for one in asking for other in answering]
         return pa.record_batch(list(np.array(met, np.int64).reshape(-1, 3).T), ["one", "other", "size"])
 
-    rows = [(None, number, number % 3 == 0) for number in range(200)] + [(1, 200, True), (1, 201, False), (2, 202, False)]
+    rows = [(None, number, number % 3 == 0) for number in range(200)]
+    rows += [(1, 200, True), (1, 201, False), (2, 202, False)]
     tiles = deal_tiles(table(spark, rows, "group long, member long, asker boolean"), F.lit(1), block_weight=20)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         met = per_tile(tiles, meetings, "one long, other long, size long").collect()
@@ -103,8 +104,8 @@ def test_groups_equal_brute_force(spark, width, percent, block_shingles):
 
 
 def test_near_copies_take_a_few_links_each(spark, monkeypatch):
-    counts, components = [], minhash.connected_components
-    monkeypatch.setattr(minhash, "connected_components", lambda links: counts.append(links.count()) or components(links))
+    counts, connect = [], minhash.connected_components
+    monkeypatch.setattr(minhash, "connected_components", lambda links: counts.append(links.count()) or connect(links))
     rows = [(seed, with_new_words(prose(5, 300), 1, seed)) for seed in range(2000)]
     assert group_similar_documents(table(spark, rows)).where("kept").count() == 1
     assert max(counts) < 10 * len(rows)
