@@ -186,7 +186,8 @@ def repair_warehouse(run: Run) -> None:
 
 def sync_warehouse(run: Run) -> None:
     """Bring staging and warehouse in step with exactly the given files and cards, redoing only what has changed."""
-    refresh.sync_warehouse(run.files(), run.cards(), run.output)
+    by_time = run.options.trust_times and run.options.files_layout == "folder"
+    refresh.sync_warehouse(run.options.files if by_time else run.files(), run.cards(), run.output)
 
 
 def refresh_warehouse(run: Run) -> None:
@@ -304,6 +305,7 @@ _CACHE = {"--crawler-folder": _location("the folder that holds the crawler's cac
 _STAGING = {"--staging": _location("an output folder with a staging, or a folder of flat tables")}
 _PUBLISHED = {"--folder": _location("an output folder or page store with published versions")}
 _VERSION = {"--version": {"type": int, "help": "by default the current one"}}
+_TRUST = {"--trust-times": {"action": "store_true", "help": "in a folder, read only the files whose time has changed"}}
 _STRICT = {"--strict": {"action": "store_true", "help": "on any bad input, publish nothing and fail"}}
 _DATABASE = {
     "--jdbc-url": {"required": True},
@@ -336,7 +338,7 @@ _COMMANDS = {
     merge_cards: _CARD_PAGES | _CARDS | _SITES,
     derive_warehouse: _STAGING,
     repair_warehouse: _STAGING | {"--load-log": {"metavar": "PATH", "help": "by default that of the staging"}},
-    sync_warehouse: _FILES | _CARDS,
+    sync_warehouse: _FILES | _CARDS | _TRUST,
     refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
     compact_warehouse: {},

@@ -28,7 +28,7 @@ _QUARANTINED_FILE = ("file_path", "body")
 _MATCHES_AND_SEATS_PER_ENTRY = 8
 # What each staging table stores about the origin of a row. Imported rows have nulls there.
 _ORIGIN_COLUMNS = {
-    "wrk_tournaments": "load_id BIGINT, file_path STRING",
+    "wrk_tournaments": "load_id BIGINT, file_path STRING, modified_at TIMESTAMP_NTZ",
     "wrk_decklists": "load_id BIGINT",
     "wrk_entrants": "load_id BIGINT",
     "wrk_matches": "file_path STRING, match_pos INT, load_id BIGINT, loaded_at TIMESTAMP_NTZ",
@@ -210,7 +210,7 @@ def _stage(parsed: Loads, last_match_id: int, write: Callable[[Mapping[str, Data
 
 def _entry_rows(documents: DataFrame) -> dict[str, DataFrame]:
     return {
-        "wrk_tournaments": staging.stage_tournaments(documents, "load_id", "file_path"),
+        "wrk_tournaments": staging.stage_tournaments(documents, "load_id", "file_path", "modified_at"),
         "wrk_decklists": staging.stage_decklists(documents, "load_id"),
         "wrk_entrants": staging.stage_entrants(documents, "load_id"),
     }

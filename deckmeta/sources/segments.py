@@ -50,10 +50,14 @@ class Segment(NamedTuple):
 
 
 class Selection(NamedTuple):
-    """Some ``keys``, which may be very many, and the shards out of ``MOST_SHARDS`` that they fall into."""
+    """Some ``keys``, which may be very many, and where their rows can be: in ``shards`` or in the segments ``paths``.
+
+    The shards are numbered out of ``MOST_SHARDS``.
+    """
 
     keys: DataFrame
     shards: frozenset[int]
+    paths: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, keys: DataFrame, shard_by: str) -> "Selection":
@@ -64,7 +68,7 @@ class Selection(NamedTuple):
     def among(self, segments: Sequence[Segment]) -> list[Segment]:
         """The segments that can hold a selected row."""
         wanted = {(shard % count, count) for count in {segment.shards for segment in segments} for shard in self.shards}
-        return [segment for segment in segments if (segment.shard, segment.shards) in wanted]
+        return [one for one in segments if (one.shard, one.shards) in wanted or one.path in self.paths]
 
     def filter(self, rows: DataFrame, keep: bool = True) -> DataFrame:
         """The selected rows, or all the others."""

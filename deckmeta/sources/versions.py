@@ -59,6 +59,10 @@ class Draft(Version):
         super().__init__(base.folder, base.number + 1, base.tables, base.properties)
         self.base, self.written = base, []
 
+    def new_paths(self) -> frozenset[str]:
+        """The segments that this draft has added so far."""
+        return frozenset(self.paths() - self.base.paths())
+
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout(), shards: int = FEWEST_SHARDS) -> None:
         """Give a table all new rows, or create it."""
         self.tables[name] = self._write(name, rows, layout, shards)
