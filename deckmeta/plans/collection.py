@@ -24,6 +24,9 @@ from deckmeta.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
+# About as many ids as Spark broadcasts by default.
+_FEW_TOURNAMENTS = 300_000
+
 
 class Harvest(NamedTuple):
     """Checked tables of all listings, and of the standings pages and assembled documents of unfinished tournaments."""
@@ -53,7 +56,7 @@ def collect_tournaments(
 def harvest_tournaments(fetches: DataFrame, finished: DataFrame, sites: Sites = DEFAULT_SITES) -> Harvest:
     """Read the pages of the listed tournaments whose ``tournament_id`` is not in ``finished``. Nothing is published."""
     kinds = (listings.LISTINGS, players.STANDINGS, players.DECKLISTS, pairings.NAVIGATION, pairings.PAIRINGS)
-    scraped = scrape_kinds(_by_owner(fetches, finished, "left_anti"), *kinds)
+    scraped = scrape_kinds(_without_finished(fetches, finished), *kinds)
     list_pages, standings, decklists, landing_pages, round_pages = scraped
     listed, landing_pages = listings.check_listings(list_pages), pairings.check_navigation(landing_pages)
     # A new tournament's navigation may lead to the pages of another one, which may be finished.
@@ -212,13 +215,29 @@ def _finished(output: Folder, collected: DataFrame | None) -> DataFrame:
     return materialize((written if collected is None else written.unionByName(collected)).distinct())
 
 
+def _without_finished(fetches: DataFrame, finished: DataFrame) -> DataFrame:
+    """Leave out the pages of finished tournaments by a join whose other side is small, so that no markup is shuffled.
+
+    Early on that is the finished tournaments. Later it is the few that are still open, found from the urls alone.
+    """
+    if finished.count() <= _FEW_TOURNAMENTS:
+        return _by_owner(fetches, finished, "left_anti")
+    owners = fetches.select(_owner().alias("url")).distinct()
+    still_open = materialize(_by_owner(owners, finished, "left_anti")).toDF("owner")
+    return fetches.join(still_open, _owner() == F.col("owner"), "left_semi")
+
+
 def _by_owner(pages: DataFrame, tournaments: DataFrame, how: str) -> DataFrame:
     """Semi-join or anti-join pages to the tournaments that their ``url`` lies under."""
     return pages.join(tournaments, _lies_under(F.col("tournament_id")), how)
 
 
 def _lies_under(tournament_id: Column) -> Column:
-    return F.substring_index("url", "/", 3) == F.concat(F.lit("/tournament/"), tournament_id)
+    return _owner() == F.concat(F.lit("/tournament/"), tournament_id)
+
+
+def _owner() -> Column:
+    return F.substring_index("url", "/", 3)
 
 
 def _publish_tournaments(assembled: DataFrame, listed: DataFrame, output: Folder, strict: bool) -> DataFrame:

@@ -27,7 +27,9 @@ def test_folder_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
     assert_same_rows(text_files.read_text_files(spark, str(tmp_path), ".html").drop("modified_at"), files)
 
 
-def test_collection_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, output, monkeypatch):
+@pytest.mark.parametrize("few_tournaments", [0, 1])
+def test_collection_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, output, monkeypatch, few_tournaments):
+    monkeypatch.setattr(collection, "_FEW_TOURNAMENTS", few_tournaments)
     parsed, scrape_kinds = [], collection.scrape_kinds
 
     def note_and_scrape(fetches, *kinds):
