@@ -1,12 +1,15 @@
 """Queries that check, flatten and load tournament files and card records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckmeta.operators import catalog, documents, integrity, staging
 from deckmeta.operators.checked import accepted
 from deckmeta.operators.relational import lookup
 from deckmeta.plans import loading, refresh, reports, warehouse
 from deckmeta.plans.metagame import Metagame
+from deckmeta.schemas import ENTRY
+from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.tables import read_for_parsing, read_table
@@ -67,6 +70,19 @@ def load_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.manifest({**tables, "wrk_match_results": results})
 
 
+def load_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that a load reads and rejects and what the others hold, counted while the parsed files are stored."""
+    totals = loading.parse_loads(_files(spark, folder)).quarantine(new_folder(spark, "totals")).totals
+    figures = spark.range(1).select(*(F.lit(total).cast("long").alias(name) for name, total in totals.items()))
+    return figures.withColumnRenamed("rows", "files")
+
+
+def staged_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the flat tables into a bucketed staging, and read every result from it with its outcome and deck."""
+    game = Metagame.from_staging(StagingArea.current(_imported(spark, folder)))
+    return game.outcomes.join(game.decks, list(ENTRY), "left")
+
+
 def append_new_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Extend a copy of the flat tables by the tournaments that only the files have; return what each file did."""
     output = new_folder(spark, "staging")
@@ -82,8 +98,7 @@ def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Derive a warehouse from the flat tables, refresh it with the files and card pages, and return what changed."""
-    output, cards = new_folder(spark, "warehouse"), catalog.stage_cards(read_table(spark, folder, "card_records"))
-    loading.import_flat_tables(_flat_tables(spark, folder), output, cards)
+    output = _imported(spark, folder)
     warehouse.derive_warehouse(Metagame.from_staging(StagingArea.current(output)), output)
     return refresh.refresh_warehouse(_files(spark, folder), read_for_parsing(spark, folder, "catalog_pages"), output)
 
@@ -99,6 +114,13 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(lookup(tables["entry_records"], decks, ["deck"], "left"), careers, ["player_id"], "left")
 
 
+def _imported(spark: SparkSession, folder: str) -> Folder:
+    """A new output folder whose staging holds the flat tables and the catalog."""
+    output, cards = new_folder(spark, "staging"), catalog.stage_cards(read_table(spark, folder, "card_records"))
+    loading.import_flat_tables(_flat_tables(spark, folder), output, cards)
+    return output
+
+
 def _flat_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The flat tables that a warehouse is derived from."""
     names = ("tournaments", "deck_lines", "tournament_matches", "match_results")

@@ -80,6 +80,14 @@ def test_staging_manifest(spark, tables, staged):
     assert_same_rows(loading.load_staging_tables(spark, tables.folder), [(*key, n) for key, n in counts.items()])
 
 
+def test_totals_taken_during_a_load(spark, tables):
+    players = [player for doc in tables.documents for player in doc["players"]]
+    lists = [player["decklist"] for player in players if player["decklist"]]
+    files, matches = len(tables.file_paths), sum(len(doc["matches"]) for doc in tables.documents)
+    expected = files, files - len(tables.documents), len(players), len(lists), sum(map(len, lists)), matches
+    assert_same_rows(loading.load_totals(spark, tables.folder), [expected])
+
+
 def test_appended_tournaments(spark, tables):
     known = {row[0] for row in tables.rows("tournaments")}
     earliest = {doc["file_path"] for doc in plain.first_arrivals(tables.documents)}
