@@ -206,8 +206,10 @@ def compact_warehouse(run: Run) -> None:
 
 
 def export_warehouse(run: Run) -> None:
-    """Copy one version of the warehouse to plain Parquet folders, for tools that cannot read its marker."""
-    run.output.replace_all(warehouse.warehouse_tables(run.version()))
+    """Copy one version's warehouse and reports to new, plain Parquet folders, for tools that cannot read its marker."""
+    version = run.version()
+    for name, rows in (warehouse.warehouse_tables(version) | reports.report_tables(version)).items():
+        rows.write.parquet(run.output.location(name))
 
 
 def list_versions(run: Run) -> None:

@@ -19,13 +19,12 @@ from deckmeta.sources.metrics import measure
 from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.scratch import materialize
 from deckmeta.sources.segments import Selection
-from deckmeta.sources.staging_area import TOURNAMENT_TABLES, StagingArea
+from deckmeta.sources.staging_area import LINES_PER_ENTRY, TOURNAMENT_TABLES, StagingArea
 from deckmeta.sources.versions import Draft, Versions
 
 _log = logging.getLogger(__name__)
 
 _QUARANTINED_FILE = ("file_path", "body")
-_MATCHES_AND_SEATS_PER_ENTRY = 8
 # What each staging table stores about the origin of a row. Imported rows have nulls there.
 _ORIGIN_COLUMNS = {
     "wrk_tournaments": "load_id BIGINT, file_path STRING, modified_at TIMESTAMP_NTZ",
@@ -107,13 +106,7 @@ def load_staging_tables(
         sound_tables = _warehouse_inputs(rows, catalog.stage_cards(card_records)).values()
         require_no_faults("load_staging_tables", faults, sound_tables, output)
     with Versions(output).publish("load_staging_tables") as draft:
-        area = StagingArea(draft)
-        run_together(
-            output.spark,
-            partial(stage_all, area, parsed),
-            partial(parsed.quarantine, output),
-            lambda: area.replace_cards(load_cards(card_records, output)),
-        )
+        area = replace_staging(draft, parsed, card_records)
     return _warehouse_inputs(area.read_tournaments(), area.read_cards())
 
 
@@ -125,13 +118,13 @@ def import_flat_tables(tables: Mapping[str, DataFrame], output: Folder, cards: D
     nothing = {flat: empty_table(output.spark, schemas.INPUT_TABLES[flat]) for flat in TOURNAMENT_TABLES.values()}
     rows = {name: {**nothing, **tables}[flat] for name, flat in TOURNAMENT_TABLES.items()}
     used = stack(rows[name].select("match_id") for name in ("wrk_matches", "wrk_match_results"))
-    last_match_id, matches_and_seats = used.agg(F.coalesce(F.max("match_id"), F.lit(0)), F.count("*")).first()
+    last_match_id = used.agg(F.coalesce(F.max("match_id"), F.lit(0))).first()[0]
     rows["wrk_match_results"] = lookup(rows["wrk_match_results"], rows["wrk_matches"], ["match_id"], "left")
     for name, origin in _ORIGIN_COLUMNS.items():
         rows[name] = rows[name].unionByName(empty_table(output.spark, origin), allowMissingColumns=True)
     with Versions(output).publish("import_flat_tables") as draft:
         area = StagingArea(draft)
-        area.replace_tournaments(rows, entries=matches_and_seats // _MATCHES_AND_SEATS_PER_ENTRY)
+        area.replace_tournaments(rows, entries=rows["wrk_decklists"].count() // LINES_PER_ENTRY)
         area.note_load(last_match_id, is_imported=True)
         if cards is not None:
             area.replace_cards(cards)
@@ -146,6 +139,18 @@ def append_new_tournaments(files: DataFrame, output: Folder) -> DataFrame:
         return stage_unseen(draft, files)
 
 
+def replace_staging(draft: Draft, parsed: Loads, card_records: DataFrame) -> StagingArea:
+    """``load_staging_tables`` as one step of a draft."""
+    area, output = StagingArea(draft), draft.folder
+    run_together(
+        output.spark,
+        partial(stage_all, area, parsed),
+        partial(parsed.quarantine, output),
+        lambda: area.replace_cards(load_cards(card_records, output)),
+    )
+    return area
+
+
 def stage_all(area: StagingArea, parsed: Loads) -> None:
     """Replace the tournament tables of a draft's staging by the accepted files, numbering their matches from 1."""
     _stage(parsed, 0, area.replace_tournaments)

@@ -1,15 +1,17 @@
 """The dashboard's report tables, from flat or staged tables or straight from the collected files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from deckmeta.analytics import archetypes, players
 from deckmeta.functions.scores import RECORD
-from deckmeta.plans.loading import load_staging_tables
+from deckmeta.plans.loading import parse_loads, replace_staging
 from deckmeta.plans.metagame import Metagame
 from deckmeta.schemas import ENTRY
-from deckmeta.sources.folder import Folder
+from deckmeta.sources.folder import Folder, run_together
 from deckmeta.sources.scratch import materialize_all
-from deckmeta.sources.staging_area import StagingArea
+from deckmeta.sources.versions import Version, Versions
 
 
 def entry_records(game: Metagame) -> DataFrame:
@@ -30,9 +32,15 @@ def player_careers(game: Metagame) -> DataFrame:
 
 
 def files_to_reports(files: DataFrame, card_records: DataFrame, output: Folder) -> dict[str, DataFrame]:
-    """Refresh ``staging``, replace the three tables in ``reports`` from it, and return those as read back."""
-    load_staging_tables(files, card_records, output)
-    game = Metagame.from_staging(StagingArea.current(output))
-    game.decks, game.records, game.entrants = materialize_all(game.decks, game.records, game.entrants)
-    tables = {report.__name__: report(game) for report in (entry_records, top_cut_conversion, player_careers)}
-    return (output / "reports").replace_all(tables)
+    """Publish a new staging and the three reports on it as one version, and return those as read back."""
+    with Versions(output).publish("files_to_reports") as draft:
+        game = Metagame.from_staging(replace_staging(draft, parse_loads(files), card_records))
+        game.decks, game.records, game.entrants = materialize_all(game.decks, game.records, game.entrants)
+        tables = {report.__name__: report(game) for report in (entry_records, top_cut_conversion, player_careers)}
+        run_together(output.spark, *(partial(draft.replace, f"dashboard/{name}", tables[name]) for name in tables))
+    return report_tables(draft)
+
+
+def report_tables(version: Version) -> dict[str, DataFrame]:
+    """The reports in one version by name. They stay as ``files_to_reports`` last wrote them, if it ever did."""
+    return {name: table.read(version.folder) for name, table in version.section("dashboard").items()}

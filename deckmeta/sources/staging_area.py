@@ -30,6 +30,8 @@ STAGED_INPUTS = {*_STAGED_AS, "card_records"}
 
 BY_TOURNAMENT = Layout("tournament_id", ["tournament_id"])
 _BUCKET_KEYS = {"wrk_decklists": list(ENTRY), "wrk_matches": ["match_id"], "wrk_match_results": ["match_id"]}
+# Files are sized by entries, which have about this many deck lines each.
+LINES_PER_ENTRY = 12
 _ENTRIES_PER_FILE = 100_000
 _FEWEST_ENTRIES_PER_BUCKET = 5_000
 
@@ -118,6 +120,12 @@ class StagingArea:
 
         run_together(self._spark, *(partial(update, name) for name in tables))
 
+    def lay_out_anew(self) -> None:
+        """Write the same rows again, with the shards and buckets that their present number calls for."""
+        entries = self._version.tables["staging/wrk_decklists"].rows // LINES_PER_ENTRY
+        self.replace_tournaments({name: self.stored(name) for name in TOURNAMENT_TABLES}, entries)
+        self.note_load(self.last_match_id, self.is_imported)
+
     def note_load(self, last_match_id: int, is_imported: bool) -> None:
         """Close a change of the five tables, and offer the load of each staged match as the table ``match_loads``."""
         self._version.properties |= {"last_match_id": last_match_id, "imported": is_imported}
