@@ -5,10 +5,13 @@ One index of the whole corpus would fit no machine, so Spark deals the corpus in
 1. Every window of ``min_length`` bytes has an *anchor*, the smallest hash among its short substrings. Consecutive
    windows with the same anchor form a *passage*. Equal windows have equal anchors, wherever they occur.
 2. A passage whose anchor occurs once can hold no repeat and is left out. Copies of a passage become one, with a count.
-3. Passages are dealt into blocks by anchor. Each block is indexed, and its passages are streamed through the index.
+3. Where an anchor has more passages than a block holds, as at the edges of boilerplate, they are cut again by a longer
+   anchor, and so on until they fit. Equal windows still meet, and at the latest an anchor is a whole window.
+4. Passages are dealt into blocks by anchor. Each block is indexed, and its passages are streamed through the index.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,14 +21,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from deckmeta.functions.arrays import bind
-from deckmeta.llm.batches import merge_intervals, per_row, starts_run, without_intervals
+from deckmeta.llm.batches import chunks, merge_intervals, per_row, starts_run, without_intervals
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_fields
 from deckmeta.llm.rolling_hash import RollingHash
 from deckmeta.llm.run_index import RunIndex
 from deckmeta.llm.shared_keys import shared_keys
 from deckmeta.llm.words import or_empty
+from deckmeta.operators.relational import lookup, stack
 
 _PASSAGE = ["anchor", "content"]
+_PLACE = "key long, content long, doc_key struct<id long, text_hash long>, start int, size int"
+_PIECE = "anchor long, content long, whole struct<anchor long, content long>, start int, copies long, bytes binary"
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start long, end long>>, kept_bytes binary"
 
 # Long texts are anchored this many windows at a time.
@@ -47,48 +53,59 @@ def remove_long_repeats(docs: DataFrame, min_length: int = 200, block_bytes: int
         raise ValueError("A repeat must be at least one byte long.")
     documents = open_documents(docs)
     text_bytes = or_empty("text").cast("binary")
-    anchored = shared_keys(
-        documents.select(text_bytes.alias("text"), "doc_key"),
-        partial(_cut_passages, RollingHash(), min_length),
-        "key long, content long, doc_key struct<id long, text_hash long>, start int, size int",
-    )
+    anchor_length = math.ceil(min_length / 4)
+    places_in = partial(_places, RollingHash(), min_length, anchor_length)
+    anchored = shared_keys(documents.select(text_bytes.alias("text"), "doc_key"), places_in, _PLACE)
     places = settle(anchored.withColumnRenamed("key", "anchor"))
     passages = settle(_distinct_passages(places, documents, text_bytes))
-    matches = settle(_long_matches(passages, min_length, block_bytes))
+    matches = _long_matches(passages, min_length, anchor_length, block_bytes)
 
     span = F.array(F.col("start") + F.col("match_start"), F.col("start") + F.col("match_end"))
-    spans = settle(places.join(matches, _PASSAGE).groupBy("doc_key").agg(F.collect_set(span).alias("spans")))
+    spans = settle(lookup(places, matches, _PASSAGE).groupBy("doc_key").agg(F.collect_set(span).alias("spans")))
     rows = with_fields(documents.join(spans, "doc_key", "left"), per_row(_cut, _RESULT, text_bytes, "spans"))
     return close_documents(rows, "n_bytes", "n_removed", "removed", "kept_bytes")
 
 
-def _cut_passages(rolling: RollingHash, min_length: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """Cut texts into passages so that every window starts in exactly one of them."""
-    rows, anchors, starts, sizes, contents = [], [], [], [], []
-    for row, text in enumerate(chunk["text"].to_pylist()):
+def _places(rolling: RollingHash, min_length: int, anchor_length: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Where the passages of a chunk of documents lie."""
+    rows, anchors, contents, starts, passages = _cut_passages(rolling, min_length, anchor_length, chunk["text"])
+    sizes = np.fromiter(map(len, passages), np.int32)
+    columns = [anchors, contents, chunk["doc_key"].take(rows), starts, sizes]
+    return pa.record_batch(columns, ["key", "content", "doc_key", "start", "size"])
+
+
+def _pieces(min_length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorter passages, each with its ``start`` in the ``whole`` one that it was cut from."""
+    rolling = RollingHash()
+    for chunk in chunks(batches, _TILE):
+        rows, anchors, contents, starts, passages = _cut_passages(rolling, min_length, anchor_length, chunk["bytes"])
+        whole, copies = chunk["whole"].take(rows), chunk["copies"].take(rows)
+        columns = [anchors, contents, whole, starts, copies, pa.array(passages, pa.binary())]
+        yield pa.record_batch(columns, ["anchor", "content", "whole", "start", "copies", "bytes"])
+
+
+def _cut_passages(rolling: RollingHash, min_length: int, anchor_length: int, texts: pa.Array) -> tuple:
+    """Cut texts so that every window starts in exactly one passage: their rows, anchors, hashes, starts and bytes."""
+    rows, anchors, starts, passages = [], [], [], []
+    for row, text in enumerate(texts.to_pylist()):
         for offset in range(0, len(text) - min_length + 1, _TILE):
             tile = text[offset : offset + _TILE + min_length - 1]
-            firsts, hashes = _anchors(rolling, tile, min_length)
+            firsts, hashes = _anchors(rolling, tile, min_length, anchor_length)
             ends = np.append(firsts[1:] + min_length - 1, len(tile))
             rows += [row] * len(firsts)
             anchors += hashes.tolist()
             starts += (firsts + offset).tolist()
-            sizes += (ends - firsts).tolist()
-            contents += [xxh3_64_intdigest(tile[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
-    return pa.record_batch(
-        {
-            "key": np.array(anchors, np.uint64).view(np.int64),
-            "content": np.array(contents, np.uint64).view(np.int64),
-            "doc_key": chunk["doc_key"].take(np.array(rows, np.int64)),
-            "start": np.array(starts, np.int32),
-            "size": np.array(sizes, np.int32),
-        }
-    )
+            passages += [tile[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
+    anchors, contents = np.array(anchors, np.uint64), np.fromiter(map(xxh3_64_intdigest, passages), np.uint64)
+    return np.array(rows, int), anchors.view(np.int64), contents.view(np.int64), np.array(starts, np.int32), passages
 
 
-def _anchors(rolling: RollingHash, tile: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor moves, and their anchors."""
-    anchor_length = math.ceil(min_length / 4)
+def _anchors(rolling: RollingHash, tile: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which passages start, and their anchors.
+
+    In a periodic text the anchor moves all the time but stays the same. Its first two passages show that it repeats,
+    and the others are merged into one for every ``min_length`` windows.
+    """
     hashes = rolling.windows(np.frombuffer(tile, np.uint8), anchor_length)
     smallest = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     width, per_window = 1, min_length - anchor_length + 1
@@ -97,7 +114,12 @@ def _anchors(rolling: RollingHash, tile: bytes, min_length: int) -> tuple[np.nda
         smallest = np.minimum(smallest[:-step], smallest[step:])
         width += step
     firsts = np.flatnonzero(starts_run(smallest))
-    return firsts, hashes[smallest[firsts] & 0xFFFFFFFF]
+    anchors = hashes[smallest[firsts] & 0xFFFFFFFF]
+    stays = anchors[1:] == anchors[:-1]
+    if stays.any():
+        kept = starts_run(anchors, firsts // min_length) | np.append([True, True], ~stays[:-1])
+        return firsts[kept], anchors[kept]
+    return firsts, anchors
 
 
 def _distinct_passages(places: DataFrame, documents: DataFrame, text_bytes: Column) -> DataFrame:
@@ -118,16 +140,31 @@ def _distinct_passages(places: DataFrame, documents: DataFrame, text_bytes: Colu
     return documents.join(wanted, "doc_key").select(F.inline(bind(text_bytes, read))).drop("start").distinct()
 
 
-def _long_matches(passages: DataFrame, min_length: int, block_bytes: int) -> DataFrame:
+def _long_matches(passages: DataFrame, min_length: int, anchor_length: int, block_bytes: int) -> DataFrame:
     """The intervals of each distinct passage that are covered by repeated windows."""
-    per_anchor = passages.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = settle(per_anchor.where(F.col("size") > block_bytes).select("anchor"))
+    fitting, cuts = [], []
+    while anchor_length < min_length:
+        per_anchor = passages.groupBy("anchor").agg(F.sum("size").alias("size"))
+        crowded = settle(per_anchor.where(F.col("size") > block_bytes).select("anchor"))
+        if crowded.isEmpty():
+            break
+        fitting.append(lookup(passages, crowded, ["anchor"], "left_anti"))
+        anchor_length = min_length - (min_length - anchor_length) // 4
+        wholes = lookup(passages, crowded, ["anchor"], "left_semi").withColumn("whole", F.struct(*_PASSAGE))
+        cut = partial(_pieces, min_length, anchor_length)
+        cuts.append(settle(wholes.select("bytes", "whole", "copies").mapInArrow(cut, _PIECE)))
+        distinct = cuts[-1].groupBy(*_PASSAGE, "bytes")
+        passages = distinct.agg(F.sum("copies").alias("copies"), F.length("bytes").alias("size"))
+
+    passages = stack([*fitting, passages])
     n_blocks = (passages.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
-    blocks = passages.join(crowded, "anchor", "left_anti").withColumn("block", F.pmod(F.xxhash64("anchor"), n_blocks))
-    indexed = blocks.groupBy("block").applyInArrow(
-        lambda block: _match_block(block, min_length), "anchor long, content long, match_start int, match_end int"
-    )
-    return indexed.unionByName(_match_windows(passages.join(crowded, "anchor", "left_semi"), min_length))
+    blocks = passages.withColumn("block", F.pmod(F.xxhash64("anchor"), n_blocks)).groupBy("block")
+    schema = "anchor long, content long, match_start int, match_end int"
+    matches = indexed = settle(blocks.applyInArrow(lambda block: _match_block(block, min_length), schema))
+    for pieces in reversed(cuts):
+        bounds = [(F.col("start") + F.col(bound)).alias(bound) for bound in ("match_start", "match_end")]
+        matches = indexed.unionByName(lookup(pieces, matches, _PASSAGE).select("whole.*", *bounds))
+    return settle(matches) if cuts else matches
 
 
 def _match_block(block: pa.Table, min_length: int) -> pa.Table:
@@ -150,31 +187,6 @@ def _match_block(block: pa.Table, min_length: int) -> pa.Table:
     return block.select(_PASSAGE).take(rows).append_column("match_start", [starts]).append_column("match_end", [ends])
 
 
-def _match_windows(passages: DataFrame, min_length: int) -> DataFrame:
-    """Split the passages of an anchor that overflows a block into single windows, which Spark can count.
-
-    That happens where a short stock phrase is the anchor of very many different surroundings.
-    """
-
-    def window_hashes(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.col("size") - min_length + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, min_length)))
-
-    windows = passages.select(
-        *_PASSAGE, "copies", F.posexplode(bind(F.col("bytes"), window_hashes)).alias("match_start", "window")
-    )
-    repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
-    matches = windows.join(settle(repeated), ["anchor", "window"], "left_semi")
-    starts = matches.groupBy(*_PASSAGE).agg(F.sort_array(F.collect_list("match_start")).alias("starts"))
-    all_starts = F.col("starts")
-    runs = F.arrays_zip(
-        F.array_except(all_starts, F.transform(all_starts, lambda start: start + 1)).alias("match_start"),
-        F.array_except(all_starts, F.transform(all_starts, lambda start: start - 1)).alias("last_start"),
-    )
-    merged = starts.select(*_PASSAGE, F.inline(runs))
-    return merged.select(*_PASSAGE, "match_start", (F.col("last_start") + min_length).alias("match_end"))
-
-
 def _cut(text: bytes, spans: list[list[int]] | None) -> tuple:
     intervals = merge_intervals(*np.array(sorted(spans)).T) if spans else []
     kept = without_intervals(text, intervals)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deckmeta.llm import suffix_dedup
 from deckmeta.llm.inputs import read_corpus_table
 from deckmeta.llm.queries import long_repeats
 from deckmeta.llm.run_index import RunIndex
@@ -57,6 +58,26 @@ def test_agrees_with_brute_force_for_any_block_size(spark, length, block_bytes):
     ) == in_any_order(plain_cuts(rows, length))
 
 
+def test_boilerplate_and_periodic_text_take_no_row_per_byte(spark, monkeypatch):
+    sizes, settle = [], suffix_dedup.settle
+
+    def settle_and_count(rows):
+        stored = settle(rows)
+        sizes.append((stored.columns[-1], stored.count()))
+        return stored
+
+    monkeypatch.setattr(suffix_dedup, "settle", settle_and_count)
+    boilerplate = prose("boilerplate", 60)[:300]
+    rows = [(number, f"{prose(number, 25)} {boilerplate} {prose(f'after {number}', 25)}") for number in range(4000)]
+    rows += [(-1, "=" * 1_000_000), (-2, prose(1, 50) + "-+" * 100_001)]
+    found = remove_long_repeats(table(spark, rows)).collect()
+    assert in_any_order((row.doc_id, row.n_removed, bytes(row.kept_bytes)) for row in found) == in_any_order(
+        (doc_id, n_removed, kept) for doc_id, _, n_removed, _, kept in plain_cuts(rows, 200)
+    )
+    assert [column for column, _ in sizes].count("bytes") > 2
+    assert max(count for _, count in sizes) < sum(len(text) for _, text in rows) / 50
+
+
 def test_query_agrees_with_brute_force(spark, corpus):
     rows = read_corpus_table(spark, corpus, "documents").select("doc_id", "text").collect()
     cuts = plain_cuts(rows, 200)
