@@ -24,6 +24,7 @@ from deckmeta.sources.scratch import RollingScratch
 # These give between 16 and 32 bits to a key, and let fewer than one new key in 200 pass a filter.
 _KEYS_PER_BLOCK = 4
 _BITS_PER_KEY = 6
+_RANGES_OF_KEYS = 128
 
 
 class _Run(NamedTuple):
@@ -42,10 +43,10 @@ class KeyIndex:
         suspects = self.suspects(rows, before)
         if suspects is None:
             return rows
-        listed = [
-            run.blocks.where(ranges_around(suspects.where(F.col("run") == stop), "block")).select(F.explode("keys"))
-            for stop, run in self._runs(before).items()
-        ]
+        listed = []
+        for stop, run in self._runs(before).items():
+            near = ranges_around(suspects.where(F.col("run") == stop), "block", _RANGES_OF_KEYS)
+            listed.append(run.blocks.where(near).select(F.explode("keys")))
         known = stack(listed).toDF(self._key).join(suspects, self._key, "left_semi")
         return rows.join(known, self._key, "left_anti")
 

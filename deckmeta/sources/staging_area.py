@@ -33,7 +33,7 @@ _BUCKET_KEYS = {"wrk_decklists": list(ENTRY), "wrk_matches": ["match_id"], "wrk_
 # Files are sized by entries, which have about this many deck lines each.
 LINES_PER_ENTRY = 12
 _ENTRIES_PER_FILE = 100_000
-_FEWEST_ENTRIES_PER_BUCKET = 5_000
+_ENTRIES_PER_BUCKET = (5_000, 5_000_000)
 
 
 def select_tournaments(keys: DataFrame) -> Selection:
@@ -99,8 +99,12 @@ class StagingArea:
         return self.stored("tcg_cards") if is_stored else empty_table(self._spark, STAGED_CARD)
 
     def replace_tournaments(self, tables: Mapping[str, DataFrame], entries: int) -> None:
-        """Replace some or all of the five tables, laid out for that many entries."""
-        buckets = min(entries // _FEWEST_ENTRIES_PER_BUCKET + 1, self._spark.sparkContext.defaultParallelism)
+        """Replace some or all of the five tables, laid out for that many entries.
+
+        One task reads a bucket, so there is a bucket per core unless that would make them tiny or huge.
+        """
+        most, fewest = (entries // size + 1 for size in _ENTRIES_PER_BUCKET)
+        buckets = max(fewest, min(self._spark.sparkContext.defaultParallelism, most))
 
         def replace(name: str) -> None:
             bucketed = name in _BUCKET_KEYS
