@@ -307,7 +307,11 @@ _CACHE = {"--crawler-folder": _location("the folder that holds the crawler's cac
 _STAGING = {"--staging": _location("an output folder with a staging, or a folder of flat tables")}
 _PUBLISHED = {"--folder": _location("an output folder or page store with published versions")}
 _VERSION = {"--version": {"type": int, "help": "by default the current one"}}
-_TRUST = {"--trust-times": {"action": "store_true", "help": "in a folder, read only the files whose time has changed"}}
+# JSON Lines are left out, because a line has no name that would tell it again in a later run.
+_SYNCED_FILES = _FILES | {
+    "--files-layout": {"choices": ("folder", "table"), "default": "folder"},
+    "--trust-times": {"action": "store_true", "help": "in a folder, read only the files whose time has changed"},
+}
 _STRICT = {"--strict": {"action": "store_true", "help": "on any bad input, publish nothing and fail"}}
 _DATABASE = {
     "--jdbc-url": {"required": True},
@@ -340,7 +344,7 @@ _COMMANDS = {
     merge_cards: _CARD_PAGES | _CARDS | _SITES,
     derive_warehouse: _STAGING,
     repair_warehouse: _STAGING | {"--load-log": {"metavar": "PATH", "help": "by default that of the staging"}},
-    sync_warehouse: _FILES | _CARDS | _TRUST,
+    sync_warehouse: _SYNCED_FILES | _CARDS,
     refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
     compact_warehouse: {},
