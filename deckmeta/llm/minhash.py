@@ -2,14 +2,15 @@
 
 1. Every document gets a HyperMinHash sketch. Documents with equal sets become one *member*.
 2. Members meet in *buckets*, one for each band of their registers.
-3. Each member is compared with the first of all that it meets. That links up a group of near copies in linear work.
+3. Members whose buckets have the same smallest member are compared along a chain of overlapping tiles. That links up
+   a group of near copies in linear work.
 4. Where a bucket still holds several components, those outside the largest are compared with all the rest.
 
 Comparisons are made in tiles, first on sketches and then, for the members that are still in question, on full sets.
 A tile reports only the links that join two of its components, so no step lists the pairs of a group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from deckmeta.llm import hyperminhash
 from deckmeta.llm.batches import per_row, ranges, starts_run
 from deckmeta.llm.frames import close_documents, open_documents, settle, with_fields
 from deckmeta.llm.shared_keys import shared_keys
-from deckmeta.llm.tiles import arrays_of, deal_tiles, per_tile
+from deckmeta.llm.tiles import arrays_of, deal_chain, deal_tiles, per_tile
 from deckmeta.llm.words import or_empty
 from deckmeta.operators.graph import connected_components
 from deckmeta.operators.relational import first_per_key, lookup
@@ -64,8 +65,8 @@ def group_similar_documents(
     suspects = _suspects(entries, members, texts, shingle_words)
     compare = partial(_links, suspects=suspects, min_percent=min_percent, block_shingles=block_shingles)
 
-    first_links = compare(_around_leaders(entries))
-    further_links = compare(_across_components(_with_component(entries, first_links)))
+    first_links = compare(_around_leaders(entries), deal_chain)
+    further_links = compare(_across_components(_with_component(entries, first_links)), deal_tiles)
 
     grouped = _with_component(members.select("member", "digest", "doc_id"), first_links.union(further_links))
     smallest_ids = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest_id"))
@@ -121,11 +122,11 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _around_leaders(entries: DataFrame) -> DataFrame:
-    """One group per leader, in which it asks the members that meet no smaller one in any of their buckets."""
+    """One group per leader, with the members that meet no smaller one in any of their buckets."""
     firsts = lookup(entries, entries.groupBy("key").agg(F.min("member").alias("first")), ["key"])
     followers = firsts.where(F.col("first") < F.col("member")).groupBy("member").agg(F.min("first").alias("group"))
     groups = followers.select("group", F.explode(F.array("group", "member")).alias("member")).distinct()
-    return groups.withColumns({"asker": F.col("member") == F.col("group"), "component": F.col("member")})
+    return groups.withColumns({"asker": F.lit(True), "component": F.col("member")})
 
 
 def _across_components(entries: DataFrame) -> DataFrame:
@@ -142,10 +143,10 @@ def _across_components(entries: DataFrame) -> DataFrame:
     return divided.select(group.alias("group"), "member", is_outside.alias("asker"), "component").distinct()
 
 
-def _links(groups: DataFrame, suspects: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
-    """Confirmed links ``a``, ``b`` that connect every asker with all similar members of its group."""
+def _links(groups: DataFrame, deal: Callable, suspects: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
+    """Confirmed links ``a``, ``b`` that connect every asker with all similar members of its tiles."""
     sized = settle(groups.join(suspects.select("member", "n_shingles"), "member"))
-    places = deal_tiles(sized, F.greatest("n_shingles", F.lit(hyperminhash.BUCKETS)), block_shingles).select(*_PLACE)
+    places = deal(sized, F.greatest("n_shingles", F.lit(hyperminhash.BUCKETS)), block_shingles).select(*_PLACE)
     schema = ", ".join(map(" ".join, _PLACE.items()))
     screened = per_tile(lookup(places, suspects.drop("shingles"), ["member"]), partial(_screen, min_percent), schema)
     in_question = lookup(settle(screened), suspects, ["member"])

@@ -5,6 +5,7 @@ asker meets every member in exactly one tile. A small group is a single tile, an
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,22 +23,27 @@ def deal_tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFra
 
     A block weighs about ``block_weight``. A group without askers has no tile.
     """
-
-    def blocks(included: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(included, weight)) / block_weight), F.count_if(included))
-
+    blocks = partial(_blocks, weight, block_weight)
     grids = members.groupBy("group").agg(blocks(F.col("asker")).alias("height"), blocks(F.lit(True)).alias("width"))
     height, width, cell = F.col("height"), F.col("width"), F.col("cell")
     row_start, column = F.pmod(F.xxhash64("member"), height) * width, F.pmod(F.xxhash64("member", "group"), width)
     answering, asking = F.sequence(column, height * width - 1, width), F.sequence(row_start, row_start + width - 1)
     cells = F.when(F.col("asker"), F.array_union(asking, answering)).otherwise(answering)
     placed = lookup(members, settle(grids.where(height > 0)), ["group"]).withColumn("cell", F.explode(cells))
-    return placed.select(
-        F.xxhash64(F.col("group").isNull(), "group", cell).alias("tile"),
-        (F.col("asker") & (cell - cell % width == row_start)).alias("ask"),
-        (cell % width == column).alias("answer"),
-        *(name for name in members.columns if name != "group"),
-    )
+    asks = F.col("asker") & (cell - cell % width == row_start)
+    return _in_tiles(placed, members.columns, asks, cell % width == column)
+
+
+def deal_chain(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """Like ``deal_tiles``, but a tile is two neighbouring blocks of a group, so no row is sent more than twice.
+
+    Only some pairs of a large group meet. Since the tiles overlap, those suffice to connect rows that are mostly alike.
+    """
+    widths = members.groupBy("group").agg(_blocks(weight, block_weight, F.lit(True)).alias("width"))
+    block = F.pmod(F.xxhash64("member", "group"), F.col("width"))
+    cells = F.array(*(F.greatest(cell, F.lit(0)) for cell in (block - 1, F.least(block, F.col("width") - 2))))
+    placed = lookup(members, widths, ["group"]).withColumn("cell", F.explode(F.array_distinct(cells)))
+    return _in_tiles(placed, members.columns, F.col("asker"), F.lit(True))
 
 
 def per_tile(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -60,6 +66,15 @@ def arrays_of(tile: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [tile[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _blocks(weight: Column, block_weight: int, included: Column) -> Column:
+    return F.least(F.ceil(F.sum(F.when(included, weight)) / block_weight), F.count_if(included))
+
+
+def _in_tiles(placed: DataFrame, columns: list[str], asks: Column, answers: Column) -> DataFrame:
+    tile = F.xxhash64(F.isnull("group"), "group", "cell").alias("tile")
+    return placed.select(tile, asks.alias("ask"), answers.alias("answer"), *columns).drop("group")
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew, so that no tile is split between two."""
     waiting = []

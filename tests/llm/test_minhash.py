@@ -104,11 +104,12 @@ def test_groups_equal_brute_force(spark, width, percent, block_shingles):
 
 
 def test_near_copies_take_a_few_links_each(spark, monkeypatch):
+    """A third of the pairs are too far apart, so most copies do not link with all the others."""
     counts, connect = [], minhash.connected_components
     monkeypatch.setattr(minhash, "connected_components", lambda links: counts.append(links.count()) or connect(links))
-    rows = [(seed, with_new_words(prose(5, 300), 1, seed)) for seed in range(2000)]
-    assert group_similar_documents(table(spark, rows)).where("kept").count() == 1
-    assert max(counts) < 10 * len(rows)
+    rows = [(seed, with_new_words(prose(5, 300), 4 + seed % 8, seed)) for seed in range(2000)]
+    assert group_similar_documents(table(spark, rows), shingle_words=2).where("kept").count() == 1
+    assert counts[0] == counts[1] < 2 * len(rows)
 
 
 def test_query_equals_its_sql(spark, corpus):
