@@ -26,6 +26,8 @@ _PREFIX_GRAMS = 3
 _PIVOTS = 2
 # Bigrams are counted in this many cells, so the table of counts that every task gets has a fixed size in any alphabet.
 _CELLS = 1 << 16
+# Spark's edit distance takes quadratic time, so longer words than this are verified in another way.
+_LONG_WORD = 64
 
 
 def near_pairs(words: DataFrame, max_key_words: int = 32) -> DataFrame:
@@ -47,7 +49,7 @@ def near_pairs(words: DataFrame, max_key_words: int = 32) -> DataFrame:
         crowded = settle(sizes.where(F.col("count") > max_key_words).select("key"))
         found.append(settle(_verified(lookup(index, crowded, ["key"], "left_anti"), probes)))
         if crowded.isEmpty():
-            return stack(found).distinct()
+            return stack(found).distinct().where((F.length("word") < _LONG_WORD) | _agree_after_first_difference())
         index, probes = (_narrowed(settle(lookup(side, crowded, ["key"], "left_semi"))) for side in (index, probes))
 
 
@@ -70,7 +72,11 @@ def _gram_cells(word: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(letters) - 2)
         return F.transform(numbers, lambda at: F.pmod(F.hash(F.get(letters, at), F.get(letters, at + 1)), _CELLS))
 
-    return bind(F.regexp_extract_all(word, F.lit("(?s)."), 0), cells)
+    return bind(_letters(word), cells)
+
+
+def _letters(word: Column) -> Column:
+    return F.regexp_extract_all(word, F.lit("(?s)."), 0)
 
 
 def _signature(counts: np.ndarray, cells: list[int]) -> tuple[int, list[int], tuple[int, ...]]:
@@ -121,5 +127,17 @@ def _keyed(rows: DataFrame, *ends: tuple[Column, Column]) -> DataFrame:
 def _verified(index: DataFrame, probes: DataFrame) -> DataFrame:
     pivots = index.select("key", F.col("word").alias("other"), F.col("reach").alias("other_reach"))
     met = lookup(probes.select("key", "word", "reach"), pivots, ["key"])
-    near = met.where((F.col("other_reach") <= F.col("reach")) & (F.levenshtein("word", "other", 1) == 1))
+    may_be_near = (F.length("word") > _LONG_WORD) | (F.levenshtein("word", "other", 1) == 1)
+    near = met.where((F.col("other_reach") <= F.col("reach")) & (F.col("word") != F.col("other")) & may_be_near)
     return near.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
+
+
+def _agree_after_first_difference() -> Column:
+    """Whether the different ``word`` and ``other`` are one edit apart, in time linear in their length."""
+    word, other = F.col("word"), F.col("other")
+    first = F.array_position(F.zip_with(_letters(word), _letters(other), lambda a, b: a.eqNullSafe(b)), False)
+
+    def rest(one: Column, opposite: Column) -> Column:
+        return F.substr(one, (first + (F.length(one) >= F.length(opposite)).cast("int")).cast("int"))
+
+    return rest(word, other) == rest(other, word)
