@@ -1,12 +1,19 @@
 """How operators take tables in, hand results back and store what lies in between."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmeta.sources.scratch import materialize
 
 _LAST_ID = 2**63 - 1
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
+_earlier_settings = WeakKeyDictionary()
 
 
 def pick(rows: DataFrame, **types: str) -> DataFrame:
@@ -56,16 +63,24 @@ def settle(rows: DataFrame) -> DataFrame:
     Left alone, those files stay until a garbage collection happens to find them, and a job of several steps needs
     disk for all its shuffles at once. The session's own setting is restored afterwards.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES, None)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the setting on until the last of the threads that share the session is done."""
+    with _SETTING_LOCK:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES, None))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        if before is None:
-            settings.unset(_RELEASE_SHUFFLES)
-        else:
-            settings.set(_RELEASE_SHUFFLES, before)
+        with _SETTING_LOCK:
+            if (before := _earlier_settings[spark].pop()) is None:
+                spark.conf.unset(_RELEASE_SHUFFLES)
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

@@ -1,5 +1,7 @@
 """What all operators on documents promise about odd tables."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from deckmeta.llm.secret_scan import scan_secrets
 from deckmeta.llm.simhash import group_near_duplicates
 from deckmeta.llm.substring_dedup import remove_repeated_passages
 from deckmeta.llm.suffix_dedup import remove_long_repeats
+from deckmeta.sources.folder import run_together
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, table
 
 
@@ -65,5 +68,6 @@ def test_every_row_comes_back_with_its_other_columns(spark, operator):
 
 def test_settling_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
-    assert settle(spark.range(3).repartition(2)).count() == 3
+    overlapping = [partial(settle, spark.range(10**size).repartition(2)) for size in range(1, 7)]
+    assert run_together(spark, *overlapping)[0].count() == 10
     assert spark.conf.getAll == before
