@@ -80,8 +80,9 @@ def index_vectors(
     decide only how much scoring a search is spared.
 
     A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its norm reaches
-    2**31, beyond which scores would overflow. A short or empty vector counts as filled with zeros. Of several rows with
-    one id, only the first in order of label and vector counts. Other columns are ignored.
+    2**31, beyond which scores would overflow. A short or empty vector counts as filled with zeros, and a task holds
+    its vectors at the length of the longest. Of several rows with one id, only the first in order of label and vector
+    counts. Other columns are ignored.
     """
     rows = pick(embeddings, vec_id="long", embedding="array<double>", label="long").dropna()
     in_range = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x * scale) < 2**31))

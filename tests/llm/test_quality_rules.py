@@ -80,9 +80,10 @@ def test_unusable_labels_give_no_rules(spark):
 def test_the_lowest_of_several_labels_counts(spark):
     """The texts with dollar signs are deliberately corrupted, made up for the test."""
     docs = table(spark, [(number, prose(number, 80).replace(" ", "$ " if number % 2 else " ")) for number in range(24)])
-    labels = [(number, 1) for number in range(24)] * 2 + [(number, 0) for number in range(1, 24, 2)]
-    kept = judge_quality(docs, learn_quality_rules(docs, table(spark, labels, LABELS))).where("kept")
-    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 24, 2))
+    lowest = [(number, 1 - number % 2) for number in range(24)]
+    outvoted = [(number, 1) for number in range(24)] * 2 + lowest
+    rules, same_rules = (learn_quality_rules(docs, table(spark, labels, LABELS)) for labels in (lowest, outvoted))
+    assert rules == same_rules != DecisionList()
 
 
 def test_rules_hold_on_documents_that_they_were_not_learned_from(spark, data_folder):
