@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +48,8 @@ def find_benchmark_items(
     hits = []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), n_blocks) == block).select("item", "text").distinct().collect()
-        shared = docs.sparkSession.sparkContext.broadcast(PieceIndex(dict(rows), error_rate))
+        # A broadcast would only name the index's class, which executors don't have.
+        shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(PieceIndex(dict(rows), error_rate)))
         schema = "doc_key struct<id long, text_hash long>, item string, edits int"
         hits.append(settle(texts.mapInArrow(partial(_search, shared), schema)))
         shared.unpersist()
@@ -68,10 +69,10 @@ def with_long_lines(benchmark: DataFrame, min_length: int = 60) -> DataFrame:
     return items.select("item_id", F.explode(F.array_union(F.array("text"), long_lines)).alias("text"))
 
 
-def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rolling = RollingHash()
+def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index, rolling = cloudpickle.loads(shared.value), RollingHash()
     for chunk in chunks(batches, _BYTES_AT_ONCE):
-        if found := index.value.search(rolling, list(map(normal_form, chunk["text"].to_pylist()))):
+        if found := index.search(rolling, list(map(normal_form, chunk["text"].to_pylist()))):
             rows, items, edits = map(list, zip(*found))
             columns = [chunk["doc_key"].take(rows), pa.array(items), pa.array(edits, pa.int32())]
             yield pa.record_batch(columns, ["doc_key", "item", "edits"])
