@@ -58,6 +58,11 @@ class Folder:
         file_system, location = hadoop_path(self.spark, self.location(name))
         return [status.getPath().getName() for status in file_system.listStatus(location)] if self.has(name) else []
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a child folder."""
+        file_system, location = hadoop_path(self.spark, self.location(name))
+        return file_system.getContentSummary(location).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         file_system, location = hadoop_path(self.spark, self.location(name))

@@ -7,6 +7,7 @@ so a small addition to a large table makes few files.
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -21,6 +22,8 @@ from deckmeta.sources.metrics import measure
 from deckmeta.sources.scratch import materialize
 
 FEWEST_SHARDS, MOST_SHARDS = 8, 4096
+# A write is left alone by a merge if it has over this many times the rows of all smaller ones together.
+_TIER_RATIO = 2
 
 
 def shard_count(size: int, size_per_shard: int) -> int:
@@ -42,11 +45,20 @@ class Layout(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """The rows of one write whose key hashes to ``shard`` modulo ``shards``. The path is relative."""
+    """The rows of one write whose key hashes to ``shard`` modulo ``shards``.
+
+    The path is relative, and the ``weight`` is an even share of the write's rows.
+    """
 
     path: str
     shard: int = 0
     shards: int = 1
+    weight: int = 1
+
+    @property
+    def write(self) -> str:
+        """The folder of the whole write."""
+        return self.path.removesuffix(f"/shard={self.shard}")
 
 
 class Selection(NamedTuple):
@@ -113,14 +125,41 @@ class StoredTable(NamedTuple):
         if not candidates:
             return {}
         keys, rows = selection.keys.columns, self._replace(layout=Layout()).read(folder, candidates)
-        # A segment is told by the last two parts of its path, one of which is the unique name of its write.
-        ending = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
         wanted = selection.keys.withColumn("hit", F.lit(True))
         marked = lookup(rows.select(*keys, "_metadata.file_path"), wanted, keys, "left")
-        files = marked.groupBy("file_path").agg(F.count("*").alias("rows"), F.count("hit").alias("hits"))
-        counts = files.groupBy(ending).agg(F.sum("rows"), F.sum("hits"))
-        by_ending = {"/".join(segment.path.split("/")[-2:]): segment for segment in candidates}
-        return {by_ending[name]: count for name, count, hits in counts.collect() if hits}
+        return {segment: count for segment, count, _, hit in _survey(marked, candidates, F.col("hit")) if hit}
+
+    def small_segments(self) -> list[Segment]:
+        """The segments of the writes that are worth merging into one, or none.
+
+        What remains grows geometrically in size. So a table that is merged after every addition consists of a
+        logarithmic number of writes, and each of its rows is written again a logarithmic number of times.
+        """
+        weights = Counter()
+        for segment in self.segments:
+            weights[segment.write] += segment.weight
+        limit = smaller = 0
+        for weight in sorted(weights.values()):
+            limit = weight if weight <= _TIER_RATIO * smaller else limit
+            smaller += weight
+        return [segment for segment in self.segments if weights[segment.write] <= limit]
+
+    def sound_part(self, folder: Folder) -> "StoredTable":
+        """The table with its rows counted anew, and without the segments that are gone or hold another shard's rows.
+
+        Only the key columns are read. A file that is there but cannot be read is an error that names it.
+        """
+        present = [segment for segment in self.segments if folder.has(segment.path)]
+        if not present:
+            return self._replace(segments=(), rows=0)
+        counts = {}
+        for shards in {segment.shards for segment in present}:
+            alike = [segment for segment in present if segment.shards == shards]
+            place = shard_of(self.layout.shard_by or "0", shards).alias("place")
+            rows = self._replace(layout=Layout()).read(folder, alike).select(place, "_metadata.file_path")
+            found = _survey(rows, alike, F.col("place"))
+            counts |= {segment: count for segment, count, first, last in found if first == last == segment.shard}
+        return self._replace(segments=tuple(filter(counts.get, present)), rows=sum(counts.values()))
 
 
 def write_table(rows: DataFrame, folder: Folder, path: str, layout: Layout, shards: int) -> StoredTable:
@@ -135,9 +174,10 @@ def write_table(rows: DataFrame, folder: Folder, path: str, layout: Layout, shar
     _, written = measure(rows, partial(_save, location=folder.location(path), layout=layout))
     if layout.shard_by:
         filled = sorted(int(name.removeprefix("shard=")) for name in folder.names(path) if name.startswith("shard="))
-        segments = tuple(Segment(f"{path}/shard={shard}", shard, shards) for shard in filled)
+        weight = math.ceil(written["rows"] / max(len(filled), 1))
+        segments = tuple(Segment(f"{path}/shard={shard}", shard, shards, weight) for shard in filled)
     else:
-        segments = (Segment(path),) if written["rows"] else ()
+        segments = (Segment(path, weight=written["rows"]),) if written["rows"] else ()
     return StoredTable(schema, layout, segments, written["rows"])
 
 
@@ -146,6 +186,16 @@ def shard_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(F.expr(key)), F.lit(shards))
 
 
+def _survey(rows: DataFrame, segments: Sequence[Segment], value: Column) -> list[tuple]:
+    """Each segment that a ``file_path`` lies in, with its number of rows and their least and greatest ``value``."""
+    files = rows.groupBy("file_path").agg(F.count("*"), F.min(value), F.max(value)).toDF("path", "rows", "min", "max")
+    # A segment is told by the last two parts of its path, one of which is the unique name of its write.
+    ending = F.regexp_extract("path", "([^/]+/[^/]+)/[^/]+$", 1)
+    by_ending = {"/".join(segment.path.split("/")[-2:]): segment for segment in segments}
+    found = files.groupBy(ending).agg(F.sum("rows"), F.min("min"), F.max("max"))
+    return [(by_ending[name], *figures) for name, *figures in found.collect()]
+
+
 def _save(rows: DataFrame, location: str, layout: Layout) -> None:
     writer = rows.write.format("parquet").partitionBy(["shard"] if layout.shard_by else [])
     if not layout.buckets:

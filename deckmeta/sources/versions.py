@@ -18,11 +18,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from deckmeta.sources.folder import Folder, hadoop_path
-from deckmeta.sources.segments import FEWEST_SHARDS, Layout, Selection, StoredTable, write_table
+from deckmeta.sources.segments import FEWEST_SHARDS, Layout, Selection, StoredTable, shard_count, write_table
 
 _log = logging.getLogger(__name__)
 
 _MARKERS = "_versions"
+_MERGED_FILE_BYTES = 128 << 20
 _WRITE = re.compile(r"v(\d+)-[0-9a-f]{12}")
 
 
@@ -46,6 +47,11 @@ class Version:
         inside = {name: table for name, table in self.tables.items() if name.startswith(f"{prefix}/")}
         return {name.removeprefix(f"{prefix}/"): table for name, table in inside.items()}
 
+    def owners(self) -> list[str]:
+        """The tables with segments of their own, as opposed to those that only show another's."""
+        filled = {name: table.segments[0] for name, table in self.tables.items() if table.segments}
+        return [name for name, segment in filled.items() if segment.write.rpartition("/")[0] == name]
+
     def paths(self, prefix: str = "") -> set[str]:
         """The segments of all tables whose names start with the prefix."""
         tables = [table for name, table in self.tables.items() if name.startswith(prefix)]
@@ -79,6 +85,20 @@ class Draft(Version):
         segments = tuple(segment for segment in table.segments if segment not in touched) + new.segments
         self.tables[name] = table._replace(segments=segments, rows=table.rows - sum(touched.values()) + new.rows)
 
+    def merge_small(self, name: str) -> None:
+        """Write a table's ``small_segments`` again as one write. The tables that share its files follow it."""
+        table = self.tables[name]
+        if not (small := set(table.small_segments())):
+            return
+        size = sum(self.folder.size(segment.path) for segment in small)
+        shards = shard_count(size, _MERGED_FILE_BYTES * max(table.layout.buckets, 1))
+        rows = table.read(self.folder, sorted(small))
+        merged = self._write(name, rows if table.layout.shard_by else rows.hint("rebalance"), table.layout, shards)
+        segments = tuple(segment for segment in table.segments if segment not in small) + merged.segments
+        for other, shown in list(self.tables.items()):
+            if shown.segments == table.segments:
+                self.tables[other] = shown._replace(segments=segments)
+
     def share(self, name: str, source: str, schema: str) -> None:
         """Let a table consist of the files that ``source`` has now, with only the columns of ``schema``."""
         table = self.tables[source]
