@@ -12,7 +12,7 @@ from deckmeta import schemas
 from deckmeta.extract.listings import collected_ids
 from deckmeta.operators import catalog
 from deckmeta.operators.fetches import current_pages
-from deckmeta.plans import collection, history, loading, refresh, repair, reports, tracing, warehouse
+from deckmeta.plans import collection, history, loading, mirror, refresh, repair, reports, tracing, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.queries import all_queries
 from deckmeta.session import build_session
@@ -73,6 +73,11 @@ class Run:
     def staged_game(self) -> Metagame:
         return Metagame.from_tables(self.spark, self.options.staging)
 
+    def database(self) -> Database:
+        credentials = {"user": self.options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        properties = {key: value for key, value in credentials.items() if value}
+        return Database(self.spark, self.options.jdbc_url, properties, self.options.connections)
+
     def sites(self) -> Sites:
         options = self.options
         return Sites(options.first_list_url, options.card_site, tuple(options.sets), not options.keep_nul)
@@ -201,10 +206,28 @@ def build_warehouse(run: Run) -> None:
 
 
 def compact_warehouse(run: Run) -> None:
-    """Merge the small segments that updates have added to staging and warehouse."""
+    """Write the whole staging and warehouse again, with the shards and buckets that their size calls for."""
     warehouse.compact_warehouse(run.output)
 
 
+def merge_segments(run: Run) -> None:
+    """Merge the small segments that updates have added, and leave the large ones alone."""
+    upkeep.merge_segments(run.versions().folder)
+
+
+def audit_warehouse(run: Run) -> None:
+    """Check a version's files, and its warehouse against a full derivation; fail if anything is amiss."""
+    audit = upkeep.audit_warehouse(run.version())
+    run.output.replace_all({"reports/storage_audit": audit.storage, "reports/warehouse_audit": audit.content})
+    if not audit.is_clean:
+        raise SystemExit(f"The warehouse is damaged; see {run.output.location('reports')}.")
+
+
+def mend_warehouse(run: Run) -> None:
+    """Replace the lost and wrong rows of the warehouse by those that its staging gives."""
+    run.output.replace("reports/mended_rows", upkeep.mend_warehouse(run.output))
+
+
 def export_warehouse(run: Run) -> None:
     """Copy one version's warehouse and reports to new, plain Parquet folders, for tools that cannot read its marker."""
     version = run.version()
@@ -244,10 +267,12 @@ def trace_tournaments(run: Run) -> None:
 
 def load_database(run: Run) -> None:
     """Rebuild the warehouse and publish it to a relational database."""
-    credentials = {"user": run.options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {key: value for key, value in credentials.items() if value}
-    database = Database(run.spark, run.options.jdbc_url, properties, run.options.connections)
-    warehouse.load_database(warehouse.build_warehouse(run.files(), run.cards(), run.output), database).show()
+    warehouse.load_database(warehouse.build_warehouse(run.files(), run.cards(), run.output), run.database()).show()
+
+
+def sync_database(run: Run) -> None:
+    """Bring a relational database to a published version, sending only the tournaments that differ."""
+    mirror.sync_database(run.version(), run.database())
 
 
 def run_all(run: Run) -> None:
@@ -348,6 +373,9 @@ _COMMANDS = {
     refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
     compact_warehouse: {},
+    merge_segments: _PUBLISHED,
+    audit_warehouse: _PUBLISHED | _VERSION,
+    mend_warehouse: {},
     export_warehouse: _PUBLISHED | _VERSION,
     list_versions: _PUBLISHED,
     compare_versions: _PUBLISHED | _VERSION | {"--since": {"type": int, "help": "by default the version before"}},
@@ -355,6 +383,7 @@ _COMMANDS = {
     list_superseded: _PUBLISHED | {"--keep": {"type": int, "default": 2, "help": "versions that stay readable"}},
     trace_tournaments: _PAGES | _FILES | _STAGING | _SITES | {"--prefix": {"default": "", "help": "before <id>.json"}},
     load_database: _FILES | _CARDS | _DATABASE,
+    sync_database: _PUBLISHED | _VERSION | _DATABASE,
     run_all: _PAGES | _CARD_PAGES | _CARDS | _SITES,
     stream_tournaments: _FILES | _CARDS,
     stream_results: _RESULTS,
@@ -364,7 +393,7 @@ _COMMANDS = {
         "--tables": _location("folder of Parquet input tables, or an output folder with a staging"),
     },
 }
-_WITHOUT_OUTPUT = (list_versions, restore_version, list_superseded)
+_WITHOUT_OUTPUT = (list_versions, restore_version, list_superseded, merge_segments, sync_database)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

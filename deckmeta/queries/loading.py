@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from deckmeta.operators import catalog, documents, integrity, staging
 from deckmeta.operators.checked import accepted
 from deckmeta.operators.relational import lookup
-from deckmeta.plans import loading, refresh, reports, warehouse
+from deckmeta.plans import loading, refresh, reports, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.schemas import ENTRY
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.staging_area import StagingArea
 from deckmeta.sources.tables import read_for_parsing, read_table
+from deckmeta.sources.versions import Versions
 
 
 def validate_tournament_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,11 +99,17 @@ def merge_card_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Derive a warehouse from the flat tables, refresh it with the files and card pages, and return what changed."""
-    output = _imported(spark, folder)
-    warehouse.derive_warehouse(Metagame.from_staging(StagingArea.current(output)), output)
+    output = _derived(spark, folder)
     return refresh.refresh_warehouse(_files(spark, folder), read_for_parsing(spark, folder, "catalog_pages"), output)
 
 
+def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a warehouse of the flat tables, and compare it by table and tournament with a full derivation."""
+    output = _derived(spark, folder)
+    refresh.refresh_warehouse(_files(spark, folder), read_for_parsing(spark, folder, "catalog_pages"), output)
+    return upkeep.audit_warehouse(Versions(output).open()).content
+
+
 def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the files and write the dashboard's reports; return each entry with its deck's and its player's figures."""
     records = read_table(spark, folder, "card_records")
@@ -114,6 +121,13 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(lookup(tables["entry_records"], decks, ["deck"], "left"), careers, ["player_id"], "left")
 
 
+def _derived(spark: SparkSession, folder: str) -> Folder:
+    """A new output folder with the flat tables as its staging, and the warehouse derived from them."""
+    output = _imported(spark, folder)
+    warehouse.derive_warehouse(Metagame.from_staging(StagingArea.current(output)), output)
+    return output
+
+
 def _imported(spark: SparkSession, folder: str) -> Folder:
     """A new output folder whose staging holds the flat tables and the catalog."""
     output, cards = new_folder(spark, "staging"), catalog.stage_cards(read_table(spark, folder, "card_records"))
