@@ -16,16 +16,41 @@ _PRODUCT_SLACK = 1e-9
 _FITTING_PASSES = 8
 
 
-def matrix_of(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Integer vectors as rows, cut or filled with zeros to ``width``, which by default is that of the longest."""
+def matrix_of(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Integer vectors as rows, cut or filled with zeros to ``width``."""
     lengths = vectors.value_lengths().to_numpy().astype(np.int64)
-    matrix = np.zeros((len(vectors), lengths.max(initial=0) if width is None else width), np.int64)
-    kept = np.minimum(lengths, matrix.shape[1])
+    matrix = np.zeros((len(vectors), width), np.int64)
+    kept = np.minimum(lengths, width)
     values = vectors.flatten().to_numpy()[ranges(np.cumsum(lengths) - lengths, kept)]
-    matrix[np.arange(matrix.shape[1]) < kept[:, None]] = values
+    matrix[np.arange(width) < kept[:, None]] = values
     return matrix
 
 
+def usual_width(vectors: pa.ListArray) -> int:
+    """The greatest length within twice the median. At that width, a matrix is at most four times the vectors' size."""
+    lengths = vectors.value_lengths().to_numpy()
+    return int(lengths[lengths <= 2 * np.median(lengths)].max()) if len(lengths) else 0
+
+
+class Scorer:
+    """Exact inner products among integer vectors. Unusually long ones keep their tails apart and widen no other."""
+
+    def __init__(self, vectors: pa.ListArray):
+        width = usual_width(vectors)
+        self._heads = matrix_of(vectors, width)
+        self._has_tail = vectors.value_lengths().to_numpy() > width
+        self._tails = {row: vectors[row].values.to_numpy()[width:] for row in np.flatnonzero(self._has_tail)}
+
+    def scores(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The inner products of the vector in one row with those in the other rows."""
+        scores = self._heads[others] @ self._heads[row]
+        if self._has_tail[row]:
+            for place in np.flatnonzero(self._has_tail[others]):
+                own, other = self._tails[row], self._tails[others[place]]
+                scores[place] += own[: len(other)] @ other[: len(own)]
+        return scores
+
+
 def fit_directions(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` unit vectors at the centres of the sample's clusters, by spherical k-means; at least one."""
     units = _normalized(sample.astype(float))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckmeta.llm.angle_bounds import angles_to, fit_directions, matrix_of, score_bounds
+from deckmeta.llm.angle_bounds import Scorer, angles_to, fit_directions, matrix_of, score_bounds, usual_width
 from deckmeta.llm.batches import per_chunk
 from deckmeta.llm.frames import pick, settle, with_values
 from deckmeta.llm.tiles import arrays_of, deal_tiles, per_tile
@@ -80,9 +80,9 @@ def index_vectors(
     decide only how much scoring a search is spared.
 
     A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its norm reaches
-    2**31, beyond which scores would overflow. A short or empty vector counts as filled with zeros, and a task holds
-    its vectors at the length of the longest. Of several rows with one id, only the first in order of label and vector
-    counts. Other columns are ignored.
+    2**31, beyond which scores would overflow. A short or empty vector counts as filled with zeros, and a very long
+    one is scored whole without making the others take more room. Of several rows with one id, only the first in order
+    of label and vector counts. Other columns are ignored.
     """
     rows = pick(embeddings, vec_id="long", embedding="array<double>", label="long").dropna()
     in_range = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x * scale) < 2**31))
@@ -91,8 +91,9 @@ def index_vectors(
     measured = with_values(whole.drop("embedding"), norm=F.sqrt(squares)).where(F.col("norm") < 2**31)
     usable = settle(first_per_key(measured, ["vec_id"], "label", "vector"))
 
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").toArrow()["vector"]
-    directions = fit_directions(matrix_of(sample.combine_chunks()), n_directions)
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").toArrow()
+    vectors = sample["vector"].combine_chunks()
+    directions = fit_directions(matrix_of(vectors, usual_width(vectors)), n_directions)
     angles = per_chunk(partial(_angles, directions), "array<float>", "vector", "norm", limit=_COMPONENTS_AT_ONCE)
     return settle(usable.withColumn("angles", angles))
 
@@ -120,8 +121,8 @@ def _search_tile(count: int, same_label: bool, tile: pa.RecordBatch) -> pa.Recor
     its last can still enter it.
     """
     ids, labels, norms, ask, answer = arrays_of(tile, "member", "label", "norm", "ask", "answer")
-    vectors, angles = matrix_of(tile["vector"]), tile["angles"].flatten().to_numpy().reshape(len(tile), -1).T.copy()
-    found = []
+    angles = tile["angles"].flatten().to_numpy().reshape(len(tile), -1).T.copy()
+    scorer, found = Scorer(tile["vector"]), []
     for anchor in np.flatnonzero(ask):
         window_ids, floors, ceilings = np.array(tile["windows"][anchor].as_py()).T
         eligible = answer & ((labels == labels[anchor]) == same_label) & (ids != ids[anchor])
@@ -131,7 +132,7 @@ def _search_tile(count: int, same_label: bool, tile: pa.RecordBatch) -> pa.Recor
             lowest, highest = score_bounds(angles[:, anchor], norms[anchor], angles[:, rows], norms[rows])
             overlaps = ((highest >= floors[:, None]) & (lowest <= ceilings[:, None])).any(axis=0)
             candidates = start + np.flatnonzero(overlaps & eligible[rows])
-            scores = vectors[candidates] @ vectors[anchor]
+            scores = scorer.scores(anchor, candidates)
             for number, leaders in enumerate(best):
                 inside = np.flatnonzero((scores >= floors[number]) & (scores <= ceilings[number]))
                 inside = inside[np.argsort(-scores[inside], kind="stable")[:count]]

@@ -1,13 +1,14 @@
 """Score bounds and mined triples against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deckmeta.llm.angle_bounds import angles_to, fit_directions, score_bounds
+from deckmeta.llm.angle_bounds import Scorer, angles_to, fit_directions, score_bounds
 from deckmeta.llm.hard_negatives import mine_hard_negatives
 from tests.llm.corpora import in_any_order, table
 
@@ -64,6 +65,25 @@ def test_triples_equal_brute_force(spark, dimensions, spread, block_components):
     assert found and in_any_order(found) == in_any_order(brute_force(rows, lambda key: key % 25 == 0))
 
 
+@pytest.mark.parametrize("size", [1, 2**13, 2**15, 2**28])
+def test_scores_of_vectors_of_any_length_and_size_are_exact(size):
+    chance = np.random.default_rng(0)
+    vectors = [(size * chance.choice([-1, 1], length)).tolist() for length in [0, 1, 2, 3, 3, 3, 3, 6, 7, 12, 15]]
+    scorer = Scorer(pa.array(vectors, pa.list_(pa.int64())))
+    for row, own in enumerate(vectors):
+        expected = [sum(a * b for a, b in zip(own, other)) for other in vectors]
+        assert scorer.scores(row, np.arange(len(vectors))).tolist() == expected
+
+
+def test_one_very_long_vector_does_not_widen_the_others():
+    vectors = pa.array([[1] * 8] * 2000 + [[1] * 100_000])
+    tracemalloc.start()
+    scores = Scorer(vectors).scores(2000, np.arange(2001))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.tolist() == [8] * 2000 + [100_000] and peak < 4 * vectors.nbytes
+
+
 def test_odd_rows(spark):
     on_the_limits = [(1, [1, 0], 0), (2, [1.25, 0], 0), (3, [1, 9], 1), (4, [255 / 256, 0], 1), (5, [1.25, -2], 1)]
     unusual = [(6, [], 0), (7, [0, 0], 1), (8, [-1], 0), (9, [1.1, 0] + [1] * 5000, 2), (10, [5e6, 0], 2)]
