@@ -60,7 +60,9 @@ def mine_hard_negatives(
     floor = F.ceil(F.col("score").cast("decimal(20, 0)") * min_percent / 100)
     behind = F.collect_list(_window(F.col("vec_id"), floor, F.col("score"))).alias("windows")
     windows = settle(positives.groupBy(F.col("anchor_id").alias("member")).agg(behind))
-    together = rows.join(windows, "member", "left").withColumns({"group": F.lit(0), "asker": F.isnotnull("windows")})
+    # A plain constant would be folded out of the join on the group, which would then run as a nested loop.
+    together = with_values(rows.join(windows, "member", "left"), group=F.lit(0))
+    together = together.withColumn("asker", F.isnotnull("windows"))
     return _best_in_windows(deal(together), n_negatives, same_label=False).select(
         "anchor_id",
         F.col("window_id").alias("positive_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deckmeta.llm.angle_bounds import Scorer, angles_to, fit_directions, score_bounds
 from deckmeta.llm.hard_negatives import mine_hard_negatives
 from tests.llm.corpora import in_any_order, table
+from tests.support import final_plan
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -101,3 +102,9 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0), (2, [1.0], 0)]], ids=["no rows", "one label"])
 def test_nothing_to_mine(spark, rows):
     assert mine_hard_negatives(table(spark, rows, EMBEDDINGS), F.lit(True)).collect() == []
+
+
+def test_every_join_has_a_key(spark):
+    embeddings = table(spark, [(key, [1.0], key % 2) for key in range(4)], EMBEDDINGS)
+    plan = "".join(final_plan(mine_hard_negatives(embeddings, F.lit(True))))
+    assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
