@@ -10,9 +10,9 @@ import pyarrow as pa
 
 from deckmeta.llm.batches import ranges
 
-# Angles are widened by far more than an arc cosine and single precision can lose, and products by more than a double.
+# Angles and cosines are widened by far more than an arc cosine and single precision can lose.
 _ANGLE_SLACK = 1e-4
-_PRODUCT_SLACK = 1e-9
+_COSINE_SLACK = 1e-5
 _FITTING_PASSES = 8
 
 
@@ -33,17 +33,24 @@ def usual_width(vectors: pa.ListArray) -> int:
 
 
 class Scorer:
-    """Exact inner products among integer vectors. Unusually long ones keep their tails apart and widen no other."""
+    """Exact inner products among integer vectors. Unusually long ones keep their tails apart and widen no other.
+
+    Fetching rows costs more than multiplying them, so components and sums get the narrowest types that hold them. No
+    partial sum exceeds the largest squared norm.
+    """
 
     def __init__(self, vectors: pa.ListArray):
         width = usual_width(vectors)
-        self._heads = matrix_of(vectors, width)
+        heads = matrix_of(vectors, width)
+        self._heads = heads.astype(_type_holding(np.abs(heads)))
+        self._sum_type = _type_holding(np.einsum("ij,ij->i", heads, heads))
         self._has_tail = vectors.value_lengths().to_numpy() > width
         self._tails = {row: vectors[row].values.to_numpy()[width:] for row in np.flatnonzero(self._has_tail)}
 
     def scores(self, row: int, others: np.ndarray) -> np.ndarray:
         """The inner products of the vector in one row with those in the other rows."""
-        scores = self._heads[others] @ self._heads[row]
+        fetched = self._heads.take(others, axis=0)
+        scores = np.einsum("ij,j->i", fetched, self._heads[row].astype(self._sum_type)).astype(np.int64)
         if self._has_tail[row]:
             for place in np.flatnonzero(self._has_tail[others]):
                 own, other = self._tails[row], self._tails[others[place]]
@@ -79,12 +86,21 @@ def score_bounds(
 
     ``other_angles`` has a row per direction and a column per vector.
     """
-    own = angles[:, None]
-    nearest = np.abs(other_angles - own).max(axis=0).astype(float) - _ANGLE_SLACK
-    farthest = np.pi - np.abs(other_angles + (own - np.float32(np.pi))).max(axis=0).astype(float) + _ANGLE_SLACK
+    nearest = _largest_difference(other_angles, angles) - _ANGLE_SLACK
+    farthest = np.pi - _largest_difference(other_angles, np.pi - angles) + _ANGLE_SLACK
     lowest, highest = np.cos(np.minimum(farthest, np.pi)), np.cos(np.maximum(nearest, 0))
     norms = norm * other_norms
-    return np.floor(norms * (lowest - _PRODUCT_SLACK)), np.ceil(norms * (highest + _PRODUCT_SLACK))
+    return np.floor(norms * (lowest - _COSINE_SLACK)), np.ceil(norms * (highest + _COSINE_SLACK))
+
+
+def _largest_difference(other_angles: np.ndarray, angles: np.ndarray) -> np.ndarray:
+    differences = other_angles - angles[:, None]
+    return np.abs(differences, out=differences).max(axis=0)
+
+
+def _type_holding(magnitudes: np.ndarray) -> np.dtype:
+    """The narrowest integer type that holds these numbers with either sign."""
+    return np.min_scalar_type(-1 - int(magnitudes.max(initial=0)))
 
 
 def _normalized(vectors: np.ndarray) -> np.ndarray:

@@ -76,6 +76,13 @@ def test_scores_of_vectors_of_any_length_and_size_are_exact(size):
         assert scorer.scores(row, np.arange(len(vectors))).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [11, 12, 127, 128, 181, 182, 2**15 - 1, 2**15, 46340, 46341, 2**31 - 1])
+def test_scores_are_exact_where_a_component_or_a_square_just_fits_its_type(size):
+    scorer = Scorer(pa.array([[size], [-size], [1]]))
+    assert scorer.scores(1, np.arange(3)).tolist() == [-size * size, size * size, -size]
+    assert scorer.scores(0, np.arange(0)).tolist() == []
+
+
 def test_one_very_long_vector_does_not_widen_the_others():
     vectors = pa.array([[1] * 8] * 2000 + [[1] * 100_000])
     tracemalloc.start()
