@@ -21,10 +21,12 @@ from deckmeta.sources import json_files, page_cache
 from deckmeta.sources.database import Database
 from deckmeta.sources.folder import Folder
 from deckmeta.sources.page_store import PageStore
+from deckmeta.sources.rejects import rejected_files
 from deckmeta.sources.staging_area import TOURNAMENT_TABLES
 from deckmeta.sources.text_files import list_files
 from deckmeta.sources.versions import Version, Versions
 from deckmeta.streaming import decklists, matches, tournaments
+from deckmeta.streaming.warehouse import follow_files
 
 PASSWORD_VARIABLE = "DECKMETA_DB_PASSWORD"
 
@@ -195,6 +197,11 @@ def sync_warehouse(run: Run) -> None:
     refresh.sync_warehouse(run.options.files if by_time else run.files(), run.cards(), run.output)
 
 
+def upsert_files(run: Run) -> None:
+    """Load the given new or rewritten files into staging and warehouse, and leave all other files loaded."""
+    refresh.upsert_files(run.files(), run.cards(), run.output)
+
+
 def refresh_warehouse(run: Run) -> None:
     """Add new files and cards to the staging tables and the warehouse in the output folder."""
     refresh.refresh_warehouse(run.files(), run.fetches(run.options.card_pages), run.output, run.sites())
@@ -241,6 +248,11 @@ def list_versions(run: Run) -> None:
     tables.show(tables.count(), truncate=False)
 
 
+def report_rejects(run: Run) -> None:
+    """Report the files that a version leaves out, and why."""
+    run.output.replace("reports/rejected_files", rejected_files(run.version()))
+
+
 def compare_versions(run: Run) -> None:
     """Report the warehouse rows that were added and removed between two versions."""
     after = run.version()
@@ -289,6 +301,12 @@ def stream_tournaments(run: Run) -> None:
     tournaments.ingest_tournaments(files, run.output, totals)
 
 
+def stream_warehouse(run: Run) -> None:
+    """Publish a version of staging and warehouse for each batch of newly arrived or rewritten files."""
+    files = json_files.stream_tournament_files(run.options.files, run.options.files_layout, run.output)
+    follow_files(files, run.cards(), run.output)
+
+
 def stream_results(run: Run) -> None:
     """Revise match outcomes from newly arrived results."""
     results = run.spark.readStream.schema(schemas.INPUT_TABLES["match_results"]).parquet(run.options.results)
@@ -333,8 +351,8 @@ _STAGING = {"--staging": _location("an output folder with a staging, or a folder
 _PUBLISHED = {"--folder": _location("an output folder or page store with published versions")}
 _VERSION = {"--version": {"type": int, "help": "by default the current one"}}
 # JSON Lines are left out, because a line has no name that would tell it again in a later run.
-_SYNCED_FILES = _FILES | {
-    "--files-layout": {"choices": ("folder", "table"), "default": "folder"},
+_NAMED_FILES = _FILES | {"--files-layout": {"choices": ("folder", "table"), "default": "folder"}}
+_SYNCED_FILES = _NAMED_FILES | {
     "--trust-times": {"action": "store_true", "help": "in a folder, read only the files whose time has changed"},
 }
 _STRICT = {"--strict": {"action": "store_true", "help": "on any bad input, publish nothing and fail"}}
@@ -370,6 +388,7 @@ _COMMANDS = {
     derive_warehouse: _STAGING,
     repair_warehouse: _STAGING | {"--load-log": {"metavar": "PATH", "help": "by default that of the staging"}},
     sync_warehouse: _SYNCED_FILES | _CARDS,
+    upsert_files: _NAMED_FILES | _CARDS,
     refresh_warehouse: _FILES | _CARD_PAGES | _SITES,
     build_warehouse: _FILES | _CARDS,
     compact_warehouse: {},
@@ -378,6 +397,7 @@ _COMMANDS = {
     mend_warehouse: {},
     export_warehouse: _PUBLISHED | _VERSION,
     list_versions: _PUBLISHED,
+    report_rejects: _PUBLISHED | _VERSION,
     compare_versions: _PUBLISHED | _VERSION | {"--since": {"type": int, "help": "by default the version before"}},
     restore_version: _PUBLISHED | {"--version": {"type": int, "required": True}},
     list_superseded: _PUBLISHED | {"--keep": {"type": int, "default": 2, "help": "versions that stay readable"}},
@@ -386,6 +406,7 @@ _COMMANDS = {
     sync_database: _PUBLISHED | _VERSION | _DATABASE,
     run_all: _PAGES | _CARD_PAGES | _CARDS | _SITES,
     stream_tournaments: _FILES | _CARDS,
+    stream_warehouse: _NAMED_FILES | _CARDS,
     stream_results: _RESULTS,
     stream_decklists: _PAGES | _SITES,
     query: {

@@ -6,5 +6,6 @@ Every job takes one output folder and keeps to this layout, so that several jobs
     tournaments/  cards/  sets/     collected JSON
     frontier/  catalog/             urls to fetch next; the merged card catalog
     staging/  warehouse/  support/  Parquet segments, published together by the markers in _versions/
+    rejected/                       the files that the staging leaves out, published with it
     quarantine/  reports/           what was set aside and why; counts per run
 """

@@ -17,6 +17,7 @@ from deckmeta.plans.strict import faults_of, require_no_faults
 from deckmeta.sources.folder import Folder, empty_table, run_together
 from deckmeta.sources.metrics import measure
 from deckmeta.sources.quarantine import quarantine, screen
+from deckmeta.sources.rejects import forget_rejects, replace_rejects, revise_rejects
 from deckmeta.sources.scratch import materialize
 from deckmeta.sources.segments import Selection
 from deckmeta.sources.staging_area import LINES_PER_ENTRY, TOURNAMENT_TABLES, StagingArea
@@ -54,6 +55,10 @@ class Loads(NamedTuple):
         quarantine(self.checked, output, name, _QUARANTINED_FILE)
         return self
 
+    def set_aside(self, draft: Draft) -> None:
+        """Quarantine the rejected files of a full load, and list them in its draft."""
+        replace_rejects(draft, self.quarantine(draft.folder).checked)
+
 
 def load_id() -> Column:
     """The id under which a file is loaded: a hash of its path and text, so it changes whenever the file does."""
@@ -126,6 +131,7 @@ def import_flat_tables(tables: Mapping[str, DataFrame], output: Folder, cards: D
         area = StagingArea(draft)
         area.replace_tournaments(rows, entries=rows["wrk_decklists"].count() // LINES_PER_ENTRY)
         area.note_load(last_match_id, is_imported=True)
+        forget_rejects(draft)
         if cards is not None:
             area.replace_cards(cards)
 
@@ -145,7 +151,7 @@ def replace_staging(draft: Draft, parsed: Loads, card_records: DataFrame) -> Sta
     run_together(
         output.spark,
         partial(stage_all, area, parsed),
-        partial(parsed.quarantine, output),
+        partial(parsed.set_aside, draft),
         lambda: area.replace_cards(load_cards(card_records, output)),
     )
     return area
@@ -168,9 +174,13 @@ def stage_more(area: StagingArea, parsed: Loads, leaving: Selection | None = Non
 def stage_unseen(draft: Draft, files: DataFrame) -> DataFrame:
     """``append_new_tournaments`` as one step of a draft."""
     area, output = StagingArea(draft), draft.folder
-    documents = parse_loads(files).quarantine(output, f"appended_files/version={draft.number}").documents
-    actions = materialize(_actions(documents, area.input_table("tournaments")))
-    chosen = documents.join(actions.where(F.col("action") == "appended"), "file_path", "left_semi")
+    parsed = parse_loads(files).quarantine(output, f"appended_files/version={draft.number}")
+    actions, _ = run_together(
+        output.spark,
+        partial(materialize, _actions(parsed.documents, area.input_table("tournaments"))),
+        partial(revise_rejects, draft, parsed.checked, offered=parsed.checked),
+    )
+    chosen = parsed.documents.join(actions.where(F.col("action") == "appended"), "file_path", "left_semi")
     appended = Loads.of(chosen.withColumn("reason", F.lit(None).cast("string")))
     id_ranges = stage_more(area, appended)
     added = appended.documents.select("file_path", *document_counts(), staging.result_count().alias("result_count"))

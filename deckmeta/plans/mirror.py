@@ -12,7 +12,7 @@ from deckmeta.plans import history, warehouse
 from deckmeta.sources.database import Database, DivergedError, Patch
 from deckmeta.sources.folder import run_together
 from deckmeta.sources.scratch import materialize
-from deckmeta.sources.staging_area import select_tournaments
+from deckmeta.sources.staging_area import BY_TOURNAMENT, select_tournaments
 from deckmeta.sources.versions import Version, Versions
 
 _log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def _patch(shown: Version, wanted: Version, name: str) -> Patch | None:
         return None
     before, after = old.read(folder, sorted(had - has)), new.read(folder, sorted(has - had))
     changes = history.table_changes({name: before}, {name: after}).where("rows_added + rows_removed > 0")
-    if not new.layout.shard_by:
+    if new.layout.shard_by != BY_TOURNAMENT.shard_by:
         return None if changes.isEmpty() else Patch(wanted.read(stored_as), None, new.rows)
     changed = select_tournaments(changes.select("tournament_id"))
     return Patch(materialize(wanted.read(stored_as, changed)), changed.keys, new.rows) if changed.shards else None

@@ -5,13 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources.folder import Folder
+from deckmeta.sources.folder import Folder, empty_table
 from deckmeta.sources.scratch import materialize, new_folder
 from deckmeta.sources.tables import read_for_parsing, read_table
-from deckmeta.streaming import decklists, matches, tournaments
+from deckmeta.sources.versions import Versions
+from deckmeta.streaming import decklists, matches, tournaments, warehouse
 from deckmeta.streaming.runner import replay
 from deckmeta.streaming.tournaments import RunningTotal
 
+_MATCHUPS = "tournament_id STRING, deck1 STRING, deck2 STRING, total_match BIGINT, match_win BIGINT, match_loose BIGINT"
+
 
 def stream_ingest_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the tournament files in order of arrival, each tournament once, and list what was ingested."""
@@ -45,6 +48,15 @@ def stream_page_decklists(spark: SparkSession, folder: str) -> DataFrame:
     return decklists.page_decklists(output).read()
 
 
+def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a whole warehouse for each batch of arriving files, and return the matchups of the last one."""
+    output, records = new_folder(spark, "warehouse"), read_table(spark, folder, "card_records")
+    files = read_for_parsing(spark, folder, "tournament_files")
+    replay(files, lambda stream: warehouse.follow_files(stream, records, output), arrival="modified_at")
+    current = Versions(output).open()
+    return current.read("warehouse/stats_decks") if current.number else empty_table(spark, _MATCHUPS)
+
+
 def _running_total(spark: SparkSession, folder: str, define: Callable[[Folder, DataFrame], RunningTotal]) -> DataFrame:
     output = new_folder(spark, "totals")
     total = define(output, materialize(Metagame.from_tables(spark, folder).flagged_cards))

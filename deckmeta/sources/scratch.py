@@ -48,6 +48,10 @@ class RollingScratch:
     def __init__(self, keep: int = 1):
         self._keep, self._paths = keep, deque()
 
+    def hand_over(self, rows: DataFrame, spark: SparkSession) -> DataFrame:
+        """``write`` rows and read them back in another session, as a stream's batch belongs to one of its own."""
+        return spark.read.schema(self.write(rows).schema).parquet(self._paths[-1])
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Materialize rows, and then remove the tables of this loop that have become too old."""
         spark = rows.sparkSession

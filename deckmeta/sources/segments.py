@@ -126,7 +126,7 @@ class StoredTable(NamedTuple):
             return {}
         keys, rows = selection.keys.columns, self._replace(layout=Layout()).read(folder, candidates)
         wanted = selection.keys.withColumn("hit", F.lit(True))
-        marked = lookup(rows.select(*keys, "_metadata.file_path"), wanted, keys, "left")
+        marked = lookup(rows.select(*keys, _stored_in()), wanted, keys, "left")
         return {segment: count for segment, count, _, hit in _survey(marked, candidates, F.col("hit")) if hit}
 
     def small_segments(self) -> list[Segment]:
@@ -156,7 +156,7 @@ class StoredTable(NamedTuple):
         for shards in {segment.shards for segment in present}:
             alike = [segment for segment in present if segment.shards == shards]
             place = shard_of(self.layout.shard_by or "0", shards).alias("place")
-            rows = self._replace(layout=Layout()).read(folder, alike).select(place, "_metadata.file_path")
+            rows = self._replace(layout=Layout()).read(folder, alike).select(place, _stored_in())
             found = _survey(rows, alike, F.col("place"))
             counts |= {segment: count for segment, count, first, last in found if first == last == segment.shard}
         return self._replace(segments=tuple(filter(counts.get, present)), rows=sum(counts.values()))
@@ -186,9 +186,14 @@ def shard_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(F.expr(key)), F.lit(shards))
 
 
+def _stored_in() -> Column:
+    """The Parquet file of each row, under a name that no table's own column has."""
+    return F.col("_metadata.file_path").alias("_file")
+
+
 def _survey(rows: DataFrame, segments: Sequence[Segment], value: Column) -> list[tuple]:
-    """Each segment that a ``file_path`` lies in, with its number of rows and their least and greatest ``value``."""
-    files = rows.groupBy("file_path").agg(F.count("*"), F.min(value), F.max(value)).toDF("path", "rows", "min", "max")
+    """Each segment that a ``_file`` lies in, with its number of rows and their least and greatest ``value``."""
+    files = rows.groupBy("_file").agg(F.count("*"), F.min(value), F.max(value)).toDF("path", "rows", "min", "max")
     # A segment is told by the last two parts of its path, one of which is the unique name of its write.
     ending = F.regexp_extract("path", "([^/]+/[^/]+)/[^/]+$", 1)
     by_ending = {"/".join(segment.path.split("/")[-2:]): segment for segment in segments}

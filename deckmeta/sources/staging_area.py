@@ -76,6 +76,12 @@ class StagingArea:
         """Whether the last full load came from flat tables, whose rows name no file."""
         return self._version.properties.get("imported", False)
 
+    @property
+    def has_outgrown_buckets(self) -> bool:
+        """Whether updates have filled the buckets, each read by one task, to twice what a full load would allow."""
+        lines = self._version.tables.get("staging/wrk_decklists")
+        return self.exists and lines.rows > 2 * max(_ENTRIES_PER_BUCKET) * LINES_PER_ENTRY * lines.layout.buckets
+
     def stored(self, name: str) -> DataFrame:
         """A staging table with the columns that tell where its rows came from."""
         return self._version.read(f"staging/{name}")

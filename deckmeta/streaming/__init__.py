@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current while files, results and pages arrive.
 
 Each call works through what has arrived and then stops, so it suits any scheduler. Progress is saved beside
-the tables, and every write is keyed by the batch number, so a batch replayed after a crash changes nothing.
+the tables, and every write is keyed by the batch number or by the text that it loads, so a batch replayed after a crash
+changes nothing.
 """
