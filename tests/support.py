@@ -135,6 +135,21 @@ def final_plan(rows, settings=None):
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
 
 
+def plan_figures(rows, metric, settings=None):
+    """Compute the rows, and return what each operator that keeps the metric has counted."""
+
+    def walk(node):
+        if node.metrics().contains(metric) and node.nodeName() != "ReusedExchange":
+            yield node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for position in range(node.children().size()):
+            yield from walk(node.children().apply(position))
+
+    final_plan(rows, settings)
+    return list(walk(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or a list of rows, as a list of nested tuples."""
 
