@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.functions.urls import loose_player_id
-from deckmeta.operators.relational import first_per_key, lookup
+from deckmeta.operators.relational import lookup
 from deckmeta.sources.scratch import materialize
 
 _LOAD = ["tournament_id", "load_id"]
@@ -14,24 +14,31 @@ def judge_loads(matches: DataFrame, load_log: DataFrame) -> DataFrame:
     """Add to each match its ``load_id``, when that load ``started_at``, the ``kept_load_id`` and the ``action``.
 
     A tournament's first load is ``kept``, ties going to the smaller id, and its other loads are ``removed`` whatever
-    they hold. Matches that the log lacks are ``unlogged``.
+    they hold. Matches that the log lacks are ``unlogged``. The loads of a tournament that
+    has several are ``contested``.
     """
     logged = materialize(matches.join(load_log, "match_id", "left"))
     loads = logged.dropna(subset="load_id").groupBy(*_LOAD).agg(F.min("loaded_at").alias("started_at"))
-    firsts = first_per_key(loads, ["tournament_id"], "started_at", "load_id").select(*_LOAD)
-    loads = lookup(loads, firsts.toDF("tournament_id", "kept_load_id"), ["tournament_id"])
+    firsts = loads.groupBy("tournament_id").agg(
+        F.min(F.struct("started_at", "load_id"))["load_id"].alias("kept_load_id"), (F.count("*") > 1).alias("contested")
+    )
+    loads = lookup(loads, firsts, ["tournament_id"])
     is_first = F.col("load_id") == F.col("kept_load_id")
     action = F.when(is_first, "kept").when(~is_first, "removed").otherwise("unlogged")
     return lookup(logged.drop("loaded_at"), materialize(loads), _LOAD, "left").withColumn("action", action)
 
 
-def describe_loads(judged: DataFrame, results: DataFrame) -> DataFrame:
+def describe_loads(judged: DataFrame, results: DataFrame, contested_results: DataFrame | None = None) -> DataFrame:
     """One row per load of ``judge_loads`` with its matches, their result rows and, if removed, ``differing_matches``.
 
-    Those are its matches that are left when equal ones are paired off, one to one, with those of the kept load.
+    Those are its matches that are left when equal ones are paired off, one to one, with those of the kept load. Only
+    the results of ``contested`` matches are needed for that, so a caller who has them at hand can pass them.
     """
+    contents = _match_contents(results if contested_results is None else contested_results)
+    sizes = results.groupBy("match_id").agg(F.count("*").alias("result_rows"))
     groups = materialize(
-        judged.join(_match_contents(results), "match_id", "left")
+        judged.join(sizes, "match_id", "left")
+        .join(contents, "match_id", "left")
         .groupBy(*_LOAD, "started_at", "action", "content")
         .agg(F.count("*").alias("matches"), F.coalesce(F.sum("result_rows"), F.lit(0)).alias("result_rows"))
     )
@@ -77,9 +84,7 @@ def mend_player_ids(results: DataFrame, matches: DataFrame, entries: DataFrame)
 
 
 def _match_contents(results: DataFrame) -> DataFrame:
-    """Each match's ``result_rows``, and a 128-bit hash of its players' scores that needs no match in one place."""
-    seats = results.groupBy("match_id", "player_id").agg(
-        F.min_by("score", "seat").alias("score"), F.count("*").alias("rows")
-    )
+    """Each match's ``content``, a 128-bit hash of its players' scores that needs no match in one place."""
+    seats = results.groupBy("match_id", "player_id").agg(F.min_by("score", "seat").alias("score"))
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "player_id", "score")) for seed in (1, 2)]
-    return seats.groupBy("match_id").agg(F.sum("rows").alias("result_rows"), F.array(*halves).alias("content"))
+    return seats.groupBy("match_id").agg(F.array(*halves).alias("content"))

@@ -19,20 +19,22 @@ def remove_double_loads(game: Metagame, load_log: DataFrame, output: Folder) ->
 
     Returns the game on the cleaned tables, and the report on every load.
     """
-    judged = repairs.judge_loads(game.table("tournament_matches"), load_log)
-    removed = materialize(
-        judged.where(F.col("action") == "removed").select(
-            "match_id", "load_id", "kept_load_id", F.lit("double_load").alias("reason")
-        )
-    )
     tables = {name: game.table(name) for name in ("tournament_matches", "match_results")}
-    staying = {name: rows.join(removed, "match_id", "left_anti") for name, rows in tables.items()}
-    leaving = {f"reloaded_{name}": rows.join(removed, "match_id") for name, rows in tables.items()}
+    judged = materialize(repairs.judge_loads(tables["tournament_matches"], load_log))
+    contested = judged.where("contested").select("match_id", "load_id", "kept_load_id", "action").distinct()
+    results = materialize(tables["match_results"].join(contested, "match_id", "left"))
+    is_removed, reason = F.col("action").eqNullSafe("removed"), F.lit("double_load").alias("reason")
+    staying, leaving = {}, {}
+    for name, rows in zip(tables, (judged, results)):
+        columns = tables[name].columns
+        staying[name] = rows.where(~is_removed).select(*columns)
+        leaving[f"reloaded_{name}"] = rows.where(is_removed).select(*columns, "load_id", "kept_load_id", reason)
+    describe = partial(repairs.describe_loads, judged, results, results.dropna(subset="action"))
     cleaned, _, report = run_together(
         output.spark,
         partial((output / "cleaned").replace_all, staying),
         partial((output / "quarantine").replace_all, leaving),
-        lambda: output.replace("reports/loads", repairs.describe_loads(judged, tables["match_results"])),
+        lambda: output.replace("reports/loads", describe()),
     )
     return game.with_tables(**cleaned), report
 

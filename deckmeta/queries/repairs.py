@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmeta.operators import matchups
 from deckmeta.plans import repair
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources.scratch import new_folder
+from deckmeta.sources.scratch import materialize, new_folder
 
 
 def remove_double_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,5 +26,6 @@ def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse without double loads and with mended ids; return its matchups beside the unrepaired ones."""
     game = Metagame.from_tables(spark, folder)
     tables = repair.repair_warehouse(game, game.table("match_loads"), new_folder(spark, "repaired"))
-    game.decks = tables["decks"]
-    return matchups.side_by_side(tables["stats_decks"], game.matchups, "raw_").drop("raw_match_loose")
+    matches = game.matches._replace(seated=materialize(game.matches.seated))
+    unrepaired = materialize(matchups.matchup_stats(matches, tables["decks"], stored=True))
+    return matchups.side_by_side(tables["stats_decks"], unrepaired, "raw_").drop("raw_match_loose")

@@ -1,10 +1,14 @@
 """How much the jobs shuffle and how much one task holds. All rows are made up for these tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from deckmeta.operators import relational
-from deckmeta.plans import history
-from tests.support import assert_same_rows, plan_figures
+from deckmeta.operators import matchups, relational, repairs
+from deckmeta.plans import history, repair
+from deckmeta.plans.metagame import Metagame
+from deckmeta.sources.scratch import materialize
+from tests import oddities
+from tests.support import Tables, assert_same_rows, plan_figures
 
 
 def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
@@ -22,3 +26,28 @@ def test_differing_rows_are_paired_one_to_one_in_small_and_large_tournaments(spa
     sides = ({"t": spark.createDataFrame(rows, "tournament_id STRING, a STRING, b STRING")} for rows in (old, new))
     expected = [("t", "open", 29, 0, 4), ("t", "cup", 1, 1, 1), ("t", None, 2, 1, 0), ("t", "gone", 0, 0, 1)]
     assert_same_rows(history.table_changes(*sides), expected)
+
+
+def test_only_tournaments_with_several_loads_have_their_matches_compared(spark, tmp_path, output, monkeypatch):
+    compared, contents = [], repairs._match_contents
+    monkeypatch.setattr(repairs, "_match_contents", lambda rows: compared.append(rows) or contents(rows))
+    tables = Tables.write(
+        tmp_path,
+        tournament_matches=[(0, "once"), (1, "twice"), (2, "twice")],
+        match_results=[(match, 0, "ann", 1) for match in range(3)],
+        match_loads=[(match, match, oddities.START) for match in range(3)],
+    )
+    game = Metagame.from_tables(spark, tables.folder)
+    _, loads = repair.remove_double_loads(game, game.table("match_loads"), output)
+    assert_same_rows(compared[0].select("match_id"), [(1,), (2,)])
+    figures = loads.select("load_id", "result_rows", "differing_matches")
+    assert_same_rows(figures, [(0, 1, None), (1, 1, None), (2, 1, 0)])
+
+
+@pytest.mark.parametrize("rows_per_group", [8, 20_000])
+def test_matchups_of_gathered_and_spread_tournaments(spark, odd_tables, monkeypatch, rows_per_group):
+    monkeypatch.setattr(relational, "ROWS_PER_GROUP", rows_per_group)
+    game = Metagame.from_tables(spark, odd_tables.folder)
+    matches = game.matches._replace(seated=materialize(game.matches.seated))
+    counted = matchups.matchup_stats(matches, materialize(game.decks), stored=True)
+    assert_same_rows(counted, odd_tables.sql("matchup_stats"))
