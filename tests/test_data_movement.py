@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckmeta.operators import matchups, relational, repairs
-from deckmeta.plans import history, repair
+from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
+from deckmeta.sources import staging_area
 from deckmeta.sources.scratch import materialize
 from tests import oddities
-from tests.support import Tables, assert_same_rows, plan_figures
+from tests.support import Tables, assert_same_rows, final_plan, plan_figures
 
 
 def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
@@ -51,3 +52,29 @@ def test_matchups_of_gathered_and_spread_tournaments(spark, odd_tables, monkeypa
     matches = game.matches._replace(seated=materialize(game.matches.seated))
     counted = matchups.matchup_stats(matches, materialize(game.decks), stored=True)
     assert_same_rows(counted, odd_tables.sql("matchup_stats"))
+
+
+def league(spark, folder):
+    """Three tournaments in which two players meet once, and a match that belongs to none."""
+    tables = Tables.write(
+        folder,
+        card_records=oddities.as_records([oddities.card(1, "Eel")]),
+        deck_lines=[(cup, player, None, None, f"{oddities.CARD_SITE}/A1/1", 2) for cup in "xyz" for player in "ab"],
+        tournament_matches=list(enumerate("xyz")),
+        match_results=[(match, seat, player, seat) for match in range(4) for seat, player in enumerate("ab")],
+    )
+    return Metagame.from_tables(spark, tables.folder)
+
+
+def staged(game, output):
+    flat = {name: game.table(name) for name in ("deck_lines", "tournament_matches", "match_results")}
+    loading.import_flat_tables(flat, output, game.table("cards"))
+    return staging_area.StagingArea.current(output)
+
+
+def test_mending_counts_the_matchups_once(spark, tmp_path, output, monkeypatch):
+    warehouse.derive_warehouse(Metagame.from_staging(staged(league(spark, tmp_path), output)), output)
+    given, compare = {}, upkeep._compare
+    monkeypatch.setattr(upkeep, "_compare", lambda version, tables: given.update(tables) or compare(version, tables))
+    assert upkeep.mend_warehouse(output).isEmpty()
+    assert given["stats_decks"].count() == 3 and "Exchange" not in "".join(final_plan(given["stats_decks"]))
