@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from deckmeta.operators import matchups, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources import staging_area
+from deckmeta.sources import parcels, staging_area
 from deckmeta.sources.scratch import materialize
 from tests import oddities
-from tests.support import Tables, assert_same_rows, final_plan, plan_figures
+from tests.support import Tables, assert_same_rows, configured, final_plan, plan_figures
 
 
 def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
@@ -78,3 +78,17 @@ def test_mending_counts_the_matchups_once(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(upkeep, "_compare", lambda version, tables: given.update(tables) or compare(version, tables))
     assert upkeep.mend_warehouse(output).isEmpty()
     assert given["stats_decks"].count() == 3 and "Exchange" not in "".join(final_plan(given["stats_decks"]))
+
+
+def test_a_derivation_shuffles_each_duel_and_each_entry_once(spark, tmp_path):
+    stats = warehouse.derive(league(spark, tmp_path)).tables["stats_decks"]
+    assert sum(plan_figures(stats, "shuffleRecordsWritten")) == 3 + 6
+    assert_same_rows(stats, [(cup, "Eel", "Eel", 2, 1, 1) for cup in "xyz"])
+
+
+def test_parcels_bring_every_value_back(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_BYTES_AT_ONCE", 1)
+    values = [(-(2**63), "", None, oddities.START), (2**63 - 1, "é 🂡", -1, None), (None, None, 0, None)] * 9
+    rows = spark.createDataFrame(values, "id BIGINT, name STRING, score INT, at TIMESTAMP_NTZ")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same_rows(parcels.unpack(parcels.pack(rows, F.isnull("id")), rows.schema), values)
