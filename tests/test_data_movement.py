@@ -8,9 +8,12 @@ from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources import parcels, staging_area
 from deckmeta.sources.scratch import materialize
+from deckmeta.sources.versions import Versions
 from tests import oddities
 from tests.support import Tables, assert_same_rows, configured, final_plan, plan_figures
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
     rows = spark.range(20_000).withColumn("tournament_id", (F.col("id") % 5).cast("string"))
@@ -92,3 +95,17 @@ def test_parcels_bring_every_value_back(spark, monkeypatch):
     rows = spark.createDataFrame(values, "id BIGINT, name STRING, score INT, at TIMESTAMP_NTZ")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_same_rows(parcels.unpack(parcels.pack(rows, F.isnull("id")), rows.schema), values)
+
+
+def test_selecting_most_tournaments_leaves_the_tables_in_place(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(staging_area, "_LONG_SELECTION", 1)
+    area = staged(league(spark, tmp_path), output)
+    listed = staging_area.select_tournaments(spark.createDataFrame([("x",), ("y",)], "tournament_id STRING"))
+    excluding = area.simplify(listed)
+    assert_same_rows(excluding.others, [("z",), (None,)])
+    results, table = area.stored("wrk_match_results"), Versions(output).open().tables["staging/wrk_match_results"]
+    assert table.locate(output, excluding) == table.locate(output, listed) != {}
+    for selection in (listed, excluding):
+        assert not plan_figures(selection.filter(results), "shuffleRecordsWritten", NO_BROADCAST)
+        assert_same_rows(selection.filter(results).select("match_id"), [(0,), (1,)] * 2)
+        assert_same_rows(selection.filter(results, keep=False).select("match_id"), [(2,), (3,)] * 2)
