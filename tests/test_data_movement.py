@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deckmeta.operators import matchups, relational, repairs
+from deckmeta.operators import integrity, matchups, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources import parcels, staging_area
@@ -109,3 +109,22 @@ def test_selecting_most_tournaments_leaves_the_tables_in_place(spark, tmp_path,
         assert not plan_figures(selection.filter(results), "shuffleRecordsWritten", NO_BROADCAST)
         assert_same_rows(selection.filter(results).select("match_id"), [(0,), (1,)] * 2)
         assert_same_rows(selection.filter(results, keep=False).select("match_id"), [(2,), (3,)] * 2)
+
+
+def test_key_checks_take_more_tasks_for_more_results(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1)
+    names = ("tournaments", "deck_lines", "card_records", "tournament_matches", "match_results")
+    violations = integrity.integrity_violations(*map(league(spark, tmp_path).table, names))
+    by_match = [line for line in final_plan(violations) if "Exchange hashpartitioning(match_id" in line]
+    assert by_match and all(", 12), REPARTITION_BY_NUM" in line for line in by_match)
+    assert_same_rows(violations.dropna(subset="match_id"), [("orphan_result", None, 3, None, None, 2)])
+
+
+def test_key_checks_count_deck_lines_before_they_shuffle_them(spark, tmp_path):
+    headers = [(str(number), "", oddities.START, None, None, 2) for number in range(3)]
+    tables = Tables.write(tmp_path, tournaments=headers, deck_lines=[("open", "ann", None, None, None, 1)] * 5000)
+    names = ("tournaments", "deck_lines", "card_records", "tournament_matches", "match_results")
+    violations = integrity.integrity_violations(*map(Metagame.from_tables(spark, tables.folder).table, names))
+    assert "LeftAnti" not in violations._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(plan_figures(violations, "shuffleRecordsWritten")) < 100
+    assert_same_rows(violations.select("rule", "row_count"), [("missing_tournament", 5000), ("unknown_card", 5000)])
