@@ -4,18 +4,19 @@ Both searches bring similar lists together by sorting or hashing. Their work is
 lists, however many of them crowd around one popular build.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.operators.decks import distinct_lists, for_each_list
 from deckmeta.operators.graph import connected_components
-from deckmeta.operators.relational import evaluate_once, first_per_key, with_group_totals
+from deckmeta.operators.relational import first_per_key, tasks_for, with_group_totals
 from deckmeta.schemas import ENTRY
 from deckmeta.sources.scratch import materialize
 
-# Sorted sets are compared in runs of at most 65,536, which spread evenly over the tasks.
-_RUN_BITS = 16
-
 
 def variant_families(builds: DataFrame) -> DataFrame:
     """Give each entry the family of builds that swaps of single copies connect, named by its first entry."""
@@ -54,27 +55,53 @@ def nearest_decklists(
     sets = _with_ids(distinct_lists(lists.withColumn("cards", F.col("cards.card"))))
     spelling = F.sort_array(F.transform("cards", lambda card: F.hash("ordering", card)))
     spelt = sets.select("id", "cards", F.explode(F.sequence(F.lit(1), F.lit(orderings))).alias("ordering"))
-    in_order = ("ordering", "spelling", "id")
-    # Ranges of the dictionary are even in size, as buckets are not. They are written out to fix their boundaries.
-    ranges = spelt.withColumn("spelling", spelling).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
-    ranges = materialize(ranges.select("id", "cards", F.monotonically_increasing_id().alias("place")))
-
-    same_run = Window.partitionBy(F.shiftright("place", _RUN_BITS)).orderBy("place")
-    following = F.array(*(F.lead(F.struct("id", "cards"), step).over(same_run) for step in range(1, neighbours + 1)))
-    met = ranges.select("id", "cards", following.alias("following")).withColumn("other", F.explode("following"))
-    shared = F.size(F.array_intersect("cards", "other.cards"))
-    similarity = shared / (F.size("cards") + F.size("other.cards") - shared)
-    scored = evaluate_once(met.select("id", F.col("other.id").alias("partner"), similarity.alias("similarity")))
-
-    back = F.struct(F.col("partner").alias("id"), F.col("id").alias("partner"))
-    close = scored.where(F.col("partner").isNotNull() & (F.col("similarity") >= min_similarity))
-    both_ways = close.select("similarity", F.inline(F.array(F.struct("id", "partner"), back)))
-    nearest = first_per_key(both_ways.distinct(), ["id"], F.desc("similarity"), "partner")
+    # Ranges of the dictionary are even in size, as buckets are not. A spelling is all noise to the shuffle's
+    # compression, so it is worked out again on the other side.
+    tasks = tasks_for(sets.sparkSession, sets.count() * orderings)
+    ranges = spelt.repartitionByRange(tasks, "ordering", spelling, "id")
+    in_order = ranges.withColumn("spelling", spelling).sortWithinPartitions("ordering", "spelling", "id")
+    close = _closest_neighbours(in_order.select("id", "cards"), neighbours, min_similarity)
+    nearest = first_per_key(close, ["id"], F.desc("similarity"), "partner")
     names = sets.select("id", "first.*")
     near_names = names.toDF("partner", *(f"near_{column}" for column in ENTRY))
     return names.join(nearest, "id").join(near_names, "partner").select(*ENTRY, *near_names.columns[1:], "similarity")
 
 
+def _closest_neighbours(in_order: DataFrame, neighbours: int, min_similarity: float) -> DataFrame:
+    """Each row's most similar ``partner`` among the rows next to it in its partition; ties go to the smaller id.
+
+    A row at the edge of a batch can get one from either side.
+    """
+
+    def closest(sets: pa.RecordBatch) -> pa.RecordBatch:
+        ids, sizes = sets["id"].to_numpy(), sets["cards"].value_lengths().to_numpy()
+        cards = sets["cards"].flatten().dictionary_encode(null_encoding="encode")
+        width = max(len(cards.dictionary), 1)
+        held = np.sort(np.repeat(np.arange(len(ids)), sizes) * width + cards.indices.to_numpy())
+        held = held[np.diff(held, prepend=-1) > 0]
+        best, partners = np.full(len(ids), -np.inf), np.zeros_like(ids)
+        for step in range(1, min(neighbours + 1, len(ids))):
+            in_both = held[np.isin(held + step * width, held, assume_unique=True)]
+            shared = np.bincount(in_both // width, minlength=len(ids))[:-step]
+            earlier, later = slice(None, -step), slice(step, None)
+            similarity = shared / np.maximum(sizes[earlier] + sizes[later] - shared, 1)
+            # Where one ordering ends and the next begins, a set can lie beside itself.
+            similarity[ids[earlier] == ids[later]] = -np.inf
+            for own, other in ((earlier, later), (later, earlier)):
+                better = (similarity > best[own]) | ((similarity == best[own]) & (ids[other] < partners[own]))
+                best[own][better], partners[own][better] = similarity[better], ids[other][better]
+        return pa.record_batch({"id": ids, "partner": partners, "similarity": best}).filter(best >= min_similarity)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_rows = []
+        for batch in batches:
+            sets = pa.concat_batches([*last_rows, batch])
+            yield closest(sets)
+            last_rows = [sets.slice(max(len(sets) - neighbours, 0))]
+
+    return in_order.mapInArrow(compare, "id BIGINT, partner BIGINT, similarity DOUBLE")
+
+
 def _with_ids(distinct: DataFrame) -> DataFrame:
     """Add an ``id``, fixed by writing it out, and spread the rows, each of which is about to become many."""
     spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, "fingerprint.low")

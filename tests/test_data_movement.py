@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from deckmeta.analytics import variants
 from deckmeta.operators import integrity, matchups, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
@@ -128,3 +129,13 @@ def test_key_checks_count_deck_lines_before_they_shuffle_them(spark, tmp_path):
     assert "LeftAnti" not in violations._jdf.queryExecution().optimizedPlan().toString()
     assert sum(plan_figures(violations, "shuffleRecordsWritten")) < 100
     assert_same_rows(violations.select("rule", "row_count"), [("missing_tournament", 5000), ("unknown_card", 5000)])
+
+
+def test_nearest_decklists_shuffles_about_one_candidate_per_set_and_ordering(spark):
+    rows = [("t", str(own), list(zip([*range(-9, 0), own]))) for own in range(300)]
+    lists = spark.createDataFrame(rows, "tournament_id STRING, player_id STRING, cards ARRAY<STRUCT<card INT>>")
+    nearest = variants.nearest_decklists(lists, orderings=1)
+    assert sum(plan_figures(nearest, "shuffleRecordsWritten")) <= 4 * 300
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(variants.nearest_decklists(lists, orderings=1), nearest)
+    assert_same_rows(nearest.select("similarity"), [(9 / 11,)] * 300)
