@@ -12,8 +12,9 @@ from deckmeta.functions.arrays import after
 from deckmeta.operators.relational import lookup
 from deckmeta.sources.scratch import materialize
 
-# The most edges that a task holds in memory at once.
+# The most edges that a task holds in memory at once, and the most bytes of them. Labelling takes a few times as much.
 EDGES_PER_CHUNK = 2_000_000
+BYTES_PER_CHUNK = 24 << 20
 
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -44,12 +45,13 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
 
 def _label_chunks(edges: DataFrame, chunk_size: int, seed: int) -> DataFrame:
     """Label the nodes of each chunk of edges. Edges are sorted first, so a retried task cuts the same chunks."""
+    most_bytes = BYTES_PER_CHUNK
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_size:
+            if sum(map(len, chunk)) >= chunk_size or sum(part.nbytes for part in chunk) >= most_bytes:
                 yield _lowest_hashing_relatives(chunk)
                 chunk = []
         if chunk:

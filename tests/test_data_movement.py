@@ -1,17 +1,19 @@
 """How much the jobs shuffle and how much one task holds. All rows are made up for these tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from deckmeta.analytics import variants
-from deckmeta.operators import integrity, matchups, relational, repairs
+from deckmeta.operators import graph, integrity, matchups, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources import parcels, staging_area
 from deckmeta.sources.scratch import materialize
 from deckmeta.sources.versions import Versions
 from tests import oddities
-from tests.support import Tables, assert_same_rows, configured, final_plan, plan_figures
+from tests.support import Tables, assert_same_rows, configured, final_plan, plan_figures, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -139,3 +141,13 @@ def test_nearest_decklists_shuffles_about_one_candidate_per_set_and_ordering(spa
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_same_rows(variants.nearest_decklists(lists, orderings=1), nearest)
     assert_same_rows(nearest.select("similarity"), [(9 / 11,)] * 300)
+
+
+def test_a_chunk_of_edges_is_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BYTES_PER_CHUNK", 20_000)
+    ends = [F.format_string("%0100d", F.col("id") + step) for step in (0, 1)]
+    chain = spark.range(400, numPartitions=1).select(*ends).toDF("a", "b")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert graph._label_chunks(chain, graph.EDGES_PER_CHUNK, seed=0).count() > 401
+        components = Counter(component for _, component in rows_of(graph.connected_components(chain)))
+    assert list(components.values()) == [401]
