@@ -1,11 +1,11 @@
 """Undoing what loading passes over: tournaments that were loaded twice, and misspelt player ids in results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckmeta.functions.urls import loose_player_id
-from deckmeta.operators.relational import lookup
-from deckmeta.sources.scratch import materialize
+from deckmeta.operators.relational import large_groups, lookup, stack
+from deckmeta.sources.scratch import materialize, materialize_all
 
 _LOAD = ["tournament_id", "load_id"]
 
@@ -60,19 +60,39 @@ def mend_player_ids(results: DataFrame, matches: DataFrame, entries: DataFrame)
 
     ``entries`` lists who entered which tournament. An id that is not among them is ``repaired`` if exactly one of them
     differs from it only in outer white space, the case of ASCII letters or the escaping of ``nul``. Otherwise it
-    stays, as ``ambiguous`` or ``unknown``.
+    stays, as ``ambiguous`` or ``unknown``. Of the rows that then share match and id, one with
+    the smallest seat ``is_first``.
+
+    An ordinary tournament's results and entries meet in one task. Its few names then repeat in close succession, which
+    keeps the shuffle and whatever is written from it small. Only large tournaments are spread by player.
     """
-    player_id = F.col("player_id")
+    player_id, key = F.col("player_id"), "tournament_id"
     loose_id = loose_player_id(player_id).alias("loose_id")
-    rosters = entries.groupBy("tournament_id", loose_id).agg(F.collect_set(player_id).alias("spellings"))
-    placed = results.join(matches, "match_id", "left").select("*", loose_id)
+    inputs = materialize_all(results.join(matches, "match_id", "left"), entries.select(key, "player_id"))
+    is_large, tasks = large_groups(stack(rows.select(key) for rows in inputs), key)
+
+    placed, entered = (rows.where(is_large) for rows in inputs)
+    rosters = entered.groupBy(key, loose_id).agg(F.collect_set(player_id).alias("spellings"))
+    spread = lookup(placed.select("*", loose_id), rosters, [key, "loose_id"], "left")
+
+    placed, entered = (rows.where(~is_large) for rows in inputs)
+    both = placed.unionByName(entered.withColumn("is_entry", F.lit(True)), allowMissingColumns=True)
+    alike, is_entry = Window.partitionBy("loose_id", key), F.col("is_entry")
+    spellings = F.when(F.max(is_entry).over(alike), F.collect_set(F.when(is_entry, player_id)).over(alike))
+    gathered = both.repartition(tasks, key).select("*", loose_id).withColumn("spellings", spellings)
+    return stack(map(_with_mended_id, (gathered.where(is_entry.isNull()), spread)))
+
+
+def _with_mended_id(results: DataFrame) -> DataFrame:
+    """The rows of ``mend_player_ids`` from results with the ``spellings`` of their id on the roster."""
+    player_id = F.col("player_id")
     status = (
         F.when(F.col("spellings").isNull(), "unknown")
         .when(F.array_contains("spellings", player_id), "exact")
         .when(F.size("spellings") == 1, "repaired")
         .otherwise("ambiguous")
     )
-    return lookup(placed, rosters, ["tournament_id", "loose_id"], "left").select(
+    mended = results.select(
         "match_id",
         F.when(status == "repaired", F.get("spellings", 0)).otherwise(player_id).alias("player_id"),
         "tournament_id",
@@ -81,6 +101,8 @@ def mend_player_ids(results: DataFrame, matches: DataFrame, entries: DataFrame)
         "score",
         status.alias("status"),
     )
+    own_seats = Window.partitionBy("match_id", "player_id", "tournament_id").orderBy("seat")
+    return mended.withColumn("is_first", F.row_number().over(own_seats) == 1)
 
 
 def _match_contents(results: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeta.operators import repairs
-from deckmeta.operators.relational import first_per_key
 from deckmeta.plans.metagame import Metagame
 from deckmeta.plans.warehouse import derive_warehouse
 from deckmeta.schemas import ENTRY
@@ -46,13 +45,15 @@ def repair_player_ids(game: Metagame, output: Folder) -> tuple[Metagame, DataFra
     """
     results = game.table("match_results")
     entries = game.table("entrants").select(*ENTRY).union(game.table("deck_lines").select(*ENTRY)).distinct()
-    mended = materialize(repairs.mend_player_ids(results, game.table("tournament_matches"), entries))
+    mended = repairs.mend_player_ids(results, game.table("tournament_matches"), entries)
+    mended = materialize(mended.sortWithinPartitions("match_id"))
     status = F.col("status")
+    changed = mended.where(status == "repaired").drop("score", "status", "is_first")
     unresolved = mended.where(status.isin("ambiguous", "unknown")).groupBy(*ENTRY, status)
     written = output.replace_all(
         {
-            "repaired/match_results": first_per_key(mended, ["match_id", "player_id"], "seat"),
-            "reports/changed_player_ids": mended.where(status == "repaired").drop("score", "status").distinct(),
+            "repaired/match_results": mended.where("is_first").drop("is_first"),
+            "reports/changed_player_ids": changed.distinct(),
             "reports/unresolved_player_ids": unresolved.agg(F.count_distinct("match_id").alias("match_count")),
         }
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeta.operators import matchups
+from deckmeta.operators import matchups, outcomes
 from deckmeta.plans import repair
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources.scratch import materialize, new_folder
@@ -18,8 +18,7 @@ def remove_double_loads(spark: SparkSession, folder: str) -> DataFrame:
 def repair_player_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every match result under the id with which its player entered, with the original id and the outcome."""
     repaired, results = repair.repair_player_ids(Metagame.from_tables(spark, folder), new_folder(spark, "repaired"))
-    keys = ["match_id", "player_id"]
-    return results.join(repaired.outcomes.select(*keys, "winner_looser"), keys)
+    return outcomes.with_outcome(results, repaired.matches)
 
 
 def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:

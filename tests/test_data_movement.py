@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckmeta.analytics import variants
-from deckmeta.operators import graph, integrity, matchups, relational, repairs
+from deckmeta.operators import graph, integrity, matchups, outcomes, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
 from deckmeta.sources import parcels, staging_area
@@ -151,3 +151,18 @@ def test_a_chunk_of_edges_is_bounded_in_bytes(spark, monkeypatch):
         assert graph._label_chunks(chain, graph.EDGES_PER_CHUNK, seed=0).count() > 401
         components = Counter(component for _, component in rows_of(graph.connected_components(chain)))
     assert list(components.values()) == [401]
+
+
+@pytest.mark.parametrize("rows_per_group", [1, 20_000])
+def test_ids_are_mended_alike_in_gathered_and_spread_tournaments(
+    spark, odd_tables, output, monkeypatch, rows_per_group
+):
+    monkeypatch.setattr(relational, "ROWS_PER_GROUP", rows_per_group)
+    repaired, results = repair.repair_player_ids(Metagame.from_tables(spark, odd_tables.folder), output)
+    assert_same_rows(outcomes.with_outcome(results, repaired.matches), odd_tables.sql("repair_player_ids"))
+
+
+def test_mending_ids_shuffles_each_result_and_each_entry_once(spark, tmp_path):
+    game = league(spark, tmp_path)
+    mended = repairs.mend_player_ids(*map(game.table, ("match_results", "tournament_matches", "deck_lines")))
+    assert [count for count in plan_figures(mended, "shuffleRecordsWritten") if count] == [8 + 6]
