@@ -1,11 +1,14 @@
 """How much the jobs shuffle and how much one task holds. All rows are made up for these tests."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from deckmeta.analytics import variants
+from deckmeta.models import features, naming
 from deckmeta.operators import graph, integrity, matchups, outcomes, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
@@ -166,3 +169,14 @@ def test_mending_ids_shuffles_each_result_and_each_entry_once(spark, tmp_path):
     game = league(spark, tmp_path)
     mended = repairs.mend_player_ids(*map(game.table, ("match_results", "tournament_matches", "deck_lines")))
     assert [count for count in plan_figures(mended, "shuffleRecordsWritten") if count] == [8 + 6]
+
+
+def test_archetypes_are_scored_as_the_model_scores_them_even_in_ties(spark):
+    rng = random.Random(1)
+    builds = [[(card, rng.choice([1, 2, 10**9])) for card in sorted(rng.sample(range(12), 4))] for _ in range(300)]
+    rows = [(number, float(number % 40), cards) for number, cards in enumerate([*builds[:20] * 2, *builds, []])]
+    lists = spark.createDataFrame(rows, "id INT, label DOUBLE, cards ARRAY<STRUCT<card INT, copies BIGINT>>")
+    vectors = lists.withColumn("features", features.card_vector(F.col("cards"), 12))
+    model = NaiveBayes(smoothing=0.02, probabilityCol="", rawPredictionCol="").fit(vectors.where("id < 40"))
+    found = naming._with_likeliest_deck(lists.drop("label"), model, list(map(str, range(40))))
+    assert_same_rows(found, model.transform(vectors).select("id", F.col("prediction").cast("int").cast("string")))
