@@ -19,6 +19,9 @@ from deckmeta.functions.arrays import any_of
 from deckmeta.operators.fetches import FETCH_COLUMNS, successful
 from deckmeta.sources.scratch import materialize
 
+# What is read from a page takes many times its size as Python objects, so it goes back to Arrow in small lots.
+_PAGES_AT_ONCE = 256
+
 
 class PageKind(NamedTuple):
     """A kind of page: how its urls look and what is taken from it."""
@@ -62,7 +65,8 @@ def _read_pages(pages: DataFrame, contents: Mapping[str, Field]) -> DataFrame:
     readers = {name: (field.read, to_arrow_type(field.data_type)) for name, field in contents.items()}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        lots = (whole.slice(at, _PAGES_AT_ONCE) for whole in batches for at in range(0, len(whole), _PAGES_AT_ONCE))
+        for batch in lots:
             columns = {name: batch[name].to_pylist() for name in readers}
             for row, html in enumerate(batch["html"]):
                 page = Page(html.as_py() or "")

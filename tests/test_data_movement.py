@@ -8,6 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from deckmeta.analytics import variants
+from deckmeta.extract import fields, scrape
 from deckmeta.models import features, naming
 from deckmeta.operators import graph, integrity, matchups, outcomes, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
@@ -180,3 +181,19 @@ def test_archetypes_are_scored_as_the_model_scores_them_even_in_ties(spark):
     model = NaiveBayes(smoothing=0.02, probabilityCol="", rawPredictionCol="").fit(vectors.where("id < 40"))
     found = naming._with_likeliest_deck(lists.drop("label"), model, list(map(str, range(40))))
     assert_same_rows(found, model.transform(vectors).select("id", F.col("prediction").cast("int").cast("string")))
+
+
+def test_what_is_read_from_pages_is_handed_on_in_small_lots(spark):
+    class Tally(int):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    def count_held(page, position):
+        Tally.alive += 1
+        return Tally(Tally.alive)
+
+    pages = spark.range(3000, numPartitions=1).withColumn("html", F.lit("<p>"))
+    held = rows_of(scrape.scrape(pages, fields.POSITION._replace(read=count_held)).select("page"))
+    assert len(held) == 3000 and max(held) < (600,)
