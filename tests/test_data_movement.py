@@ -197,3 +197,18 @@ def test_what_is_read_from_pages_is_handed_on_in_small_lots(spark):
     pages = spark.range(3000, numPartitions=1).withColumn("html", F.lit("<p>"))
     held = rows_of(scrape.scrape(pages, fields.POSITION._replace(read=count_held)).select("page"))
     assert len(held) == 3000 and max(held) < (600,)
+
+
+def deck_lines(spark):
+    return spark.range(120_000, numPartitions=2).select(
+        F.md5((F.col("id") / 600).cast("int").cast("string")).alias("tournament_id"),
+        F.hex(F.hash((F.col("id") / 12).cast("int"))).alias("player_id"),
+        F.md5(F.pmod(F.hash("id"), F.lit(200)).cast("string")).alias("card_url"),
+    )
+
+
+def test_buckets_grow_in_number_before_a_task_has_to_sort_on_disk(spark, output):
+    with Versions(output).publish("load") as draft:
+        lines = {"wrk_decklists": deck_lines(spark).limit(1)}
+        staging_area.StagingArea(draft).replace_tournaments(lines, entries=3_000_000)
+    assert draft.tables["staging/wrk_decklists"].layout.buckets == 8
