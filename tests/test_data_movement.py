@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -13,7 +14,7 @@ from deckmeta.models import features, naming
 from deckmeta.operators import graph, integrity, matchups, outcomes, relational, repairs
 from deckmeta.plans import history, loading, repair, upkeep, warehouse
 from deckmeta.plans.metagame import Metagame
-from deckmeta.sources import parcels, staging_area
+from deckmeta.sources import parcels, segments, staging_area
 from deckmeta.sources.scratch import materialize
 from deckmeta.sources.versions import Versions
 from tests import oddities
@@ -207,6 +208,21 @@ def deck_lines(spark):
     )
 
 
+def test_staged_lines_cross_the_shuffle_in_a_few_bytes_each(spark, output, monkeypatch):
+    shuffled, measure = [], segments.measure
+
+    def note_and_measure(rows, write):
+        shuffled.extend(plan_figures(rows, "shuffleBytesWritten"))
+        return measure(rows, write)
+
+    monkeypatch.setattr(segments, "measure", note_and_measure)
+    with Versions(output).publish("load") as draft:
+        staging_area.StagingArea(draft).replace_tournaments({"wrk_decklists": deck_lines(spark)}, entries=10_000)
+    assert 0 < sum(shuffled) < 5 * 120_000
+    assert len(list(Path(output.path).rglob("*.parquet"))) == 8 * 3
+    assert Counter(rows_of(draft.read("staging/wrk_decklists"))) == Counter(rows_of(deck_lines(spark)))
+
+
 def test_buckets_grow_in_number_before_a_task_has_to_sort_on_disk(spark, output):
     with Versions(output).publish("load") as draft:
         lines = {"wrk_decklists": deck_lines(spark).limit(1)}
