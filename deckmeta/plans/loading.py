@@ -19,7 +19,7 @@ from deckmeta.sources.metrics import measure
 from deckmeta.sources.quarantine import quarantine, screen
 from deckmeta.sources.rejects import forget_rejects, replace_rejects, revise_rejects
 from deckmeta.sources.scratch import materialize
-from deckmeta.sources.segments import Selection
+from deckmeta.sources.segments import Selection, in_place
 from deckmeta.sources.staging_area import LINES_PER_ENTRY, TOURNAMENT_TABLES, StagingArea
 from deckmeta.sources.versions import Draft, Versions
 
@@ -127,12 +127,15 @@ def import_flat_tables(tables: Mapping[str, DataFrame], output: Folder, cards: D
     used = stack(rows[name].select("match_id") for name in ("wrk_matches", "wrk_match_results"))
     last_match_id, row_count = used.agg(F.coalesce(F.max("match_id"), F.lit(0)), F.count("*")).first()
     tasks = tasks_for(output.spark, row_count // _ROWS_PER_MATCH)
-    rows["wrk_match_results"] = lookup_by_id(rows["wrk_match_results"], rows["wrk_matches"], "match_id", tasks)
-    for name, origin in _ORIGIN_COLUMNS.items():
-        rows[name] = rows[name].unionByName(empty_table(output.spark, origin), allowMissingColumns=True)
+    entries = rows["wrk_decklists"].count() // LINES_PER_ENTRY
     with Versions(output).publish("import_flat_tables") as draft:
         area = StagingArea(draft)
-        area.replace_tournaments(rows, entries=rows["wrk_decklists"].count() // LINES_PER_ENTRY)
+        results, matches = rows["wrk_match_results"], rows["wrk_matches"]
+        results = lookup_by_id(results, matches, "match_id", tasks, area.buckets_for(entries))
+        rows["wrk_match_results"] = in_place(results)
+        for name, origin in _ORIGIN_COLUMNS.items():
+            rows[name] = rows[name].unionByName(empty_table(output.spark, origin), allowMissingColumns=True)
+        area.replace_tournaments(rows, entries)
         area.note_load(last_match_id, is_imported=True)
         forget_rejects(draft)
         if cards is not None:

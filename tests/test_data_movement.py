@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
@@ -225,6 +226,22 @@ def test_staged_lines_cross_the_shuffle_in_a_few_bytes_each(spark, output, monke
     assert Counter(rows_of(draft.read("staging/wrk_decklists"))) == Counter(rows_of(deck_lines(spark)))
 
 
+def test_long_repeated_texts_do_not_split_the_parcels_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_BYTES_AT_ONCE", 2 << 20)
+    lines = deck_lines(spark).withColumn("card_type", F.when(F.col("player_id") < "2", "Support"))
+    sent = parcels.pack(lines, F.pmod(F.hash("player_id"), F.lit(50)))
+    assert sent.count() == 2 * 50
+    assert Counter(rows_of(parcels.unpack(sent, lines.schema))) == Counter(rows_of(lines))
+
+
+def test_parcels_keep_texts_apart_across_batches_with_other_values_or_only_nulls(spark):
+    names = [None, None, "ann", "", "é 🂡", "ann", None, "bo", None, None]
+    rows = spark.createDataFrame(list(enumerate(names)), "seat INT, name STRING").coalesce(1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for table in (rows, rows.select("name"), rows.where("name IS NULL")):
+            assert_same_rows(parcels.unpack(parcels.pack(table, F.isnull("name")), table.schema), table)
+
+
 def test_buckets_grow_in_number_before_a_task_has_to_sort_on_disk(spark, output):
     with Versions(output).publish("load") as draft:
         lines = {"wrk_decklists": deck_lines(spark).limit(1)}
@@ -271,6 +288,46 @@ def test_an_import_shuffles_no_more_per_result_when_it_takes_more_tasks(spark, o
     assert Counter(rows_of(stored)) == Counter(rows_of(results))
 
 
+def test_imported_results_cross_one_shuffle_and_are_written_where_they_arrive(spark, output, monkeypatch):
+    match_id = F.floor(F.col("id") / 2)
+    results = spark.range(60_000, numPartitions=2).select(
+        match_id.alias("match_id"),
+        (F.col("id") % 2).cast("int").alias("seat"),
+        F.hex(F.xxhash64(F.pmod(F.hash("id"), F.lit(200)))).alias("player_id"),
+        F.lit(1).alias("score"),
+        F.when(match_id % 7 > 0, F.md5(F.floor(match_id / 50).cast("string"))).alias("tournament_id"),
+    )
+    matches = results.where("seat = 0").select("match_id", "tournament_id").dropna()
+    shuffled, measure = [], segments.measure
+
+    def note_and_measure(rows, write):
+        if "seat" in rows.columns:
+            shuffled.extend(plan_figures(rows, "shuffleBytesWritten"))
+        return measure(rows, write)
+
+    monkeypatch.setattr(segments, "measure", note_and_measure)
+    flat = {"tournament_matches": matches, "match_results": results.drop("tournament_id")}
+    loading.import_flat_tables({**flat, "deck_lines": deck_lines(spark)}, output)
+    assert len(shuffled) == 1 and 0 < shuffled[0] < 5 * 60_000
+    files = list(Path(output.location("staging/wrk_match_results")).rglob("*.parquet"))
+    assert len(files) == 8 * 3
+    assert not any(pq.read_metadata(file).row_group(0).column(0).has_dictionary_page for file in files)
+    stored = staging_area.StagingArea.current(output).stored("wrk_match_results")
+    assert stored.columns == [*results.columns, "load_id"]
+    assert Counter(rows_of(stored.drop("load_id"))) == Counter(rows_of(results))
+
+
+def test_a_lookup_by_id_leaves_each_task_with_one_bucket(spark):
+    rng = random.Random(1)
+    ids = [None, *range(-20_000, 20_000, 250)]
+    rows = spark.createDataFrame([(rng.choice(ids), seat) for seat in range(900)], "id BIGINT, seat INT")
+    table = spark.createDataFrame([(str(cup), rng.choice(ids)) for cup in range(300)], "cup STRING, id INT")
+    found = relational.lookup_by_id(rows, table, "id", tasks=5, buckets=3)
+    assert_same_rows(found, relational.lookup(rows, table, ["id"], "left"))
+    places = set(rows_of(found.select(F.spark_partition_id(), F.pmod(F.hash("id"), F.lit(3)))))
+    assert places == {(task, task // 2) for task in range(6)}
+
+
 @pytest.mark.parametrize(("few_keys", "stay_in_place"), [(3, True), (2, True), (1, False)])
 def test_documents_stay_in_place_if_few_are_appended_or_left_out(spark, output, monkeypatch, few_keys, stay_in_place):
     bodies = [json.dumps(oddities.document(cup, [("ann", [2])])) for cup in "xyzxy"]
